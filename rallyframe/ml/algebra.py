@@ -1,0 +1,29 @@
+"""Dense linear algebra on the small matrices that Spark has aggregated."""
+
+import math
+
+import numpy as np
+
+# Relative to a diagonal of ones, smaller eigenvalues are rounding noise around zero.
+_RANK_TOLERANCE = 1e-11
+
+
+def symmetric_inverse(
+    matrix: np.ndarray, diagonal: np.ndarray | None = None
+) -> tuple[np.ndarray, int]:
+    """A generalized inverse of a positive semi-definite matrix, and the matrix's rank.
+
+    Rank is judged after scaling by ``diagonal``, by default the matrix's own, so that it does not
+    depend on the columns' units or frequencies.
+    """
+    diagonal = matrix.diagonal() if diagonal is None else diagonal
+    scale = np.divide(1, np.sqrt(np.abs(diagonal)), np.zeros(len(matrix)), where=diagonal > 0)
+    values, vectors = np.linalg.eigh(matrix * scale * scale[:, None])
+    kept = values > _RANK_TOLERANCE
+    vectors = vectors[:, kept] * scale[:, None]
+    return (vectors / values[kept]) @ vectors.T, int(kept.sum())
+
+
+def finite(value: float) -> float | None:
+    """The value, or None where it is undefined or infinite."""
+    return float(value) if math.isfinite(value) else None

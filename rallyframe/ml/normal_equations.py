@@ -1,0 +1,345 @@
+"""Exact solutions of wide least-squares and ridge problems, and the inverse entries that matter.
+
+Spark aggregates the sparse normal matrix, in which two levels are linked if a row has both. How it
+is solved depends on that graph:
+
+* With few levels the matrix is small, and is solved as a whole.
+* Without its *border* (the numeric terms, and hubs such as a surface or a player who meets
+  everyone) the graph of a sport tends to fall into circuits. Each circuit is then eliminated in a
+  task of its own, which leaves a small system for the border.
+* Otherwise conjugate gradients take over, with one pass over the rows per step.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rallyframe.functions.aggregates import named
+from rallyframe.functions.arrays import from_lists, to_lists, vector
+from rallyframe.functions.scalars import double
+from rallyframe.ml.algebra import symmetric_inverse
+from rallyframe.ml.design import CONSTANT, DENSE, HEAD, Design, Rows, from_head
+from rallyframe.ml.encoding import TERMS
+from rallyframe.ml.optimize import conjugate_gradients
+from rallyframe.ml.weights import Array, WeightSpace
+from rallyframe.operators.joins import lookup_join
+from rallyframe.sources.workspace import materialize
+
+# The label is one more column of the matrix. In a solution that column holds the weights.
+LABEL = DENSE
+
+MOST_DENSE_LEVELS = 2048
+MOST_CIRCUIT_LEVELS = 4096
+HUB_LINKS = 64
+
+_MOST_HUBS = 1024
+_MOST_HOPS = 64
+_PANEL_PLACES = 64
+_ENTRIES = "i bigint, j bigint, values array<double>"
+
+
+class Solution(NamedTuple):
+    """The results of all problems: each of the design's fits with each penalty, in that order.
+
+    ``head[i, j]`` has a value per problem for the dense places, and ``entries`` has ``(i, j,
+    values)`` for the levels. Column `LABEL` holds weights. If the inverse was asked for, the other
+    columns hold its entries wherever the matrix itself has one.
+    """
+
+    head: np.ndarray
+    entries: DataFrame
+
+    @property
+    def weights(self) -> DataFrame:
+        return self.entries.where(f"j = {LABEL}").selectExpr("i AS place", "values AS weights")
+
+
+def solve(design: Design, alphas: Sequence[float], with_inverse: bool = False) -> Solution:
+    """Minimize squared error plus each alpha times the squared weights, intercept aside."""
+    # With the label centred, dependent indicators share none of its mean, so a row with an unseen
+    # level loses none of it either.
+    offset = design.fits[0].label_mean
+    gram = _level_rows(design, offset)
+    if design.places - HEAD <= MOST_DENSE_LEVELS:
+        everything = np.arange(HEAD, design.places)
+        solution = _solve_directly(design, alphas, gram, everything, None, with_inverse)
+    else:
+        gram = materialize(gram)
+        hubs = _hubs(gram)
+        circuits = _circuits(gram, hubs)
+        if circuits is None:
+            solution = _solve_iteratively(design, alphas, gram, offset, with_inverse)
+        else:
+            solution = _solve_directly(design, alphas, gram, hubs, circuits, with_inverse)
+    solution.head[CONSTANT, LABEL] += offset
+    return solution
+
+
+def _level_rows(design: Design, offset: float) -> DataFrame:
+    """The non-zero entries in the levels' rows of the normal matrix, with one value per fit."""
+    factors = [*TERMS, "1D", f"(label - {double(offset)})"]
+    sums = ", ".join(f"sum(copies * {factor})" for factor in factors)
+    places = [f"{column} + {HEAD}" for column in design.place_columns]
+    columns = [f"{j}L, sums[{j}]" for j in range(len(factors))]
+    columns += [f"{place}, sums[{CONSTANT}]" for place in places]
+    per_fit = ", ".join(f"sum(IF(fold = {fit.held_out}, 0D, value))" for fit in design.fits)
+    return (
+        design.rows.groupBy("fold", *design.place_columns)
+        .agg(*named(sums=f"array({sums})"))
+        .selectExpr("*", f"explode(array({', '.join(places)})) AS i")
+        .selectExpr("fold", "i", f"stack({len(columns)}, {', '.join(columns)}) AS (j, value)")
+        .groupBy("i", "j")
+        .agg(*named(values=f"array({per_fit})"))
+    )
+
+
+def _hubs(gram: DataFrame) -> np.ndarray:
+    links = gram.where(f"j >= {HEAD}").groupBy("i").count().where(f"count > {HUB_LINKS}")
+    busiest = links.orderBy(F.desc("count"), "i").limit(_MOST_HUBS).toArrow()
+    return np.sort(vector(busiest, "i", np.int64))
+
+
+def _among(column: str, places: np.ndarray) -> str:
+    return f"{column} IN ({', '.join(map(str, [-1, *places]))})"
+
+
+def _circuits(gram: DataFrame, hubs: np.ndarray) -> DataFrame | None:
+    """``(i, circuit)``: the connected groups of the other levels, or None if one is too large."""
+    is_inner = f"j >= {HEAD} AND NOT {_among('i', hubs)} AND NOT {_among('j', hubs)}"
+    links = materialize(gram.where(is_inner).select("i", "j"))
+    circuits, previous = links.groupBy("i").agg(*named(circuit="min(j)")), None
+    for _ in range(0, _MOST_HOPS, 4):
+        for _ in range(4):
+            neighbours = links.join(circuits.withColumnRenamed("i", "j"), "j")
+            circuits = neighbours.groupBy("i").agg(*named(circuit="min(circuit)"))
+        circuits = materialize(circuits)
+        sizes = circuits.groupBy("circuit").count()
+        largest, total = sizes.selectExpr(
+            "coalesce(max(count), 0)", "coalesce(sum(cast(circuit AS decimal(20)) * count), 0)"
+        ).first()
+        if largest > MOST_CIRCUIT_LEVELS:
+            return None
+        if total == previous:
+            return circuits
+        previous = total
+    return None
+
+
+def _entries_table(i: np.ndarray, j: np.ndarray, values: np.ndarray) -> pa.Table:
+    return pa.table({"i": i, "j": j, "values": to_lists(values)})
+
+
+def _read_entries(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    i, j = vector(table, "i", np.int64), vector(table, "j", np.int64)
+    return i, j, from_lists(table, "values", (width,))
+
+
+def _divide(matrix: np.ndarray, right: np.ndarray, alpha: float, diagonal: np.ndarray) -> np.ndarray:
+    """The inverse of the matrix times ``right``. Without a penalty it may be singular."""
+    if alpha > 0:
+        return np.linalg.solve(matrix, right)
+    return symmetric_inverse(matrix, diagonal)[0] @ right
+
+
+class _Circuit:
+    """One circuit's rows of the matrix: a square among its own levels, and links to the border."""
+
+    def __init__(self, table: pa.Table, fits: int):
+        self.i, self.j, self.values = _read_entries(table, fits)
+        self.own, self.row = np.unique(self.i, return_inverse=True)
+        self.border = np.setdiff1d(self.j, self.own)
+        self.column = np.where(
+            np.isin(self.j, self.own),
+            np.searchsorted(self.own, self.j),
+            np.searchsorted(self.border, self.j) + len(self.own),
+        )
+
+    def blocks(self, fit: int, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+        """The penalized square and the links."""
+        size = len(self.own)
+        rows = np.zeros((size, size + len(self.border)))
+        rows[self.row, self.column] = self.values[:, fit]
+        return rows[:, :size] + alpha * np.eye(size), rows[:, size:]
+
+
+def _eliminate(problems: list[tuple], fits: int, table: pa.Table) -> pa.Table:
+    """What eliminating a circuit takes away from the border's matrix."""
+    circuit, taken = _Circuit(table, fits), []
+    for fit, alpha in problems:
+        square, links = circuit.blocks(fit, alpha)
+        taken.append((links.T @ _divide(square, links, alpha, square.diagonal())).ravel())
+    i, j = np.meshgrid(circuit.border, circuit.border, indexing="ij")
+    return _entries_table(i.ravel(), j.ravel(), np.stack(taken, axis=1))
+
+
+def _substitute(
+    problems: list[tuple], fits: int, border: np.ndarray, solved: list[tuple], table: pa.Table
+) -> pa.Table:
+    """A circuit's rows of the solution, from the border's weights and, if given, its inverse."""
+    circuit, results = _Circuit(table, fits), []
+    near, size = np.searchsorted(border, circuit.border), len(circuit.own)
+    for (fit, alpha), (weights, inverse) in zip(problems, solved):
+        square, links = circuit.blocks(fit, alpha)
+        responses = _divide(square, links, alpha, square.diagonal())
+        rows = np.zeros((size, size + len(near)))
+        if inverse is not None:
+            rows[:, size:] = -responses @ inverse[np.ix_(near, near)]
+            rows[:, :size] = np.linalg.inv(square) - rows[:, size:] @ responses.T
+        rows[:, size + LABEL] = responses[:, LABEL] - responses @ weights[near]
+        results.append(rows[circuit.row, circuit.column])
+    return _entries_table(circuit.i, circuit.j, np.stack(results, axis=1))
+
+
+def _solve_directly(
+    design: Design,
+    alphas: Sequence[float],
+    gram: DataFrame,
+    hubs: np.ndarray,
+    circuits: DataFrame | None,
+    with_inverse: bool,
+) -> Solution:
+    fits = len(design.fits)
+    problems = [(fit, alpha) for fit in range(fits) for alpha in alphas]
+    border = np.concatenate([np.arange(LABEL + 1), hubs])
+    locate = partial(np.searchsorted, border)
+    taken = _entries_table(hubs[:0], hubs[:0], np.zeros((0, len(problems))))
+    if circuits is not None:
+        by_circuit = gram.join(circuits, "i").groupBy("circuit")
+        sums = ", ".join(f"sum(values[{number}])" for number in range(len(problems)))
+        taken = (
+            by_circuit.applyInArrow(lambda table: _eliminate(problems, fits, table), _ENTRIES)
+            .groupBy("i", "j")
+            .agg(*named(values=f"array({sums})"))
+            .toArrow()
+        )
+        gram = gram.where(f"{_among('i', hubs)} AND {_among('j', border)}")
+    i, j, values = _read_entries(gram.toArrow(), fits)
+    taken_i, taken_j, taken_values = _read_entries(taken, len(problems))
+
+    head = np.zeros((DENSE, LABEL + 1, len(problems)))
+    solved, results = [], []
+    for number, (fit, alpha) in enumerate(problems):
+        matrix = _border_matrix(design, fit, alpha, len(border), locate(i), locate(j), values)
+        diagonal = matrix.diagonal().copy()
+        matrix[locate(taken_i), locate(taken_j)] -= taken_values[:, number]
+        weights, inverse = _solve_border(matrix, alpha, diagonal, with_inverse)
+        solved.append((weights, inverse))
+        if with_inverse:
+            head[:, :, number] = inverse[:DENSE, : LABEL + 1]
+        head[:, LABEL, number] = weights[:DENSE]
+        off_label = inverse[locate(i), locate(j)] if with_inverse else 0.0
+        results.append(np.where(j == LABEL, weights[locate(i)], off_label))
+
+    wanted = (j == LABEL) | with_inverse
+    table = _entries_table(i[wanted], j[wanted], np.stack(results, axis=1)[wanted])
+    entries = gram.sparkSession.createDataFrame(table, _ENTRIES)
+    if circuits is not None:
+        inner = by_circuit.applyInArrow(
+            lambda table: _substitute(problems, fits, border, solved, table), _ENTRIES
+        )
+        entries = materialize(entries.union(inner.where(f"j = {LABEL} OR {with_inverse}")))
+    return Solution(head, entries)
+
+
+def _border_matrix(
+    design: Design,
+    fit_number: int,
+    alpha: float,
+    size: int,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+) -> np.ndarray:
+    """The border's part of one problem's penalized matrix."""
+    fit = design.fits[fit_number]
+    matrix = np.zeros((size, size))
+    matrix[: LABEL + 1, : LABEL + 1] = fit.products
+    matrix[:DENSE, LABEL] -= design.fits[0].label_mean * fit.products[:DENSE, CONSTANT]
+    matrix[rows, columns] = matrix[columns, rows] = values[:, fit_number]
+    # Standardizing a term anew for this fit is the same as rescaling its penalty.
+    penalties = np.full(size, float(alpha))
+    penalties[:CONSTANT] /= np.where(fit.scale > 0, fit.scale, 1) ** 2
+    penalties[CONSTANT] = 0
+    matrix[np.diag_indices(size)] += penalties
+    return matrix
+
+
+def _solve_border(
+    matrix: np.ndarray, alpha: float, diagonal: np.ndarray, with_inverse: bool
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The weights, and the inverse if asked for. Both are zero at the label's place."""
+    target = matrix[:, LABEL].copy()
+    target[LABEL] = matrix[LABEL] = matrix[:, LABEL] = 0
+    matrix[LABEL, LABEL] = diagonal[LABEL] = 1
+    if not with_inverse:
+        return _divide(matrix, target, alpha, diagonal), None
+    inverse = np.linalg.inv(matrix)
+    inverse[LABEL, LABEL] = 0
+    return inverse @ target, inverse
+
+
+def _iterative_solver(design: Design, space: WeightSpace, alphas: np.ndarray) -> Callable:
+    """Solves the normal equations for a target with one unit per entry of ``alphas``."""
+    is_penalized = np.arange(HEAD)[:, None, None] != CONSTANT
+    penalties = from_head(space, is_penalized * alphas, alphas)
+    diagonal = space.map(lambda uses, p: np.maximum(uses, 1) + p, design.uses(space), penalties)
+
+    def products(rows: Rows, direction: np.ndarray, _: int) -> tuple[float, np.ndarray]:
+        return 0.0, rows.spread(rows.copies * rows.times(direction))
+
+    def multiply(direction: Array) -> Array:
+        _, product = design.scan(space, products, direction)
+        return space.map(lambda total, d, p: total + p * d, product, direction, penalties)
+
+    return lambda target: conjugate_gradients(space, multiply, target, diagonal)
+
+
+def _solve_iteratively(
+    design: Design, alphas: Sequence[float], gram: DataFrame, offset: float, with_inverse: bool
+) -> Solution:
+    count = len(alphas)
+
+    def label_sums(rows: Rows, *_: object) -> tuple[float, np.ndarray]:
+        return 0.0, rows.spread((rows.copies * (rows.label - offset))[None]).repeat(count, axis=1)
+
+    with design.open(count) as space:
+        nothing = from_head(space, np.zeros((HEAD, len(design.fits), count)))
+        _, target = design.scan(space, label_sums, nothing)
+        weights = _iterative_solver(design, space, np.array(alphas, float))(target)
+        dense = space.head(weights, DENSE).copy()
+        parts = [space.to_table(weights).selectExpr("place", f"{LABEL}L", "weights")]
+    for fit, own in zip(design.fits, dense.swapaxes(0, 1)):
+        if fit.held_out:
+            own[:CONSTANT] *= fit.scale[:, None]
+            own[CONSTANT] -= fit.shift @ own[:CONSTANT]
+    head = np.zeros((DENSE, LABEL + 1, dense[0].size))
+    head[:, LABEL] = dense.reshape(DENSE, -1)
+    if with_inverse:
+        head[:, :DENSE], panels = _inverse_by_panels(design, alphas, gram)
+        parts += panels
+    return Solution(head, reduce(DataFrame.union, parts).toDF("i", "j", "values"))
+
+
+def _inverse_by_panels(
+    design: Design, alphas: Sequence[float], gram: DataFrame
+) -> tuple[np.ndarray, list[DataFrame]]:
+    """A single fit's inverse, solved for a few columns at a time. Exact, but quadratic in cost."""
+    count, panels = len(alphas), []
+    with design.open(count * _PANEL_PLACES) as space:
+        solver = _iterative_solver(design, space, np.tile(alphas, _PANEL_PLACES))
+        for first in range(0, design.places, _PANEL_PLACES):
+            columns = np.arange(first, first + _PANEL_PLACES).repeat(count)
+            columns[(DENSE <= columns) & (columns < HEAD)] = -1
+            panel = solver(space.create(lambda places, at=columns: 1.0 * (places[:, None, None] == at)))
+            if not first:
+                dense = space.head(panel, DENSE).reshape(DENSE, -1, count)[:, :DENSE]
+            needed = gram.where(f"j != {LABEL} AND j >= {first} AND j < {first + _PANEL_PLACES}")
+            found = lookup_join(needed, space.to_table(panel).toDF("i", "weights"), ["i"])
+            values = f"slice(weights, int(j - {first}) * {count} + 1, {count}) AS values"
+            panels.append(materialize(found.selectExpr("i", "j", values)))
+    return dense, panels

@@ -1,0 +1,145 @@
+"""Solvers that make one Spark pass over the rows per step.
+
+Arrays are shaped (places, fits, units). The fits, such as the folds of a cross-validation, are
+separate problems that merely share each pass.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+
+from rallyframe.ml.weights import Array, WeightSpace
+
+_REMEMBERED_STEPS = 10
+_SUFFICIENT_DECREASE = 1e-4
+# Near the minimum a real gain is smaller than the rounding error of the summed loss.
+_LOSS_NOISE = 1e-13
+
+
+class NotConverged(RuntimeError):
+    """A solver ran out of passes on a problem whose exact solution is required."""
+
+
+def _inner_products(*basis: np.ndarray) -> np.ndarray:
+    by_fit = np.stack([array.swapaxes(0, 1) for array in basis], axis=1)
+    flat = by_fit.reshape(*by_fit.shape[:2], -1)
+    return flat @ flat.swapaxes(1, 2)
+
+
+def _mixed(shares: np.ndarray, *basis: np.ndarray) -> np.ndarray:
+    return sum(share[:, None] * array for share, array in zip(shares.T, basis))
+
+
+def _moved(start: np.ndarray, direction: np.ndarray, length: np.ndarray) -> np.ndarray:
+    return start + length * direction
+
+
+def _direction(products: np.ndarray) -> np.ndarray:
+    """The quasi-Newton step as shares of a basis of (move, gradient change) pairs and the gradient.
+
+    Only the inner products of the basis are needed (Chen, Wang and Zhou, 2014).
+    """
+    shares = np.zeros(len(products))
+    shares[-1] = -1.0
+    lengths = np.sqrt(products.diagonal())
+    curved = [
+        (move, move + 1)
+        for move in range(0, len(products) - 1, 2)
+        if products[move, move + 1] > 1e-10 * lengths[move] * lengths[move + 1]
+    ]
+    if not curved:
+        return shares / max(1.0, lengths[-1])
+    taken = {}
+    for move, change in reversed(curved):
+        taken[move] = products[move] @ shares / products[move, change]
+        shares[change] -= taken[move]
+    move, change = curved[-1]
+    shares *= products[move, change] / products[change, change]
+    for move, change in curved:
+        shares[move] += taken[move] - products[change] @ shares / products[move, change]
+    return shares
+
+
+def lbfgs(
+    space: WeightSpace,
+    objective: Callable[[Array], tuple[np.ndarray, Array]],
+    start: Array,
+    scale: Array,
+    max_passes: int,
+    is_done: Callable[[list[np.ndarray], np.ndarray], np.ndarray],
+) -> tuple[Array, bool]:
+    """Minimize by limited-memory BFGS. Returns the best point and whether all fits were done.
+
+    ``objective`` gives each fit's loss and the gradient. ``scale`` is each weight's natural step
+    length, which lets rare and frequent players converge alike. ``is_done`` judges each fit by its
+    losses so far and the length of its scaled gradient.
+    """
+
+    def evaluate(point: Array) -> tuple[np.ndarray, Array]:
+        loss, gradient = objective(point)
+        return loss, space.map(np.multiply, gradient, scale)
+
+    point, (loss, gradient) = start, evaluate(start)
+    losses, history = [loss], []
+    length, done = np.ones(len(loss)), np.zeros(len(loss), bool)
+    for _ in range(max_passes):
+        basis = [*history, gradient]
+        products = space.sum(_inner_products, *basis)
+        done |= is_done(losses, np.sqrt(products[:, -1, -1]))
+        if done.all():
+            break
+        shares = np.stack([_direction(fit) for fit in products]) * (length * ~done)[:, None]
+        move = space.map(partial(_mixed, shares), *basis)
+        trial = space.map(_moved, point, move, scale)
+        trial_loss, trial_gradient = evaluate(trial)
+
+        # Even a step that is turned down tells the curvature along it.
+        change = space.map(np.subtract, trial_gradient, gradient)
+        history = [*history, move, change][-2 * _REMEMBERED_STEPS :]
+        slope = (shares * products[:, -1]).sum(axis=1)
+        better = trial_loss <= loss + _SUFFICIENT_DECREASE * slope + _LOSS_NOISE * np.abs(loss)
+        if better.all():
+            point, gradient = trial, trial_gradient
+        elif better.any():
+            choose = partial(np.where, better[:, None])
+            point = space.map(choose, trial, point)
+            gradient = space.map(choose, trial_gradient, gradient)
+        loss = np.where(better, trial_loss, loss)
+        losses.append(loss)
+        length = np.where(better, 1.0, length / 2)
+    return point, bool(done.all())
+
+
+def conjugate_gradients(
+    space: WeightSpace,
+    multiply: Callable[[Array], Array],
+    target: Array,
+    diagonal: Array,
+    tolerance: float = 1e-11,
+    max_passes: int = 5000,
+) -> Array:
+    """Solve ``multiply(x) = target`` for every fit and unit, preconditioned by the diagonal.
+
+    The matrix must be symmetric and positive semi-definite, with the target in its range.
+    """
+
+    def dot(a: Array, b: Array) -> np.ndarray:
+        return space.sum(lambda x, y: (x * y).sum(axis=0), a, b)
+
+    solution, residual = space.map(np.zeros_like, target), target
+    direction = space.map(np.divide, residual, diagonal)
+    size = first_size = dot(residual, direction)
+    for _ in range(max_passes):
+        unsolved = size > tolerance**2 * first_size
+        if not unsolved.any():
+            return solution
+        product = multiply(direction)
+        length = np.divide(size, dot(direction, product), np.zeros_like(size), where=unsolved)
+        solution = space.map(partial(_moved, length=length), solution, direction)
+        residual = space.map(partial(_moved, length=-length), residual, product)
+        scaled = space.map(np.divide, residual, diagonal)
+        size, previous = dot(residual, scaled), size
+        kept = np.divide(size, previous, np.zeros_like(size), where=unsolved)
+        direction = space.map(partial(_moved, length=kept), scaled, direction)
+    raise NotConverged(f"No solution within {max_passes} passes")
