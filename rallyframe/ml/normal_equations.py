@@ -192,7 +192,11 @@ def _substitute(
             rows[:, :size] = np.linalg.inv(square) - rows[:, size:] @ responses.T
         rows[:, size + LABEL] = responses[:, LABEL] - responses @ weights[near]
         results.append(rows[circuit.row, circuit.column])
-    return _entries_table(circuit.i, circuit.j, np.stack(results, axis=1))
+    values = np.stack(results, axis=1)
+    # The inverse is symmetric, which gives the hubs' entries in this circuit's columns.
+    to_hub = (circuit.column >= size) & (circuit.j >= HEAD)
+    mirrored = _entries_table(circuit.j[to_hub], circuit.i[to_hub], values[to_hub])
+    return pa.concat_tables([_entries_table(circuit.i, circuit.j, values), mirrored])
 
 
 def _solve_directly(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rallyframe.functions.arrays import from_lists, to_lists, vector
 from rallyframe.ml.blocks import Blocks, unpack
 from rallyframe.operators.joins import lookup_join
-from rallyframe.sources.workspace import checkpoint, materialize
+from rallyframe.sources.workspace import ShortLivedTables, materialize
 
 MOST_BROADCAST_VALUES = 2**24
 
@@ -99,9 +99,13 @@ class BroadcastWeights:
 class TableArray:
     """An array as a ``(place, weights)`` table, with the shape of one place's weights."""
 
-    frame: DataFrame
+    stored: DataFrame
     shape: tuple[int, ...]
 
+    @property
+    def frame(self) -> DataFrame:
+        return self.stored.where("place >= 0")
+
 
 class TableWeights:
     """The operations of `BroadcastWeights` on tables. No array is ever held in one place."""
@@ -115,6 +119,7 @@ class TableWeights:
 
         self._blocks = blocks
         self._places = places
+        self._tables = ShortLivedTables(blocks.frame.sparkSession)
         self._uses = materialize(blocks.frame.mapInArrow(used_places, "block bigint, place bigint"))
 
     def create(self, fill: Callable[[np.ndarray], np.ndarray]) -> TableArray:
@@ -151,9 +156,9 @@ class TableWeights:
 
         used = lookup_join(self._uses, weights.frame, ["place"]).groupBy("block")
         updates = self._blocks.frame.groupBy("block").cogroup(used)
-        summed = checkpoint(self._sum_by_place(updates.applyInArrow(measure, _TABLE_SCHEMA), width))
-        totals = summed.where("place < 0").toArrow().sort_by([("place", "descending")])
-        update = TableArray(summed.where("place >= 0"), shape)
+        summed = self._sum_by_place(updates.applyInArrow(measure, _TABLE_SCHEMA), width)
+        update = self.from_table(summed, shape)
+        totals = update.stored.where("place < 0").toArrow().sort_by([("place", "descending")])
         return from_lists(totals, "weights", (width,))[:, 0], update
 
     def head(self, array: TableArray, places: int) -> np.ndarray:
@@ -161,10 +166,10 @@ class TableWeights:
         return from_lists(first, "weights", array.shape)
 
     def to_table(self, array: TableArray) -> DataFrame:
-        return array.frame
+        return materialize(array.frame)
 
     def from_table(self, table: DataFrame, shape: tuple[int, ...]) -> TableArray:
-        return TableArray(checkpoint(table), shape)
+        return TableArray(self._tables.store(table), shape)
 
     @staticmethod
     def _trial(function: Callable, arrays: tuple[TableArray, ...]) -> np.ndarray:
@@ -179,8 +184,7 @@ class TableWeights:
                 parts = [from_lists(batch, name, shape) for name, shape in shapes.items()]
                 yield function(vector(batch, "place", np.int64), *parts)
 
-        # The planner cannot size what Python produced, and must not broadcast it on a guess.
-        frames = [a.frame.toDF("place", name).hint("merge") for name, a in zip(shapes, arrays)]
+        frames = [array.frame.toDF("place", name) for name, array in zip(shapes, arrays)]
         return reduce(lambda a, b: a.join(b, "place"), frames).mapInArrow(applied, _TABLE_SCHEMA)
 
     @staticmethod

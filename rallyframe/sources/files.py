@@ -2,8 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,60 +14,35 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects."""
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
     def exists(self, path: str) -> bool:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.makeQualified(located).toUri().getPath()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if the folder is missing."""
-        system, located = self._locate(folder)
+        system, located = self.locate(folder)
         if not system.exists(located):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
-    def make_folder(self, folder: str) -> None:
-        system, located = self._locate(folder)
-        system.mkdirs(located)
-
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
-        system, located = self._locate(source)
+        system, located = self.locate(source)
         if self.exists(target) or not system.rename(located, self._path(target)):
             raise FileExistsError(f"Cannot rename {source} to {target}")
 
-    def _make_scratch_folder(self, parent: str) -> str:
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        return folder
-
-    def folder_until_exit(self, parent: str) -> str:
-        """Create a folder with a new name that is removed when the application ends."""
-        folder = self._make_scratch_folder(parent)
-        system, made = self._locate(folder)
-        system.deleteOnExit(made)
-        return folder
-
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Create a folder with a new name that is removed on leaving the context."""
-        folder = self._make_scratch_folder(parent)
-        system, made = self._locate(folder)
-        try:
-            yield folder
-        finally:
-            system.delete(made, True)
-
     def read_json(self, path: str) -> Any:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -77,7 +50,7 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, record: Any) -> None:
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.create(located, True)
         try:
             stream.write(json.dumps(record, indent=1).encode())
@@ -85,6 +58,21 @@ class Files:
             stream.close()
 
 
+class ScratchFolder:
+    """A folder that is created under a new name. It is the only thing this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system, self._made = Files(spark).locate(self.path)
+        self._system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._made)
+
+
 class Journal:
     """Numbered JSON records in one folder, for one writer at a time. The newest one counts.
 

@@ -3,13 +3,14 @@
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rallyframe.sources.files import Files
+from rallyframe.sources.files import ScratchFolder
 
 _scratch_folders: dict[str, str] = {}
 _scratch_lock = threading.Lock()
@@ -41,31 +42,57 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     reader prune its columns. The table lasts until the `scratch_scope` or the application ends.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scoped_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, spark, f"{_scratch_folder(spark)}/{uuid.uuid4().hex}")
+
+
+class ShortLivedTables:
+    """Scratch tables for a long loop. Each is removed once nobody holds its DataFrame any more."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._stored: dict[ScratchFolder, weakref.ref] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        for folder, table in list(self._stored.items()):
+            if table() is None:
+                del self._stored[folder]
+                folder.remove()
+        folder = ScratchFolder(self._spark, _scratch_folder(self._spark))
+        table = _write_and_read(rows, self._spark, f"{folder.path}/rows")
+        self._stored[folder] = weakref.ref(table)
+        return table
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the scratch tables made inside. For work that stores its own results."""
-    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
-        token = _scoped_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scoped_folder.reset(token)
+    folder = ScratchFolder(spark, _scratch_folder(spark))
+    token = _scoped_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a short-lived result, whose files Spark's own cleaner can reclaim."""
+    """Cut the lineage while keeping the partitions exactly as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
+    if scoped := _scoped_folder.get():
+        return scoped
     shared = shared_folder(spark)
     with _scratch_lock:
         if shared not in _scratch_folders:
-            _scratch_folders[shared] = Files(spark).folder_until_exit(shared)
+            folder = ScratchFolder(spark, shared)
+            folder.remove_at_exit()
+            _scratch_folders[shared] = folder.path
         return _scratch_folders[shared]
