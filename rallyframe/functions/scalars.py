@@ -38,6 +38,14 @@ def weighted_sum(columns: Sequence[str], weights: Iterable[float]) -> str:
     return f"({' + '.join(terms)})"
 
 
+def long_sum(terms: Iterable[str]) -> str:
+    """The sum of many large expressions, evaluated as a fold.
+
+    Written with plus signs it would become one generated method too long for the JVM to compile.
+    """
+    return f"aggregate(array({', '.join(terms)}), 0D, (so_far, term) -> so_far + term)"
+
+
 def squared_distance(left: Iterable[str], right: Iterable[str]) -> str:
     """The squared Euclidean distance between two points given coordinate by coordinate."""
     terms = [f"pow({a} - {b}, 2)" for a, b in zip(left, right, strict=True)]

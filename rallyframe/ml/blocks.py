@@ -20,6 +20,7 @@ _BLOCK_ROWS = 200_000
 # Small inputs are split too, but only while a task's work outweighs the cost of starting it.
 _SMALL_BLOCK_ROWS = 8_000
 _MOST_SMALL_BLOCKS = 8
+_MOST_PARTITIONS = 100_000
 _FAN_IN = 64
 _FAN_IN_BYTES = 256 * 2**20
 
@@ -39,7 +40,7 @@ def _row(number: int, value: Any) -> pa.RecordBatch:
 
 
 def _pack_partition(pack: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 20
+    first = TaskContext.get().partitionId() << 32
     for number, chunk in enumerate(chunks(batches, 2 * _BLOCK_ROWS)):
         yield _row(first + number, pack(chunk))
 
@@ -63,7 +64,8 @@ class Blocks:
 
     def __init__(self, rows: DataFrame, row_count: int, pack: Callable[[pa.Table], tuple]):
         small_blocks = min(_MOST_SMALL_BLOCKS, math.ceil(row_count / _SMALL_BLOCK_ROWS))
-        self.partitions = max(1, small_blocks, math.ceil(row_count / _BLOCK_ROWS))
+        full_blocks = min(_MOST_PARTITIONS, math.ceil(row_count / _BLOCK_ROWS))
+        self.partitions = max(1, small_blocks, full_blocks)
         key = F.expr("xxhash64(*)")
         dealt = rows.withColumn("_key", key).repartition(self.partitions, "_key")
         ordered = dealt.sortWithinPartitions("_key").drop("_key")

@@ -53,9 +53,9 @@ class Rows(NamedTuple):
         """The transpose of `times`: per place and unit, the sum of input times value."""
         sums = np.zeros((len(values), len(self.places)))
         sums[:, :DENSE] = values @ self.dense.T
+        firsts = np.arange(len(values))[:, None] * len(self.places)
         for codes in self.codes:
-            for unit, amounts in enumerate(values):
-                sums[unit] += np.bincount(codes, amounts, len(self.places))
+            np.add.at(sums.ravel(), (firsts + codes).ravel(), values.ravel())
         return sums.T
 
     def uses(self) -> np.ndarray:

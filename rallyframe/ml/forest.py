@@ -24,13 +24,14 @@ from rallyframe.functions.scalars import all_present, double
 from rallyframe.ml.base import DesignRegressor, FittedModel
 from rallyframe.ml.design import Design
 from rallyframe.ml.encoding import NUMERIC, TERMS
-from rallyframe.ml.trees import Cell, LabelledCell, Trees
+from rallyframe.ml.trees import Cell, Trees
 from rallyframe.operators.joins import lookup_join
 from rallyframe.sources.tables import small_table
 from rallyframe.sources.workspace import materialize
 
 # A cell's trees are dealt out to this many tasks.
 _LANES = 8
+_MOST_TASKS = 100_000
 # Trees are grown together until their drawn rows fill a processor's cache.
 _ROWS_PER_BATCH = 60_000
 _TRUNK_BINS = 256
@@ -96,6 +97,7 @@ def _trunk_cuts(rows: DataFrame, crowded: DataFrame, columns: list[str]) -> Data
 
 def _in_lanes(rows: DataFrame, keys: list[str], groups: int, lanes: int) -> GroupedData:
     """Group by the keys and ``lane``, with a task for each lane however few bytes it holds."""
+    groups = min(groups, _MOST_TASKS // lanes)
     slot = f"int(pmod(xxhash64({', '.join(keys)}), {groups}) * {lanes} + lane)"
     slotted = rows.withColumn("slot", F.expr(slot)).repartitionById(groups * lanes, "slot")
     return slotted.groupBy("slot", *keys, "lane")
@@ -110,7 +112,7 @@ def _grow_lane(
 ) -> pa.Table:
     path, lane = table.column("cell")[0].as_py(), table.column("lane")[0].as_py()
     table = table.sort_by([(column, "ascending") for column in [*columns, "label"]])
-    cell = LabelledCell(matrix(table, columns), len(TERMS), vector(table, "label"))
+    cell, labels = Cell(matrix(table, columns), len(TERMS)), vector(table, "label")
     copies = vector(table, "copies", np.int64)
     random = np.random.default_rng([seed, lane, *path.encode()])
     own_trees, per_batch = len(range(lane, trees, _LANES)), max(1, _ROWS_PER_BATCH // len(copies))
@@ -118,7 +120,7 @@ def _grow_lane(
     for first in range(0, own_trees, per_batch):
         count = min(per_batch, own_trees - first)
         draws = random.multinomial(copies.sum(), copies / copies.sum(), count)
-        grown = cell.grow(draws, max_depth - len(path), random)
+        grown = cell.grow(labels, draws, max_depth - len(path), random)
         nodes = {name: getattr(grown, name).tobytes() for name in _NODE_TYPES}
         numbers = {"lane": np.int32(lane), "batch": np.int32(first), "count": np.int32(count)}
         batches.append({"cell": path, **numbers, **nodes})
@@ -126,11 +128,14 @@ def _grow_lane(
 
 
 def _apply_lane(columns: list[str], rows: pa.Table, batches: pa.Table) -> pa.Table:
-    cell, totals = Cell(matrix(rows, columns), len(TERMS)), np.zeros(rows.num_rows)
+    alike = rows.group_by(columns, use_threads=False).aggregate([("_row", "list")])
+    cell, totals = Cell(matrix(alike, columns), len(TERMS)), np.zeros(alike.num_rows)
     for batch in batches.sort_by("batch").to_pylist():
         nodes = [np.frombuffer(batch[name], kind) for name, kind in _NODE_TYPES.items()]
         totals += cell.total_prediction(Trees(batch["count"], *nodes))
-    return pa.table({"_row": rows.column("_row"), "lane": rows.column("lane"), "total": totals})
+    members = alike.column("_row_list").combine_chunks()
+    totals = totals.repeat(members.value_lengths().to_numpy())
+    return pa.table({"_row": members.flatten(), "lane": rows.column("lane"), "total": totals})
 
 
 class ForestModel(FittedModel):

@@ -8,6 +8,8 @@ the same rows always give the same clusters.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,9 @@ TOLERANCE = 0.0001
 _CENTRE_SCHEMA = ", ".join(f"{name} double" for name in POINT)
 _CANDIDATES = 4096
 _CANDIDATE_ROUNDS = 20
-_POINTS_PER_STEP = 4096
-# Squared distances that differ by less than their rounding error are a tie.
-_TIE = 1e-10
+_POINTS_PER_STEP = 1024
+# Each centre is made to look this much farther than the one before, so that the first wins a tie.
+_TIE = 1e-11
 
 
 @dataclass
@@ -43,25 +45,41 @@ class Clustering:
     rounds: int
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    middle = centres.mean(axis=0)
-    shifted = centres - middle
-    lengths = np.square(shifted).sum(axis=1, keepdims=True)
-    labels = np.empty(len(points), np.intp)
-    for start in range(0, len(points), _POINTS_PER_STEP):
-        step = slice(start, start + _POINTS_PER_STEP)
-        scores = lengths - 2 * shifted @ (points[step] - middle).T
-        labels[step] = (scores <= scores.min(axis=0) + _TIE).argmax(axis=0)
-    return labels
+class _Points(NamedTuple):
+    """Points as offsets from a nearby ``origin``, which keeps the products below accurate.
+
+    ``extended`` has a line per coordinate and a line of ones. ``amounts`` has the points' copies,
+    and those times their squared lengths and times each coordinate.
+    """
+
+    origin: np.ndarray
+    extended: np.ndarray
+    amounts: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, copies: np.ndarray) -> "_Points":
+        origin = points.mean(axis=0).round()
+        offsets, ones = (points - origin).T, np.ones(len(points))
+        amounts = copies * np.vstack([ones, np.square(offsets).sum(axis=0), offsets])
+        return cls(origin, np.vstack([offsets, ones]), amounts)
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        offsets = centres - self.origin
+        lengths = np.square(offsets).sum(axis=1) + _TIE * np.arange(len(centres))
+        scoring = np.vstack([-2 * offsets.T, lengths])
+        steps = range(_POINTS_PER_STEP, self.extended.shape[1], _POINTS_PER_STEP)
+        return np.concatenate([(some @ scoring).argmin(1) for some in np.split(self.extended.T, steps)])
 
 
 def _cluster_sums(block: tuple, centres: np.ndarray) -> np.ndarray:
     """Per centre: its points' count, squared distances, and offsets along each coordinate."""
-    points, copies = block
-    labels = _nearest(points, centres)
-    offsets = [points[:, axis] - centres[:, axis][labels] for axis in range(points.shape[1])]
-    amounts = [1.0, sum(offset * offset for offset in offsets), *offsets]
-    return np.stack([np.bincount(labels, copies * amount, len(centres)) for amount in amounts], 1)
+    points = _Points(*block)
+    labels, own = points.nearest(centres), centres - points.origin
+    counts, squares, *totals = [np.bincount(labels, line, len(centres)) for line in points.amounts]
+    totals = np.transpose(totals)
+    offsets = totals - counts[:, None] * own
+    distances = np.maximum(squares - (own * (totals + offsets)).sum(axis=1), 0)
+    return np.column_stack([counts, distances, offsets])
 
 
 def _all_cluster_sums(centre_sets: list[np.ndarray], block: tuple) -> tuple:
@@ -73,27 +91,32 @@ def _moves(sums: np.ndarray) -> np.ndarray:
 
 
 def _farthest(centres: np.ndarray, block: tuple) -> tuple[float, list[float]]:
-    points, _ = block
-    distances = np.square(points - centres[_nearest(points, centres)]).sum(axis=1)
-    return distances.max(), points[distances.argmax()].tolist()
+    points = _Points(*block)
+    coordinates = points.extended[:-1].T + points.origin
+    distances = np.square(coordinates - centres[points.nearest(centres)]).sum(axis=1)
+    return distances.max(), coordinates[distances.argmax()].tolist()
 
 
 def _pack(table: pa.Table) -> tuple:
-    return matrix(table, POINT), vector(table, "copies")
+    return tuple(_Points.of(matrix(table, POINT), vector(table, "copies")))
 
 
-def _spread_out(candidates: tuple, k: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007), settled on the candidates."""
-    points, weights = candidates
+def _spread_out(candidates: _Points, k: int, random: np.random.Generator) -> np.ndarray:
+    """Centres by k-means++ (Arthur and Vassilvitskii, 2007). The first few suit any smaller k."""
+    points, weights = candidates.extended[:-1].T, candidates.amounts[0]
     centres, distances = [], np.full(len(points), np.inf)
     for _ in range(k):
-        odds = weights * distances if centres else weights
+        odds = weights * distances if centres and distances.any() else weights
         centres.append(points[random.choice(len(points), p=odds / odds.sum())])
         distances = np.minimum(distances, np.square(points - centres[-1]).sum(axis=1))
-    centres = np.array(centres)
+    return np.array(centres) + candidates.origin
+
+
+def _settle(candidates: _Points, centres: np.ndarray) -> tuple[float, np.ndarray]:
     for _ in range(_CANDIDATE_ROUNDS):
-        centres += _moves(_cluster_sums(candidates, centres))
-    return centres
+        sums = _cluster_sums(candidates, centres)
+        centres = centres + _moves(sums)
+    return sums[:, 1].sum(), centres
 
 
 class PointCloud:
@@ -104,8 +127,10 @@ class PointCloud:
         self._points = materialize(prepared.groupBy(*coordinates).agg(*named(copies="count(*)")))
         self.size = self._points.count()
 
-    def starts(self, ks: Iterable[int], seed: int, attempts: int) -> list[np.ndarray]:
+    def starts(self, ks: Sequence[int], seed: int, attempts: int) -> list[np.ndarray]:
         """For each k, the best of several starts among a bounded, weighted draw of candidates."""
+        if not ks:
+            return []
         # Priority sampling (Duffield, Lund and Thorup, 2007), with a hash as the random number.
         digits = ", ".join(f"float({name})" for name in POINT)
         uniform = f"(shiftrightunsigned(xxhash64({seed}L, {digits}), 11) + 1) / {2**53}D"
@@ -115,16 +140,12 @@ class PointCloud:
             .limit(_CANDIDATES)
             .toArrow()
         )
-        points, copies = _pack(drawn)
         floor = vector(drawn, "priority").min() if self.size > _CANDIDATES else 0
-        candidates = (points, np.maximum(copies, floor))
-
-        def best_start(k: int) -> np.ndarray:
-            random = np.random.default_rng([seed, k])
-            tried = [_spread_out(candidates, k, random) for _ in range(attempts)]
-            return min(tried, key=lambda centres: _cluster_sums(candidates, centres)[:, 1].sum())
-
-        return [best_start(k) for k in ks]
+        candidates = _Points.of(matrix(drawn, POINT), np.maximum(vector(drawn, "copies"), floor))
+        random = np.random.default_rng(seed)
+        spreads = [_spread_out(candidates, max(ks), random) for _ in range(attempts)]
+        settled = [[_settle(candidates, centres[:k]) for centres in spreads] for k in ks]
+        return [min(tried, key=itemgetter(0))[1] for tried in settled]
 
     def refine(
         self, starts: Sequence[np.ndarray], refill: bool, max_rounds: int = MAX_ROUNDS

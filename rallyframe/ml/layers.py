@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rallyframe.functions.scalars import all_present, double, weighted_sum
+from rallyframe.functions.scalars import all_present, double, long_sum, weighted_sum
 from rallyframe.ml.base import FittedModel
 from rallyframe.ml.design import DENSE, HEAD, OUTPUT_BIAS, OUTPUT_WEIGHTS, Design
 from rallyframe.ml.encoding import NUMERIC, TERMS
@@ -67,12 +67,13 @@ class LayerModel(FittedModel):
         """Add ``prediction`` and ``unseen_values``, the number of levels new to the model."""
         vocabulary, settings = self.encoder.vocabulary, self.settings
         inputs = [*[f"coalesce({term}, 0D)" for term in TERMS], "1D"]
-        responses = []
-        for unit, dense in enumerate(settings["dense"]):
+        shares = []
+        for unit, (dense, outgoing) in enumerate(zip(settings["dense"], settings["output"])):
             levels = [f"coalesce({name}_weights[{unit}], 0D)" for name in vocabulary.categories]
             total = " + ".join([weighted_sum(inputs, dense), *levels])
-            responses.append(ACTIVATIONS[settings["activation"]].sql.format(total))
-        output = f"{weighted_sum(responses, settings['output'])} + {double(settings['bias'])}"
+            response = ACTIVATIONS[settings["activation"]].sql.format(total)
+            shares.append(f"{response} * {double(outgoing)}")
+        output = f"{long_sum(shares) if len(shares) > 1 else shares[0]} + {double(settings['bias'])}"
         joined = vocabulary.look_up(rows, self.tables["weights"], "weights")
         return self.encoder.scaling.transform(joined).selectExpr(
             *[f"`{column}`" for column in rows.columns],

@@ -141,7 +141,7 @@ class NeighbourModel(FittedModel):
         carried = [name for name in ("query", "scope", "penalty", "bound") if name in probes.columns]
         shared = " + ".join(f"IF({p} = their_{p}, {2**n}, 0)" for n, p in enumerate(places))
         numeric = squared_distance(TERMS, [f"their_{term}" for term in TERMS])
-        candidates = self.tables["candidates"].hint("merge")
+        candidates = self.tables["candidates"]
         return (
             lookup_join(probes.selectExpr(cell, *carried, *TERMS, *places), candidates, ["cell"])
             .where(f"scope = {shared}")

@@ -1,5 +1,6 @@
 """Regression by a network with one hidden layer. MLlib's perceptron only classifies."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,7 +28,9 @@ SOLVER_SLOTS = {"lbfgs": 1, "sgd": 2, "adam": 3}
 SCHEDULES = ("constant", "invscaling", "adaptive")
 
 _BIASES = [CONSTANT, OUTPUT_BIAS]
+# Mini-batches have this many rows, or more where a block would otherwise need too many of them.
 _BATCH_ROWS = 200
+_MOST_BATCHES = 50
 _EPOCHS_PER_PASS = 5
 _MOMENTUM = 0.9
 _SQUARE_MOMENTUM = 0.999
@@ -62,12 +65,13 @@ class _Epochs(NamedTuple):
     rates: np.ndarray
 
     def __call__(self, rows: Rows, state: np.ndarray, fit: int) -> float:
-        steps = self.first * -(-len(rows.label) // _BATCH_ROWS)
+        batch_rows = max(_BATCH_ROWS, math.ceil(len(rows.label) / _MOST_BATCHES))
+        steps = self.first * math.ceil(len(rows.label) / batch_rows)
         random = np.random.default_rng([self.seed, self.first])
         usual_copies = rows.copies.mean()
         for rate in self.rates[fit]:
             loss = 0.0
-            for batch in rows.batches(_BATCH_ROWS, random):
+            for batch in rows.batches(batch_rows, random):
                 steps += 1
                 used = state[batch.places]
                 weights, *memory = np.split(used, SOLVER_SLOTS[self.solver], axis=1)

@@ -4,11 +4,15 @@ All nodes of one depth, across a batch of trees, are split by the same few array
 category is one column of places; splitting off one place is the split on that level's indicator.
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 _LEAF = -1
+# An entry of a sorted list is a value's rank followed by the number of the draw.
+_RANK_SHIFT = 32
+_DRAW_MASK = (1 << _RANK_SHIFT) - 1
 
 
 class Trees(NamedTuple):
@@ -24,136 +28,130 @@ class Trees(NamedTuple):
     left: np.ndarray
 
 
-class _Sample(NamedTuple):
-    """The drawn rows that are still in an open node."""
-
-    row: np.ndarray
-    weight: np.ndarray
-    node: np.ndarray
-
-
-def _run_ends(sorted_values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(sorted_values[1:] != sorted_values[:-1], True))
-
-
-def _best_cuts(
-    sample: _Sample, ranks: np.ndarray, pulls: np.ndarray, totals: np.ndarray, is_numeric: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: one feature's best gain, the last rank that goes left, and the rank after it.
-
-    ``pulls`` are the weighted labels less their node's mean, so they sum to zero in every node.
-    """
-    size = len(ranks)
-    index_bits, rank_bits = size.bit_length(), int(ranks.max()).bit_length()
-    keys = (sample.node << rank_bits | ranks) << index_bits | np.arange(size)
-    keys.sort()
-    order, keys = keys & (1 << index_bits) - 1, keys >> index_bits
-    ends = _run_ends(keys)
-    keys = keys[ends]
-    nodes = keys >> rank_bits
-    left, pull = sample.weight[order].cumsum()[ends], pulls[order].cumsum()[ends]
-    if is_numeric:
-        left -= (totals.cumsum() - totals)[nodes]
-    else:
-        left, pull = np.diff(left, prepend=0), np.diff(pull, prepend=0)
-    balance = left * (totals[nodes] - left)
-    gains = np.divide(pull * pull, balance, np.full(len(ends), -1.0), where=balance > 0)
-
-    best = np.full(len(totals), -1.0)
-    np.maximum.at(best, nodes, gains)
-    winners = np.flatnonzero(gains == best[nodes])
-    chosen = np.empty(len(totals), np.intp)
-    chosen[nodes[winners]] = winners
-    rank_mask = (1 << rank_bits) - 1
-    return best, keys[chosen] & rank_mask, keys.take(chosen + 1, mode="clip") & rank_mask
-
-
 class Cell:
     """Rows whose first ``numeric`` inputs are numbers and whose other inputs are places."""
 
     def __init__(self, inputs: np.ndarray, numeric: int):
-        self._inputs = inputs
+        self._columns = np.ascontiguousarray(inputs.T)
         self._numeric = numeric
 
+    def _inputs(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+        return self._columns.take(features.astype(np.intp) * self._columns.shape[1] + rows)
+
     def _goes_right(self, rows: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
-        own = self._inputs[rows, features]
-        return np.where(features < self._numeric, own > values, own != values)
+        own = self._inputs(rows, features)
+        return (own > values) | (own < values) & (features >= self._numeric)
 
     def total_prediction(self, trees: Trees) -> np.ndarray:
         """Each row's predictions summed over the trees."""
-        totals = np.zeros(len(self._inputs))
-        for root in range(trees.count):
-            rows, nodes = np.arange(len(totals)), np.full(len(totals), root)
-            while len(rows):
-                features = trees.feature[nodes]
-                arrived = features == _LEAF
-                if arrived.any():
-                    totals[rows[arrived]] += trees.value[nodes[arrived]]
-                    going = np.flatnonzero(~arrived)
-                    rows, nodes, features = rows[going], nodes[going], features[going]
-                nodes = trees.left[nodes] + self._goes_right(rows, features, trees.value[nodes])
+        size = self._columns.shape[1]
+        totals = np.zeros(size)
+        nodes, rows = np.divmod(np.arange(trees.count * size), size)
+        while len(rows):
+            is_inner = trees.feature.take(nodes) != _LEAF
+            arrived, going = np.flatnonzero(~is_inner), np.flatnonzero(is_inner)
+            np.add.at(totals, rows[arrived], trees.value.take(nodes[arrived]))
+            rows, nodes = rows[going], nodes[going].astype(np.intp)
+            right = self._goes_right(rows, trees.feature[nodes], trees.value[nodes])
+            nodes = trees.left[nodes] + right
         return totals
 
-
-class LabelledCell(Cell):
-    """A cell of training rows."""
-
-    def __init__(self, inputs: np.ndarray, numeric: int, labels: np.ndarray):
-        super().__init__(inputs, numeric)
-        self._labels = labels
-        self._ranked = [np.unique(column, return_inverse=True) for column in inputs.T]
-
-    def grow(self, draws: np.ndarray, max_depth: int, random: np.random.Generator) -> Trees:
-        """One least-squares tree per line of ``draws``, which counts each row's copies in it."""
-        node, row = np.nonzero(draws)
-        sample = _Sample(row, draws[node, row].astype(float), node)
-        levels, width, next_node = [], len(draws), len(draws)
-        for depth in range(max_depth + 1):
-            feature, value, sample = self._split(sample, width, depth < max_depth, random)
-            parents = np.flatnonzero(feature != _LEAF)
-            left = np.zeros(width, np.int32)
-            left[parents] = next_node + 2 * np.arange(len(parents))
-            levels.append((feature, value, left))
-            if not len(parents):
-                break
-            right = self._goes_right(sample.row, feature[sample.node], value[sample.node])
-            sample = sample._replace(node=left[sample.node].astype(np.int64) - next_node + right)
-            width = 2 * len(parents)
-            next_node += width
-        return Trees(len(draws), *map(np.concatenate, zip(*levels)))
-
-    def _split(
-        self, sample: _Sample, width: int, may_split: bool, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray, _Sample]:
-        """One depth's features and values, and the rows of the nodes that were split."""
-        labels = self._labels[sample.row]
-        totals = np.bincount(sample.node, sample.weight, width)
-        value = np.bincount(sample.node, sample.weight * labels, width) / totals
-        feature = np.full(width, _LEAF, np.int8)
-        some_label = np.empty(width)
-        some_label[sample.node] = labels
-        is_mixed = np.bincount(sample.node, labels != some_label[sample.node], width) > 0
-        mixed = np.flatnonzero(is_mixed & may_split)
-        if not len(mixed):
-            return feature, value, sample
-
-        kept = np.flatnonzero(is_mixed[sample.node])
-        sample = _Sample(*[field[kept] for field in sample])
-        pulls = sample.weight * (labels[kept] - value[sample.node])
-        renumbered = sample._replace(node=(is_mixed.cumsum() - 1)[sample.node])
-        best = np.full(len(mixed), -0.5)
-        for number, (distinct, ranks) in enumerate(self._ranked):
-            is_numeric = number < self._numeric
-            gains, last, following = _best_cuts(
-                renumbered, ranks[sample.row], pulls, totals[mixed], is_numeric
-            )
+    def grow(
+        self, labels: np.ndarray, draws: np.ndarray, max_depth: int, random: np.random.Generator
+    ) -> Trees:
+        """One least-squares tree per line of ``draws``, which counts each row's copies in it.
+
+        For each feature a list holds the drawn rows of the open nodes: node by node, and within a
+        node in that feature's order. Splits keep the order, so nothing is sorted twice.
+        """
+        tree, row = np.nonzero(draws)
+        labels, weights = labels[row], draws[tree, row].astype(float)
+        sizes, numbers = np.bincount(tree), np.arange(len(draws))
+        lists = [ranks[row] << _RANK_SHIFT | np.arange(len(row)) for ranks in self._ranks]
+        for entries in lists:
+            for of_one_tree in np.split(entries, sizes.cumsum()):
+                of_one_tree.sort()
+        levels, node_count = [], len(draws)
+        while len(sizes):
+            nodes = _Nodes(lists[0] & _DRAW_MASK, sizes, labels, weights)
+            feature, last, following = nodes.best_splits(lists, self._numeric, random)
+            is_split = (feature != _LEAF) & ~nodes.is_pure & (len(levels) < max_depth)
+            low, high = self._inputs(row[last], feature), self._inputs(row[following], feature)
+            middle = (low + high) / 2
+            cut = np.where((feature < self._numeric) & (middle < high), middle, low)
+            left = node_count + 2 * (is_split.cumsum(dtype=np.int32) - 1)
+            feature[~is_split] = _LEAF
+            levels.append((numbers, feature, np.where(is_split, cut, nodes.means), left))
+
+            right = self._goes_right(row[nodes.draws], feature.repeat(sizes), cut.repeat(sizes))
+            sides = np.empty(len(row), np.int8)
+            sides[nodes.draws] = np.where(is_split.repeat(sizes), right, _LEAF)
+            lists = [_left_then_right(entries, sides) for entries in lists]
+            to_right = np.add.reduceat(right, nodes.starts)[is_split]
+            sizes = np.concatenate([sizes[is_split] - to_right, to_right])
+            numbers = np.concatenate([left[is_split], left[is_split] + 1])
+            node_count += len(sizes)
+        numbers, *fields = map(np.concatenate, zip(*levels))
+        by_number = numbers.argsort()
+        return Trees(len(draws), *[field[by_number] for field in fields])
+
+    @cached_property
+    def _ranks(self) -> list[np.ndarray]:
+        return [np.unique(column, return_inverse=True)[1] for column in self._columns]
+
+
+def _left_then_right(entries: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    own = sides[entries & _DRAW_MASK]
+    return np.concatenate([entries[own == 0], entries[own == 1]])
+
+
+class _Nodes:
+    """The open nodes of one depth, given their draws node by node."""
+
+    def __init__(self, draws: np.ndarray, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+        self.draws, self._sizes = draws, sizes
+        self.starts = starts = sizes.cumsum() - sizes
+        # A draw's weight and its pull away from its node's mean, paired so that both move at once.
+        self._amounts = np.empty(len(labels), complex)
+        labels, weights = labels[draws], weights[draws]
+        totals = np.add.reduceat(weights, starts)
+        self.means = np.add.reduceat(weights * labels, starts) / totals
+        self.is_pure = np.minimum.reduceat(labels, starts) == np.maximum.reduceat(labels, starts)
+        self._amounts[draws] = weights * (1 + 1j * (labels - self.means.repeat(sizes)))
+        self._total, self._before = totals.repeat(sizes), (totals.cumsum() - totals).repeat(sizes)
+
+    def _gains(self, entries: np.ndarray, is_numeric: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Where each value's run of draws ends, and a multiple of the error a split there saves."""
+        ranks = entries >> _RANK_SHIFT
+        is_end = np.empty(len(ranks), bool)
+        np.not_equal(ranks[1:], ranks[:-1], out=is_end[:-1])
+        is_end[self.starts - 1] = True
+        (ends,) = is_end.nonzero()
+        sums = self._amounts[entries & _DRAW_MASK].cumsum()[ends]
+        if is_numeric:
+            left = sums.real - self._before[ends]
+        else:
+            sums[1:] -= sums[:-1]
+            left = sums.real
+        balance = left * (self._total[ends] - left)
+        return ends, np.divide(sums.imag**2, balance, np.full(len(ends), -1.0), where=balance > 0)
+
+    def best_splits(
+        self, lists: list[np.ndarray], numeric: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's feature, `_LEAF` if its rows are alike, and the draws around the split."""
+        best, features = np.full(len(self.starts), -0.5), np.full(len(self.starts), _LEAF, np.int8)
+        last, following = np.zeros((2, len(best)), np.intp)
+        for feature, entries in enumerate(lists):
+            ends, gains = self._gains(entries, feature < numeric)
+            firsts = ends.searchsorted(self.starts)
+            tops = np.maximum.reduceat(gains, firsts)
             # Features often cut a small node alike. Choosing among them at random varies the trees.
-            gains *= 1 + 1e-6 * random.random(len(mixed))
-            better = np.flatnonzero(gains > best)
-            cut = distinct[last[better]]
-            if is_numeric:
-                above = distinct[following[better]]
-                cut = np.where((cut + above) / 2 < above, (cut + above) / 2, cut)
-            best[better], feature[mixed[better]], value[mixed[better]] = gains[better], number, cut
-        kept = np.flatnonzero(feature[sample.node] != _LEAF)
-        return feature, value, _Sample(*[field[kept] for field in sample])
+            jittered = tops * random.uniform(1, 1 + 1e-6, len(tops))
+            (better,) = (jittered > best).nonzero()
+            if len(better):
+                (hits,) = (gains == tops.repeat(np.append(firsts[1:], len(ends)) - firsts)).nonzero()
+                at = ends[hits[hits.searchsorted(firsts[better])]]
+                best[better], features[better] = jittered[better], feature
+                last[better], following[better] = entries[at], entries.take(at + 1, mode="clip")
+        return features, last & _DRAW_MASK, following & _DRAW_MASK

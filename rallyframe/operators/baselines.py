@@ -14,6 +14,7 @@ from rallyframe.functions.scalars import calendar_date
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.sides import long_form, named_sides
 from rallyframe.schemas import FEATURES, MEASURES
+from rallyframe.sources.workspace import materialize
 
 PLAYER_SEASON = ("name", "annee")
 FORM_MEASURES = ("minutes", "ace", "df")
@@ -147,23 +148,25 @@ def season_changes(sides: DataFrame) -> DataFrame:
 
 
 def standout_performances(matches: DataFrame, places: int = 10) -> DataFrame:
-    """Each season's performances furthest above the player's own mean. Ties share a place."""
+    """Each season's performances furthest above the player's own mean. Ties share a place.
+
+    Only a player whose best performance is among the players' best can be on a list, so the means
+    of just those few are joined back to the sides.
+    """
+
+    def best(rows: DataFrame) -> DataFrame:
+        place = "rank() OVER (PARTITION BY annee, measure ORDER BY excess DESC) AS place"
+        compared = rows.withColumn("excess", F.expr("round(observed - season_mean, 6)"))
+        return compared.selectExpr("*", place).where(f"place <= {places}")
+
     identity = ["name", "advers", "tourney_id", "match_num"]
-    sides = named_sides(matches, ["match_num"]).select("annee", *identity, *FORM_MEASURES)
-    usual = sides.groupBy(*PLAYER_SEASON).agg(*means(FORM_MEASURES, "sea"))
-    triples = ", ".join(f"'{m}', {m}, {m}_sea" for m in FORM_MEASURES)
-    return (
-        lookup_join(sides, usual, PLAYER_SEASON)
-        .selectExpr(
-            "annee",
-            *identity,
-            f"stack({len(FORM_MEASURES)}, {triples}) AS (measure, observed, season_mean)",
-        )
-        .where("observed IS NOT NULL")
-        .withColumn("excess", F.expr("round(observed - season_mean, 6)"))
-        .selectExpr("*", "rank() OVER (PARTITION BY annee, measure ORDER BY excess DESC) AS place")
-        .where(f"place <= {places}")
-        .select("annee", "measure", "place", *identity, "observed", "season_mean", "excess")
+    keys = [*PLAYER_SEASON, "measure"]
+    sides = named_sides(matches, ["match_num"])
+    measured = long_form(sides, ["annee", *identity], {m: m for m in FORM_MEASURES}, "measure", "observed")
+    peaks = measured.groupBy(*keys).agg(*named(season_mean="avg(observed)", observed="max(observed)"))
+    contenders = materialize(best(peaks).select(*keys, "season_mean"))
+    return best(lookup_join(measured, contenders, keys)).select(
+        "annee", "measure", "place", *identity, "observed", "season_mean", "excess"
     )
 
 

@@ -9,6 +9,7 @@ from rallyframe.functions.aggregates import means, named
 from rallyframe.functions.scalars import all_present, count_sets
 from rallyframe.operators.ordering import with_total_before
 from rallyframe.operators.sides import long_form
+from rallyframe.sources.tables import small_table
 
 CATEGORY_COLUMNS = ("hand", "ioc", "surface", "tourney_level", "round")
 # `ln` is null at zero and below, which leaves those sides out.
@@ -37,6 +38,13 @@ def profile_columns(rows: DataFrame, optional: Sequence[str] = ("seed",)) -> Dat
     )
 
 
+def column_counts(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null count of every other column within each group."""
+    others = [name for name in rows.columns if name != key]
+    counts = rows.groupBy(key).agg(*named(**{name: f"count(`{name}`)" for name in others}))
+    return counts.unpivot(key, others, "column_name", "non_null")
+
+
 def category_levels(sides: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Each column's distinct values, numbered in code point order, with their frequencies."""
     as_text = {column: f"string({column})" for column in columns}
@@ -94,9 +102,13 @@ def surface_level_summary(sides: DataFrame) -> DataFrame:
         **{f"{m}_mean": f"try_divide(sum({m}_sum), sum({m}_count))" for m in measures},
     }
     scope = "array('both', 'surface', 'level', 'all')[grouping_id()]"
+    # Spark's cube of no rows has no grand total, so a row without sides is added.
+    nobody = small_table(sides.sparkSession, [[0]], "sides bigint")
     return (
-        per_player.cube("surface", "tourney_level")
+        per_player.unionByName(nobody, allowMissingColumns=True)
+        .cube("surface", "tourney_level")
         .agg(*named(scope=scope, **results))
+        .where("sides > 0 OR scope = 'all'")
         .select("scope", "surface", "tourney_level", *results)
     )
 

@@ -24,28 +24,26 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of skewed rows to a table with few rows per key.
 
-    A small table is left for Spark to broadcast. Otherwise the rows of each hot key are spread
-    over several salts and the table's rows of that key are copied to each. The salt comes from a
-    row's content, so a retried task sends every row to the same place; a mass of exact copies,
-    which no such salt can part, is left to adaptive execution to split.
+    A table that `is_small` is broadcast. Otherwise the rows of each hot key are spread over several
+    salts and the table's rows of that key are copied to each. A row's salt follows from the
+    partition it lies in: that parts even exact copies, and a retried task salts them alike.
     """
     keys = list(keys)
-    if is_small(table) or is_small(rows):
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if is_small(rows):
         return rows.join(table, keys, how)
     hot = F.broadcast(_hot_keys(rows, keys))
 
-    def with_salts(side: DataFrame) -> DataFrame:
+    def with_salts(side: DataFrame, salt: str) -> DataFrame:
         hashed = side.withColumn("_key", F.xxhash64(*keys))
-        return hashed.join(hot, "_key", "left").fillna({"_salts": 1}).drop("_key")
+        marked = hashed.join(hot, "_key", "left").fillna({"_salts": 1})
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
-    # The last digits of a computed double may differ between attempts, so they are left out.
-    content = ", ".join(
-        f"float(`{name}`)" if kind == "double" else f"`{name}`" for name, kind in rows.dtypes
-    )
-    spread = with_salts(rows).withColumn("_salt", F.expr(f"pmod(hash({content}), _salts)"))
-    same_types = table.withColumns({key: table[key].cast(rows.schema[key].dataType) for key in keys})
-    copied = with_salts(same_types).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    spread = with_salts(rows, "spark_partition_id() % _salts")
+    copied = with_salts(table.withColumns(same_types), "explode(sequence(0, _salts - 1))")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

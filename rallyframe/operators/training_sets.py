@@ -27,10 +27,22 @@ _WEIGHT = "coalesce(copies, 1)"
 _COPIES_PER_RUN = 65_536
 
 
+def _partner_counts(clusters: DataFrame) -> DataFrame:
+    return clusters.groupBy(*PARTNER_KEY, "cluster").agg(*named(copies="count(*)"))
+
+
 def with_partners(prepared: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each row once per cluster of its partners, with their number; null for a row with none."""
-    partners = clusters.groupBy(*PARTNER_KEY, "cluster").agg(*named(copies="count(*)"))
-    return materialize(lookup_join(prepared.select(*ROW_COLUMNS), partners, PARTNER_KEY, "left"))
+    rows = prepared.select(*ROW_COLUMNS)
+    return materialize(lookup_join(rows, _partner_counts(clusters), PARTNER_KEY, "left"))
+
+
+def outer_join_clusters(prepared: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Rows and partners before any minimum applies, with the unmatched rows of either table."""
+    rows = with_partners(prepared, clusters).fillna({"copies": 1})
+    sought = prepared.select(*PARTNER_KEY).distinct()
+    unused = _partner_counts(clusters).join(sought, list(PARTNER_KEY), "left_anti")
+    return repeat_rows(rows.unionByName(unused, allowMissingColumns=True)).select(*ACE_TRAINING)
 
 
 def repeat_rows(rows: DataFrame, run: int = _COPIES_PER_RUN) -> DataFrame:

@@ -9,8 +9,9 @@ from rallyframe.operators.baselines import feature_table
 from rallyframe.schemas import LABELLED_ROWS, SEASONS
 from rallyframe.sources import records, season_files
 from rallyframe.sources.delimited import write_delimited
+from rallyframe.sources.season_table import SeasonTable
 from rallyframe.sources.tables import store
-from rallyframe.sources.text_files import read_lines
+from rallyframe.sources.text_files import mark_first_lines, read_lines
 from rallyframe.sources.workspace import materialize
 
 
@@ -19,7 +20,7 @@ def _accept_season_files(
 ) -> DataFrame:
     parsed = materialize(season_files.season_records(read_lines(spark, input_dir), seasons))
     season_files.require_seasons(parsed, seasons)
-    store(records.rejected(parsed), f"{output_dir}/quarantine")
+    store(season_files.rejected_input(parsed), f"{output_dir}/quarantine")
     return season_files.accepted_matches(parsed).drop("file_name")
 
 
@@ -31,8 +32,9 @@ def load_season_files(
     Writes ``matches``, with one partition per season, and ``quarantine``, both in place of earlier
     ones. A season without a file fails the job before anything is written.
     """
-    matches = _accept_season_files(spark, input_dir, output_dir, seasons)
-    return store(matches, f"{output_dir}/matches", partition_by=["annee"])
+    table = SeasonTable(spark, f"{output_dir}/matches")
+    table.overwrite(_accept_season_files(spark, input_dir, output_dir, seasons))
+    return table.read()
 
 
 def build_features(
@@ -43,14 +45,21 @@ def build_features(
     return write_delimited(feature_table(matches), f"{output_dir}/features")
 
 
+def audit_season_files(
+    spark: SparkSession, input_dir: str, seasons: Sequence[int] = SEASONS
+) -> DataFrame:
+    """What a load would make of each file below a folder, without loading anything."""
+    return season_files.audit_files(mark_first_lines(read_lines(spark, input_dir)), seasons)
+
+
 def read_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The labelled rows of semicolon-separated exports. Rejected lines go to ``quarantine``.
 
     Such exports have an unnamed index column, write 3 as ``3.0`` and spell booleans out.
     """
-    lines = read_lines(spark, input_dir).where("NOT is_first AND line != ''")
-    parsed = records.parse_records(lines.select("file_name", "line"), LABELLED_ROWS, ";")
-    parsed = materialize(records.without_accepted_text(parsed))
+    lines = read_lines(spark, input_dir).where("line != ''").drop("header")
+    parsed = records.without_accepted_text(records.parse_records(lines, LABELLED_ROWS, ";"))
+    parsed = mark_first_lines(materialize(parsed)).where("NOT is_first")
     store(records.rejected(parsed), f"{output_dir}/quarantine")
     return parsed.where("reason IS NULL").selectExpr("file_name", *LABELLED_ROWS)
 

@@ -18,13 +18,14 @@ def _seasons(rows: DataFrame) -> list[int]:
     return rows.agg(F.collect_set("annee")).first()[0]
 
 
-def merge_feed(table: SeasonTable, messages: DataFrame, quarantine_dir: str) -> DataFrame:
+def merge_feed(table: SeasonTable, messages: DataFrame, output_dir: str) -> DataFrame:
     """Insert, replace and withdraw stored matches as the feed says, and return the table.
 
     Only the seasons that lose or gain a row are rewritten, and all of them change in one step. So
     a stopped merge can simply be run again, and merging the same feed twice changes nothing.
+    Messages without a key go to ``quarantine``.
     """
-    store(feed.keyless_messages(messages), quarantine_dir)
+    store(feed.keyless_messages(messages), f"{output_dir}/quarantine")
     deciding = materialize(feed.deciding_messages(messages))
     stored = table.read()
     touched = _seasons(feed.changed_matches(stored, deciding))

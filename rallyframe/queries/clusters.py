@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyframe.ml import kmeans
-from rallyframe.operators import profiles, training_sets
+from rallyframe.operators import describe, profiles, training_sets
 from rallyframe.operators.preparation import complete_sides, prepare
 from rallyframe.plans.training_tables import modelling_rows, partnered_rows, write_cluster_table
 from rallyframe.queries import inputs
@@ -47,6 +47,23 @@ def same_match_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.same_match_training_set(matches, inputs.profiles(spark, data_dir))
 
 
+def _fixed_type_table(spark: SparkSession, data_dir: str, prepared: DataFrame) -> DataFrame:
+    points = prepared.selectExpr("name AS advers", *profiles.POINT)
+    return inputs.profiles(spark, data_dir).assign(points, name="cluster")
+
+
+def cluster_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values in each column of the cluster table, within each hand-set player type."""
+    prepared = prepare(inputs.features(spark, data_dir))
+    return describe.column_counts(_fixed_type_table(spark, data_dir, prepared), "cluster")
+
+
+def join_opponent_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join all prepared rows to their opponents' hand-set types, keeping what finds no match."""
+    prepared = modelling_rows(inputs.features(spark, data_dir))
+    return training_sets.outer_join_clusters(prepared, _fixed_type_table(spark, data_dir, prepared))
+
+
 def ace_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows of frequent players, each with its opponent's cluster."""
     rows = training_sets.ace_training_set(partnered_rows(inputs.features(spark, data_dir)))

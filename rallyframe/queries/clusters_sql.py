@@ -33,6 +33,18 @@ SAME_MATCH_TRAINING_SET = f"""{_WITH_PROFILES}
 SELECT {_ROW}, opponent_profile_id AS cluster, advers
 FROM paired QUALIFY count(*) OVER (PARTITION BY name) >= 8"""
 
+CLUSTER_COLUMN_COUNTS = f"""{_WITH_PROFILES},
+counts AS (
+    SELECT profile_id AS cluster,
+           count(COLUMNS(['advers', 'ht', 'classe', 'age', 'ace_car', 'df_car', 'nb_set_car']))
+    FROM typed GROUP BY profile_id)
+UNPIVOT counts ON COLUMNS(* EXCLUDE (cluster)) INTO NAME column_name VALUE non_null"""
+
+JOIN_OPPONENT_CLUSTER = f"""{_WITH_PROFILES}
+SELECT {_ROW}, cluster, advers
+FROM prepared FULL JOIN (SELECT name AS advers, age, profile_id AS cluster FROM typed)
+USING (advers, age)"""
+
 _WITH_PARTNERS = f"""{WITH_PREPARED},
 joined AS (
     SELECT r.*, partner.name IS NOT NULL AS has_partner,

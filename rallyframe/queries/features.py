@@ -27,6 +27,11 @@ def season_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.season_means(inputs.sides(spark, data_dir))
 
 
+def career_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average each player's measures over the main tour: the baselines that the models use."""
+    return baselines.career_means(inputs.sides(spark, data_dir))
+
+
 def career_means_with_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each player's measures over main and qualifying matches together."""
     archives = inputs.archives(spark, data_dir)

@@ -21,6 +21,9 @@ PREPARED_ROWS = f"{WITH_PREPARED} SELECT * EXCLUDE (match_row) FROM prepared"
 SEASON_MEANS = f"""{WITH_SIDES}
 SELECT name, annee, count(*) AS sides, {each("avg({x}) AS {x}_sea")} FROM sides GROUP BY ALL"""
 
+CAREER_MEANS = f"""{WITH_SIDES}
+SELECT name, count(*) AS career_sides, {each("avg({x}) AS {x}_car")} FROM sides GROUP BY name"""
+
 CAREER_MEANS_WITH_QUALIFYING = f"""WITH stacked AS ({STACK_MATCH_ARCHIVES})
 SELECT name, count(*) FILTER (archive = 'tour') AS tour_sides,
        count(*) FILTER (archive = 'qual') AS qual_sides, count(DISTINCT annee) AS seasons,

@@ -9,14 +9,13 @@ from rallyframe.plans import cleaning, maintenance
 from rallyframe.queries import inputs
 from rallyframe.sources import season_files
 from rallyframe.sources.season_table import SeasonTable
-from rallyframe.sources.tables import read_table
 from rallyframe.sources.text_files import archived_lines, unpack_lines
 from rallyframe.sources.workspace import new_folder
 
 
 def _unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:
     folder = new_folder(spark, archive)
-    unpack_lines(read_table(spark, data_dir, archive), folder)
+    unpack_lines(inputs.table(spark, data_dir, archive), folder)
     return folder
 
 
@@ -34,12 +33,12 @@ def season_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file whether it would load, and count its bad lines by reason."""
-    return season_files.audit_files(archived_lines(read_table(spark, data_dir, "season_lines")))
+    return season_files.audit_files(archived_lines(inputs.table(spark, data_dir, "season_lines")))
 
 
 def infer_season_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type per season from the raw text, to reveal drift before a load."""
-    lines = archived_lines(read_table(spark, data_dir, "season_lines"))
+    lines = archived_lines(inputs.table(spark, data_dir, "season_lines"))
     return season_files.infer_column_types(lines)
 
 
@@ -59,7 +58,7 @@ def merge_match_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "merge")
     table = SeasonTable(spark, f"{folder}/matches")
     table.overwrite(inputs.matches(spark, data_dir))
-    return maintenance.merge_feed(table, inputs.feed(spark, data_dir), f"{folder}/quarantine")
+    return maintenance.merge_feed(table, inputs.feed(spark, data_dir), folder)
 
 
 def append_newest_season(spark: SparkSession, data_dir: str) -> DataFrame:

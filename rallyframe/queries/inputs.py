@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rallyframe.operators.baselines import feature_table
 from rallyframe.operators.profiles import Profiles
 from rallyframe.operators.sides import named_sides
-from rallyframe.sources.tables import read_table
+from rallyframe.sources.tables import read_parquet
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tour_matches")
+    return table(spark, data_dir, "tour_matches")
 
 
 def archives(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, f"{name}_matches") for name in ("tour", "qual")}
+    return {name: table(spark, data_dir, f"{name}_matches") for name in ("tour", "qual")}
 
 
 def sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +29,17 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "match_feed")
+    return table(spark, data_dir, "match_feed")
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the stored, labelled rivalry table."""
-    return read_table(spark, data_dir, "rivalry_rows").dropna()
+    return table(spark, data_dir, "rivalry_rows").dropna()
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_requests")
+    return table(spark, data_dir, "forecast_requests")
 
 
 def profiles(spark: SparkSession, data_dir: str) -> Profiles:
-    return Profiles.from_table(read_table(spark, data_dir, "start_profiles"))
+    return Profiles.from_table(table(spark, data_dir, "start_profiles"))

@@ -23,6 +23,11 @@ def ace_ols_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ols.fit_statistics(spark, ols.fit_models(_rows(spark, data_dir)))
 
 
+def ace_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the ace regressions' residuals are as normal as their intervals assume."""
+    return ols.residual_diagnostics(_rows(spark, data_dir))
+
+
 def ace_ols_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the numeric ace regression per season, to see its effects drift."""
     return ols.fits_by_season(_rows(spark, data_dir))

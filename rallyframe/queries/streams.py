@@ -9,7 +9,7 @@ from rallyframe.ml.persistence import save_and_reload
 from rallyframe.operators.baselines import career_means
 from rallyframe.plans.models import SET_COUNT_MODELS, SET_COUNT_RIDGE
 from rallyframe.queries import inputs
-from rallyframe.sources.tables import read_table, store
+from rallyframe.sources.tables import store
 from rallyframe.sources.workspace import new_folder
 from rallyframe.streaming import feed, models, rivalries, season_files
 from rallyframe.streaming.replay import replay_files, replay_rows
@@ -29,8 +29,8 @@ def _backfill(rows: DataFrame, job: Callable, replay: Callable = replay_rows) ->
 
 def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving season file's player rows to a table, exactly once."""
-    lines = read_table(spark, data_dir, "season_lines")
-    output = _backfill(lines, season_files.ingest_season_files, replay_files)
+    lines = inputs.table(spark, data_dir, "season_lines")
+    output = _backfill(lines, partial(season_files.ingest_season_files, spark), replay_files)
     return season_files.sides_table(spark, output).read()
 
 
@@ -60,7 +60,8 @@ def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rivalry_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notice which pairs reach eight meetings as their matches arrive."""
-    output = _backfill(inputs.matches(spark, data_dir), rivalries.track_rivalries)
+    matches = inputs.matches(spark, data_dir).select(*rivalries.MATCH_COLUMNS)
+    output = _backfill(matches, rivalries.track_rivalries)
     return rivalries.rivalries_table(spark, output).read()
 
 

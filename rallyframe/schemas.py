@@ -41,6 +41,13 @@ SEASON_FILE: Layout = {
     "loser_rank_points": "double",
 }
 MATCHES: Layout = {**SEASON_FILE, "annee": "int"}
+FEED: Layout = {
+    "feed_id": "bigint",
+    "sent_at": "timestamp",
+    "received_at": "timestamp",
+    "voided": "boolean",
+    **MATCHES,
+}
 
 SIDES: Layout = {
     **TOURNAMENT,
@@ -88,6 +95,11 @@ RIVALRY_TRAINING = _pick(
 LABELLED_ROWS = _pick(
     "row_id tourney_id win ace nb_set age ht name surface tourney_level classe minutes advers"
 )
+REQUESTS: Layout = {
+    "request_id": "bigint",
+    "requested_at": "timestamp",
+    **_pick("age ht name surface tourney_level classe minutes advers"),
+}
 
 
 def ddl(layout: Layout) -> str:

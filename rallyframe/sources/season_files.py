@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rallyframe.functions.aggregates import named
 from rallyframe.schemas import SEASON_FILE, SEASONS
 from rallyframe.sources import records
+from rallyframe.sources.text_files import mark_first_lines
 
 HEADER = ",".join(SEASON_FILE)
 WRONG_HEADER = "wrong_header"
@@ -37,34 +38,38 @@ def with_status(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame
 
 
 def season_records(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:
-    """A typed record for each data line of a loaded file, and a row for each file's first line.
-
-    The first line of a refused file stands for the whole file and carries the reason.
-    """
+    """The parsed lines of the loaded files, and the headers of the refused ones."""
     wanted = with_status(lines, seasons).where(
-        f"status != 'ignored' AND is_first OR status = 'loaded' AND {_IS_DATA}"
+        "status = 'loaded' AND line != '' OR status = 'refused' AND is_header"
     )
-    reason = f"CASE WHEN status = 'refused' THEN '{WRONG_HEADER}' WHEN NOT is_first THEN reason END"
-    parsed = records.parse_records(wanted, SEASON_FILE, ",").withColumn("reason", F.expr(reason))
+    reason = F.expr(f"IF(status = 'refused', '{WRONG_HEADER}', reason)")
+    parsed = records.parse_records(wanted, SEASON_FILE, ",").withColumn("reason", reason)
     return records.without_accepted_text(parsed)
 
 
 def accepted_matches(parsed: DataFrame) -> DataFrame:
     """The matches among `season_records`, each with its file's name and year."""
-    accepted = parsed.where("reason IS NULL AND NOT is_first")
-    return accepted.selectExpr("file_name", *SEASON_FILE, "annee")
+    return parsed.where("reason IS NULL").selectExpr("file_name", *SEASON_FILE, "annee")
+
+
+def rejected_input(parsed: DataFrame) -> DataFrame:
+    """The bad lines among `season_records`, and each refused file's first line for that file."""
+    return records.rejected(mark_first_lines(parsed).where("is_first = (status = 'refused')"))
 
 
 def require_seasons(parsed: DataFrame, seasons: Iterable[int] = SEASONS) -> None:
     """Fail, naming the years, unless `season_records` came from a file of every season."""
-    found = parsed.where("is_first").agg(F.collect_set("annee")).first()[0]
+    found = parsed.where("is_header").agg(F.collect_set("annee")).first()[0]
     missing = sorted(set(seasons) - set(found))
     if missing:
         raise MissingSeasonError(f"No season file for {', '.join(map(str, missing))}")
 
 
 def audit_files(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:
-    """For every file, whether it would load and how many of its lines are bad, by reason."""
+    """For every file, whether it would load and how many of its lines are bad, by reason.
+
+    The lines must have been through `mark_first_lines`, or come from an archive.
+    """
 
     def loaded_lines(condition: str) -> str:
         return f"IF(status = 'loaded', count_if({_IS_DATA} AND {condition}), NULL)"

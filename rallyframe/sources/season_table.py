@@ -22,6 +22,9 @@ class SeasonTable:
         self._folder = folder
         self._journal = Journal(spark, f"{folder}/_journal")
 
+    def exists(self) -> bool:
+        return self._journal.latest() is not None
+
     def read(self) -> DataFrame:
         current = self._current()
         if not current["partitions"]:
@@ -51,7 +54,8 @@ class SeasonTable:
 
     def _commit(self, rows: DataFrame, kept: dict[str, str]) -> None:
         version = f"version=v{uuid.uuid4().hex}"
-        rows.write.partitionBy("annee").parquet(f"{self._folder}/{version}")
+        by_season = rows.hint("rebalance", "annee").write.partitionBy("annee")
+        by_season.parquet(f"{self._folder}/{version}")
         names = Files(self._spark).names(f"{self._folder}/{version}")
         written = {name: version for name in names if name.startswith("annee=")}
         if stray := sorted(written.keys() & kept.keys()):

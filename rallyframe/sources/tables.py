@@ -23,17 +23,10 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(path))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet")
-
-
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return it as read back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

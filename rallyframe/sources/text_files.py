@@ -3,11 +3,12 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyframe.operators.joins import lookup_join
 from rallyframe.sources.files import Files
+from rallyframe.sources.workspace import materialize
 
 _LINES_PER_PART = 1_000_000
 
@@ -22,7 +23,7 @@ def unpack_lines(
 
     A file lies under ``file_name=<escaped name>``, so that no name can point outside the folder.
     A very long file is cut into parts that each begin with its first line and are written by
-    separate tasks. `name_lines` gives the original names back. ``subfolders`` are further columns
+    separate tasks. `read_lines` gives the original names back. ``subfolders`` are further columns
     to group the files by.
     """
     placed = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
@@ -41,8 +42,8 @@ def unpack_lines(
 
 
 def archived_lines(lines: DataFrame) -> DataFrame:
-    """An archive of ``(file_name, line_no, line)`` in the form of `read_lines`, without unpacking."""
-    headers = lines.where("line_no = 1").selectExpr("file_name", "line AS header")
+    """An archive's lines with their ``header`` and ``is_first``, without unpacking it."""
+    headers = materialize(lines.where("line_no = 1").selectExpr("file_name", "line AS header"))
     return lookup_join(lines, headers, ["file_name"], "left").selectExpr(
         "file_name", "header", "line_no = 1 AS is_first", "line"
     )
@@ -50,40 +51,45 @@ def archived_lines(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files below a folder, as `with_headers` describes them."""
-    return with_headers(name_lines(spark.read.text(folder, recursiveFileLookup=True), folder))
+    return with_headers(locate_lines(spark.read.text(folder, recursiveFileLookup=True)), folder)
 
 
-def name_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Give each line of a batch or streaming text source its file's name below the folder."""
-    root = re.escape(Files(text.sparkSession).absolute(folder).rstrip("/"))
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+def locate_lines(text: DataFrame) -> DataFrame:
+    """Each line of a batch or streaming text source, with the file and the split it is in."""
+    return text.selectExpr(
+        "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
+    )
+
+
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """A ``path`` relative to the folder, or the name under which its file was unpacked."""
+    root = re.escape(Files(spark).absolute(folder).rstrip("/"))
+    path = F.expr("url_decode(replace(path, '+', '%2B'))")
     relative = F.regexp_replace(path, f"^[^/]*(//[^/]*)?{root}/", "")
     unpacked = F.regexp_extract(relative, "(?:^|/)file_name=([^/]+)/part=", 1)
-    file_name = F.when(unpacked == "", relative).otherwise(
-        F.url_decode(F.replace(unpacked, F.lit("%25"), F.lit("%")))
-    )
-    return text.select(
-        F.col("value").alias("line"),
-        file_name.alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
+    original = F.url_decode(F.replace(unpacked, F.lit("%25"), F.lit("%")))
+    return F.when(unpacked == "", relative).otherwise(original)
 
 
-def with_headers(named_lines: DataFrame) -> DataFrame:
-    """``(file_name, header, is_first, line)`` for lines that come straight from a file scan.
+def with_headers(located: DataFrame, folder: str) -> DataFrame:
+    """``(path, line, file_name, header, is_header)`` for lines straight from a scan of the folder.
 
     Files are read in splits, never whole. A scan numbers the lines of a split in rising order, so
-    a file's first line is the lowest-numbered one of the split that starts at byte 0.
+    a file's header is the lowest-numbered line of the split that starts at byte 0.
     """
-    numbered = named_lines.withColumn("position", F.monotonically_increasing_id())
-    heads = (
-        numbered.where("split_start = 0")
-        .groupBy("path", "file_name")
-        .agg(F.min("position").alias("first"), F.min_by("line", "position").alias("header"))
-    )
-    return (
-        numbered.drop("file_name")
-        .join(heads, "path")
-        .selectExpr("file_name", "header", "position = first AS is_first", "line")
+    headers = materialize(
+        located.withColumn("position", F.monotonically_increasing_id())
+        .where("split_start = 0")
+        .groupBy("path")
+        .agg(F.min_by("line", "position").alias("header"))
+        .withColumn("file_name", _file_name(located.sparkSession, folder))
     )
+    headed = lookup_join(located.select("path", "line"), headers, ["path"])
+    return headed.selectExpr("*", "line = header AS is_header")
+
+
+def mark_first_lines(lines: DataFrame) -> DataFrame:
+    """Add ``is_first``, true for one of each file's lines that equal its header."""
+    is_first = "row_number() OVER (PARTITION BY path ORDER BY is_header) = 1 AS is_first"
+    others = lines.where("NOT is_header").selectExpr("*", "false AS is_first")
+    return others.union(lines.where("is_header").selectExpr("*", is_first))

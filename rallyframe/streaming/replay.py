@@ -9,13 +9,11 @@ from pyspark.sql.types import StructType
 
 from rallyframe.sources.files import Files
 from rallyframe.sources.tables import nan_to_null
-from rallyframe.sources.text_files import name_lines, unpack_lines
+from rallyframe.sources.text_files import locate_lines, unpack_lines
 
 # A backlog is worked off in micro-batches of about this size.
 _WATCHING = {"recursiveFileLookup": True, "maxBytesPerTrigger": 64 * 2**30}
 
-Job = Callable[[DataFrame], StreamingQuery]
-
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of Parquet files arriving below a folder, with NaN as null."""
@@ -23,32 +21,36 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The named lines of text files arriving, each whole, below a folder."""
-    return name_lines(spark.readStream.options(**_WATCHING).text(folder), folder)
+    """The lines of text files arriving below a folder."""
+    return locate_lines(spark.readStream.options(**_WATCHING).text(folder))
 
 
-def replay_rows(rows: DataFrame, folder: str, job: Job, deliveries: int = 2) -> None:
+def replay_rows(
+    rows: DataFrame, folder: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
+) -> None:
     """Feed all of a table to a job in several deliveries, stopping and resuming it in between."""
     dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     rows.limit(0).write.parquet(f"{folder}/inbox")
-    _deliver(watch_parquet(rows.sparkSession, f"{folder}/inbox", rows.schema), folder, job)
+    stream = watch_parquet(rows.sparkSession, f"{folder}/inbox", rows.schema)
+    _deliver(Files(rows.sparkSession), folder, lambda: job(stream))
 
 
-def replay_files(lines: DataFrame, folder: str, job: Job, deliveries: int = 2) -> None:
-    """The same for an archive of text lines, whose files arrive whole."""
+def replay_files(
+    lines: DataFrame, folder: str, job: Callable[[str], StreamingQuery], deliveries: int = 2
+) -> None:
+    """The same for an archive of text lines and a job that watches a folder for whole files."""
     dealt = lines.withColumn("delivery", F.expr(f"pmod(xxhash64(file_name), {deliveries})"))
     unpack_lines(dealt, f"{folder}/waiting", subfolders=["delivery"])
     lines.select("line").limit(0).write.text(f"{folder}/inbox")
-    _deliver(watch_text(lines.sparkSession, f"{folder}/inbox"), folder, job)
+    _deliver(Files(lines.sparkSession), folder, lambda: job(f"{folder}/inbox"))
 
 
-def _deliver(stream: DataFrame, folder: str, job: Job) -> None:
+def _deliver(files: Files, folder: str, start: Callable[[], StreamingQuery]) -> None:
     """The inbox starts with an empty file, so that even an empty input creates the job's tables."""
-    files = Files(stream.sparkSession)
     waiting = [name for name in files.names(f"{folder}/waiting") if name.startswith("delivery=")]
     if not waiting:
-        job(stream).awaitTermination()
+        start().awaitTermination()
     for number, name in enumerate(waiting):
         files.rename(f"{folder}/waiting/{name}", f"{folder}/inbox/{number}")
-        job(stream).awaitTermination()
+        start().awaitTermination()

@@ -10,6 +10,8 @@ from rallyframe.sources.keyed_table import KeyedTable
 from rallyframe.sources.workspace import materialize
 from rallyframe.streaming.sinks import start_stream
 
+MATCH_COLUMNS = ["tourney_id", "tourney_date", "winner_name", "loser_name"]
+
 _PAIR = ["player_a", "player_b"]
 
 
@@ -40,7 +42,7 @@ def track_rivalries(
         rivalries.upsert(alerts, batch)
 
     pairs = (
-        matches.dropna(subset=["tourney_id", "tourney_date"])
+        matches.dropna(subset=MATCH_COLUMNS)
         .where("winner_name != loser_name")
         .selectExpr(
             "least(winner_name, loser_name) AS player_a",

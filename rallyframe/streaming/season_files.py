@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rallyframe.operators.sides import player_sides
 from rallyframe.schemas import SEASONS, SIDES
-from rallyframe.sources.records import rejected
-from rallyframe.sources.season_files import accepted_matches, season_records
+from rallyframe.sources.season_files import accepted_matches, rejected_input, season_records
 from rallyframe.sources.text_files import with_headers
+from rallyframe.streaming.replay import watch_text
 from rallyframe.streaming.sinks import AppendTable, start_stream
 
 
@@ -18,21 +18,22 @@ def sides_table(spark: SparkSession, output_dir: str) -> AppendTable:
 
 
 def ingest_season_files(
-    lines: DataFrame,
+    spark: SparkSession,
+    input_dir: str,
     output_dir: str,
     seasons: Sequence[int] = SEASONS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """From `rallyframe.streaming.replay.watch_text` to the tables ``sides`` and ``quarantine``."""
-    sides = sides_table(lines.sparkSession, output_dir)
-    quarantine = AppendTable(lines.sparkSession, f"{output_dir}/quarantine")
+    """Watch a folder in which files arrive whole, and append to ``sides`` and ``quarantine``."""
+    sides = sides_table(spark, output_dir)
+    quarantine = AppendTable(spark, f"{output_dir}/quarantine")
 
     def parse(batch: DataFrame) -> DataFrame:
-        return season_records(with_headers(batch), seasons)
+        return season_records(with_headers(batch, input_dir), seasons)
 
     def handle(parsed: DataFrame, batch: int) -> None:
-        quarantine.append(rejected(parsed), batch)
+        quarantine.append(rejected_input(parsed), batch)
         arrived = player_sides(accepted_matches(parsed), shared=["file_name"])
         sides.append(arrived.selectExpr("file_name", *SIDES), batch)
 
-    return start_stream(lines, output_dir, handle, interval, parse=parse)
+    return start_stream(watch_text(spark, input_dir), output_dir, handle, interval, parse=parse)

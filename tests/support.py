@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results. All names in the tests are made up."""
 
+import datetime
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -12,14 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rallyframe.schemas import MATCHES, SEASON_FILE, Layout, ddl
 from rallyframe.sources.tables import small_table
 
-FEED: Layout = {
-    "feed_id": "bigint",
-    "sent_at": "timestamp",
-    "received_at": "timestamp",
-    "voided": "boolean",
-    **MATCHES,
-}
-
 COMPLETE_MATCH = {
     **dict.fromkeys(MATCHES),
     "tourney_id": "2000-1",
@@ -51,6 +44,13 @@ def matches_of(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return table_of(spark, MATCHES, [{**COMPLETE_MATCH, **change} for change in changes])
 
 
+def message(feed_id: int, hour: float = 0, delay: float = 0, voided: bool = False, **match) -> dict:
+    """A feed message sent some hours into Monday, 3 January 2022, and received some hours later."""
+    sent_at = datetime.datetime(2022, 1, 3, tzinfo=datetime.UTC) + datetime.timedelta(hours=hour)
+    times = {"sent_at": sent_at, "received_at": sent_at + datetime.timedelta(hours=delay)}
+    return {**COMPLETE_MATCH, **match, **times, "feed_id": feed_id, "voided": voided}
+
+
 def match_line(**fields: str) -> str:
     """A complete match as a line of a season file, with some fields given as raw text."""
     values = [fields.get(name, COMPLETE_MATCH[name]) for name in SEASON_FILE]

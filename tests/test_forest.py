@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose
 from rallyframe.ml.evaluation import measure
 from rallyframe.ml.forest import RandomForest
 from rallyframe.ml.persistence import save_and_reload
-from rallyframe.ml.trees import LabelledCell
+from rallyframe.ml.trees import Cell
 from rallyframe.plans.models import SET_CATEGORIES
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
@@ -38,9 +38,9 @@ def test_each_tree_of_a_batch_equals_an_exhaustive_search(seed, size, depth):
     random = np.random.default_rng(seed)
     inputs, labels = random.integers(5, size=(size, 3)).astype(float), random.normal(size=size)
     draws = random.integers(1, 4, size=(3, size))
-    cell = LabelledCell(inputs, 2, labels)
+    cell = Cell(inputs, 2)
     expected = sum(exhaustive_tree(inputs, labels, weights, depth) for weights in draws)
-    assert_allclose(cell.total_prediction(cell.grow(draws, depth, random)), expected, atol=1e-9)
+    assert_allclose(cell.total_prediction(cell.grow(labels, draws, depth, random)), expected, atol=1e-9)
 
 
 @pytest.mark.parametrize("cell_rows", [100_000, 500])

@@ -9,22 +9,22 @@ from pyspark.errors import StreamingQueryException
 from rallyframe.operators.baselines import season_means
 from rallyframe.operators.sides import named_sides
 from rallyframe.plans import cleaning, maintenance
-from rallyframe.schemas import MATCHES, ddl
+from rallyframe.schemas import FEED, MATCHES, ddl
 from rallyframe.sources.keyed_table import KeyedTable
 from rallyframe.sources.season_files import HEADER
 from rallyframe.sources.season_table import SeasonTable
 from rallyframe.streaming import feed, rivalries, season_files
-from rallyframe.streaming.replay import watch_parquet, watch_text
+from rallyframe.streaming.replay import watch_parquet
 from rallyframe.streaming.sinks import AppendTable
-from tests.support import COMPLETE_MATCH, FEED, match_line, matches_of, table_of, tuples, write_lines
-
-MONDAY = datetime.datetime(2022, 1, 3, tzinfo=datetime.UTC)
-
-
-def message(feed_id, hour=0.0, delay=0.0, voided=False, **match):
-    sent_at = MONDAY + datetime.timedelta(hours=hour)
-    times = {"sent_at": sent_at, "received_at": sent_at + datetime.timedelta(hours=delay)}
-    return {**COMPLETE_MATCH, **match, **times, "feed_id": feed_id, "voided": voided}
+from tests.support import (
+    COMPLETE_MATCH,
+    match_line,
+    matches_of,
+    message,
+    table_of,
+    tuples,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -64,9 +64,10 @@ def test_merge_moves_withdraws_and_repeats_harmlessly(spark, tmp_path):
         message(6, match_num=None, voided=True),
     ]
     for _ in range(2):
-        merged = maintenance.merge_feed(table, table_of(spark, FEED, messages), f"{tmp_path}/bad")
+        merged = maintenance.merge_feed(table, table_of(spark, FEED, messages), str(tmp_path))
         assert tuples(merged, "annee", "match_num") == [(2002, 1), (2005, None), (2005, None)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/bad"), "feed_id", "reason") == [(6, "missing_key")]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert tuples(quarantine, "feed_id", "reason") == [(6, "missing_key")]
     assert len(list(tmp_path.glob("matches/*/annee=2005"))) == 1
 
 
@@ -143,8 +144,8 @@ def test_an_old_match_lowers_the_date_of_a_rivalry(spark, tmp_path, deliver):
 
 def test_each_arriving_file_is_appended_once(spark, tmp_path, monkeypatch):
     def run():
-        lines = watch_text(spark, f"{tmp_path}/inbox")
-        season_files.ingest_season_files(lines, str(tmp_path)).awaitTermination()
+        inbox = f"{tmp_path}/inbox"
+        season_files.ingest_season_files(spark, inbox, str(tmp_path)).awaitTermination()
 
     write_lines(tmp_path / "inbox/matches_2003.csv", [HEADER, match_line(), "cut,short"])
     fail_after(monkeypatch, AppendTable, "append")

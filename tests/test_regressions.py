@@ -89,6 +89,17 @@ def test_ace_coefficients_and_fit_statistics(spark, tables, rows):
         assert_allclose(statistics.loc[model], [n, p, rss, tss, *fit, *criteria], rtol=1e-9)
 
 
+def test_residual_diagnostics(spark, tables, rows):
+    got = regressions.ace_ols_diagnostics(spark, tables).toPandas().set_index("model")
+    for model, factors in ols.ACE_MODELS.items():
+        x = design(rows, factors)
+        residuals = rows.ace - x @ least_squares(x, rows.ace)
+        skewness, kurtosis = [np.mean((residuals / residuals.std(ddof=0)) ** k) for k in (3, 4)]
+        statistic = len(rows) / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
+        expected = [len(rows), skewness, kurtosis, statistic, math.exp(-statistic / 2)]
+        assert_allclose(got.loc[model], expected, rtol=1e-6)
+
+
 def test_player_residuals(spark, tables, rows):
     x = design(rows, FACTORS)
     residuals = (rows.ace - x @ least_squares(x, rows.ace)).groupby(rows.name)

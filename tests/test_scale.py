@@ -20,7 +20,8 @@ def plan(rows):
 @pytest.fixture
 def skewed(spark):
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
-    return spark.range(6000).selectExpr("id", key), spark.range(3000).selectExpr("int(id) key", "1 v")
+    rows = spark.range(6000, numPartitions=24).selectExpr(key)
+    return rows, spark.range(3000).selectExpr("int(id) AS key", "1 AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -13,7 +13,7 @@ from rallyframe.sources.delimited import read_delimited, write_delimited
 from rallyframe.sources.files import Journal
 from rallyframe.sources.keyed_table import KeyedTable
 from rallyframe.sources.records import parse_records
-from rallyframe.sources.season_files import HEADER, MissingSeasonError, audit_files
+from rallyframe.sources.season_files import HEADER, MissingSeasonError
 from rallyframe.sources.season_table import SeasonTable
 from rallyframe.sources.tables import collect_bounded, small_table
 from rallyframe.sources.text_files import read_lines, unpack_lines
@@ -45,7 +45,7 @@ def test_load_types_accepted_lines_and_quarantines_the_rest(spark, delivery, tmp
         (2000, ' Ana, "Ace" ', 32, None),
         (2001, "A", 32, 80.0),
     ]
-    assert {path.name for path in output.glob("matches/annee=*")} == {"annee=2000", "annee=2001"}
+    assert {path.name for path in output.glob("matches/*/annee=*")} == {"annee=2000", "annee=2001"}
     assert tuples(spark.read.parquet(f"{output}/quarantine"), "file_name", "reason") == [
         ("late/matches_2001.csv", "wrong_header"),
         *[("north/matches_2000.csv", "bad_value")] * 2,
@@ -62,7 +62,7 @@ def test_a_missing_season_is_named_and_nothing_is_written(spark, delivery, tmp_p
 
 def test_headers_are_found_when_files_are_read_in_splits(spark, delivery, configure):
     configure("spark.sql.files.maxPartitionBytes", "300")
-    audit = {row[0]: row[1:] for row in tuples(audit_files(read_lines(spark, delivery)))}
+    audit = {row[0]: row[1:] for row in tuples(cleaning.audit_season_files(spark, delivery))}
     assert audit["north/matches_2000.csv"] == (2000, "loaded", 6, 2, 2, 2)
     assert audit["redo/matches_2001.csv"] == (2001, "refused", 2, None, None, None)
     assert audit["matches_1999.csv"] == (1999, "ignored", 1, None, None, None)
@@ -74,7 +74,7 @@ def test_unpacked_files_keep_their_names_and_long_ones_their_header(spark, tmp_p
     records = [(name, number, f"line {number}") for name in names for number in range(8, 0, -1)]
     archive = small_table(spark, records, "file_name string, line_no bigint, line string")
     unpack_lines(archive, str(tmp_path / "files"), lines_per_part=3)
-    lines = read_lines(spark, str(tmp_path / "files")).where("NOT is_first")
+    lines = read_lines(spark, str(tmp_path / "files")).where("NOT is_header")
     expected = sorted((name, "line 1", line) for name, number, line in records if number > 1)
     assert tuples(lines, "file_name", "header", "line") == expected
     assert [path.name for path in tmp_path.iterdir()] == ["files"]
