@@ -217,7 +217,8 @@ def _summarize_folds(encoded: DataFrame) -> list:
     pairs = zip(*np.triu_indices(len(factors)))
     products = ", ".join(f"sum(copies * {factors[i]} * {factors[j]})" for i, j in pairs)
     is_complete = f"{all_present(encoded.columns)} AND NOT isnan({' + '.join(measured)})"
-    variance = "sum(copies * label * label) / sum(copies) - pow(sum(copies * label) / sum(copies), 2)"
+    mean = "sum(copies * label) / sum(copies)"
+    variance = f"sum(copies * label * label) / sum(copies) - pow({mean}, 2)"
     summary = named(
         distinct_rows="count(*)",
         row_count="sum(copies)",

@@ -11,7 +11,6 @@ from itertools import accumulate, combinations_with_replacement
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallyframe.functions.aggregates import named
 from rallyframe.functions.scalars import double
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import with_total_before

@@ -9,9 +9,8 @@ process, whereas full trees grow with the data. Here the model is two tables:
 * ``trees``, each tree's own bootstrap branches within each cell, grown in parallel tasks.
 """
 
-import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,8 @@ from rallyframe.ml.base import DesignRegressor, FittedModel
 from rallyframe.ml.design import Design
 from rallyframe.ml.encoding import NUMERIC, TERMS
 from rallyframe.ml.trees import Cell, Trees
+from rallyframe.ml.trunk import descend, grow_trunk
 from rallyframe.operators.joins import lookup_join
-from rallyframe.sources.tables import small_table
 from rallyframe.sources.workspace import materialize
 
 # A cell's trees are dealt out to this many tasks.
@@ -34,67 +33,11 @@ _LANES = 8
 _MOST_TASKS = 100_000
 # Trees are grown together until their drawn rows fill a processor's cache.
 _ROWS_PER_BATCH = 60_000
-_TRUNK_BINS = 256
-# A trunk split leaves at least this share on each side if it can, which bounds the trunk's depth.
-_TRUNK_BALANCE = 0.25
 
-_CUTS = "cell string, feature int, value double"
 _TREES = "cell string, lane int, batch int, count int, feature binary, value binary, left binary"
 _NODE_TYPES = {"feature": np.int8, "value": np.float64, "left": np.int32}
 
 
-def _inputs(columns: list[str]) -> str:
-    return f"array({', '.join(f'double({column})' for column in columns)})"
-
-
-def _descend(rows: DataFrame, cuts: DataFrame, columns: list[str]) -> DataFrame:
-    """Move each row one step down the trunk. A cell is named by its path of L and R."""
-    own = f"{_inputs(columns)}[feature]"
-    goes_left = f"IF(feature < {len(TERMS)}, {own} <= value, {own} = value)"
-    child = f"IF(feature IS NULL, cell, cell || IF({goes_left}, 'L', 'R'))"
-    joined = lookup_join(rows, cuts, ["cell"], "left")
-    return joined.withColumn("cell", F.expr(child)).drop("feature", "value")
-
-
-def _crowded_cells(rows: DataFrame, cell_rows: int) -> DataFrame:
-    extents = named(
-        cell_size="count(*)",
-        cell_copies="sum(copies)",
-        cell_mean="sum(copies * label) / sum(copies)",
-        low=f"array({', '.join(f'min({term})' for term in TERMS)})",
-        high=f"array({', '.join(f'max({term})' for term in TERMS)})",
-    )
-    return materialize(rows.groupBy("cell").agg(*extents).where(f"cell_size > {cell_rows}"))
-
-
-def _trunk_cuts(rows: DataFrame, crowded: DataFrame, columns: list[str]) -> DataFrame:
-    """The best split of each crowded cell, among binned numbers and single levels."""
-    is_numeric = f"feature < {len(TERMS)}"
-    share = "try_divide(value - low[feature], high[feature] - low[feature])"
-    left = f"OVER (PARTITION BY cell, feature, IF({is_numeric}, 0, bin) ORDER BY bin)"
-    balance = f"least(least(size, cell_size - size) / cell_size, {_TRUNK_BALANCE}D)"
-    gain = "float(pull * pull / copies / (cell_copies - copies))"
-    return materialize(
-        lookup_join(rows, crowded, ["cell"])
-        .selectExpr("*", f"posexplode({_inputs(columns)}) AS (feature, value)")
-        .withColumn("bin", F.expr(f"IF({is_numeric}, floor({_TRUNK_BINS} * {share}), value)"))
-        .groupBy("cell", "cell_size", "cell_copies", "feature", "bin")
-        .agg(
-            *named(
-                size="count(*)",
-                copies="sum(copies)",
-                pull="sum(copies * (label - cell_mean))",
-                value="max(value)",
-            )
-        )
-        .withColumns({name: F.expr(f"sum({name}) {left}") for name in ("size", "copies", "pull")})
-        .where("size < cell_size")
-        .groupBy("cell")
-        .agg(*named(best=f"max(struct({balance}, {gain}, feature, value))"))
-        .select("cell", "best.feature", "best.value")
-    )
-
-
 def _in_lanes(rows: DataFrame, keys: list[str], groups: int, lanes: int) -> GroupedData:
     """Group by the keys and ``lane``, with a task for each lane however few bytes it holds."""
     groups = min(groups, _MOST_TASKS // lanes)
@@ -144,42 +87,51 @@ class ForestModel(FittedModel):
     kind = "forest"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        settings, vocabulary = self.settings, self.encoder.vocabulary
-        lanes, columns = settings["lanes"], [*TERMS, *vocabulary.place_columns]
-        inputs = [*NUMERIC, *vocabulary.categories]
+        # Lanes are added in a fixed order, so that equal inputs give exactly equal predictions.
+        total = " + ".join(f"sum(IF(lane = {n}, total, 0D))" for n in range(self.settings["lanes"]))
+        low, high = map(double, self.settings["label_range"])
+        mean = f"least({high}, greatest({low}, ({total}) / {self.settings['trees']}))"
         numbered = materialize(dataset.withColumn("_row", F.monotonically_increasing_id()))
-        rows = self.encoder.transform(numbered.select("_row", *inputs).where(all_present(inputs)))
-        rows = rows.selectExpr("_row", *columns, "'' AS cell").fillna(-1, vocabulary.place_columns)
-        for depth in range(settings["trunk_depth"]):
-            rows = _descend(rows, self.tables["cuts"].where(f"length(cell) = {depth}"), columns)
-        rows = materialize(rows)
+        totals = self._lane_totals(self._in_cells(numbered))
+        predictions = totals.groupBy("_row").agg(*named(prediction=mean))
+        return numbered.join(predictions.hint("merge"), "_row", "left").drop("_row")
+
+    @property
+    def _columns(self) -> list[str]:
+        return [*TERMS, *self.encoder.vocabulary.place_columns]
 
-        # Any number of rows may fall into one cell, so each cell is scored in bounded chunks.
-        chunks = rows.groupBy("cell").agg(*named(chunks=f"ceil(count(*) / {settings['cell_rows']})"))
+    def _in_cells(self, numbered: DataFrame) -> DataFrame:
+        """The complete rows, encoded and sent down the trunk. An unseen level has place -1."""
+        vocabulary = self.encoder.vocabulary
+        inputs = [*NUMERIC, *vocabulary.categories]
+        rows = self.encoder.transform(numbered.select("_row", *inputs).where(all_present(inputs)))
+        rows = rows.fillna(-1, vocabulary.place_columns)
+        rows = rows.selectExpr("_row", *self._columns, "'' AS cell")
+        for depth in range(self.settings["trunk_depth"]):
+            cuts = self.tables["cuts"].where(f"length(cell) = {depth}")
+            rows = materialize(descend(rows, cuts, self._columns))
+        return rows
+
+    def _lane_totals(self, rows: DataFrame) -> DataFrame:
+        """Each row's summed predictions per lane. A cell's rows are scored in bounded chunks."""
+        columns, trees = self._columns, self.tables["trees"]
+        lanes, cell_rows = self.settings["lanes"], self.settings["cell_rows"]
+        chunks = rows.groupBy("cell").agg(*named(chunks=f"ceil(count(*) / {cell_rows})"))
+        chunks = materialize(chunks)
+        # Neighbouring rows are often copies, which a task scores only once if they stay together.
         chunked = lookup_join(rows, chunks, ["cell"]).selectExpr(
-            *rows.columns, "pmod(xxhash64(_row), chunks) AS chunk"
+            *rows.columns, "pmod(xxhash64(_row div 64), chunks) AS chunk"
         )
-        trees = self.tables["trees"]
         copied = trees.join(chunks.hint("shuffle_hash"), "cell").selectExpr(
             *trees.columns, "explode(sequence(0, chunks - 1)) AS chunk"
         )
-        groups = max(settings["cells"], math.ceil(rows.count() / settings["cell_rows"]))
+        groups = chunks.agg(F.sum("chunks")).first()[0] or 1
         in_lanes = partial(_in_lanes, keys=["cell", "chunk"], groups=groups, lanes=lanes)
-
-        # Lanes are added in a fixed order, so that equal inputs give exactly equal predictions.
-        total = " + ".join(f"sum(IF(lane = {lane}, total, 0D))" for lane in range(lanes))
-        low, high = map(double, settings["label_range"])
-        predictions = (
-            in_lanes(_each_lane(chunked, lanes))
-            .cogroup(in_lanes(copied))
-            .applyInArrow(
-                lambda left, right: _apply_lane(columns, left, right),
-                "_row bigint, lane int, total double",
-            )
-            .groupBy("_row")
-            .agg(*named(prediction=f"least({high}, greatest({low}, ({total}) / {settings['trees']}))"))
+        together = in_lanes(_each_lane(chunked, lanes)).cogroup(in_lanes(copied))
+        return together.applyInArrow(
+            lambda left, right: _apply_lane(columns, left, right),
+            "_row bigint, lane int, total double",
         )
-        return numbered.join(predictions.hint("merge"), "_row", "left").drop("_row")
 
 
 @dataclass(eq=False)
@@ -193,39 +145,19 @@ class RandomForest(DesignRegressor):
 
     def fit_design(self, design: Design) -> ForestModel:
         columns = [*TERMS, *design.place_columns]
-        rows, cuts = self._grow_trunk(design, columns)
-        trunk = reduce(DataFrame.union, cuts, small_table(rows.sparkSession, [], _CUTS))
-        cells, lanes = 1 + (trunk.count() if cuts else 0), min(_LANES, self.trees)
+        trunk = grow_trunk(design, columns, self.cell_rows, self.max_depth)
+        cells, lanes = 1 + (trunk.cuts.count() if trunk.depth else 0), min(_LANES, self.trees)
         grow = partial(
             _grow_lane, columns=columns, trees=self.trees, max_depth=self.max_depth, seed=self.seed
         )
-        trees = _in_lanes(_each_lane(rows, lanes), ["cell"], cells, lanes).applyInArrow(
-            lambda table: grow(table), _TREES
-        )
+        in_lanes = _in_lanes(_each_lane(trunk.rows, lanes), ["cell"], cells, lanes)
+        trees = materialize(in_lanes.applyInArrow(lambda table: grow(table), _TREES))
         settings = {
             "trees": self.trees,
             "lanes": lanes,
-            "cells": cells,
             "cell_rows": self.cell_rows,
-            "trunk_depth": len(cuts),
+            "trunk_depth": trunk.depth,
             "label_range": design.label_range,
         }
-        tables = {"cuts": trunk, "trees": materialize(trees)}
+        tables = {"cuts": trunk.cuts, "trees": trees}
         return ForestModel(self.label, design.encoder, design.fits[0].row_count, settings, tables)
-
-    def _grow_trunk(self, design: Design, columns: list[str]) -> tuple[DataFrame, list[DataFrame]]:
-        """The rows with their ``cell``, and the trunk's cuts by depth."""
-        rows, cuts = design.rows.selectExpr("'' AS cell", *columns, "label", "copies"), []
-        if design.distinct_rows <= self.cell_rows:
-            return rows, cuts
-        while not (crowded := _crowded_cells(rows, self.cell_rows)).isEmpty():
-            found = _trunk_cuts(rows, crowded, columns)
-            if len(cuts) == self.max_depth or found.isEmpty():
-                # These cells cannot be split, so they are leaves and their mean stands for them.
-                leaves = crowded.selectExpr(
-                    "cell", *[f"0 AS {column}" for column in columns], "cell_mean", "cell_copies"
-                )
-                return lookup_join(rows, crowded, ["cell"], "left_anti").union(leaves), cuts
-            cuts.append(found)
-            rows = materialize(_descend(rows, found, columns))
-        return rows, cuts

@@ -29,6 +29,7 @@ TOLERANCE = 0.0001
 
 _CENTRE_SCHEMA = ", ".join(f"{name} double" for name in POINT)
 _CANDIDATES = 4096
+_TRIES_PER_CENTRE = 5
 _CANDIDATE_ROUNDS = 20
 _POINTS_PER_STEP = 1024
 # Each centre is made to look this much farther than the one before, so that the first wins a tie.
@@ -68,7 +69,8 @@ class _Points(NamedTuple):
         lengths = np.square(offsets).sum(axis=1) + _TIE * np.arange(len(centres))
         scoring = np.vstack([-2 * offsets.T, lengths])
         steps = range(_POINTS_PER_STEP, self.extended.shape[1], _POINTS_PER_STEP)
-        return np.concatenate([(some @ scoring).argmin(1) for some in np.split(self.extended.T, steps)])
+        parts = np.split(self.extended.T, steps)
+        return np.concatenate([(part @ scoring).argmin(axis=1) for part in parts])
 
 
 def _cluster_sums(block: tuple, centres: np.ndarray) -> np.ndarray:
@@ -102,14 +104,20 @@ def _pack(table: pa.Table) -> tuple:
 
 
 def _spread_out(candidates: _Points, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres by k-means++ (Arthur and Vassilvitskii, 2007). The first few suit any smaller k."""
-    points, weights = candidates.extended[:-1].T, candidates.amounts[0]
-    centres, distances = [], np.full(len(points), np.inf)
+    """Centres by greedy k-means++ (Arthur and Vassilvitskii, 2007). Any first few suit a smaller k.
+
+    Each step draws a few far-off points and keeps the one that lowers the inertia most.
+    """
+    coordinates, weights = candidates.extended[:-1], candidates.amounts[0]
+    chosen, distances = [], np.full(len(weights), np.inf)
     for _ in range(k):
-        odds = weights * distances if centres and distances.any() else weights
-        centres.append(points[random.choice(len(points), p=odds / odds.sum())])
-        distances = np.minimum(distances, np.square(points - centres[-1]).sum(axis=1))
-    return np.array(centres) + candidates.origin
+        odds = weights * distances if chosen and distances.any() else weights
+        tried = random.choice(len(odds), _TRIES_PER_CENTRE, p=odds / odds.sum())
+        closer = np.minimum(distances, sum(np.square(x - x[tried, None]) for x in coordinates))
+        best = (closer @ weights).argmin()
+        chosen.append(tried[best])
+        distances = closer[best]
+    return coordinates.T[chosen] + candidates.origin
 
 
 def _settle(candidates: _Points, centres: np.ndarray) -> tuple[float, np.ndarray]:

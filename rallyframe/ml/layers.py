@@ -1,4 +1,4 @@
-"""Scoring with a one-hidden-layer network or a linear model, which is such a network of one unit."""
+"""Scoring with a one-hidden-layer network or a linear model, which is one of a single unit."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -73,7 +73,8 @@ class LayerModel(FittedModel):
             total = " + ".join([weighted_sum(inputs, dense), *levels])
             response = ACTIVATIONS[settings["activation"]].sql.format(total)
             shares.append(f"{response} * {double(outgoing)}")
-        output = f"{long_sum(shares) if len(shares) > 1 else shares[0]} + {double(settings['bias'])}"
+        combined = long_sum(shares) if len(shares) > 1 else shares[0]
+        output = f"{combined} + {double(settings['bias'])}"
         joined = vocabulary.look_up(rows, self.tables["weights"], "weights")
         return self.encoder.scaling.transform(joined).selectExpr(
             *[f"`{column}`" for column in rows.columns],

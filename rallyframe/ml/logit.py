@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from rallyframe.functions.aggregates import named
 from rallyframe.functions.arrays import matrix, vector
 from rallyframe.functions.distributions import NORMAL_CRITICAL, normal_two_sided
-from rallyframe.ml.algebra import finite, symmetric_inverse
 from rallyframe.ml.blocks import Blocks
+from rallyframe.ml.solvers.algebra import finite, symmetric_inverse
 from rallyframe.ml.terms import FACTORS, MOST_COMBINATIONS, NUMERIC_TERMS, Terms, reported_p_value
 from rallyframe.operators.ordering import with_total_before
 from rallyframe.sources.tables import collect_bounded, small_table
@@ -106,7 +106,8 @@ def fit_logit(
 def coefficient_table(spark: SparkSession, fit: Logit | None) -> DataFrame:
     """Each term's log odds, standard error, z test and 95% interval."""
     records = []
-    for term, estimate, error in zip(fit.terms.names, fit.coefficients, fit.std_errors) if fit else ():
+    estimates = zip(fit.terms.names, fit.coefficients, fit.std_errors) if fit else ()
+    for term, estimate, error in estimates:
         z, reach = estimate / error, NORMAL_CRITICAL * error
         p = reported_p_value(normal_two_sided(z))
         numbers = (estimate, error, z, p, estimate - reach, estimate + reach)

@@ -39,8 +39,9 @@ _DECIMALS = 9
 def _in_scopes(encoded: DataFrame, places: list[str]) -> DataFrame:
     """Each row once per scope, a bit mask of the categories, with its group and its axes."""
     shared = ", ".join(f"IF(getbit(scope, {n}) = 1, {place}, -1)" for n, place in enumerate(places))
-    axes = [f"({' + '.join(terms)}) / sqrt({len(terms)}) AS {axis}" for axis, terms in _AXES.items()]
-    scoped = encoded.selectExpr("*", *axes, f"explode(sequence(0, {2 ** len(places) - 1})) AS scope")
+    axes = [f"({' + '.join(own)}) / sqrt({len(own)}) AS {axis}" for axis, own in _AXES.items()]
+    scopes = f"explode(sequence(0, {2 ** len(places) - 1})) AS scope"
+    scoped = encoded.selectExpr("*", *axes, scopes)
     return scoped.selectExpr("*", f"xxhash64(scope, {shared}) AS group")
 
 
@@ -55,16 +56,13 @@ def _grids(scoped: DataFrame, cell_rows: int) -> DataFrame:
         "greatest(spreads[0] / cells, sqrt(spreads[0] * spreads[1] / cells), "
         "cbrt(spreads[0] * spreads[1] * spreads[2] / cells))"
     )
+    counts = [f"int(rint(try_divide({axis}_stddev_pop, {side}))) AS {axis}_cells" for axis in _AXES]
     return (
         scoped.groupBy("group")
         .agg(*named(cells=f"count(*) / {cell_rows}", **statistics))
         .where("cells > 1.5")
         .withColumn("spreads", F.expr(spreads))
-        .selectExpr(
-            "group",
-            *statistics,
-            *[f"int(rint(try_divide({axis}_stddev_pop, {side}))) AS {axis}_cells" for axis in _AXES],
-        )
+        .selectExpr("group", *statistics, *counts)
     )
 
 
@@ -97,11 +95,12 @@ class NeighbourModel(FittedModel):
         vocabulary = self.encoder.vocabulary
         inputs = [*NUMERIC, *vocabulary.categories]
         complete = rows.selectExpr(f"`{key}` AS query", *inputs).where(all_present(inputs))
-        queries = self.encoder.transform(complete).select("query", *TERMS, *vocabulary.place_columns)
+        queries = self.encoder.transform(complete).drop(*inputs)
         radius = f"{reach}D * sqrt(bound - penalty + 1e-{_DECIMALS})"
         probes = self._probes(self._with_bounds(materialize(queries))).where("penalty <= bound")
         found = self._closest(self._pairs(probes, radius).where("rounded <= bound"))
-        return found.selectExpr(f"query AS `{key}`", "neighbour", "label", "sqrt(exact) AS distance")
+        distance = "sqrt(exact) AS distance"
+        return found.selectExpr(f"query AS `{key}`", "neighbour", "label", distance)
 
     def _with_bounds(self, queries: DataFrame) -> DataFrame:
         """Add ``bound``, and the ``ring`` of cells around its own in which a query found it."""
@@ -138,7 +137,7 @@ class NeighbourModel(FittedModel):
             last = f"greatest({_cell_number(axis, radius)}, {_cell_number(axis, '0', 'ring')})"
             probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}_cell")
         cell = f"xxhash64(group, {', '.join(f'{axis}_cell' for axis in _AXES)}) AS cell"
-        carried = [name for name in ("query", "scope", "penalty", "bound") if name in probes.columns]
+        carried = sorted({"query", "scope", "penalty", "bound"} & set(probes.columns))
         shared = " + ".join(f"IF({p} = their_{p}, {2**n}, 0)" for n, p in enumerate(places))
         numeric = squared_distance(TERMS, [f"their_{term}" for term in TERMS])
         candidates = self.tables["candidates"]

@@ -19,8 +19,8 @@ from rallyframe.ml.design import (
     from_head,
 )
 from rallyframe.ml.layers import ACTIVATIONS, Activation, LayerModel
-from rallyframe.ml.optimize import lbfgs
 from rallyframe.ml.sgd import averaged_pass
+from rallyframe.ml.solvers.optimize import lbfgs
 from rallyframe.ml.weights import Array, WeightSpace
 
 # The values that each solver keeps per weight: itself, a velocity or mean gradient, a mean square.
@@ -35,8 +35,9 @@ _EPOCHS_PER_PASS = 5
 _MOMENTUM = 0.9
 _SQUARE_MOMENTUM = 0.999
 _SMALLEST_RATE = 1e-6
-# Added to each level's rows when sizing its steps, so that the rarest levels don't leap.
-_PRIOR_ROWS = 10
+# Added to each level's rows when sizing its steps, so that rare levels are not learned by heart
+# before the effects that all rows share.
+_PRIOR_ROWS = 1000
 
 
 def _forward(rows: Rows, weights: np.ndarray, unit: Activation) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
 from rallyframe.functions.arrays import matrix, vector
+from rallyframe.functions.scalars import double
 from rallyframe.ml.blocks import Blocks
-from rallyframe.ml.optimize import NotConverged, lbfgs
+from rallyframe.ml.solvers.optimize import NotConverged, lbfgs
 from rallyframe.ml.weights import Array, weight_space
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import with_total_before
@@ -32,7 +33,7 @@ def _log_loss(block: tuple, weights: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 def player_strengths(
-    matches: DataFrame, penalty: float = 1.0, tolerance: float = 1e-9, max_passes: int = 2000
+    matches: DataFrame, penalty: float = 1.0, tolerance: float = 1e-10, max_passes: int = 2000
 ) -> DataFrame:
     """Each player's wins, losses and ``strength``; a beats b with odds of a's over b's strength.
 
@@ -75,6 +76,8 @@ def player_strengths(
         ratings, converged = lbfgs(space, objective, start, scale, max_passes, is_flat)
         if not converged:
             raise NotConverged(f"The ratings did not settle within {max_passes} passes")
+        # Shifting all ratings changes no odds, so the penalty alone fixes their mean at zero.
+        mean = space.sum(np.sum, ratings) / player_count
         return players.join(space.to_table(ratings), "place").selectExpr(
-            "name", "wins", "losses", "exp(weights[0]) AS strength"
+            "name", "wins", "losses", f"exp(weights[0] - {double(mean)}) AS strength"
         )

@@ -96,9 +96,10 @@ class SGDRegression(DesignRegressor):
             .selectExpr(f"place + {HEAD} AS place", "coalesce(weights, array(0D)) AS weights")
             .union(small_table(rows.sparkSession, enumerate(head), "p bigint, w array<double>"))
         )
+        epochs_seen = model.row_count / design.fits[0].row_count
         with design.open(units=1) as space:
-            epochs_seen = model.row_count / design.fits[0].row_count
-            trained = self._train(design, space, space.from_table(start, (1, 1)), epochs_seen, epochs)
+            start = space.from_table(start, (1, 1))
+            trained = self._train(design, space, start, epochs_seen, epochs)
         changed = trained.tables["weights"]
         weights = materialize(changed.unionByName(known.join(changed, _LEVEL, "left_anti")))
         vocabulary = Vocabulary.of_levels(weights.select(*_LEVEL), self.categories)

@@ -108,7 +108,9 @@ def _left_then_right(entries: np.ndarray, sides: np.ndarray) -> np.ndarray:
 class _Nodes:
     """The open nodes of one depth, given their draws node by node."""
 
-    def __init__(self, draws: np.ndarray, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+    def __init__(
+        self, draws: np.ndarray, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    ):
         self.draws, self._sizes = draws, sizes
         self.starts = starts = sizes.cumsum() - sizes
         # A draw's weight and its pull away from its node's mean, paired so that both move at once.
@@ -150,7 +152,8 @@ class _Nodes:
             jittered = tops * random.uniform(1, 1 + 1e-6, len(tops))
             (better,) = (jittered > best).nonzero()
             if len(better):
-                (hits,) = (gains == tops.repeat(np.append(firsts[1:], len(ends)) - firsts)).nonzero()
+                runs = np.append(firsts[1:], len(ends)) - firsts
+                (hits,) = (gains == tops.repeat(runs)).nonzero()
                 at = ends[hits[hits.searchsorted(firsts[better])]]
                 best[better], features[better] = jittered[better], feature
                 last[better], following[better] = entries[at], entries.take(at + 1, mode="clip")

@@ -1,0 +1,100 @@
+"""The top of a forest: splits chosen by Spark aggregates until each cell of rows fits in a task.
+
+A trunk is a table of ``(cell, feature, value)``. A cell is named by its path of L and R.
+"""
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rallyframe.functions.aggregates import named
+from rallyframe.ml.design import Design
+from rallyframe.ml.encoding import TERMS
+from rallyframe.operators.joins import lookup_join
+from rallyframe.sources.tables import small_table
+from rallyframe.sources.workspace import materialize
+
+_BINS = 256
+# A split leaves at least this share on each side if it can, which bounds the trunk's depth.
+_BALANCE = 0.25
+
+
+class Trunk(NamedTuple):
+    """The cuts, and the design's rows with the ``cell`` that each ends up in."""
+
+    cuts: DataFrame
+    depth: int
+    rows: DataFrame
+
+
+def _inputs(columns: list[str]) -> str:
+    return f"array({', '.join(f'double({column})' for column in columns)})"
+
+
+def descend(rows: DataFrame, cuts: DataFrame, columns: list[str]) -> DataFrame:
+    """Move each row one step down the trunk. Rows of a cell without a cut stay."""
+    own = f"{_inputs(columns)}[feature]"
+    goes_left = f"IF(feature < {len(TERMS)}, {own} <= value, {own} = value)"
+    child = f"IF(feature IS NULL, cell, cell || IF({goes_left}, 'L', 'R'))"
+    joined = lookup_join(rows, cuts, ["cell"], "left")
+    return joined.withColumn("cell", F.expr(child)).drop("feature", "value")
+
+
+def _crowded_cells(rows: DataFrame, cell_rows: int) -> DataFrame:
+    extents = named(
+        cell_size="count(*)",
+        cell_copies="sum(copies)",
+        cell_mean="sum(copies * label) / sum(copies)",
+        low=f"array({', '.join(f'min({term})' for term in TERMS)})",
+        high=f"array({', '.join(f'max({term})' for term in TERMS)})",
+    )
+    return materialize(rows.groupBy("cell").agg(*extents).where(f"cell_size > {cell_rows}"))
+
+
+def _best_cuts(rows: DataFrame, crowded: DataFrame, columns: list[str]) -> DataFrame:
+    """The best split of each crowded cell, among binned numbers and single levels."""
+    is_numeric = f"feature < {len(TERMS)}"
+    share = "try_divide(value - low[feature], high[feature] - low[feature])"
+    left = f"OVER (PARTITION BY cell, feature, IF({is_numeric}, 0, bin) ORDER BY bin)"
+    balance = f"least(least(size, cell_size - size) / cell_size, {_BALANCE}D)"
+    gain = "float(pull * pull / copies / (cell_copies - copies))"
+    return materialize(
+        lookup_join(rows, crowded, ["cell"])
+        .selectExpr("*", f"posexplode({_inputs(columns)}) AS (feature, value)")
+        .withColumn("bin", F.expr(f"IF({is_numeric}, floor({_BINS} * {share}), value)"))
+        .groupBy("cell", "cell_size", "cell_copies", "feature", "bin")
+        .agg(
+            *named(
+                size="count(*)",
+                copies="sum(copies)",
+                pull="sum(copies * (label - cell_mean))",
+                value="max(value)",
+            )
+        )
+        .withColumns({name: F.expr(f"sum({name}) {left}") for name in ("size", "copies", "pull")})
+        .where("size < cell_size")
+        .groupBy("cell")
+        .agg(*named(best=f"max(struct({balance}, {gain}, feature, value))"))
+        .select("cell", "best.feature", "best.value")
+    )
+
+
+def grow_trunk(design: Design, columns: list[str], cell_rows: int, max_depth: int) -> Trunk:
+    """Split until no cell has more than ``cell_rows`` distinct rows."""
+    rows, cuts = design.rows.selectExpr("'' AS cell", *columns, "label", "copies"), []
+    while design.distinct_rows > cell_rows:
+        crowded = _crowded_cells(rows, cell_rows)
+        if crowded.isEmpty():
+            break
+        found = _best_cuts(rows, crowded, columns)
+        if len(cuts) == max_depth or found.isEmpty():
+            # These cells cannot be split, so they are leaves and their mean stands for them.
+            leaves = crowded.selectExpr("cell", *["0"] * len(columns), "cell_mean", "cell_copies")
+            rows = lookup_join(rows, crowded, ["cell"], "left_anti").union(leaves)
+            break
+        cuts.append(found)
+        rows = materialize(descend(rows, found, columns))
+    no_cuts = small_table(rows.sparkSession, [], "cell string, feature int, value double")
+    return Trunk(reduce(DataFrame.union, cuts, no_cuts), len(cuts), rows)

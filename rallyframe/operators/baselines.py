@@ -162,8 +162,11 @@ def standout_performances(matches: DataFrame, places: int = 10) -> DataFrame:
     identity = ["name", "advers", "tourney_id", "match_num"]
     keys = [*PLAYER_SEASON, "measure"]
     sides = named_sides(matches, ["match_num"])
-    measured = long_form(sides, ["annee", *identity], {m: m for m in FORM_MEASURES}, "measure", "observed")
-    peaks = measured.groupBy(*keys).agg(*named(season_mean="avg(observed)", observed="max(observed)"))
+    columns = {measure: measure for measure in FORM_MEASURES}
+    measured = long_form(sides, ["annee", *identity], columns, "measure", "observed")
+    peaks = measured.groupBy(*keys).agg(
+        *named(season_mean="avg(observed)", observed="max(observed)")
+    )
     contenders = materialize(best(peaks).select(*keys, "season_mean"))
     return best(lookup_join(measured, contenders, keys)).select(
         "annee", "measure", "place", *identity, "observed", "season_mean", "excess"

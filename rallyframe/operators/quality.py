@@ -1,7 +1,6 @@
 """Faults in the match table that would silently distort baselines, joins and models."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
 from rallyframe.functions.scalars import calendar_date, count_sets

@@ -65,7 +65,7 @@ def read_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
 
 def validate_matches(matches: DataFrame, output_dir: str) -> DataFrame:
-    """Split matches into ``clean`` and ``quarantine``, and count the failures by season and rule."""
+    """Split matches into ``clean`` and ``quarantine``, and count failures by season and rule."""
     checked = quality.with_failed_rules(matches)
     store(checked.where("size(failed_rules) > 0"), f"{output_dir}/quarantine")
     store(checked.where("size(failed_rules) = 0").drop("failed_rules"), f"{output_dir}/clean")

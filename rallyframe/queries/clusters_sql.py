@@ -15,7 +15,8 @@ typed AS (
     FROM prepared r),
 paired AS (
     SELECT own.*, other.profile_id AS opponent_profile_id
-    FROM typed own JOIN typed other ON own.match_row = other.match_row AND own.result <> other.result)"""
+    FROM typed own JOIN typed other
+    ON own.match_row = other.match_row AND own.result <> other.result)"""
 
 CLUSTER_PROFILES = f"""{_WITH_PROFILES}
 SELECT p.profile_id, count(name) AS row_count, count(DISTINCT name) AS players,
@@ -51,7 +52,8 @@ joined AS (
            count(*) OVER (PARTITION BY r.name) AS name_weight,
            count(*) OVER (PARTITION BY r.name, r.advers) AS pair_weight,
            count(partner.name) OVER (PARTITION BY r.name, r.advers) AS pair_rows
-    FROM prepared r LEFT JOIN prepared partner ON partner.name = r.advers AND partner.age = r.age)"""
+    FROM prepared r LEFT JOIN prepared partner
+    ON partner.name = r.advers AND partner.age = r.age)"""
 
 ACE_TRAINING_ROWS_WITHOUT_CLUSTER = f"""{_WITH_PARTNERS}
 SELECT {_ROW}, advers FROM joined WHERE has_partner AND name_weight >= 8"""

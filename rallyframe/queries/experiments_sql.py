@@ -9,7 +9,8 @@ _TERMS = "age minutes ht age_age age_minutes age_ht minutes_minutes minutes_ht h
 def _standardized(learned_from: str) -> str:
     def column(term: str) -> str:
         value = term.replace("_", " * ")
-        mean, deviation = [f"(SELECT {f}({value}) FROM {learned_from})" for f in ("avg", "stddev_pop")]
+        mean = f"(SELECT avg({value}) FROM {learned_from})"
+        deviation = f"(SELECT stddev_pop({value}) FROM {learned_from})"
         return f"""CASE WHEN {deviation} > 0 THEN ({value} - {mean}) / {deviation}
                         ELSE 0 * {value} END AS {term}_z"""
 
@@ -35,7 +36,8 @@ _POSITIONS = each(
 
 TRAIN_TEST_SPLIT = f"""{_WITH_SPLIT}
 SELECT row_id, is_test,
-       CASE WHEN NOT is_test THEN ntile(5) OVER (PARTITION BY is_test ORDER BY place) END::INT AS fold
+       CASE WHEN NOT is_test
+            THEN ntile(5) OVER (PARTITION BY is_test ORDER BY place) END::INT AS fold
 FROM ranked"""
 
 SCALED_POLYNOMIAL_FEATURES = f"""{WITH_LABELLED}
@@ -64,7 +66,8 @@ scaled AS MATERIALIZED (
     FROM ranked),
 nearest AS (
     SELECT q.row_id, q.nb_set, c.nb_set AS label,
-           {each("(q.{x}_z - c.{x}_z) ^ 2", _TERMS, " + ")} + {each(_PENALTY, _COMPARED, " + ")} AS d
+           {each("(q.{x}_z - c.{x}_z) ^ 2", _TERMS, " + ")}
+           + {each(_PENALTY, _COMPARED, " + ")} AS d
     FROM scaled q LEFT JOIN scaled c ON NOT c.is_test WHERE q.is_test
     QUALIFY row_number() OVER (PARTITION BY q.row_id ORDER BY round(d, 9), c.row_id) <= 4)
 SELECT row_id, nb_set, avg(label) AS prediction, sqrt(max(d)) AS farthest_distance

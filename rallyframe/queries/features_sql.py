@@ -54,7 +54,8 @@ measured AS (
     SELECT *, avg(observed) OVER (PARTITION BY name, annee, measure) AS season_mean,
            round(observed - season_mean, 6) AS excess
     FROM (UNPIVOT sides ON ace, df, minutes INTO NAME measure VALUE observed))
-SELECT annee, measure, (rank() OVER (PARTITION BY annee, measure ORDER BY excess DESC))::INT AS place,
+SELECT annee, measure,
+       (rank() OVER (PARTITION BY annee, measure ORDER BY excess DESC))::INT AS place,
        name, advers, tourney_id, match_num, observed, season_mean, excess
 FROM measured QUALIFY place <= 10"""
 

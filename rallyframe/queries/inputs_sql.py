@@ -103,7 +103,8 @@ deciding AS (
 
 WITH_SEASON_FILES = rf"""WITH files AS (
     SELECT file_name,
-           try_cast(regexp_extract(file_name, '(^|/)matches_([0-9]{{4}})\.csv$', 2) AS INT) AS annee,
+           try_cast(regexp_extract(file_name, '(^|/)matches_([0-9]{{4}})\.csv$', 2) AS INT)
+               AS annee,
            CASE WHEN annee IS NULL OR annee NOT BETWEEN 2000 AND 2021 THEN 'ignored'
                 WHEN bool_or(line_no = 1 AND line = '{",".join(SEASON_FILE)}') THEN 'loaded'
                 ELSE 'refused' END AS status

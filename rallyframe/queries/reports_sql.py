@@ -14,7 +14,8 @@ SELECT unnest({list(FEATURES)}) AS column_name, unnest(range({len(FEATURES)}))::
 FROM features"""
 
 CORRELATION_MATRIX = f"""{WITH_FEATURES},
-filled AS (SELECT * REPLACE (coalesce(seed, 100) AS seed), row_number() OVER () AS id FROM features),
+filled AS (
+    SELECT * REPLACE (coalesce(seed, 100) AS seed), row_number() OVER () AS id FROM features),
 cells AS MATERIALIZED (
     SELECT id, unnest({_NUMERIC}) AS label, unnest([{each("{x}::DOUBLE", _NUMERIC)}]) AS v
     FROM filled),
@@ -42,7 +43,8 @@ ranges AS (
            min(v) - margin AS low, max(v) + margin AS high
     FROM observed GROUP BY measure),
 bins AS (
-    SELECT measure, bin, low + (high - low) * (bin - 1) / 10 AS lo, low + (high - low) * bin / 10 AS hi
+    SELECT measure, bin, low + (high - low) * (bin - 1) / 10 AS lo,
+           low + (high - low) * bin / 10 AS hi
     FROM (SELECT *, unnest(range(1, 11))::INT AS bin FROM ranges))
 SELECT bins.*, count(v) AS n
 FROM bins LEFT JOIN observed

@@ -73,7 +73,7 @@ class KeyedTable:
     def accumulate(
         self, rows: DataFrame, batch: int, merges: Mapping[str, str] | None = None
     ) -> None:
-        """Add the rows to those stored under their keys: by sum, or by an aggregate in ``merges``."""
+        """Add the rows to those stored under their keys: by sum, or as ``merges`` says."""
         if self.exists():
             stored = self.read().join(rows, self._keys, "left_semi")
             sums = {name: f"sum({name})" for name in rows.columns if name not in self._keys}

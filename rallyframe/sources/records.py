@@ -76,7 +76,7 @@ def parse_records(lines: DataFrame, layout: Layout, separator: str) -> DataFrame
 
 
 def without_accepted_text(records: DataFrame) -> DataFrame:
-    """Keep ``line`` only where it was rejected, so that storing the records stores no text twice."""
+    """Keep ``line`` only where it was rejected, so that no text is stored twice."""
     return records.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
 
 

@@ -72,10 +72,10 @@ def track_season_means(
         if not means.has_batch(batch):
             stored = matches.read() if matches.exists() else versions.limit(0)
             current, changed = [
-                versions.unionByName(stored.join(versions, list(MATCH_KEY), how)).where("NOT voided")
+                versions.unionByName(stored.join(versions, list(MATCH_KEY), how))
                 for how in ("left_anti", "left_semi")
             ]
-            refresh_season_means(means, current, changed, batch)
+            refresh_season_means(means, current.where("NOT voided"), changed, batch)
         matches.upsert(versions, batch)
 
     versions = _current_versions(feed.where(HAS_KEY))

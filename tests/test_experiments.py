@@ -31,8 +31,10 @@ def test_summary_agrees_with_the_stored_stages(larger_tables, summary, stored):
     assert len(summary) == 8
     assert list(summary.output_rows) == [len(stored(stage)) for stage in summary.index]
     from_matches = summary.test_r2.isna()
-    assert list(summary.input_rows[from_matches]) == [len(brute_force.prepared_rows(larger_tables))] * 4
-    assert list(summary.input_rows[~from_matches]) == [len(brute_force.split_rows(larger_tables))] * 4
+    prepared = len(brute_force.prepared_rows(larger_tables))
+    labelled = len(brute_force.split_rows(larger_tables))
+    assert list(summary.input_rows[from_matches]) == [prepared] * 4
+    assert list(summary.input_rows[~from_matches]) == [labelled] * 4
 
 
 @pytest.mark.parametrize(

@@ -19,7 +19,8 @@ def test_a_failing_report_spares_the_features_and_the_other_reports(spark, tmp_p
     def failing(features):
         return {"broken": features.selectExpr("int(raise_error('stopped by the test')) AS value")}
 
+    analyses = (failing, exploration.ANALYSES[0])
     with pytest.raises(Exception, match="stopped by the test"):
-        exploration.explore(matches_of(spark, {}), str(tmp_path), (failing, exploration.ANALYSES[0]))
+        exploration.explore(matches_of(spark, {}), str(tmp_path), analyses)
     assert tuples(spark.read.parquet(f"{tmp_path}/features"), "seed") == [(None,), (None,)]
     assert spark.read.parquet(f"{tmp_path}/profile_columns").count() == 37

@@ -40,7 +40,8 @@ def test_each_tree_of_a_batch_equals_an_exhaustive_search(seed, size, depth):
     draws = random.integers(1, 4, size=(3, size))
     cell = Cell(inputs, 2)
     expected = sum(exhaustive_tree(inputs, labels, weights, depth) for weights in draws)
-    assert_allclose(cell.total_prediction(cell.grow(labels, draws, depth, random)), expected, atol=1e-9)
+    trees = cell.grow(labels, draws, depth, random)
+    assert_allclose(cell.total_prediction(trees), expected, atol=1e-9)
 
 
 @pytest.mark.parametrize("cell_rows", [100_000, 500])
@@ -48,7 +49,7 @@ def test_forest_learns_and_survives_saving(spark, tmp_path, cell_rows):
     training = spark.createDataFrame(brute_force.planted_rows(1200))
     fresh = spark.createDataFrame(brute_force.planted_rows(3000, seed=1))
     model = RandomForest("y", SET_CATEGORIES, trees=10, cell_rows=cell_rows).fit(training)
-    assert model.settings["cells"] >= 1200 / cell_rows
+    assert model.tables["cuts"].count() + 1 >= 1200 / cell_rows
     assert measure(model, fresh, "y").r2 > 0.9
     reloaded = save_and_reload(spark, model, str(tmp_path))
     assert_same_rows(reloaded.transform(fresh.repartition(5)), model.transform(fresh), tolerance=0)
@@ -58,5 +59,5 @@ def test_a_crowded_cell_that_cannot_be_split_predicts_its_mean(spark):
     rows = brute_force.planted_rows(10).iloc[[0] * 50].assign(y=np.arange(50.0))
     frame = spark.createDataFrame(rows)
     model = RandomForest("y", SET_CATEGORIES, trees=2, cell_rows=10).fit(frame)
-    odd = frame.limit(1).replace(rows.name.iloc[0], "Unknown").union(frame.limit(1).replace(rows.surface.iloc[0], None))
+    odd = spark.createDataFrame(rows[:2].assign(name=["Unknown", None]))
     assert {value for (value,) in tuples(model.transform(odd), "prediction")} == {24.5, None}

@@ -54,18 +54,24 @@ def test_gradient_matches_finite_differences(activation):
         (squared_error(block, point + step, unit)[0] - squared_error(block, point - step, unit)[0])
         for step in 1e-6 * np.eye(point.size).reshape(-1, *point.shape)
     ]
-    assert_allclose(squared_error(block, point, unit)[1].ravel(), np.divide(slopes, 2e-6), atol=1e-4)
+    _, gradient = squared_error(block, point, unit)
+    assert_allclose(gradient.ravel(), np.divide(slopes, 2e-6), atol=1e-4)
 
 
 def test_network_learns_what_a_linear_model_cannot(spark, design, tmp_path):
     model = NeuralNetwork("y", SET_CATEGORIES).fit_design(design)
     fresh = spark.createDataFrame(brute_force.planted_rows(500, seed=1))
-    assert measure(save_and_reload(spark, model, str(tmp_path)), fresh, "y").mse < linear_error() / 4
+    reloaded = save_and_reload(spark, model, str(tmp_path))
+    assert measure(reloaded, fresh, "y").mse < linear_error() / 4
 
 
 @pytest.mark.parametrize(
     ("solver", "activation", "schedule"),
-    [("adam", "relu", "invscaling"), ("sgd", "logistic", "constant"), ("sgd", "identity", "adaptive")],
+    [
+        ("adam", "relu", "invscaling"),
+        ("sgd", "logistic", "constant"),
+        ("sgd", "identity", "adaptive"),
+    ],
 )
 def test_mini_batch_solvers_learn(rows, design, several_blocks, solver, activation, schedule):
     network = NeuralNetwork("y", SET_CATEGORIES, 10, activation, solver, schedule=schedule)

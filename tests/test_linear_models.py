@@ -4,28 +4,26 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from rallyframe.ml import normal_equations
 from rallyframe.ml.design import Design
 from rallyframe.ml.linear import RIDGE_ALPHAS, LinearRegression, RidgePath, cross_validate_ridge
+from rallyframe.ml.solvers import circuits, normal_equations
 from rallyframe.plans.models import ACE_CATEGORIES, SET_CATEGORIES
 from rallyframe.queries import experiments, streams
 from tests import brute_force
 from tests.support import run_sql
 
-LIMITS = {
-    "whole": {},
-    "by_circuit": {"MOST_DENSE_LEVELS": 0, "HUB_LINKS": 12, "MOST_CIRCUIT_LEVELS": 11},
-    "iterative": {"MOST_DENSE_LEVELS": 0, "MOST_CIRCUIT_LEVELS": 0},
-}
 PLANTED = brute_force.planted_rows(200)
 
 
-@pytest.fixture(params=LIMITS)
+@pytest.fixture(params=["whole", "by_circuit", "iterative"])
 def method(request, monkeypatch):
-    for name, limit in LIMITS[request.param].items():
-        monkeypatch.setattr(normal_equations, name, limit)
-    if request.param != "iterative":
-        monkeypatch.delattr(normal_equations, "conjugate_gradients")
+    """Lower the size limits until the planted rows need the method."""
+    if request.param != "whole":
+        monkeypatch.setattr(normal_equations, "MOST_DENSE_LEVELS", 0)
+        monkeypatch.setattr(circuits, "HUB_LINKS", 12)
+    monkeypatch.setattr(circuits, "MOST_CIRCUIT_LEVELS", 11 if request.param == "by_circuit" else 0)
+    unused = "solve_directly" if request.param == "iterative" else "solve_iteratively"
+    monkeypatch.delattr(normal_equations, unused)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +53,7 @@ def test_leave_one_out_equals_refitting_without_each_row(design, method):
     x, y = brute_force.inputs(PLANTED, PLANTED, SET_CATEGORIES), PLANTED.y.to_numpy()
     others = ~np.eye(len(y), dtype=bool)
     for alpha, got in RidgePath(design).errors.items():
-        predicted = [brute_force.ridge(x[kept], y[kept], alpha, row) for kept, row in zip(others, x)]
+        predicted = [brute_force.ridge(x[k], y[k], alpha, row) for k, row in zip(others, x)]
         assert got == pytest.approx(np.mean((predicted - y) ** 2), rel=1e-8)
 
 
@@ -91,8 +89,8 @@ def test_leave_one_out_query(spark, rough_tables):
         solver = np.linalg.solve(x.T @ x + np.diag([0] + [alpha] * (x.shape[1] - 1)), x.T)
         residuals = training.nb_set - x @ (solver @ training.nb_set)
         left_out = residuals / (1 - (x * solver.T).sum(axis=1))
-        predicted = brute_force.ridge_predictions(training, holdout, "nb_set", SET_CATEGORIES, alpha)
-        errors = predicted - holdout.nb_set
+        tested = brute_force.ridge_predictions(training, holdout, "nb_set", SET_CATEGORIES, alpha)
+        errors = tested - holdout.nb_set
         expected = [np.mean(left_out**2), np.mean(errors**2), errors.abs().mean()]
         assert_allclose(got.drop(columns="is_best").loc[alpha], expected, rtol=1e-8)
     assert list(got.index[got.is_best]) == [got.loo_mse.idxmin()]

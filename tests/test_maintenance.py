@@ -34,7 +34,8 @@ def deliver(spark, tmp_path):
     def run(job, *rows, layout=FEED):
         if rows:
             table_of(spark, layout, rows).write.mode("append").parquet(f"{tmp_path}/inbox")
-        job(watch_parquet(spark, f"{tmp_path}/inbox", ddl(layout)), str(tmp_path)).awaitTermination()
+        stream = watch_parquet(spark, f"{tmp_path}/inbox", ddl(layout))
+        job(stream, str(tmp_path)).awaitTermination()
 
     return run
 
@@ -53,8 +54,8 @@ def fail_after(monkeypatch, owner, method):
 
 def test_merge_moves_withdraws_and_repeats_harmlessly(spark, tmp_path):
     table = SeasonTable(spark, f"{tmp_path}/matches")
-    untouched = {"match_num": None, "annee": 2005}
-    table.overwrite(matches_of(spark, {}, {}, {"match_num": 2, "annee": 2001}, untouched, untouched))
+    withdrawn, untouched = {"match_num": 2, "annee": 2001}, {"match_num": None, "annee": 2005}
+    table.overwrite(matches_of(spark, {}, {}, withdrawn, untouched, untouched))
     messages = [
         message(1, hour=5, annee=2002),
         message(2, hour=1, annee=2003),
@@ -117,7 +118,9 @@ def test_replaced_versions_leave_no_trace_despite_a_failure(spark, tmp_path, del
     assert tuples(means, "name", "sides", "ace_sea") == [("A", 2, 3), ("C", 1, 3), ("E", 1, 3)]
 
 
-def test_weeks_are_utc_and_a_retried_batch_counts_once(spark, tmp_path, deliver, monkeypatch, configure):
+def test_weeks_are_utc_and_a_retried_batch_counts_once(
+    spark, tmp_path, deliver, monkeypatch, configure
+):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     deliver(feed.count_by_week, message(1, hour=-0.001), message(2, delay=168))
     fail_after(monkeypatch, KeyedTable, "upsert")

@@ -20,7 +20,8 @@ def test_fine_grids_are_exact_with_ties_outliers_and_unseen_levels(spark):
     queries.loc[7:9, ["minutes", "ht"]] = [[900.0, 180.0], [1.0, 72.0], [120.0, 184.0]]
     queries.loc[8:12, list(SET_CATEGORIES)] = "Unknown"
 
-    model = NearestNeighbours("y", SET_CATEGORIES, cell_rows=1).fit(spark.createDataFrame(candidates))
+    estimator = NearestNeighbours("y", SET_CATEGORIES, cell_rows=1)
+    model = estimator.fit(spark.createDataFrame(candidates))
     got = model.nearest(spark.createDataFrame(queries), "row_id")
     distances = brute_force.squared_distances(candidates, queries, SET_CATEGORIES).round(9)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :4]
@@ -43,7 +44,8 @@ def test_shortened_search_misses_few_neighbours(spark, larger_tables):
 
     got = experiments.approx_nearest_rows(spark, larger_tables).toPandas()
     got = got.sort_values(["request_id", "distance", "row_id"])
-    asked, found = requests.index.get_indexer(got.request_id), candidates.index.get_indexer(got.row_id)
+    asked = requests.index.get_indexer(got.request_id)
+    found = candidates.index.get_indexer(got.row_id)
     assert list(got.place) == [1, 2, 3, 4] * len(requests)
     assert not got.duplicated(["request_id", "row_id"]).any()
     assert_allclose(got.distance, distances[asked, found], atol=1e-9)

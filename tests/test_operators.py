@@ -15,7 +15,7 @@ from tests.support import matches_of, tuples
 
 @pytest.fixture(scope="module")
 def matches(spark):
-    columns = "annee winner_name loser_name winner_seed loser_seed score minutes w_ace l_ace".split()
+    names = "annee winner_name loser_name winner_seed loser_seed score minutes w_ace l_ace".split()
     rows = [
         (2000, "A", "B", 1, None, "6-4 6-4", 80, 10, 2),
         (2000, "B", "A", None, 1, "7-6(5) 4-6 6-2", 140, 4, 6),
@@ -23,7 +23,7 @@ def matches(spark):
         (2001, "A", "B", 2, 99, "6-4 2-1 RET", 50, 2, 0),
         (2001, " C", None, None, None, None, 90, 5, 3),
     ]
-    return matches_of(spark, *[dict(zip(columns, row), match_num=n) for n, row in enumerate(rows)])
+    return matches_of(spark, *[dict(zip(names, row), match_num=n) for n, row in enumerate(rows)])
 
 
 def test_sides_count_sets_and_drop_nothing(matches):
@@ -39,7 +39,8 @@ def test_baselines_skip_their_own_nulls_and_weigh_each_match(matches):
     assert (first.minutes_sea, first.ace_sea, first.nb_set_sea) == (110, 8, 5 / 3)
     assert (first.minutes_car, first.ace_car, first.nb_set_car) == (90, 6, 1.75)
     assert (first.ace_diff_s, first.ace_diff_c) == (2, 4)
-    assert tuples(features.where("name = ' C' AND annee = 2000"), "ace_sea", "ace_car") == [(None, 5)]
+    walkover_only = features.where("name = ' C' AND annee = 2000")
+    assert tuples(walkover_only, "ace_sea", "ace_car") == [(None, 5)]
 
 
 def test_unseeded_players_survive_preparation(matches):

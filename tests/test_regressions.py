@@ -26,7 +26,7 @@ def design(rows, factors=()):
     columns = {"intercept": 1.0, **{f"log_{c}": np.log(rows[c]) for c in ("age", "ht", "minutes")}}
     columns["df"] = rows.df
     for factor in factors:
-        text = rows[factor].map({True: "true", False: "false"}) if factor == "classe" else rows[factor]
+        text = rows[factor].astype(str).str.lower() if factor == "classe" else rows[factor]
         columns.update({f"{factor}={level}": text == level for level in sorted(set(text))[1:]})
     return pd.DataFrame(columns).astype(float)
 
@@ -48,7 +48,13 @@ def logit_fit(rows):
 
 @pytest.mark.parametrize(
     ("degrees", "critical"),
-    [(1, 12.7062047362), (2, 4.3026527297), (10, 2.2281388520), (1000, 1.9623390808), (1e12, 1.9599639845)],
+    [
+        (1, 12.7062047362),
+        (2, 4.3026527297),
+        (10, 2.2281388520),
+        (1000, 1.9623390808),
+        (1e12, 1.9599639845),
+    ],
 )
 def test_student_distribution_matches_published_tables(degrees, critical):
     assert student_critical(degrees) == pytest.approx(critical, abs=1e-9)
@@ -84,7 +90,8 @@ def test_ace_coefficients_and_fit_statistics(spark, tables, rows):
         assert_allclose(got.p_value, p_values, rtol=1e-6, atol=1e-12)
 
         likelihood = -n / 2 * (math.log(2 * math.pi * rss / n) + 1)
-        fit = [1 - rss / tss, 1 - rss / tss * (n - 1) / (n - p), (tss - rss) / (p - 1) / rss * (n - p)]
+        f_value = (tss - rss) / (p - 1) / rss * (n - p)
+        fit = [1 - rss / tss, 1 - rss / tss * (n - 1) / (n - p), f_value]
         criteria = [likelihood, 2 * p - 2 * likelihood, p * math.log(n) - 2 * likelihood]
         assert_allclose(statistics.loc[model], [n, p, rss, tss, *fit, *criteria], rtol=1e-9)
 
@@ -152,8 +159,9 @@ def test_logit_coefficients_and_fit_statistics(spark, tables, rows, logit_fit):
     statistics = regressions.win_logit_fit_statistics(spark, tables).first()
     rate = rows.win.mean()
     assert (statistics.n, statistics.p) == (len(rows), len(terms))
-    for reported, fitted in ((statistics.log_likelihood, chances), (statistics.null_log_likelihood, rate)):
-        assert reported == pytest.approx(np.log(np.where(rows.win, fitted, 1 - fitted)).sum(), 1e-11)
+    for name, fitted in (("log_likelihood", chances), ("null_log_likelihood", rate)):
+        expected = np.log(np.where(rows.win, fitted, 1 - fitted)).sum()
+        assert statistics[name] == pytest.approx(expected, rel=1e-11)
 
 
 def test_logit_season_scores(spark, tables, rows, logit_fit):
@@ -181,15 +189,17 @@ def test_logit_ends_when_the_outcome_is_separable(spark):
 def test_each_rating_is_wins_less_expected_wins(spark, rough_tables):
     got = regressions.player_strength_logit(spark, rough_tables).toPandas().set_index("name")
     games = run_sql("FROM tour_matches WHERE winner_name <> loser_name", rough_tables).to_pandas()
-    winners, losers = [got.strength[games[side]].to_numpy() for side in ("winner_name", "loser_name")]
+    sides = games.winner_name, games.loser_name
+    winners, losers = [got.strength[names].to_numpy() for names in sides]
     surprise = pd.Series(losers / (winners + losers))
-    gained, lost = [surprise.groupby(games[side]).sum() for side in ("winner_name", "loser_name")]
+    gained, lost = [surprise.groupby(names).sum() for names in sides]
     assert_allclose(np.log(got.strength), gained.sub(lost, fill_value=0)[got.index], atol=1e-6)
     assert got.wins.sum() == got.losses.sum() == len(games)
 
 
 def test_ratings_are_the_same_when_too_many_to_broadcast(spark, monkeypatch):
-    matches = matches_of(spark, {}, {}, {"winner_name": "B", "loser_name": "A"}, {"loser_name": "A"})
+    upset = {"winner_name": "B", "loser_name": "A"}
+    matches = matches_of(spark, {}, {}, upset, {"loser_name": "A"})
     expected = dict(tuples(player_strengths(matches), "name", "strength"))
     monkeypatch.setattr(weights, "MOST_BROADCAST_VALUES", 0)
     assert dict(tuples(player_strengths(matches), "name", "strength")) == pytest.approx(expected)

@@ -67,7 +67,12 @@ def test_split_finds_its_cuts_in_several_passes(spark, tables, monkeypatch):
 
 @pytest.mark.parametrize(
     ("count", "sizes"),
-    [(0, {}), (1, {None: 1}), (3, {None: 1, 1: 1, 2: 1}), (30, {None: 3, 1: 6, 2: 6, 3: 5, 4: 5, 5: 5})],
+    [
+        (0, {}),
+        (1, {None: 1}),
+        (3, {None: 1, 1: 1, 2: 1}),
+        (30, {None: 3, 1: 6, 2: 6, 3: 5, 4: 5, 5: 5}),
+    ],
 )
 def test_split_sizes_are_exact(spark, count, sizes):
     split = splits.split_rows(spark.range(count), key="id")
@@ -76,7 +81,8 @@ def test_split_sizes_are_exact(spark, count, sizes):
 
 def test_sides_come_from_one_scan_of_the_needed_columns(spark, tables, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
-    (scan,) = re.findall(r"ReadSchema: struct<(.*)>", plan(features.frequent_players(spark, tables)))
+    planned = plan(features.frequent_players(spark, tables))
+    (scan,) = re.findall(r"ReadSchema: struct<(.*)>", planned)
     assert scan == "tourney_id:string,winner_name:string,loser_name:string"
 
 
@@ -85,4 +91,5 @@ def test_a_players_name_is_pushed_into_the_scan(spark, tables):
 
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, tables):
-    assert re.search("WindowGroupLimit.*Partial", plan(features.standout_performances(spark, tables)))
+    planned = plan(features.standout_performances(spark, tables))
+    assert re.search("WindowGroupLimit.*Partial", planned)

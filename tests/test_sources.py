@@ -26,8 +26,8 @@ from tests.support import assert_same_rows, match_line, tuples, write_lines
 def delivery(tmp_path):
     folder = tmp_path / "in box+1"
     good = match_line(winner_name='" Ana, ""Ace"" "', draw_size="32.0", minutes="NaN")
-    lines = [HEADER, good, "", good, HEADER, match_line(minutes="1h35"), match_line() + ",", "2000-1"]
-    write_lines(folder / "north/matches_2000.csv", lines)
+    damaged = [HEADER, match_line(minutes="1h35"), match_line() + ",", "2000-1"]
+    write_lines(folder / "north/matches_2000.csv", [HEADER, good, "", good, *damaged])
     write_lines(folder / "matches_2001.csv", [HEADER, match_line(tourney_date="20001231")])
     write_lines(folder / "redo/matches_2001.csv", [HEADER.upper(), HEADER, match_line()])
     write_lines(folder / "late/matches_2001.csv", ["", HEADER, match_line()])
