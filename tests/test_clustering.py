@@ -106,8 +106,8 @@ def test_planted_groups_are_found_whatever_the_partitioning(spark):
 
 
 def test_k_stops_at_the_number_of_distinct_points(spark):
-    curve = kmeans.elbow_curve(points_frame(spark, np.eye(6)[[0, 0, 0, 1, 2, 2]]))
-    assert dict(tuples(curve, "k", "inertia")) == pytest.approx({1: 22 / 6, 2: 4 / 3, 3: 0})
+    curve = kmeans.elbow_curve(points_frame(spark, np.outer([0, 0, 0, 7, 10, 10], np.eye(6)[0])))
+    assert dict(tuples(curve, "k", "inertia")) == pytest.approx({1: 127.5, 2: 6, 3: 0})
 
 
 def test_an_empty_cluster_stays_or_is_refilled(spark):
