@@ -16,11 +16,19 @@ def means(columns: Iterable[str], suffix: str) -> list[Column]:
     return named(**{f"{column}_{suffix}": f"avg({column})" for column in columns})
 
 
+def variance(value: str) -> str:
+    """The population variance, exactly 0 for a constant.
+
+    Spark's own can come out a hair above zero once partitions have been merged.
+    """
+    return f"IF(min({value}) < max({value}), var_pop({value}), 0D)"
+
+
 def error_metrics(label: str, prediction: str) -> dict[str, str]:
     """Mean squared error, mean absolute error and R-squared (null for a constant label)."""
     mse = f"avg(pow({label} - {prediction}, 2))"
     return {
         "mse": mse,
         "mae": f"avg(abs({label} - {prediction}))",
-        "r2": f"1 - try_divide({mse}, var_pop({label}))",
+        "r2": f"1 - try_divide({mse}, {variance(label)})",
     }

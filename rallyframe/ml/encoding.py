@@ -11,6 +11,7 @@ from itertools import accumulate, combinations_with_replacement
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rallyframe.functions.aggregates import variance
 from rallyframe.functions.scalars import double
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import with_total_before
@@ -39,10 +40,9 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaling":
-        def each_term(function: str) -> str:
-            return f"array({', '.join(f'coalesce({function}({t}), 0D)' for t in TERMS.values())})"
-
-        return cls(*rows.selectExpr(each_term("avg"), each_term("stddev_pop")).first())
+        means = ", ".join(f"coalesce(avg({term}), 0D)" for term in TERMS.values())
+        deviations = ", ".join(f"sqrt({variance(term)})" for term in TERMS.values())
+        return cls(*rows.selectExpr(f"array({means})", f"array({deviations})").first())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `TERMS`: null where an operand is, else 0 for a constant term."""

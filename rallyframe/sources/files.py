@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,11 @@ class Files:
         system, located = self.locate(path)
         return system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, so that it means the same from any working folder."""
+        system, located = self.locate(path)
+        return system.makeQualified(located).toString()
+
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
         system, located = self.locate(path)
@@ -84,16 +90,25 @@ class Journal:
         self._files = Files(spark)
         self._folder = folder
 
-    def _records(self) -> list[str]:
-        return [name for name in self._files.names(self._folder) if name.endswith(".json")]
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+    def _length(self) -> int:
+        """Found by bisection, since a stream's journal grows too long to list for every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._path(number))
+
+        bound = 0
+        while not is_missing(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_missing)
 
     def latest(self) -> dict | None:
-        records = self._records()
-        return self._files.read_json(f"{self._folder}/{records[-1]}") if records else None
+        length = self._length()
+        return self._files.read_json(self._path(length - 1)) if length else None
 
     def append(self, record: dict) -> None:
-        records = self._records()
-        number = int(records[-1].removesuffix(".json")) + 1 if records else 0
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
         self._files.write_json(draft, record)
-        self._files.rename(draft, f"{self._folder}/{number:012d}.json")
+        self._files.rename(draft, self._path(self._length()))

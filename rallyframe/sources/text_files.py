@@ -27,11 +27,16 @@ def unpack_lines(
     to group the files by.
     """
     placed = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-    later_parts = placed.where("part > 0").select("file_name", "part").distinct()
-    repeated_headers = lines.where("line_no = 1").join(later_parts, "file_name")
     path = [*subfolders, "file_name", "part"]
+    headers = (
+        placed.select(*path)
+        .distinct()
+        .join(lines.where("line_no = 1").select("file_name", "line"), "file_name", "left")
+        .selectExpr(*path, "1L AS line_no", "coalesce(line, '') AS line")
+    )
     (
-        placed.unionByName(repeated_headers)
+        placed.where("line_no > 1")
+        .unionByName(headers)
         .withColumn("file_name", F.url_encode("file_name"))
         .repartition("file_name", "part")
         .sortWithinPartitions(*path, "line_no")

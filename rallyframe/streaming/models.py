@@ -46,8 +46,9 @@ def keep_model_current(
 ) -> StreamingQuery:
     """Train the model saved in ``<output_dir>/model`` further on each batch's complete rows.
 
-    If there is none, the first batch founds it. Each saved version names its batch, so a batch
-    that comes again after a failure is not learned twice.
+    If there is none, the first batch founds it and fixes its scaling; where that batch may be
+    small, save a model fitted on past rows there first. Each saved version names its batch, so a
+    batch that comes again after a failure is not learned twice.
     """
     spark, folder = labelled.sparkSession, f"{output_dir}/model"
     updates = updates_table(spark, output_dir)

@@ -1,14 +1,19 @@
 """The experiment job from end to end, on enough rows for its holdout to mean something."""
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from rallyframe.ml.evaluation import NETWORK_GRID, draw_candidates
+from rallyframe.ml.evaluation import NETWORK_GRID, compare_models, draw_candidates
+from rallyframe.ml.linear import LinearRegression
 from rallyframe.ml.persistence import load_model
+from rallyframe.ml.splits import split_rows
 from rallyframe.plans.experiments import run_experiments
 from rallyframe.queries import experiments_sql, inputs, streams
 from tests import brute_force
 from tests.brute_force import error
-from tests.support import run_sql
+from tests.support import run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +80,17 @@ def test_search_tests_only_its_best_candidate(larger_tables, stored):
     assert list(search.fold_rows) == list(sizes[search.fold])
 
 
+def test_mllib_estimators_and_ours_are_interchangeable(spark):
+    split = split_rows(spark.createDataFrame(brute_force.planted_rows(300).drop(columns="fold")))
+    minutes = VectorAssembler(inputCols=["minutes"], outputCol="features")
+    estimators = {
+        "mllib": Pipeline(stages=[minutes, DecisionTreeRegressor(labelCol="y", maxDepth=2)]),
+        "ours": Pipeline(stages=[LinearRegression("y", ["name"])]),
+    }
+    scores = dict(tuples(compare_models(split, "y", estimators), "model", "r2"))
+    assert min(scores["mllib"], scores["ours"]) > 0.5
+
+
 def test_the_seed_decides_the_candidates():
     drawn = [draw_candidates(NETWORK_GRID, 4, seed) for seed in (1, 1, 2)]
     assert drawn[0] == drawn[1] != drawn[2]

@@ -113,6 +113,13 @@ def test_weight_tables_give_the_same_model(rows, design, several_blocks, monkeyp
     assert_same_rows(estimator.fit_design(design).transform(rows), expected)
 
 
+def test_a_pass_gives_the_same_sums_after_its_cache_is_lost(spark, design, several_blocks):
+    with design.open(units=1) as space:
+        before = design.uses(space)
+        spark.catalog.clearCache()
+        assert (design.uses(space) == before).all() and before[0] == len(PLANTED)
+
+
 def test_gradient_descent_approaches_least_squares(rows, design, several_blocks):
     model = SGDRegression("y", SET_CATEGORIES).fit_design(design)
     assert measure(model, rows, "y").mse < 1.5 * linear_error()

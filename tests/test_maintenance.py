@@ -6,6 +6,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rallyframe.ml.base import FittedModel
+from rallyframe.ml.persistence import load_model
+from rallyframe.ml.sgd import SGDRegression
 from rallyframe.operators.baselines import season_means
 from rallyframe.operators.sides import named_sides
 from rallyframe.plans import cleaning, maintenance
@@ -14,8 +17,10 @@ from rallyframe.sources.keyed_table import KeyedTable
 from rallyframe.sources.season_files import HEADER
 from rallyframe.sources.season_table import SeasonTable
 from rallyframe.streaming import feed, rivalries, season_files
+from rallyframe.streaming.models import keep_model_current, updates_table
 from rallyframe.streaming.replay import watch_parquet
 from rallyframe.streaming.sinks import AppendTable
+from tests.brute_force import planted_rows
 from tests.support import (
     COMPLETE_MATCH,
     match_line,
@@ -162,3 +167,16 @@ def test_each_arriving_file_is_appended_once(spark, tmp_path, monkeypatch):
         ("matches_2003.csv", 2003),
     ]
     assert tuples(AppendTable(spark, f"{tmp_path}/quarantine").read(), "line") == [("cut,short",)]
+
+
+def test_a_batch_is_not_learned_twice_after_a_failure(spark, tmp_path, deliver, monkeypatch):
+    def job(stream, output_dir):
+        return keep_model_current(stream, SGDRegression("y", ["name"], max_epochs=1), output_dir)
+
+    layout = {"name": "string", **dict.fromkeys(["age", "minutes", "ht", "y"], "double")}
+    fail_after(monkeypatch, FittedModel, "save")
+    with pytest.raises(StreamingQueryException):
+        deliver(job, *planted_rows(40).to_dict("records"), layout=layout)
+    deliver(job, layout=layout)
+    assert load_model(spark, f"{tmp_path}/model").row_count == 40
+    assert tuples(updates_table(spark, str(tmp_path)).read(), "batch", "rows_seen") == [(0, 40)]

@@ -5,6 +5,9 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rallyframe.ml import ols
+from rallyframe.ml.encoding import Scaling
+from rallyframe.ml.evaluation import regression_metrics
 from rallyframe.operators import baselines, describe, quality, training_sets
 from rallyframe.operators.correlation import correlation_matrix
 from rallyframe.operators.preparation import complete_matches, complete_sides, prepare
@@ -108,3 +111,13 @@ def test_player_history_is_a_slice_of_the_feature_table(matches):
     for name in ("A", " C", "C"):
         expected = tuples(everyone.where(F.col("name") == name))
         assert tuples(baselines.player_history(matches, name)) == expected
+
+
+def test_a_constant_stays_constant_when_partitions_are_merged(spark):
+    rows = spark.range(49 * 3, numPartitions=3).selectExpr(
+        "1D AS age", "double(id) AS minutes", "1D AS ht", "1D AS ace", "2D AS prediction"
+    )
+    assert set(tuples(Scaling.fit(rows).transform(rows), "age_z", "age_ht_z")) == {(0, 0)}
+    assert regression_metrics(rows, "ace").first().r2 is None
+    fit = ols.fit_models(rows, {"only": ()}, numeric=["age", "minutes"])["only"]
+    assert not fit.is_unique and fit.r2 is None

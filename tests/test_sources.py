@@ -80,6 +80,14 @@ def test_unpacked_files_keep_their_names_and_long_ones_their_header(spark, tmp_p
     assert [path.name for path in tmp_path.iterdir()] == ["files"]
 
 
+def test_a_file_archived_without_its_first_line_loses_no_other(spark, tmp_path):
+    record = ("a.csv", 2, "7;2000-1;1.0;2.0;3.0;25.5;180.0;A;Clay;M;True;70.0;B")
+    archive = small_table(spark, [record], "file_name string, line_no bigint, line string")
+    unpack_lines(archive, f"{tmp_path}/files")
+    rows = cleaning.read_exports(spark, f"{tmp_path}/files", f"{tmp_path}/out")
+    assert tuples(rows, "row_id", "nb_set", "classe") == [(7, 3, True)]
+
+
 def test_values_must_fit_their_types(spark):
     cases = {
         "3.0;1e-3;TRUE; a ": (None, 3, 0.001, True, " a "),
@@ -115,6 +123,14 @@ def test_a_delimited_table_with_other_columns_is_refused(spark, tmp_path):
         read_delimited(spark, str(tmp_path / "table"), {"age": "bigint"}).collect()
 
 
+def test_the_newest_journal_record_counts(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() is None
+    for number in range(18):
+        journal.append({"number": number})
+        assert journal.latest() == {"number": number}
+
+
 def test_season_table_changes_in_one_step(spark, tmp_path, monkeypatch):
     def rows(*records):
         return small_table(spark, records, "name string, annee int")
