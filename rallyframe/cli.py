@@ -16,6 +16,7 @@ from rallyframe.plans.scoring import score_requests
 from rallyframe.queries.catalogue import named_queries
 from rallyframe.schemas import FEED, LABELLED_ROWS, MATCHES, REQUESTS, SEASONS, ddl
 from rallyframe.session import build_session
+from rallyframe.sources.season_files import Convention
 from rallyframe.sources.season_table import SeasonTable
 from rallyframe.sources.tables import read_parquet, store
 from rallyframe.streaming import feed, models, rivalries, season_files
@@ -44,39 +45,54 @@ _OPTIONS = {
 
 
 def _matches(spark: SparkSession, path: str) -> DataFrame:
-    """A match table that `load` and `merge` maintain, or any Parquet table of matches."""
+    """A match table that `merge` maintains, or any Parquet table of matches."""
     table = SeasonTable(spark, path)
     return table.read() if table.exists() else read_parquet(spark, path)
 
 
-def audit(spark: SparkSession, input_dir: str, output_dir: str, seasons: range) -> DataFrame:
+def audit(
+    spark: SparkSession, input_dir: str, output_dir: str, seasons: range, convention: Convention
+) -> DataFrame:
     """Report what a load would make of each delivered file."""
-    return store(cleaning.audit_season_files(spark, input_dir, seasons), f"{output_dir}/audit")
+    files = cleaning.audit_season_files(spark, input_dir, seasons, convention)
+    return store(files, f"{output_dir}/audit")
 
 
-def load(spark: SparkSession, input_dir: str, output_dir: str, seasons: range) -> None:
+def load(
+    spark: SparkSession, input_dir: str, output_dir: str, seasons: range, convention: Convention
+) -> None:
     """Load season files into a match table."""
-    cleaning.load_season_files(spark, input_dir, output_dir, seasons)
+    cleaning.load_season_files(spark, input_dir, output_dir, seasons, convention)
 
 
-def clean(spark: SparkSession, input_dir: str, output_dir: str, seasons: range) -> None:
+def clean(
+    spark: SparkSession, input_dir: str, output_dir: str, seasons: range, convention: Convention
+) -> None:
     """Build the semicolon-separated feature table from season files."""
-    cleaning.build_features(spark, input_dir, output_dir, seasons)
+    cleaning.build_features(spark, input_dir, output_dir, seasons, convention)
 
 
-def load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Load semicolon-separated exports into a table of labelled rows."""
+def import_labelled(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Load indexed, semicolon-separated exports of labelled rows."""
     store(cleaning.read_exports(spark, input_dir, output_dir), f"{output_dir}/labelled")
 
 
+def import_features(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Load an indexed, semicolon-separated export of the feature table."""
+    cleaning.import_features(spark, input_dir, output_dir)
+
+
 def validate(spark: SparkSession, matches: str, output_dir: str) -> DataFrame:
     """Split a match table into clean and failing rows."""
     return cleaning.validate_matches(_matches(spark, matches), output_dir)
 
 
 def merge(spark: SparkSession, matches: str, messages: str, output_dir: str) -> None:
-    """Apply a table of feed messages to a loaded match table."""
-    maintenance.merge_feed(SeasonTable(spark, matches), read_parquet(spark, messages), output_dir)
+    """Apply feed messages to the merged table, which starts as a copy of the matches."""
+    table = SeasonTable(spark, f"{output_dir}/merged")
+    if not table.exists():
+        table.overwrite(_matches(spark, matches))
+    maintenance.merge_feed(table, read_parquet(spark, messages), output_dir)
 
 
 def report(spark: SparkSession, matches: str, output_dir: str) -> DataFrame:
@@ -113,10 +129,16 @@ def query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> Dat
 
 
 def watch_files(
-    spark: SparkSession, inbox: str, output_dir: str, seasons: range, interval: str | None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    seasons: range,
+    convention: Convention,
+    interval: str | None,
 ) -> None:
     """Append the player rows of arriving season files."""
-    season_files.ingest_season_files(spark, inbox, output_dir, seasons, interval).awaitTermination()
+    job = season_files.ingest_season_files(spark, inbox, output_dir, seasons, convention, interval)
+    job.awaitTermination()
 
 
 def watch_feed(
@@ -159,7 +181,8 @@ COMMANDS: tuple[Callable, ...] = (
     audit,
     load,
     clean,
-    load_exports,
+    import_labelled,
+    import_features,
     validate,
     merge,
     report,
@@ -184,7 +207,10 @@ def build_parser() -> argparse.ArgumentParser:
         own = subcommands.add_parser(name, help=purpose, description=purpose)
         own.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters)[1:]:
-            if parameter in _OPTIONS:
+            if parameter == "convention":
+                own.add_argument("--prefix", default=Convention.prefix, help="of the file names")
+                own.add_argument("--ignore-header-case", action="store_true")
+            elif parameter in _OPTIONS:
                 own.add_argument(f"--{parameter}", **_OPTIONS[parameter])
             else:
                 own.add_argument(parameter)
@@ -194,6 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its summary if it has one."""
     options = vars(build_parser().parse_args(arguments))
+    if "prefix" in options:
+        options["convention"] = Convention(options.pop("prefix"), options.pop("ignore_header_case"))
     summary = options.pop("command")(build_session(), **options)
     if summary is not None:
         summary.show(truncate=False)

@@ -56,7 +56,10 @@ def squared_error(rows: Rows, weights: np.ndarray, unit: Activation) -> tuple[fl
 
 
 class _Epochs(NamedTuple):
-    """A few epochs of mini-batch training in one block. A step moves only the places it uses."""
+    """A few epochs of mini-batch training in one block. A step moves only the places it uses.
+
+    ``rates`` has a rate per fit and epoch. A fit that has finished has zeros, and is skipped.
+    """
 
     solver: str
     unit: Activation
@@ -70,19 +73,22 @@ class _Epochs(NamedTuple):
         steps = self.first * math.ceil(len(rows.label) / batch_rows)
         random = np.random.default_rng([self.seed, self.first])
         usual_copies = rows.copies.mean()
-        for rate in self.rates[fit]:
+        slots = [slot.copy() for slot in np.split(state, SOLVER_SLOTS[self.solver], axis=1)]
+        loss = 0.0
+        for rate in filter(None, self.rates[fit]):
             loss = 0.0
             for batch in rows.batches(batch_rows, random):
                 steps += 1
-                used = state[batch.places]
-                weights, *memory = np.split(used, SOLVER_SLOTS[self.solver], axis=1)
+                weights, *memory = used = [slot.take(batch.places, axis=0) for slot in slots]
                 error, gradient = squared_error(batch, weights, self.unit)
                 penalty = self.alpha * weights
                 penalty[_BIASES] = 0
                 gradient = (gradient / usual_copies + penalty) / len(batch.label)
                 weights -= rate * self._direction(gradient, memory, steps)
-                state[batch.places] = used
+                for slot, values in zip(slots, used):
+                    slot[batch.places] = values
                 loss += error
+        state[:] = np.hstack(slots)
         return loss
 
     def _direction(self, gradient: np.ndarray, memory: list[np.ndarray], steps: int) -> np.ndarray:

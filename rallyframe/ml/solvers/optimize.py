@@ -22,9 +22,11 @@ class NotConverged(RuntimeError):
 
 
 def _inner_products(*basis: np.ndarray) -> np.ndarray:
-    by_fit = np.stack([array.swapaxes(0, 1) for array in basis], axis=1)
-    flat = by_fit.reshape(*by_fit.shape[:2], -1)
-    return flat @ flat.swapaxes(1, 2)
+    places, fits, units = basis[0].shape
+    by_fit = np.empty((fits, len(basis), places, units))
+    for number, array in enumerate(basis):
+        by_fit[:, number] = array.swapaxes(0, 1)
+    return np.array([flat @ flat.T for flat in by_fit.reshape(fits, len(basis), -1)])
 
 
 def _mixed(shares: np.ndarray, *basis: np.ndarray) -> np.ndarray:

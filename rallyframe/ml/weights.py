@@ -26,7 +26,7 @@ from rallyframe.sources.workspace import ShortLivedTables, materialize
 MOST_BROADCAST_VALUES = 2**24
 
 _TABLE_SCHEMA = "place bigint, weights array<double>"
-_PLACES_PER_STEP = 1024
+_VALUES_PER_STEP = 4096
 
 # Takes a block and the weights of its places; returns totals and an update shaped like the weights.
 Kernel = Callable[[tuple, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -62,9 +62,10 @@ class BroadcastWeights:
 
     def sum(self, function: Callable, *arrays: np.ndarray) -> np.ndarray:
         """Add up a small result that the function computes from any share of the places."""
+        step = math.ceil(_VALUES_PER_STEP / arrays[0][0].size)
         return sum(
-            function(*[array[start : start + _PLACES_PER_STEP] for array in arrays])
-            for start in range(0, self._places, _PLACES_PER_STEP)
+            function(*[array[start : start + step] for array in arrays])
+            for start in range(0, self._places, step)
         )
 
     def scan(self, kernel: Kernel, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,62 +6,81 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rallyframe.operators import quality
 from rallyframe.operators.baselines import feature_table
-from rallyframe.schemas import LABELLED_ROWS, SEASONS
+from rallyframe.schemas import FEATURES, LABELLED_ROWS, SEASONS, Layout
 from rallyframe.sources import records, season_files
 from rallyframe.sources.delimited import write_delimited
-from rallyframe.sources.season_table import SeasonTable
+from rallyframe.sources.season_files import STANDARD, Convention
 from rallyframe.sources.tables import store
 from rallyframe.sources.text_files import mark_first_lines, read_lines
 from rallyframe.sources.workspace import materialize
 
 
 def _accept_season_files(
-    spark: SparkSession, input_dir: str, output_dir: str, seasons: Sequence[int]
+    lines: DataFrame, output_dir: str, seasons: Sequence[int], convention: Convention
 ) -> DataFrame:
-    parsed = materialize(season_files.season_records(read_lines(spark, input_dir), seasons))
+    parsed = materialize(season_files.season_records(lines, seasons, convention))
     season_files.require_seasons(parsed, seasons)
     store(season_files.rejected_input(parsed), f"{output_dir}/quarantine")
     return season_files.accepted_matches(parsed).drop("file_name")
 
 
 def load_season_files(
-    spark: SparkSession, input_dir: str, output_dir: str, seasons: Sequence[int] = SEASONS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seasons: Sequence[int] = SEASONS,
+    convention: Convention = STANDARD,
 ) -> DataFrame:
-    """Store the matches of all ``matches_<year>.csv`` below a folder, and return the table.
+    """Store the matches of all season files below a folder, and return the table.
 
     Writes ``matches``, with one partition per season, and ``quarantine``, both in place of earlier
     ones. A season without a file fails the job before anything is written.
     """
-    table = SeasonTable(spark, f"{output_dir}/matches")
-    table.overwrite(_accept_season_files(spark, input_dir, output_dir, seasons))
-    return table.read()
+    matches = _accept_season_files(read_lines(spark, input_dir), output_dir, seasons, convention)
+    return store(matches, f"{output_dir}/matches", partition_by=["annee"])
 
 
 def build_features(
-    spark: SparkSession, input_dir: str, output_dir: str, seasons: Sequence[int] = SEASONS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    seasons: Sequence[int] = SEASONS,
+    convention: Convention = STANDARD,
 ) -> DataFrame:
     """From season files to the semicolon-separated ``features`` table, returned as read back."""
-    matches = _accept_season_files(spark, input_dir, output_dir, seasons)
+    matches = _accept_season_files(read_lines(spark, input_dir), output_dir, seasons, convention)
     return write_delimited(feature_table(matches), f"{output_dir}/features")
 
 
 def audit_season_files(
-    spark: SparkSession, input_dir: str, seasons: Sequence[int] = SEASONS
+    spark: SparkSession,
+    input_dir: str,
+    seasons: Sequence[int] = SEASONS,
+    convention: Convention = STANDARD,
 ) -> DataFrame:
     """What a load would make of each file below a folder, without loading anything."""
-    return season_files.audit_files(mark_first_lines(read_lines(spark, input_dir)), seasons)
+    lines = mark_first_lines(read_lines(spark, input_dir))
+    return season_files.audit_files(lines, seasons, convention)
 
 
-def read_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """The labelled rows of semicolon-separated exports. Rejected lines go to ``quarantine``.
+def read_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, layout: Layout = LABELLED_ROWS
+) -> DataFrame:
+    """The rows of other tools' semicolon-separated exports. Rejected lines go to ``quarantine``.
 
-    Such exports have an unnamed index column, write 3 as ``3.0`` and spell booleans out.
+    Such exports start with an unnamed index column, write 3 as ``3.0`` and spell booleans out.
     """
     lines = read_lines(spark, input_dir).where("line != ''").drop("header")
-    parsed = records.without_accepted_text(records.parse_records(lines, LABELLED_ROWS, ";"))
+    parsed = records.without_accepted_text(records.parse_records(lines, layout, ";"))
     parsed = mark_first_lines(materialize(parsed)).where("NOT is_first")
     store(records.rejected(parsed), f"{output_dir}/quarantine")
-    return parsed.where("reason IS NULL").selectExpr("file_name", *LABELLED_ROWS)
+    return parsed.where("reason IS NULL").selectExpr("file_name", *layout)
+
+
+def import_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Turn such an export of the feature table into the ``features`` that the models read."""
+    exported = read_exports(spark, input_dir, output_dir, {"row_id": "bigint", **FEATURES})
+    return write_delimited(exported.selectExpr(*FEATURES), f"{output_dir}/features")
 
 
 def validate_matches(matches: DataFrame, output_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 All functions take the lines of `rallyframe.sources.text_files.read_lines`.
 """
 
+import re
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,6 @@ from rallyframe.sources.text_files import mark_first_lines
 HEADER = ",".join(SEASON_FILE)
 WRONG_HEADER = "wrong_header"
 
-_FILE_NAME = r"(?:^|/)matches_([0-9]{4})\.csv\z"
 _IS_DATA = "NOT is_first AND line != ''"
 
 
@@ -24,22 +25,35 @@ class MissingSeasonError(FileNotFoundError):
     """A requested season has no file."""
 
 
-def with_season(lines: DataFrame) -> DataFrame:
-    """Add ``annee``, the year in the file's name; null unless it is named like a season file."""
-    year = F.regexp_extract("file_name", _FILE_NAME, 1)
-    return lines.withColumn("annee", F.nullif(year, F.lit("")).cast("int"))
+@dataclass(frozen=True)
+class Convention:
+    """How a supplier names its files, ``<prefix><year>.csv``, and if it capitalizes columns."""
 
+    prefix: str = "matches_"
+    ignore_header_case: bool = False
 
-def with_status(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:
-    """Add the file's ``annee`` and its ``status``: ignored, refused for its header, or loaded."""
-    checked = F.when(F.col("header") == HEADER, "loaded").otherwise("refused")
+
+STANDARD = Convention()
+
+
+def with_status(lines: DataFrame, seasons: Iterable[int], convention: Convention) -> DataFrame:
+    """Add the file's ``status``: ignored, refused for its header, or loaded.
+
+    ``annee`` is the year in the file's name, and null unless it is named like a season file.
+    """
+    name = rf"(?:^|/){re.escape(convention.prefix)}([0-9]{{4}})\.csv\z"
+    year = F.nullif(F.regexp_extract("file_name", name, 1), F.lit("")).cast("int")
+    header = F.lower("header") if convention.ignore_header_case else F.col("header")
+    checked = F.when(header == HEADER, "loaded").otherwise("refused")
     status = F.when(F.col("annee").isin(list(seasons)), checked).otherwise("ignored")
-    return with_season(lines).withColumn("status", status).drop("header")
+    return lines.withColumn("annee", year).withColumn("status", status).drop("header")
 
 
-def season_records(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:
+def season_records(
+    lines: DataFrame, seasons: Iterable[int] = SEASONS, convention: Convention = STANDARD
+) -> DataFrame:
     """The parsed lines of the loaded files, and the headers of the refused ones."""
-    wanted = with_status(lines, seasons).where(
+    wanted = with_status(lines, seasons, convention).where(
         "status = 'loaded' AND line != '' OR status = 'refused' AND is_header"
     )
     reason = F.expr(f"IF(status = 'refused', '{WRONG_HEADER}', reason)")
@@ -65,7 +79,9 @@ def require_seasons(parsed: DataFrame, seasons: Iterable[int] = SEASONS) -> None
         raise MissingSeasonError(f"No season file for {', '.join(map(str, missing))}")
 
 
-def audit_files(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:
+def audit_files(
+    lines: DataFrame, seasons: Iterable[int] = SEASONS, convention: Convention = STANDARD
+) -> DataFrame:
     """For every file, whether it would load and how many of its lines are bad, by reason.
 
     The lines must have been through `mark_first_lines`, or come from an archive.
@@ -75,7 +91,7 @@ def audit_files(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame
         return f"IF(status = 'loaded', count_if({_IS_DATA} AND {condition}), NULL)"
 
     return (
-        records.parse_records(with_status(lines, seasons), SEASON_FILE, ",")
+        records.parse_records(with_status(lines, seasons, convention), SEASON_FILE, ",")
         .groupBy("file_name", "annee", "status")
         .agg(
             *named(
@@ -88,7 +104,9 @@ def audit_files(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame
     )
 
 
-def infer_column_types(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:
+def infer_column_types(
+    lines: DataFrame, seasons: Iterable[int] = SEASONS, convention: Convention = STANDARD
+) -> DataFrame:
     """Count each column's fields by shape, per season, and name the narrowest type for them.
 
     A whole-number column with gaps is inferred as double, as readers without nullable integers do.
@@ -103,7 +121,7 @@ def infer_column_types(lines: DataFrame, seasons: Iterable[int] = SEASONS) -> Da
         for kind in ("missing", "whole", "decimal", "text")
     }
     return (
-        with_status(lines, seasons)
+        with_status(lines, seasons, convention)
         .where((F.col("status") == "loaded") & (F.col("line") != HEADER))
         .where(records.has_width(SEASON_FILE, ","))
         .select("annee", records.split_fields(as_text, ",").alias("fields"))

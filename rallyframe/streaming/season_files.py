@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rallyframe.operators.sides import player_sides
 from rallyframe.schemas import SEASONS, SIDES
-from rallyframe.sources.season_files import accepted_matches, rejected_input, season_records
+from rallyframe.sources.season_files import (
+    STANDARD,
+    Convention,
+    accepted_matches,
+    rejected_input,
+    season_records,
+)
 from rallyframe.sources.text_files import with_headers
 from rallyframe.streaming.replay import watch_text
 from rallyframe.streaming.sinks import AppendTable, start_stream
@@ -22,6 +28,7 @@ def ingest_season_files(
     input_dir: str,
     output_dir: str,
     seasons: Sequence[int] = SEASONS,
+    convention: Convention = STANDARD,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Watch a folder in which files arrive whole, and append to ``sides`` and ``quarantine``."""
@@ -29,7 +36,7 @@ def ingest_season_files(
     quarantine = AppendTable(spark, f"{output_dir}/quarantine")
 
     def parse(batch: DataFrame) -> DataFrame:
-        return season_records(with_headers(batch, input_dir), seasons)
+        return season_records(with_headers(batch, input_dir), seasons, convention)
 
     def handle(parsed: DataFrame, batch: int) -> None:
         quarantine.append(rejected_input(parsed), batch)

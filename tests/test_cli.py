@@ -3,20 +3,30 @@
 import pytest
 
 from rallyframe.cli import main
-from rallyframe.schemas import FEED
+from rallyframe.operators.baselines import feature_table
+from rallyframe.schemas import FEATURES, FEED
+from rallyframe.sources.delimited import read_delimited
 from rallyframe.sources.season_files import HEADER
 from rallyframe.streaming.feed import matches_table
-from tests.support import match_line, message, table_of, tuples, write_lines
+from tests.support import (
+    assert_same_rows,
+    match_line,
+    matches_of,
+    message,
+    table_of,
+    tuples,
+    write_lines,
+)
 
 
 def test_load_merge_and_validate(spark, tmp_path, capsys):
     files, out, messages = [str(tmp_path / name) for name in ("files", "out", "messages")]
-    write_lines(tmp_path / "files/matches_2000.csv", [HEADER, match_line()])
+    write_lines(tmp_path / "files/tour_2000.csv", [HEADER.title(), match_line()])
     table_of(spark, FEED, [message(1, minutes=95), message(2, match_num=2)]).write.parquet(messages)
 
-    main(["load", files, out, "--seasons", "2000"])
+    main(["load", files, out, "--seasons", "2000", "--prefix", "tour_", "--ignore-header-case"])
     main(["merge", f"{out}/matches", messages, str(tmp_path / "merge")])
-    main(["validate", f"{out}/matches", str(tmp_path / "checked")])
+    main(["validate", f"{tmp_path}/merge/merged", str(tmp_path / "checked")])
     clean = spark.read.parquet(f"{tmp_path}/checked/clean")
     assert tuples(clean, "match_num", "minutes") == [(1, 95), (2, 80)]
     assert "missing_key" in capsys.readouterr().out
@@ -25,6 +35,14 @@ def test_load_merge_and_validate(spark, tmp_path, capsys):
     assert matches_table(spark, str(tmp_path / "live")).read().count() == 2
 
 
+def test_a_pandas_export_of_the_features_is_imported_unchanged(spark, tmp_path):
+    features = feature_table(matches_of(spark, {"winner_name": ' A; "a"'}, {"score": None}))
+    (tmp_path / "export").mkdir()
+    features.toPandas().to_csv(tmp_path / "export/features.csv", sep=";")
+    main(["import-features", str(tmp_path / "export"), str(tmp_path)])
+    assert_same_rows(read_delimited(spark, f"{tmp_path}/features", FEATURES), features)
+
+
 def test_named_queries_are_stored_under_their_name(spark, tables, tmp_path):
     main(["query", "serve_histograms", tables, str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/serve_histograms").count() == 20
