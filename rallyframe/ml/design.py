@@ -65,10 +65,15 @@ class Rows(NamedTuple):
         return counts
 
     def batches(self, size: int, random: np.random.Generator) -> Iterator["Rows"]:
-        """The rows in random order, as small blocks whose places point into this block's."""
-        order = random.permutation(len(self.label))
+        """The rows in random order, as small blocks whose places point into this block's.
+
+        A row with far more copies than the others comes several times, with a share of them each.
+        """
+        pieces = np.ceil(self.copies / (2 * self.copies.mean())).astype(int)
+        shared = self._replace(copies=self.copies / pieces)
+        order = random.permutation(np.arange(len(pieces)).repeat(pieces))
         for start in range(0, len(order), size):
-            batch = self.take(order[start : start + size])
+            batch = shared.take(order[start : start + size])
             yield Rows(*_compact(batch.codes), *batch[2:])
 
 

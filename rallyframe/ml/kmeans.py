@@ -32,6 +32,8 @@ _CANDIDATES = 4096
 _TRIES_PER_CENTRE = 5
 _CANDIDATE_ROUNDS = 20
 _POINTS_PER_STEP = 1024
+# Any factor below 2 still lowers the inertia in every round.
+_OVERSHOOT = 1.7
 # Each centre is made to look this much farther than the one before, so that the first wins a tie.
 _TIE = 1e-11
 
@@ -43,7 +45,8 @@ class Clustering:
     centres: np.ndarray
     counts: np.ndarray
     inertias: np.ndarray
-    rounds: int
+    rounds: int = 0
+    has_settled: bool = False
 
 
 class _Points(NamedTuple):
@@ -155,38 +158,41 @@ class PointCloud:
         settled = [[_settle(candidates, centres[:k]) for centres in spreads] for k in ks]
         return [min(tried, key=itemgetter(0))[1] for tried in settled]
 
-    def refine(
-        self, starts: Sequence[np.ndarray], refill: bool, max_rounds: int = MAX_ROUNDS
-    ) -> list[Clustering]:
+    def refine(self, starts: Sequence[np.ndarray], plain: bool = False) -> list[Clustering]:
         """Lloyd's algorithm from each start, all unfinished fits sharing one pass per round.
 
         A fit stops after the round whose squared moves sum to at most `TOLERANCE` times the mean
-        variance of the coordinates. A centre without points stays, unless ``refill`` moves it to
-        the point that is farthest from its own centre.
+        variance of the coordinates. In the ``plain`` algorithm each centre moves to its points'
+        mean, and one without points stays. Otherwise centres overshoot until they settle, which
+        saves rounds, and an empty one moves to the point that is farthest from its own centre.
         """
-        fits = [Clustering(start.copy(), *np.zeros((2, len(start))), 0) for start in starts]
+        fits = [Clustering(start.copy(), *np.zeros((2, len(start)))) for start in starts]
         if not self.size:
             return fits
         with Blocks(self._points, self.size, _pack) as blocks:
-            unfinished = [(fit, False) for fit in fits]
+            unfinished = fits
             while unfinished:
-                measure = partial(_all_cluster_sums, [fit.centres for fit, _ in unfinished])
-                measured, unfinished = zip(unfinished, blocks.reduce(measure)), []
-                for (fit, has_settled), sums in measured:
-                    fit.counts, fit.inertias = sums[:, 0], sums[:, 1]
-                    has_gap = refill and not fit.counts.all()
-                    if fit.rounds == max_rounds or (has_settled and not has_gap):
-                        continue
-                    moves = _moves(sums)
-                    has_settled = np.square(moves).sum() <= TOLERANCE * _mean_variance(fit, moves)
-                    fit.centres, fit.rounds = fit.centres + moves, fit.rounds + 1
-                    if has_gap:
-                        _, point = blocks.reduce(partial(_farthest, fit.centres), max)
-                        fit.centres[fit.counts.argmin()] = point
-                    unfinished.append((fit, has_settled and not has_gap))
+                measure = partial(_all_cluster_sums, [fit.centres for fit in unfinished])
+                measured = zip(unfinished, blocks.reduce(measure))
+                unfinished = [fit for fit, sums in measured if _advance(fit, sums, blocks, plain)]
         return fits
 
 
+def _advance(fit: Clustering, sums: np.ndarray, blocks: Blocks, plain: bool) -> bool:
+    """Take in a pass over the fit's centres. Move them and return True, unless they are final."""
+    fit.counts, fit.inertias = sums[:, 0], sums[:, 1]
+    has_gap, moves = not (plain or fit.counts.all()), _moves(sums)
+    is_still = np.square(moves).sum() <= TOLERANCE * _mean_variance(fit, moves) and not has_gap
+    # A heavy point that changes sides in the last round can unsettle the means again.
+    if fit.rounds == MAX_ROUNDS or (fit.has_settled and (plain or is_still)):
+        return False
+    fit.centres = fit.centres + moves * (1 if plain or is_still else _OVERSHOOT)
+    fit.has_settled, fit.rounds = is_still, fit.rounds + 1
+    if has_gap:
+        _, fit.centres[fit.counts.argmin()] = blocks.reduce(partial(_farthest, fit.centres), max)
+    return True
+
+
 def _mean_variance(fit: Clustering, moves: np.ndarray) -> float:
     """The coordinates' mean population variance, from the spread within and between clusters."""
     means = fit.centres + moves
@@ -206,7 +212,7 @@ def cluster_players(
     cloud = PointCloud(prepared)
     centres = np.zeros((1, len(POINT)))
     if cloud.size:
-        (fit,) = cloud.refine(cloud.starts([min(k, cloud.size)], seed, attempts), refill=True)
+        (fit,) = cloud.refine(cloud.starts([min(k, cloud.size)], seed, attempts))
         centres = fit.centres
     labelled = Profiles(list(range(len(centres))), centres).assign(prepared.select("name", *POINT))
     return labelled.selectExpr(
@@ -222,7 +228,7 @@ def elbow_curve(
     starts = cloud.starts([k for k in ks if k <= cloud.size], seed, attempts)
     records = [
         (len(fit.centres), number, *centre, round(fit.counts.sum()), fit.inertias.sum())
-        for fit in cloud.refine(starts, refill=True)
+        for fit in cloud.refine(starts)
         for number, centre in enumerate(fit.centres)
     ]
     schema = f"k int, cluster int, {_CENTRE_SCHEMA}, point_count bigint, inertia double"
@@ -231,7 +237,7 @@ def elbow_curve(
 
 def refine_profiles(prepared: DataFrame, profiles: Profiles) -> DataFrame:
     """K-means from the hand-set profiles, so that a cluster's number keeps its meaning."""
-    (fit,) = PointCloud(prepared).refine([profiles.centres], refill=False)
+    (fit,) = PointCloud(prepared).refine([profiles.centres], plain=True)
     clusters = zip(profiles.ids, fit.centres, fit.counts, fit.inertias)
     records = [
         (profile_id, *centre, round(count), inertia, fit.rounds)

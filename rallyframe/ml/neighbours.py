@@ -22,6 +22,7 @@ from rallyframe.ml.base import FittedModel, Regressor
 from rallyframe.ml.encoding import NUMERIC, TERMS, Encoder
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import first_rows
+from rallyframe.operators.sizing import with_enough_tasks
 from rallyframe.sources.workspace import materialize
 
 # Terms that move together share an axis. No term is on two axes, so the axes are orthonormal and a
@@ -164,7 +165,7 @@ class NearestNeighbours(Regressor):
     def _fit(self, dataset: DataFrame) -> NeighbourModel:
         encoder = Encoder.fit(dataset, self.categories)
         places = encoder.vocabulary.place_columns
-        encoded = encoder.transform(dataset).selectExpr(
+        encoded = encoder.transform(with_enough_tasks(dataset)).selectExpr(
             f"{self.key} AS neighbour", f"{self.label} AS label", *TERMS, *places
         )
         # Of the rows at one point of a group, only the first few can ever be anyone's neighbours.

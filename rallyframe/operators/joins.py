@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rallyframe.operators.sizing import is_small
 from rallyframe.sources.tables import small_table
 
 _MOST_HOT_KEYS = 4096
@@ -13,12 +14,6 @@ _MOST_HOT_KEYS = 4096
 _PIECES_PER_PARTITION = 4
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner sizes the rows at no more than the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

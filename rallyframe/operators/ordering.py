@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rallyframe.operators.joins import is_small
+from rallyframe.operators.sizing import is_small
 from rallyframe.sources.workspace import materialize
 
 

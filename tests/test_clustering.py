@@ -113,7 +113,7 @@ def test_k_stops_at_the_number_of_distinct_points(spark):
 def test_an_empty_cluster_stays_or_is_refilled(spark):
     cloud = kmeans.PointCloud(points_frame(spark, np.eye(6)))
     start = np.array([[0.0] * 6, [99.0] * 6])
-    (kept,), (refilled,) = [cloud.refine([start], refill) for refill in (False, True)]
+    (kept,), (refilled,) = [cloud.refine([start], plain) for plain in (True, False)]
     assert list(kept.counts) == [6, 0] and kept.centres[1, 0] == 99
     assert refilled.counts.all()
 

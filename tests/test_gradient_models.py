@@ -133,6 +133,15 @@ def test_gradient_descent_withstands_outliers_and_a_mass_of_copies(spark):
     assert error < brute_force.line_error(skewed, "y", "minutes")
 
 
+def test_a_mass_of_copies_weighs_as_much_as_its_rows(spark, several_blocks):
+    skewed = PLANTED.iloc[[*range(3000), *[7] * 1500]].reset_index(drop=True)
+    skewed.loc[3000:, ["name", "y"]] = ["Odd one", PLANTED.y[7] + 6]
+    frame = spark.createDataFrame(skewed)
+    best = brute_force.ridge_predictions(skewed, skewed, "y", SET_CATEGORIES, 0)
+    error = measure(SGDRegression("y", SET_CATEGORIES).fit(frame), frame, "y").mse
+    assert error < 2 * np.mean((best - skewed.y) ** 2)
+
+
 def test_an_update_adds_new_levels_and_leaves_absent_ones_alone(rows):
     sgd = SGDRegression("y", SET_CATEGORIES, max_epochs=3)
     first, later = rows.where("name LIKE 'P0%'"), rows.where("name LIKE 'P1%'")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rallyframe.ml import splits
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import with_total_before
+from rallyframe.operators.sizing import with_enough_tasks
 from rallyframe.queries import clusters, clusters_sql, experiments, experiments_sql, features
 from rallyframe.queries.features_sql import PLAYER_MATCH_FEATURES
 from tests.support import assert_same_rows, run_sql, tuples
@@ -38,6 +39,12 @@ def test_a_hot_key_is_spread_over_tasks(skewed, nothing_is_small, configure):
         assert sum(shares) == 2000 and max(shares) < 1000
 
 
+def test_only_a_middling_input_is_spread_before_costly_work(spark):
+    tiny, middling, huge = [spark.range(rows, numPartitions=1) for rows in (10, 10**5, 10**12)]
+    assert with_enough_tasks(tiny) is tiny and with_enough_tasks(huge) is huge
+    assert "RoundRobin" in plan(with_enough_tasks(middling))
+
+
 def test_running_totals_carry_across_ranges(spark, nothing_is_small, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(300).selectExpr("id % 2 AS side", "id")
