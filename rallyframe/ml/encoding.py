@@ -102,18 +102,20 @@ class Vocabulary:
 
     def look_up(self, rows: DataFrame, table: DataFrame, value: str) -> DataFrame:
         """Add ``<category>_<value>`` from a table with one row per learned level."""
-        columns = rows.columns
+        given = rows
         for category in sorted(self.sizes, key=self.narrow.__contains__):
-            keyed = rows.selectExpr("*", f"string({category}) AS _level")
+            level = f"string({category}) AS _level"
+            keyed = rows.selectExpr("*", level)
             entries = table.where(f"category = '{category}'").selectExpr(
                 "level AS _level", f"{value} AS {category}_{value}"
             )
             if category in self.narrow:
-                rows = keyed.join(F.broadcast(entries), "_level", "left").drop("_level")
+                rows = keyed.join(F.broadcast(entries), "_level", "left")
             else:
-                rows = lookup_join(keyed, entries, ["_level"], "left").drop("_level")
+                rows = lookup_join(keyed, entries, ["_level"], "left", given.selectExpr(level))
+            rows = rows.drop("_level")
         added = [f"{category}_{value}" for category in self.sizes]
-        return rows.selectExpr(*[f"`{column}`" for column in columns], *added)
+        return rows.selectExpr(*[f"`{column}`" for column in given.columns], *added)
 
     def unseen_values(self, value: str = "pos") -> str:
         """An expression, for use after a look-up, that counts the values that were not learned."""

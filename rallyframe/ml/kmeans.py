@@ -143,10 +143,12 @@ class PointCloud:
         if not ks:
             return []
         # Priority sampling (Duffield, Lund and Thorup, 2007), with a hash as the random number.
+        # About twice the wanted number pass the filter, which spares one task from merging more.
         digits = ", ".join(f"float({name})" for name in POINT)
         uniform = f"(shiftrightunsigned(xxhash64({seed}L, {digits}), 11) + 1) / {2**53}D"
         drawn = (
             self._points.withColumn("priority", F.expr(f"copies / ({uniform})"))
+            .where(F.col("priority") >= self.size / (2 * _CANDIDATES))
             .orderBy(F.desc("priority"), *POINT)
             .limit(_CANDIDATES)
             .toArrow()

@@ -57,7 +57,7 @@ def player_strengths(
     pairs = results
     for side in ("winner", "loser"):
         places = players.selectExpr(f"name AS {side}_name", f"place AS {side}")
-        pairs = lookup_join(pairs, places, [f"{side}_name"])
+        pairs = lookup_join(pairs, places, [f"{side}_name"], same_keys=results)
     with Blocks(pairs.select("winner", "loser", "count"), results.count(), _pack) as blocks:
         space = weight_space(blocks, player_count, 1)
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyframe.operators.sizing import is_small
+from rallyframe.operators.sizing import is_in_scan_order, is_small
 from rallyframe.sources.tables import small_table
 
 _MOST_HOT_KEYS = 4096
@@ -15,20 +15,28 @@ _PIECES_PER_PARTITION = 4
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of skewed rows to a table with few rows per key.
 
     A table that `is_small` is broadcast. Otherwise the rows of each hot key are spread over several
-    salts and the table's rows of that key are copied to each. A row's salt follows from the
-    partition it lies in: that parts even exact copies, and a retried task salts them alike.
+    salts and the table's rows of that key are copied to each. A row's salt follows from where it
+    lies, which parts even exact copies. A retried task must salt alike, and a shuffle delivers rows
+    in no fixed order, so after one only the partition counts and not the position in it.
+
+    Finding the hot keys takes a pass over the rows' keys. In a chain of joins, give the rows from
+    before the chain as ``same_keys``, so that this pass does not repeat the earlier joins.
     """
     keys = list(keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_small(rows):
         return rows.join(table, keys, how)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows if same_keys is None else same_keys, keys))
 
     def with_salts(side: DataFrame, salt: str) -> DataFrame:
         hashed = side.withColumn("_key", F.xxhash64(*keys))
@@ -36,7 +44,8 @@ def lookup_join(
         return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    spread = with_salts(rows, "spark_partition_id() % _salts")
+    position = "monotonically_increasing_id()" if is_in_scan_order(rows) else "0"
+    spread = with_salts(rows, f"int((spark_partition_id() + {position}) % _salts)")
     copied = with_salts(table.withColumns(same_types), "explode(sequence(0, _salts - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

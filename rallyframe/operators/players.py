@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
 from rallyframe.operators.joins import lookup_join
+from rallyframe.sources.workspace import materialize
 
 # The rows that a player or a pair needs in order to be modelled.
 MIN_ROWS = 8
@@ -56,9 +57,8 @@ def rival_comparison(prepared: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame
 
     "Everyone else" is the player's total less the rival's share, so no row is repeated per rival.
     """
-    pairs = prepared.groupBy("name", F.col("advers").alias("rival")).agg(
-        *named(rival_rows="count(*)", wins="sum(win)", aces="sum(ace)")
-    )
+    totals = named(rival_rows="count(*)", wins="sum(win)", aces="sum(ace)")
+    pairs = materialize(prepared.groupBy("name", F.col("advers").alias("rival")).agg(*totals))
     players = pairs.groupBy("name").agg(
         *named(all_rows="sum(rival_rows)", all_wins="sum(wins)", all_aces="sum(aces)")
     )

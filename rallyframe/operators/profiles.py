@@ -103,19 +103,20 @@ def same_match_training_set(
     matches: DataFrame, profiles: Profiles, min_rows: int = MIN_ROWS
 ) -> DataFrame:
     """The ace training table with the type that the opponent had in that very match."""
-    paired = _paired_sides(matches)
+    paired = materialize(_paired_sides(matches))
     frequent = paired.groupBy("name").count().where(F.col("count") >= min_rows).select("name")
-    kept = lookup_join(paired, frequent, ["name"], "left_semi")
-    careers = career_means(named_sides(matches))
-    return _with_opponent_profile(kept, careers, profiles, "cluster").select(*ACE_TRAINING)
+    typed = _with_opponent_profile(paired, career_means(named_sides(matches)), profiles, "cluster")
+    kept = lookup_join(typed, frequent, ["name"], "left_semi", same_keys=paired)
+    return kept.select(*ACE_TRAINING)
 
 
 def profile_matchups(matches: DataFrame, profiles: Profiles) -> DataFrame:
     """Sides, wins, aces and minutes of each player type against each other type."""
-    careers = materialize(career_means(named_sides(matches)).select("name", *_CAREER))
-    typed = profiles.assign(lookup_join(_paired_sides(matches), careers, ["name"]))
+    sides = named_sides(matches)
+    careers = materialize(career_means(sides).select("name", *_CAREER))
+    typed = _with_opponent_profile(_paired_sides(matches), careers, profiles, "opponent_profile_id")
     return (
-        _with_opponent_profile(typed, careers, profiles, "opponent_profile_id")
+        profiles.assign(lookup_join(typed, careers, ["name"], same_keys=sides))
         .groupBy("profile_id", "opponent_profile_id")
         .agg(*named(sides="count(*)", wins="count_if(win = 1)"), *means(["ace", "minutes"], "mean"))
     )

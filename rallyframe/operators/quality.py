@@ -7,6 +7,7 @@ from rallyframe.functions.scalars import calendar_date, count_sets
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.sides import named_sides
 from rallyframe.schemas import MATCH_KEY
+from rallyframe.sources.workspace import materialize
 
 # A row fails a rule where its condition is true. `least` skips nulls.
 RULES = {
@@ -63,7 +64,7 @@ def repeated_keys(matches: DataFrame) -> DataFrame:
 
 def name_conflicts(matches: DataFrame) -> DataFrame:
     """Pairs of id and name where an id has several spellings or a name has several ids."""
-    pairs = (
+    pairs = materialize(
         named_sides(matches, own={"player_id": ("winner_id", "loser_id")})
         .where("player_id IS NOT NULL")
         .groupBy("player_id", "name")
@@ -74,7 +75,7 @@ def name_conflicts(matches: DataFrame) -> DataFrame:
     )
     per_name = pairs.groupBy("name").agg(*named(ids_of_name="count(*)"))
     return (
-        lookup_join(lookup_join(pairs, per_id, ["player_id"]), per_name, ["name"])
+        lookup_join(lookup_join(pairs, per_id, ["player_id"]), per_name, ["name"], same_keys=pairs)
         .where("names_of_id > 1 OR ids_of_name > 1")
         .selectExpr(
             "player_id",

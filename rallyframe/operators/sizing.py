@@ -1,4 +1,4 @@
-"""Decisions that rest on the planner's knowledge of sizes. None of them runs a job."""
+"""Decisions that rest on what the planner knows about a DataFrame. None of them runs a job."""
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,14 @@ def is_small(rows: DataFrame) -> bool:
     return _plan(rows).stats().sizeInBytes() <= limit
 
 
+def is_in_scan_order(rows: DataFrame) -> bool:
+    """Whether the rows come straight from a scan, so that a retried task meets them in order."""
+    step = _plan(rows)
+    while step.nodeName() in ("Project", "Filter", "Generate"):
+        step = step.child()
+    return step.nodeName() in ("LogicalRelation", "Range")
+
+
 def with_enough_tasks(rows: DataFrame) -> DataFrame:
     """Spread rows ahead of costly work if their input is so small that most cores would idle."""
     inputs = _plan(rows).collectLeaves()

@@ -117,7 +117,7 @@ def row_funnel(matches: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
         for table in ("ace_rows", "win_rows", "strict_rows")
     }
     later_steps = (
-        lookup_join(lookup_join(meetings, players, ["name"]), pairs, PAIR)
+        lookup_join(lookup_join(meetings, players, ["name"]), pairs, PAIR, same_keys=meetings)
         .groupBy("annee")
         .agg(*named(complete_sides="sum(sides)", **survivors))
     )

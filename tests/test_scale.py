@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rallyframe.ml import splits
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import with_total_before
-from rallyframe.operators.sizing import with_enough_tasks
+from rallyframe.operators.sizing import is_in_scan_order, with_enough_tasks
 from rallyframe.queries import clusters, clusters_sql, experiments, experiments_sql, features
 from rallyframe.queries.features_sql import PLAYER_MATCH_FEATURES
+from rallyframe.sources.workspace import materialize
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -31,9 +32,13 @@ def test_salted_join_equals_the_plain_one(skewed, nothing_is_small, how):
     assert_same_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(skewed, nothing_is_small, configure):
+@pytest.mark.parametrize("origin", ["one scanned partition", "a shuffle"])
+def test_copies_of_a_hot_key_are_spread_over_tasks(skewed, nothing_is_small, configure, origin):
     configure("spark.sql.adaptive.enabled", "false")
-    joined = lookup_join(*skewed, ["key"], "left").withColumn("task", F.spark_partition_id())
+    rows, table = skewed
+    rows = rows.repartition(24) if origin == "a shuffle" else materialize(rows.coalesce(1))
+    assert is_in_scan_order(rows) == (origin != "a shuffle")
+    joined = lookup_join(rows, table, ["key"], "left").withColumn("task", F.spark_partition_id())
     for hot in ("key = 0", "key IS NULL"):
         shares = [count for _, count in tuples(joined.where(hot).groupBy("task").count())]
         assert sum(shares) == 2000 and max(shares) < 1000
