@@ -1,6 +1,5 @@
 """Joining per-player summaries back to rows when a few players hold most of those rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from rallyframe.operators.sizing import is_in_scan_order, is_small
 from rallyframe.sources.tables import small_table
 
-_MOST_HOT_KEYS = 4096
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 
@@ -51,14 +49,15 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The hashes of the busiest keys and how many salts each needs, from a fixed-size sketch."""
+    """The hashes of the keys that fill more than one piece, and how many salts each needs.
+
+    The counts are combined within each partition and finished across the cluster. Fewer keys than
+    there are pieces can pass the threshold, which bounds what is collected and broadcast.
+    """
     spark = rows.sparkSession
     pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(pieces, _MOST_HOT_KEYS)
-    total, busiest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .selectExpr("count(*)", f"approx_top_k(key, {wanted}, {16 * wanted})")
-        .first()
-    )
-    salts = [(key, math.ceil(pieces * count / total)) for key, count in busiest]
-    return small_table(spark, [entry for entry in salts if entry[1] > 1], "_key bigint, _salts int")
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    total = counts.select(F.sum("count")).scalar()
+    salts = F.ceil(pieces * F.col("count") / total).cast("int").alias("_salts")
+    hot = counts.select("_key", salts).where("_salts > 1")
+    return small_table(spark, hot.collect(), "_key bigint, _salts int")

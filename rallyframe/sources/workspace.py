@@ -1,10 +1,11 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rallyframe-")
     if not context.getCheckpointDir():
@@ -35,14 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute the rows once into a scratch table, and read it with their session or the given one.
 
     Besides cutting the lineage, this gives the planner the table's true size and lets each later
     reader prune its columns. The table lasts until the `scratch_scope` or the application ends.
+    The options go to the Parquet writer.
     """
     spark = spark or rows.sparkSession
-    return _write_and_read(rows, spark, f"{_scratch_folder(spark)}/{uuid.uuid4().hex}")
+    return _write_and_read(rows, spark, f"{_scratch_folder(spark)}/{uuid.uuid4().hex}", **options)
 
 
 class ShortLivedTables:
@@ -64,12 +66,16 @@ class ShortLivedTables:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch tables made inside. For work that stores its own results."""
-    folder = ScratchFolder(spark, _scratch_folder(spark))
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, on leaving, the scratch tables made inside.
+
+    It yields a form of `materialize` for the results that are to outlast it.
+    """
+    outside = _scratch_folder(spark)
+    folder = ScratchFolder(spark, outside)
     token = _scoped_folder.set(folder.path)
     try:
-        yield
+        yield lambda rows: _write_and_read(rows, spark, f"{outside}/{uuid.uuid4().hex}")
     finally:
         _scoped_folder.reset(token)
         folder.remove()
@@ -81,8 +87,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_read(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, spark: SparkSession, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
