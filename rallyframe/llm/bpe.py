@@ -18,25 +18,30 @@ from pyspark.sql import functions as F
 
 from rallyframe.llm import ragged
 from rallyframe.llm.merging import MergeTable, PairIndex
-from rallyframe.llm.text import with_computed
+from rallyframe.llm.text import chunk_slices, with_computed
 from rallyframe.llm.tokenizing import TEXT_BYTES_AT_ONCE, Encoder, PerWorker
 
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
-_IDS_DECODED_AT_ONCE = 2**19
+_BYTES_SPLIT_AT_ONCE = 2**17
+_IDS_DECODED_AT_ONCE = 2**18
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids that the tokenizers library gives the whole text.
 
     No special tokens are added, though those spelled out in a text are recognized. Truncation and
-    padding are off. A null or empty text has no ids. Rows are encoded where they lie.
+    padding are off. A null or empty text has no ids. Rows are encoded where they lie. ``decode``
+    also adds the result of `decode_ids`, without the memory of a second worker in every task.
     """
     encoder = PerWorker(docs.sparkSession, tokenizer_path, PairIndexEncoder)
+    decoder = PerWorker(docs.sparkSession, tokenizer_path, Decoder) if decode else None
 
     def encode(texts: pa.Array) -> dict:
-        return {"token_ids": ragged.to_lists(*encoder.get().encode(texts))}
+        ids = ragged.to_lists(*encoder.get().encode(texts))
+        return {"token_ids": ids, "decoded": decoder.get().decode(ids) if decoder else None}
 
-    return with_computed(docs, encode, "token_ids array<int>", chunk_size=TEXT_BYTES_AT_ONCE)
+    columns = "token_ids array<int>, decoded string" if decode else "token_ids array<int>"
+    return with_computed(docs, encode, columns, chunk_size=TEXT_BYTES_AT_ONCE)
 
 
 def decode_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -49,7 +54,7 @@ def decode_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(ids: pa.ListArray) -> dict:
         return {"decoded": decoder.get().decode(ids)}
 
-    return with_computed(docs, decode, "decoded string", F.col("token_ids"), _IDS_DECODED_AT_ONCE)
+    return with_computed(docs, decode, "decoded string", F.col("token_ids"))
 
 
 class PairIndexEncoder(Encoder):
@@ -75,23 +80,29 @@ class PairIndexEncoder(Encoder):
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def encode_spans(self, spans: pa.Array) -> pa.ListArray:
-        words, by_span, added = [], [0], {}
+        spelled = [self._spell(spans[chunk]) for chunk in chunk_slices(spans, _BYTES_SPLIT_AT_ONCE)]
+        symbols, word_lengths, span_lengths = map(np.concatenate, zip(*spelled, strict=True))
+        known = symbols >= 0
+        offsets = ragged.offsets_of(ragged.sums(known, ragged.offsets_of(word_lengths)))
+        ids, by_word = PairIndex(self._table, symbols[known], offsets).merge_all()
+        return ragged.to_lists(ids, by_word[ragged.offsets_of(span_lengths)])
+
+    def _spell(self, spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each letter's id, or -1 if it has none; the letters per word; the words per span."""
+        words, span_lengths, added = [], [], {}
         for parts in self._split(spans):
             for part in parts:
                 if isinstance(part, int):
                     added[len(words)], part = part, "?"
                 words.append(part)
-            by_span.append(len(words))
-        offsets = ragged.offsets_of(np.fromiter(map(len, words), int, len(words)))
+            span_lengths.append(len(parts))
+        word_lengths = np.fromiter(map(len, words), int, len(words))
+        lasts = np.cumsum(word_lengths) - 1
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-
         symbols = self._inner_ids[letters]
-        symbols[offsets[1:] - 1] = self._final_ids[letters[offsets[1:] - 1]]
-        symbols[offsets[list(added)]] = list(added.values())
-        known = symbols >= 0
-        index = PairIndex(self._table, symbols[known], ragged.offsets_of(known)[offsets])
-        ids, by_word = index.merge_all()
-        return ragged.to_lists(ids, by_word[by_span])
+        symbols[lasts] = self._final_ids[letters[lasts]]
+        symbols[lasts[list(added)]] = list(added.values())
+        return symbols, word_lengths, np.array(span_lengths)
 
     def _split(self, spans: pa.Array) -> Iterator[list[str | int]]:
         """Each span as the words that merges stay within, with added tokens as their ids."""
@@ -126,6 +137,10 @@ class Decoder:
         self._tokens = pa.array(tokens, pa.binary())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
+        chunks = chunk_slices(lists, _IDS_DECODED_AT_ONCE)
+        return pa.concat_arrays([self._decode_chunk(lists[chunk]) for chunk in chunks])
+
+    def _decode_chunk(self, lists: pa.ListArray) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
         tokens = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         offsets = ragged.list_offsets(lists)

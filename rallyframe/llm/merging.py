@@ -7,6 +7,7 @@ import numpy as np
 from rallyframe.llm import ragged
 
 _NOTHING = -1
+_ENTERED_AT_ONCE = 2**18
 
 
 class MergeTable:
@@ -47,7 +48,9 @@ class PairIndex:
         self._next[offsets - 1] = self._previous[offsets] = _NOTHING
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._enter(np.arange(len(symbols), dtype=np.int32))
+        for start in range(0, len(symbols), _ENTERED_AT_ONCE):
+            stop = min(start + _ENTERED_AT_ONCE, len(symbols))
+            self._enter(np.arange(start, stop, dtype=np.int32))
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """Apply the active ranks in ascending order. Returns the ids left, and their offsets."""

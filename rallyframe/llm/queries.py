@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallyframe.llm import neighbours, quality
-from rallyframe.llm.bpe import decode_ids, encode_texts
+from rallyframe.llm.bpe import encode_texts
 from rallyframe.llm.jaccard import near_duplicates
 from rallyframe.llm.language import fit_languages, identify_languages
 from rallyframe.llm.packing import pack_documents
@@ -39,8 +39,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoded text."""
-    encoded = encode_texts(with_enough_tasks(_documents(spark, data_dir)), default_tokenizer())
-    return decode_ids(encoded.drop("text"), default_tokenizer()).selectExpr(
+    docs = with_enough_tasks(_documents(spark, data_dir))
+    return encode_texts(docs, default_tokenizer(), decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",

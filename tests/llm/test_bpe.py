@@ -15,7 +15,13 @@ from tokenizers import Tokenizer, models
 from rallyframe.llm.bpe import PairIndexEncoder, decode_ids, encode_texts
 from rallyframe.llm.tokenizing import Encoder
 from rallyframe.sources.tables import small_table
-from tests.llm.support import ODD_DOCS, documents, tokenizer_path, with_clashing_columns
+from tests.llm.support import (
+    ODD_DOCS,
+    documents,
+    in_any_order,
+    tokenizer_path,
+    with_clashing_columns,
+)
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [*" \n\t  \x85\x1ćéßΣİ'sa1.", "  ", "'ll", "<|endoftext|>", "the"]
@@ -37,6 +43,7 @@ def test_odd_documents_encode_and_decode_as_in_the_library(spark, name):
     docs = with_clashing_columns(documents(spark, ODD_DOCS), "token_ids", "decoded")
     rows, library = decode_ids(encode_texts(docs, path), path).collect(), Tokenizer.from_file(path)
     assert len(rows) == len(ODD_DOCS)
+    assert in_any_order(encode_texts(docs, path, decode=True).collect()) == in_any_order(rows)
     for row in rows:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)
