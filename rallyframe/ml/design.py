@@ -126,6 +126,7 @@ class Design:
     """Distinct encoded rows with their ``label``, their number of ``copies`` and their ``fold``.
 
     Equal rows are merged before anything else, so a mass of copies is one row to every model.
+    ``key`` is a hash of a row's own values, which unlike its encoding owe nothing to other rows.
     """
 
     label: str
@@ -152,7 +153,8 @@ class Design:
             *NUMERIC, *categories, *named(label=f"double({label})", fold=fold or "int(1)")
         ).agg(*named(copies="count(*)"))
         columns = [*TERMS, *encoder.vocabulary.place_columns, "label", "copies", "fold"]
-        encoded = materialize(encoder.transform(merged).selectExpr(*columns))
+        key = f"xxhash64({', '.join([*NUMERIC, *categories])}, label) AS key"
+        encoded = materialize(encoder.transform(merged).selectExpr(*columns, key))
 
         folds = _summarize_folds(encoded)
         if any(summary.incomplete for summary in folds):

@@ -1,16 +1,19 @@
 """A random forest of fully grown trees, for inputs with an indicator per player.
 
 MLlib's forest stores every indicator of every row, stops at depth 30 and holds all nodes in one
-process, whereas full trees grow with the data. Here the model is two tables:
+process, whereas full trees grow with the data. Here every tree draws its own bootstrap, and the
+unit of work is one node of one tree. The model is two tables:
 
-* ``cuts``, a trunk that all trees share. Spark aggregates choose its splits, until no cell has more
-  distinct rows than a task can hold. A bootstrap hardly moves the best split of so many rows, and
-  sharing it saves shuffling the rows once per tree. Inputs that fit in one cell have no trunk.
-* ``trees``, each tree's own bootstrap branches within each cell, grown in parallel tasks.
+* ``cuts``, the splits of the nodes that are too large for a task, chosen by Spark aggregates;
+* ``branches``, the whole subtree below each smaller node, grown in a task.
+
+Both follow the same rule, so the size of a task decides the plan and never the model.
 """
 
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate, count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -23,141 +26,213 @@ from rallyframe.functions.scalars import all_present, double
 from rallyframe.ml.base import DesignRegressor, FittedModel
 from rallyframe.ml.design import Design
 from rallyframe.ml.encoding import NUMERIC, TERMS
+from rallyframe.ml.large_nodes import CUTS, NODE, best_cuts, descend, node_totals
 from rallyframe.ml.trees import Cell, Trees
-from rallyframe.ml.trunk import descend, grow_trunk
 from rallyframe.operators.joins import lookup_join
-from rallyframe.sources.workspace import materialize
-
-# A cell's trees are dealt out to this many tasks.
+from rallyframe.operators.sizing import with_enough_tasks
+from rallyframe.sources.tables import small_table
+from rallyframe.sources.workspace import ShortLivedTables, materialize, scratch_scope
+
+# Gains are computed from labels rounded to this many bits of their range.
+_LABEL_BITS = 20
+# With more copies than this, a row's Poisson weight is drawn from the normal approximation.
+_FEW_COPIES = 32
+# Trees that are one branch each are applied in this many groups, so that rows travel less often.
 _LANES = 8
 _MOST_TASKS = 100_000
-# Trees are grown together until their drawn rows fill a processor's cache.
-_ROWS_PER_BATCH = 60_000
 
-_TREES = "cell string, lane int, batch int, count int, feature binary, value binary, left binary"
+_BRANCHES = "tree int, node string, feature binary, value binary, left binary"
 _NODE_TYPES = {"feature": np.int8, "value": np.float64, "left": np.int32}
 
 
 def _in_lanes(rows: DataFrame, keys: list[str], groups: int, lanes: int) -> GroupedData:
     """Group by the keys and ``lane``, with a task for each lane however few bytes it holds."""
-    groups = min(groups, _MOST_TASKS // lanes)
+    groups = max(1, min(groups, _MOST_TASKS // lanes))
     slot = f"int(pmod(xxhash64({', '.join(keys)}), {groups}) * {lanes} + lane)"
     slotted = rows.withColumn("slot", F.expr(slot)).repartitionById(groups * lanes, "slot")
     return slotted.groupBy("slot", *keys, "lane")
 
 
-def _each_lane(rows: DataFrame, lanes: int) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+def _single_precision(rows: DataFrame) -> DataFrame:
+    """Drop the last digits of the terms, which vary with how their means were summed."""
+    return rows.withColumns({term: F.col(term).cast("float") for term in TERMS})
+
+
+def _poisson_limits(mean: int) -> str:
+    """The distribution function at 0, 1, 2 and so on, as a JSON array."""
+    chances = (math.exp(-mean) * mean**n / math.factorial(n) for n in count())
+    limits = takewhile(lambda limit: limit < 1 - 1e-7, accumulate(chances))
+    return f"[{', '.join(map(repr, limits))}]"
+
+
+def bootstrap(design: Design, trees: int, seed: int) -> DataFrame:
+    """Each tree's drawn rows, with a ``weight`` that is Poisson around the row's copies.
+
+    A hash of the seed, the tree and the row is the random number, so no row depends on another.
+    """
+    first, second = (
+        f"((shiftrightunsigned(xxhash64({seed}L, tree, key, {draw}), 11) + 1) / {2**53}D)"
+        for draw in range(2)
+    )
+    tables = ", ".join(_poisson_limits(mean) for mean in range(1, _FEW_COPIES + 1))
+    limits = f"from_json('[{tables}]', 'array<array<double>>')[copies - 1]"
+    normal = f"sqrt(-2 * ln({first})) * cos(2 * pi() * {second})"
+    weight = f"""IF(copies <= {_FEW_COPIES}, size(filter({limits}, limit -> limit < {first})),
+                    bigint(rint(copies + sqrt(copies) * {normal})))"""
+    low, high = design.label_range
+    unit = 2.0 ** (math.frexp(high - low)[1] - _LABEL_BITS)
+    return (
+        with_enough_tasks(_single_precision(design.rows))
+        .selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree", "'' AS node")
+        .selectExpr("*", f"explode(array({weight})) AS weight")
+        .where("weight > 0")
+        .withColumn("units", F.expr(f"bigint(rint((label - {double(low)}) / {double(unit)}))"))
+        .drop("key", "copies", "fold")
+    )
 
 
-def _grow_lane(
-    table: pa.Table, columns: list[str], trees: int, max_depth: int, seed: int
-) -> pa.Table:
-    path, lane = table.column("cell")[0].as_py(), table.column("lane")[0].as_py()
-    table = table.sort_by([(column, "ascending") for column in [*columns, "label"]])
-    cell, labels = Cell(matrix(table, columns), len(TERMS)), vector(table, "label")
-    copies = vector(table, "copies", np.int64)
-    random = np.random.default_rng([seed, lane, *path.encode()])
-    own_trees, per_batch = len(range(lane, trees, _LANES)), max(1, _ROWS_PER_BATCH // len(copies))
-    batches = []
-    for first in range(0, own_trees, per_batch):
-        count = min(per_batch, own_trees - first)
-        draws = random.multinomial(copies.sum(), copies / copies.sum(), count)
-        grown = cell.grow(labels, draws, max_depth - len(path), random)
-        nodes = {name: getattr(grown, name).tobytes() for name in _NODE_TYPES}
-        numbers = {"lane": np.int32(lane), "batch": np.int32(first), "count": np.int32(count)}
-        batches.append({"cell": path, **numbers, **nodes})
-    return pa.Table.from_pylist(batches)
+def _branch(table: pa.Table, grown: Trees) -> pa.Table:
+    nodes = {name: [getattr(grown, name).tobytes()] for name in _NODE_TYPES}
+    return pa.table({name: table.column(name)[:1] for name in NODE} | nodes)
 
 
-def _apply_lane(columns: list[str], rows: pa.Table, batches: pa.Table) -> pa.Table:
+def _apply_lane(columns: list[str], rows: pa.Table, branches: pa.Table) -> pa.Table:
     alike = rows.group_by(columns, use_threads=False).aggregate([("_row", "list")])
     cell, totals = Cell(matrix(alike, columns), len(TERMS)), np.zeros(alike.num_rows)
-    for batch in batches.sort_by("batch").to_pylist():
-        nodes = [np.frombuffer(batch[name], kind) for name, kind in _NODE_TYPES.items()]
-        totals += cell.total_prediction(Trees(batch["count"], *nodes))
+    for branch in branches.sort_by("tree").to_pylist():
+        nodes = [np.frombuffer(branch[name], kind) for name, kind in _NODE_TYPES.items()]
+        totals += cell.total_prediction(Trees(1, *nodes))
     members = alike.column("_row_list").combine_chunks()
     totals = totals.repeat(members.value_lengths().to_numpy())
-    return pa.table({"_row": members.flatten(), "lane": rows.column("lane"), "total": totals})
+    trees = np.full(len(totals), branches.num_rows, np.int32)
+    return pa.table({"_row": members.flatten(), "total": totals, "trees": trees})
 
 
 class ForestModel(FittedModel):
-    """Scores by sending each row down the trunk and meeting it with its cell's trees."""
+    """Scores by sending each row down each tree's cuts, to meet the branch below them."""
 
     kind = "forest"
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        # Lanes are added in a fixed order, so that equal inputs give exactly equal predictions.
-        total = " + ".join(f"sum(IF(lane = {n}, total, 0D))" for n in range(self.settings["lanes"]))
+        # Totals are added in order of size, so that equal inputs give exactly equal predictions.
+        total = "aggregate(sort_array(collect_list(total)), 0D, (so_far, next) -> so_far + next)"
         low, high = map(double, self.settings["label_range"])
-        mean = f"least({high}, greatest({low}, ({total}) / {self.settings['trees']}))"
+        mean = f"least({high}, greatest({low}, try_divide({total}, sum(trees))))"
         numbered = materialize(dataset.withColumn("_row", F.monotonically_increasing_id()))
-        totals = self._lane_totals(self._in_cells(numbered))
-        predictions = totals.groupBy("_row").agg(*named(prediction=mean))
+        totals = self._lane_totals(self._at_branches(numbered))
+        predictions = totals.repartition("_row").groupBy("_row").agg(*named(prediction=mean))
         return numbered.join(predictions.hint("merge"), "_row", "left").drop("_row")
 
     @property
     def _columns(self) -> list[str]:
         return [*TERMS, *self.encoder.vocabulary.place_columns]
 
-    def _in_cells(self, numbered: DataFrame) -> DataFrame:
-        """The complete rows, encoded and sent down the trunk. An unseen level has place -1."""
+    @property
+    def _lanes(self) -> int:
+        trees = self.settings["trees"]
+        return trees if self.settings["cut_depth"] else min(_LANES, trees)
+
+    def _at_branches(self, numbered: DataFrame) -> DataFrame:
+        """The complete rows, encoded, once per ``lane``. An unseen level has place -1."""
         vocabulary = self.encoder.vocabulary
         inputs = [*NUMERIC, *vocabulary.categories]
         rows = self.encoder.transform(numbered.select("_row", *inputs).where(all_present(inputs)))
-        rows = rows.fillna(-1, vocabulary.place_columns)
-        rows = rows.selectExpr("_row", *self._columns, "'' AS cell")
-        for depth in range(self.settings["trunk_depth"]):
-            cuts = self.tables["cuts"].where(f"length(cell) = {depth}")
-            rows = materialize(descend(rows, cuts, self._columns))
-        return rows
+        rows = _single_precision(rows).fillna(-1, vocabulary.place_columns)
+        rows = materialize(rows.selectExpr("_row", *self._columns, "'' AS node"))
+        rows = rows.selectExpr("*", f"explode(sequence(0, {self._lanes - 1})) AS tree")
+        levels = ShortLivedTables(numbered.sparkSession)
+        for depth in range(self.settings["cut_depth"]):
+            cuts = self.tables["cuts"].where(f"length(node) = {depth}")
+            store = levels.store if depth + 1 < self.settings["cut_depth"] else materialize
+            rows = store(descend(rows, cuts, self._columns, "left"))
+        return rows.withColumnRenamed("tree", "lane")
 
     def _lane_totals(self, rows: DataFrame) -> DataFrame:
-        """Each row's summed predictions per lane. A cell's rows are scored in bounded chunks."""
-        columns, trees = self._columns, self.tables["trees"]
-        lanes, cell_rows = self.settings["lanes"], self.settings["cell_rows"]
-        chunks = rows.groupBy("cell").agg(*named(chunks=f"ceil(count(*) / {cell_rows})"))
-        chunks = materialize(chunks)
+        """Each row's summed predictions per lane. A branch's rows are scored in bounded chunks."""
+        columns, lanes, keys = self._columns, self._lanes, ["lane", "node"]
+        size = f"ceil(count(*) / {self.settings['node_rows']})"
+        chunks = materialize(rows.groupBy(*keys).agg(*named(chunks=size)))
         # Neighbouring rows are often copies, which a task scores only once if they stay together.
-        chunked = lookup_join(rows, chunks, ["cell"]).selectExpr(
+        chunked = lookup_join(rows, chunks, keys).selectExpr(
             *rows.columns, "pmod(xxhash64(_row div 64), chunks) AS chunk"
         )
-        copied = trees.join(chunks.hint("shuffle_hash"), "cell").selectExpr(
-            *trees.columns, "explode(sequence(0, chunks - 1)) AS chunk"
+        branches = self.tables["branches"].withColumn("lane", F.col("tree") % lanes)
+        copied = branches.join(chunks.hint("shuffle_hash"), keys).selectExpr(
+            *branches.columns, "explode(sequence(0, chunks - 1)) AS chunk"
         )
-        groups = chunks.agg(F.sum("chunks")).first()[0] or 1
-        in_lanes = partial(_in_lanes, keys=["cell", "chunk"], groups=groups, lanes=lanes)
-        together = in_lanes(_each_lane(chunked, lanes)).cogroup(in_lanes(copied))
+        groups = (chunks.agg(F.sum("chunks")).first()[0] or 0) // lanes
+        in_lanes = partial(_in_lanes, keys=["node", "chunk"], groups=groups, lanes=lanes)
+        together = in_lanes(chunked).cogroup(in_lanes(copied))
         return together.applyInArrow(
             lambda left, right: _apply_lane(columns, left, right),
-            "_row bigint, lane int, total double",
+            "_row bigint, total double, trees int",
         )
 
 
 @dataclass(eq=False)
 class RandomForest(DesignRegressor):
-    """Bootstrap regression trees with every input eligible at each split and one-row leaves."""
+    """Bootstrap regression trees with every input eligible at each split.
+
+    A leaf holds at least ``min_leaf`` drawn rows. No task is given a node with more than
+    ``node_rows`` distinct rows.
+    """
 
     trees: int = 20
     max_depth: int = 100
     seed: int = 0
-    cell_rows: int = 100_000
+    min_leaf: int = 1
+    node_rows: int = 2**16
 
     def fit_design(self, design: Design) -> ForestModel:
-        columns = [*TERMS, *design.place_columns]
-        trunk = grow_trunk(design, columns, self.cell_rows, self.max_depth)
-        cells, lanes = 1 + (trunk.cuts.count() if trunk.depth else 0), min(_LANES, self.trees)
-        grow = partial(
-            _grow_lane, columns=columns, trees=self.trees, max_depth=self.max_depth, seed=self.seed
-        )
-        in_lanes = _in_lanes(_each_lane(trunk.rows, lanes), ["cell"], cells, lanes)
-        trees = materialize(in_lanes.applyInArrow(lambda table: grow(table), _TREES))
+        spark, columns = design.rows.sparkSession, [*TERMS, *design.place_columns]
+        drawn = bootstrap(design, self.trees, self.seed)
+        cuts, branches = [small_table(spark, [], CUTS)], []
+        if design.distinct_rows <= self.node_rows:
+            branches.append(materialize(self._grow_branches(drawn, columns, self.trees)))
+        else:
+            levels = ShortLivedTables(spark)
+            rows = levels.store(drawn)
+            while not (branches and rows.isEmpty()):
+                with scratch_scope(spark) as keep:
+                    found, finished = map(keep, self._split_level(rows, columns, len(branches)))
+                cuts.append(found)
+                branches.append(finished)
+                rows = levels.store(descend(rows, found, columns, "inner"))
         settings = {
             "trees": self.trees,
-            "lanes": lanes,
-            "cell_rows": self.cell_rows,
-            "trunk_depth": trunk.depth,
+            "node_rows": self.node_rows,
+            "cut_depth": len(branches) - 1,
             "label_range": design.label_range,
         }
-        tables = {"cuts": trunk.cuts, "trees": trees}
+        parts = {"cuts": cuts, "branches": branches}
+        tables = {name: reduce(DataFrame.union, own) for name, own in parts.items()}
         return ForestModel(self.label, design.encoder, design.fits[0].row_count, settings, tables)
+
+    def _split_level(
+        self, rows: DataFrame, columns: list[str], depth: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The cuts of one depth's large nodes, and the branches of all its other nodes."""
+        nodes = materialize(node_totals(rows))
+        large = nodes.where(F.col("size") > self.node_rows)
+        divisible = large.where(~F.col("is_pure") & F.lit(depth < self.max_depth))
+        cuts = materialize(best_cuts(rows, divisible, columns, self.min_leaf))
+        leaves = large.join(cuts, NODE, "left_anti").groupBy(*NODE)
+        leaves = leaves.applyInArrow(
+            lambda node: _branch(node, Trees.leaf(node["mean"][0].as_py())), _BRANCHES
+        )
+        small = lookup_join(rows, large, NODE, "left_anti")
+        return cuts, leaves.union(self._grow_branches(small, columns, nodes.count()))
+
+    def _grow_branches(self, rows: DataFrame, columns: list[str], nodes: int) -> DataFrame:
+        max_depth, min_leaf = self.max_depth, self.min_leaf
+
+        def grow(table: pa.Table) -> pa.Table:
+            table = table.sort_by([("label", "ascending"), ("weight", "ascending")])
+            labels, units = vector(table, "label"), vector(table, "units", np.int64)
+            draws, depth = vector(table, "weight", np.int64)[None], len(table["node"][0].as_py())
+            cell = Cell(matrix(table, columns), len(TERMS))
+            return _branch(table, cell.grow(labels, units, draws, max_depth - depth, min_leaf))
+
+        laned = rows.withColumn("lane", F.col("tree"))
+        grouped = _in_lanes(laned, ["node"], nodes // self.trees, self.trees)
+        return grouped.applyInArrow(grow, _BRANCHES)

@@ -1,4 +1,4 @@
-"""The task-side half of the forest: growing and applying trees within one bounded cell of rows.
+"""The task-side half of the forest: growing and applying trees within one node of bounded size.
 
 All nodes of one depth, across a batch of trees, are split by the same few array operations. A
 category is one column of places; splitting off one place is the split on that level's indicator.
@@ -13,6 +13,24 @@ _LEAF = -1
 # An entry of a sorted list is a value's rank followed by the number of the draw.
 _RANK_SHIFT = 32
 _DRAW_MASK = (1 << _RANK_SHIFT) - 1
+# The modulus and the multiplier of the Park-Miller generator.
+_MODULUS, _MULTIPLIER = 2**31 - 1, 48_271
+
+
+def gain(left_weight, left_units, weight, units):
+    """A multiple of the squared error that a split saves, from doubles in arrays or columns."""
+    pull = left_units * weight - units * left_weight
+    return pull * pull / (left_weight * (weight - left_weight))
+
+
+def tie_rank(weight, units, feature):
+    """Which of several equally good features wins, from integers in arrays or columns.
+
+    Features often cut a small node alike. A scramble of the node's sums varies the trees.
+    """
+    of_node = (weight % _MODULUS * _MULTIPLIER + units) % _MODULUS
+    state = (of_node + feature) * _MULTIPLIER % _MODULUS
+    return state * state % _MODULUS
 
 
 class Trees(NamedTuple):
@@ -27,6 +45,10 @@ class Trees(NamedTuple):
     value: np.ndarray
     left: np.ndarray
 
+    @classmethod
+    def leaf(cls, value: float) -> "Trees":
+        return cls(1, np.array([_LEAF], np.int8), np.array([value]), np.zeros(1, np.int32))
+
 
 class Cell:
     """Rows whose first ``numeric`` inputs are numbers and whose other inputs are places."""
@@ -57,15 +79,22 @@ class Cell:
         return totals
 
     def grow(
-        self, labels: np.ndarray, draws: np.ndarray, max_depth: int, random: np.random.Generator
+        self,
+        labels: np.ndarray,
+        units: np.ndarray,
+        draws: np.ndarray,
+        max_depth: int,
+        min_leaf: int = 1,
     ) -> Trees:
         """One least-squares tree per line of ``draws``, which counts each row's copies in it.
 
+        Splits are chosen by ``units``, the labels as integers, whose sums are exact in any order.
         For each feature a list holds the drawn rows of the open nodes: node by node, and within a
         node in that feature's order. Splits keep the order, so nothing is sorted twice.
         """
         tree, row = np.nonzero(draws)
-        labels, weights = labels[row], draws[tree, row].astype(float)
+        labels, weights = labels[row], draws[tree, row]
+        amounts = np.column_stack([weights, weights * units[row]])
         sizes, numbers = np.bincount(tree), np.arange(len(draws))
         lists = [ranks[row] << _RANK_SHIFT | np.arange(len(row)) for ranks in self._ranks]
         for entries in lists:
@@ -73,8 +102,8 @@ class Cell:
                 of_one_tree.sort()
         levels, node_count = [], len(draws)
         while len(sizes):
-            nodes = _Nodes(lists[0] & _DRAW_MASK, sizes, labels, weights)
-            feature, last, following = nodes.best_splits(lists, self._numeric, random)
+            nodes = _Nodes(lists[0] & _DRAW_MASK, sizes, labels, amounts)
+            feature, last, following = nodes.best_splits(lists, self._numeric, min_leaf)
             is_split = (feature != _LEAF) & ~nodes.is_pure & (len(levels) < max_depth)
             low, high = self._inputs(row[last], feature), self._inputs(row[following], feature)
             middle = (low + high) / 2
@@ -109,52 +138,52 @@ class _Nodes:
     """The open nodes of one depth, given their draws node by node."""
 
     def __init__(
-        self, draws: np.ndarray, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray
+        self, draws: np.ndarray, sizes: np.ndarray, labels: np.ndarray, amounts: np.ndarray
     ):
-        self.draws, self._sizes = draws, sizes
+        """``amounts`` pairs each draw's weight with its weighted units, so both move at once."""
+        self.draws, self._amounts = draws, amounts
         self.starts = starts = sizes.cumsum() - sizes
-        # A draw's weight and its pull away from its node's mean, paired so that both move at once.
-        self._amounts = np.empty(len(labels), complex)
-        labels, weights = labels[draws], weights[draws]
-        totals = np.add.reduceat(weights, starts)
-        self.means = np.add.reduceat(weights * labels, starts) / totals
+        labels, own = labels[draws], amounts.take(draws, axis=0)
+        self._totals = np.add.reduceat(own, starts)
+        self._before = self._totals.cumsum(axis=0) - self._totals
+        self.means = np.add.reduceat(own[:, 0] * labels, starts) / self._totals[:, 0]
         self.is_pure = np.minimum.reduceat(labels, starts) == np.maximum.reduceat(labels, starts)
-        self._amounts[draws] = weights * (1 + 1j * (labels - self.means.repeat(sizes)))
-        self._total, self._before = totals.repeat(sizes), (totals.cumsum() - totals).repeat(sizes)
 
-    def _gains(self, entries: np.ndarray, is_numeric: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Where each value's run of draws ends, and a multiple of the error a split there saves."""
+    def _gains(self, entries: np.ndarray, is_numeric: bool, min_leaf: int) -> tuple:
+        """Where each value's run of draws ends, each node's number of runs, and their gains."""
         ranks = entries >> _RANK_SHIFT
         is_end = np.empty(len(ranks), bool)
         np.not_equal(ranks[1:], ranks[:-1], out=is_end[:-1])
         is_end[self.starts - 1] = True
         (ends,) = is_end.nonzero()
-        sums = self._amounts[entries & _DRAW_MASK].cumsum()[ends]
+        runs = np.diff(ends.searchsorted(self.starts), append=len(ends))
+        left = self._amounts.take(entries & _DRAW_MASK, axis=0).cumsum(axis=0).take(ends, axis=0)
         if is_numeric:
-            left = sums.real - self._before[ends]
+            left -= self._before.repeat(runs, axis=0)
         else:
-            sums[1:] -= sums[:-1]
-            left = sums.real
-        balance = left * (self._total[ends] - left)
-        return ends, np.divide(sums.imag**2, balance, np.full(len(ends), -1.0), where=balance > 0)
+            left[1:] -= left[:-1]
+        left_weight, left_units = left.T.astype(float, order="C")
+        weight, units = self._totals.T.astype(float).repeat(runs, axis=1)
+        allowed = np.minimum(left_weight, weight - left_weight) >= min_leaf
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return ends, runs, np.where(allowed, gain(left_weight, left_units, weight, units), -1.0)
 
     def best_splits(
-        self, lists: list[np.ndarray], numeric: int, random: np.random.Generator
+        self, lists: list[np.ndarray], numeric: int, min_leaf: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's feature, `_LEAF` if its rows are alike, and the draws around the split."""
+        """Each node's feature, `_LEAF` if it has no split, and the draws around the split."""
         best, features = np.full(len(self.starts), -0.5), np.full(len(self.starts), _LEAF, np.int8)
-        last, following = np.zeros((2, len(best)), np.intp)
-        for feature, entries in enumerate(lists):
-            ends, gains = self._gains(entries, feature < numeric)
-            firsts = ends.searchsorted(self.starts)
+        last, following, best_rank = np.zeros((3, len(best)), np.intp)
+        all_ranks = tie_rank(*self._totals.T, np.arange(len(lists))[:, None])
+        for feature, (entries, ranks) in enumerate(zip(lists, all_ranks)):
+            ends, runs, gains = self._gains(entries, feature < numeric, min_leaf)
+            firsts = runs.cumsum() - runs
             tops = np.maximum.reduceat(gains, firsts)
-            # Features often cut a small node alike. Choosing among them at random varies the trees.
-            jittered = tops * random.uniform(1, 1 + 1e-6, len(tops))
-            (better,) = (jittered > best).nonzero()
+            (better,) = ((tops > best) | (tops == best) & (ranks >= best_rank)).nonzero()
             if len(better):
-                runs = np.append(firsts[1:], len(ends)) - firsts
                 (hits,) = (gains == tops.repeat(runs)).nonzero()
                 at = ends[hits[hits.searchsorted(firsts[better])]]
-                best[better], features[better] = jittered[better], feature
+                best[better], best_rank[better] = tops[better], ranks[better]
+                features[better] = feature
                 last[better], following[better] = entries[at], entries.take(at + 1, mode="clip")
         return features, last & _DRAW_MASK, following & _DRAW_MASK

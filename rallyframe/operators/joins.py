@@ -18,6 +18,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     same_keys: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of skewed rows to a table with few rows per key.
 
@@ -27,18 +28,20 @@ def lookup_join(
     in no fixed order, so after one only the partition counts and not the position in it.
 
     Finding the hot keys takes a pass over the rows' keys. In a chain of joins, give the rows from
-    before the chain as ``same_keys``, so that this pass does not repeat the earlier joins.
+    before the chain as ``same_keys``, so that this pass does not repeat the earlier joins. In a
+    loop, find the `hot_keys` once and give them as ``hot``.
     """
     keys = list(keys)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_small(rows):
         return rows.join(table, keys, how)
-    hot = F.broadcast(_hot_keys(rows if same_keys is None else same_keys, keys))
+    if hot is None:
+        hot = hot_keys(rows if same_keys is None else same_keys, keys)
 
     def with_salts(side: DataFrame, salt: str) -> DataFrame:
         hashed = side.withColumn("_key", F.xxhash64(*keys))
-        marked = hashed.join(hot, "_key", "left").fillna({"_salts": 1})
+        marked = hashed.join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1})
         return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
@@ -48,7 +51,7 @@ def lookup_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that fill more than one piece, and how many salts each needs.
 
     The counts are combined within each partition and finished across the cluster. Fewer keys than

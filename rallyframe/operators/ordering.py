@@ -1,6 +1,6 @@
 """Running totals and first rows of groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,14 @@ from rallyframe.sources.workspace import materialize
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str
 ) -> DataFrame:
-    """Add ``name``, the sum of ``value`` over the group's rows that come earlier in ``order``.
+    """`with_totals_before` for a single value."""
+    return with_totals_before(rows, keys, order, {name: value})
+
+
+def with_totals_before(
+    rows: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, its value's sum over the group's rows that come earlier in ``order``.
 
     Keys must not be null and ``order`` must be unique within a group. Large inputs are cut into
     sorted ranges; each sums on its own and then adds the totals of the ranges before it.
@@ -23,19 +30,18 @@ def with_total_before(
         return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
     if is_small(rows):
-        return rows.withColumn(name, before(value, keys, order))
+        return rows.withColumns({name: before(own, keys, order) for name, own in values.items()})
     in_range = [*keys, "_range"]
     ranged = materialize(
         rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
     )
     offsets = (
         ranged.groupBy(*in_range)
-        .agg(F.sum(value).alias("_total"))
-        .select(*in_range, before(F.col("_total"), keys, "_range").alias("_offset"))
-    )
-    return ranged.join(offsets, in_range).select(
-        *rows.columns, (F.col("_offset") + before(value, in_range, order)).alias(name)
+        .agg(*[F.sum(value).alias(name) for name, value in values.items()])
+        .select(*in_range, *[before(F.col(name), keys, "_range").alias(name) for name in values])
     )
+    totals = {name: F.col(name) + before(own, in_range, order) for name, own in values.items()}
+    return ranged.join(offsets, in_range).withColumns(totals).select(*rows.columns, *values)
 
 
 def first_rows(

@@ -1,4 +1,6 @@
-"""Trees equal an exhaustive search, and forests learn whether or not they need a trunk."""
+"""Trees equal an exhaustive search, and a forest is the same however its work is cut up."""
+
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -6,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
+from rallyframe.ml.design import Design
 from rallyframe.ml.evaluation import measure
-from rallyframe.ml.forest import RandomForest
+from rallyframe.ml.forest import RandomForest, bootstrap
 from rallyframe.ml.persistence import save_and_reload
 from rallyframe.ml.trees import Cell
 from rallyframe.plans.models import SET_CATEGORIES
@@ -40,24 +43,56 @@ def test_each_tree_of_a_batch_equals_an_exhaustive_search(seed, size, depth):
     draws = random.integers(1, 4, size=(3, size))
     cell = Cell(inputs, 2)
     expected = sum(exhaustive_tree(inputs, labels, weights, depth) for weights in draws)
-    trees = cell.grow(labels, draws, depth, random)
+    trees = cell.grow(labels, (labels * 2**30).astype(int), draws, depth)
     assert_allclose(cell.total_prediction(trees), expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("cell_rows", [100_000, 500])
-def test_forest_learns_and_survives_saving(spark, tmp_path, cell_rows):
+def test_forest_learns_and_survives_saving(spark, tmp_path):
     training = spark.createDataFrame(brute_force.planted_rows(1200))
     fresh = spark.createDataFrame(brute_force.planted_rows(3000, seed=1))
-    model = RandomForest("y", SET_CATEGORIES, trees=10, cell_rows=cell_rows).fit(training)
-    assert model.tables["cuts"].count() + 1 >= 1200 / cell_rows
+    model = RandomForest("y", SET_CATEGORIES, trees=10).fit(training)
     assert measure(model, fresh, "y").r2 > 0.9
     reloaded = save_and_reload(spark, model, str(tmp_path))
     assert_same_rows(reloaded.transform(fresh.repartition(5)), model.transform(fresh), tolerance=0)
 
 
-def test_a_crowded_cell_that_cannot_be_split_predicts_its_mean(spark):
+@pytest.mark.parametrize(
+    ("settings", "node_rows"), [({}, 100), ({"min_leaf": 8, "max_depth": 4}, 2)]
+)
+def test_task_size_and_partitioning_do_not_change_the_forest(spark, tmp_path, settings, node_rows):
+    # Whole labels make many splits tie.
+    planted = brute_force.planted_rows(1200).round({"y": 0})
+    fresh = spark.createDataFrame(brute_force.planted_rows(150, seed=1))
+    forests = [
+        RandomForest("y", SET_CATEGORIES, trees=3, node_rows=size, **settings).fit(rows)
+        for size, rows in (
+            (10**6, spark.createDataFrame(planted).coalesce(1)),
+            (node_rows, spark.createDataFrame(planted[::-1]).repartition(7)),
+        )
+    ]
+    in_tasks, by_aggregates = forests[0], save_and_reload(spark, forests[1], str(tmp_path))
+    assert in_tasks.tables["cuts"].isEmpty() and by_aggregates.tables["cuts"].count() > 3 * 7
+    assert_same_rows(by_aggregates.transform(fresh), in_tasks.transform(fresh), tolerance=1e-12)
+
+
+def test_each_tree_draws_poisson_weights_around_the_copies(spark):
+    planted = brute_force.planted_rows(300).iloc[[*range(6, 300), *[0] * 5, *[6] * 999]]
+    design = Design.build(spark.createDataFrame(planted), "y", SET_CATEGORIES)
+    for copies in (1, 5, 1000):
+        own = replace(design, rows=design.rows.where(f"copies = {copies}").limit(1))
+        weights = [weight for (weight,) in tuples(bootstrap(own, 4000, seed=0), "weight")]
+        weights += [0] * (4000 - len(weights))
+        assert_allclose([np.mean(weights), np.var(weights)], copies, rtol=0.1)
+
+
+def test_a_large_node_that_cannot_be_split_is_a_leaf_as_in_a_task(spark):
     rows = brute_force.planted_rows(10).iloc[[0] * 50].assign(y=np.arange(50.0))
     frame = spark.createDataFrame(rows)
-    model = RandomForest("y", SET_CATEGORIES, trees=2, cell_rows=10).fit(frame)
     odd = spark.createDataFrame(rows[:2].assign(name=["Unknown", None]))
-    assert {value for (value,) in tuples(model.transform(odd), "prediction")} == {24.5, None}
+    small, large = (
+        RandomForest("y", SET_CATEGORIES, trees=2, node_rows=size).fit(frame).transform(odd)
+        for size in (10, 100)
+    )
+    assert_same_rows(small, large)
+    predicted = dict(tuples(small, "name", "prediction"))
+    assert predicted == {"Unknown": pytest.approx(24.5, abs=5), None: None}
