@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
 from rallyframe.operators.joins import lookup_join
+from rallyframe.operators.ordering import with_total_before
 from rallyframe.operators.players import MIN_ROWS
 from rallyframe.operators.preparation import complete_sides
 from rallyframe.schemas import ACE_TRAINING, RIVALRY_TRAINING, WIN_TRAINING
@@ -24,7 +25,10 @@ ROW_COLUMNS = tuple(name for name in ACE_TRAINING if name != "cluster")
 
 # A row without partners still counts once toward its player's and its pair's minimum.
 _WEIGHT = "coalesce(copies, 1)"
-_COPIES_PER_RUN = 65_536
+_COPIES_PER_RUN = 4_096
+_NUMBERING_ORDER = (
+    "tourney_id name advers win ace nb_set age ht surface tourney_level classe minutes cluster"
+).split()
 
 
 def _partner_counts(clusters: DataFrame) -> DataFrame:
@@ -45,14 +49,24 @@ def outer_join_clusters(prepared: DataFrame, clusters: DataFrame) -> DataFrame:
     return repeat_rows(rows.unionByName(unused, allowMissingColumns=True)).select(*ACE_TRAINING)
 
 
-def repeat_rows(rows: DataFrame, run: int = _COPIES_PER_RUN) -> DataFrame:
-    """Each row ``copies`` times, in runs so that no single array grows with that number."""
-    return (
+def repeat_rows(
+    rows: DataFrame, run: int = _COPIES_PER_RUN, counting_up: str | None = None
+) -> DataFrame:
+    """Each row ``copies`` times. The column ``counting_up`` grows by one from copy to copy.
+
+    Runs of copies are dealt out before they are expanded, so one row's copies spread over tasks.
+    The number of tasks is fixed, since adaptive execution would judge by the unexpanded size.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = (
         rows.where("copies > 0")
         .selectExpr("*", f"explode(sequence(0, copies - 1, {run})) AS _start")
-        .selectExpr("*", f"explode(sequence(1, least({run}, copies - _start))) AS _copy")
-        .drop("copies", "_start", "_copy")
+        .repartition(tasks, *rows.columns, "_start")
+        .selectExpr("*", f"explode(sequence(_start, least(_start + {run}, copies) - 1)) AS _copy")
     )
+    if counting_up:
+        repeated = repeated.withColumn(counting_up, F.col(counting_up) + F.col("_copy"))
+    return repeated.drop("copies", "_start", "_copy")
 
 
 def _keep_frequent(
@@ -60,22 +74,39 @@ def _keep_frequent(
 ) -> DataFrame:
     counts = partnered.groupBy(*keys).agg(*named(count=f"sum({weight})"))
     frequent = counts.where(F.col("count") >= min_rows)
-    return repeat_rows(lookup_join(partnered.where("copies > 0"), frequent, keys))
+    return lookup_join(partnered.where("copies > 0"), frequent, keys)
 
 
 def ace_training_set(partnered: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """The rows of frequent players, for the ace and set models."""
-    return _keep_frequent(partnered, ("name",), _WEIGHT, min_rows).select(*ACE_TRAINING)
+    frequent = _keep_frequent(partnered, ("name",), _WEIGHT, min_rows)
+    return repeat_rows(frequent).select(*ACE_TRAINING)
 
 
 def win_training_set(partnered: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """The rows of frequent ordered pairs, for the win model. Such a pair's player is frequent."""
-    return _keep_frequent(partnered, PAIR, _WEIGHT, min_rows).select(*WIN_TRAINING)
+    return repeat_rows(_keep_frequent(partnered, PAIR, _WEIGHT, min_rows)).select(*WIN_TRAINING)
 
 
 def rivalry_training_set(partnered: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """The rows of the pairs that are frequent even when rows without partners don't count."""
-    return _keep_frequent(partnered, PAIR, "copies", min_rows).select(*RIVALRY_TRAINING)
+    frequent = _keep_frequent(partnered, PAIR, "copies", min_rows)
+    return repeat_rows(frequent).select(*RIVALRY_TRAINING)
+
+
+def numbered_rivalry_rows(partnered: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """`rivalry_training_set` with a ``row_id`` from 0, which the experiments split by.
+
+    Rows are numbered in the order of their values, so the same rows always get the same ids.
+    """
+    distinct = materialize(
+        _keep_frequent(partnered, PAIR, "copies", min_rows)
+        .groupBy(F.lit(0).alias("table"), F.struct(*_NUMBERING_ORDER).alias("row"))
+        .agg(*named(copies="sum(copies)"))
+    )
+    numbered = with_total_before(distinct, ["table"], "row", F.col("copies"), "row_id")
+    repeated = repeat_rows(numbered.select("row_id", "row.*", "copies"), counting_up="row_id")
+    return repeated.select("row_id", *RIVALRY_TRAINING)
 
 
 def partner_report(prepared: DataFrame) -> DataFrame:
