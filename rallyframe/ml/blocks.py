@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from rallyframe.functions.arrays import chunks
 from rallyframe.sources.workspace import checkpoint
 
 _SCHEMA = StructType().add("block", LongType()).add("payload", BinaryType())
-_BLOCK_ROWS = 200_000
-# Small inputs are split too, but only while a task's work outweighs the cost of starting it.
-_SMALL_BLOCK_ROWS = 8_000
-_MOST_SMALL_BLOCKS = 8
+_BLOCK_ROWS = 8_000
+# How many blocks share a task changes no result.
+_BLOCKS_PER_TASK = 32
 _MOST_PARTITIONS = 100_000
 _FAN_IN = 64
 _FAN_IN_BYTES = 256 * 2**20
@@ -39,10 +37,9 @@ def _row(number: int, value: Any) -> pa.RecordBatch:
     return pa.record_batch({"block": [number], "payload": [pickle.dumps(value, protocol=5)]})
 
 
-def _pack_partition(pack: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 32
-    for number, chunk in enumerate(chunks(batches, 2 * _BLOCK_ROWS)):
-        yield _row(first + number, pack(chunk))
+def _pack_block(pack: Callable, table: pa.Table) -> pa.Table:
+    rows = table.sort_by("_key").drop_columns(["_key", "_block", "_task"])
+    return pa.table(_row(table.column("_block")[0].as_py(), pack(rows)))
 
 
 def _reduce_partition(
@@ -57,26 +54,38 @@ def _reduce_partition(
 class Blocks:
     """Distinct rows, dealt out by hash and turned into a tuple of arrays per block by ``pack``.
 
-    The blocks depend on the rows alone, not on their layout or on the cluster's size, so a fit is
-    repeatable. They are cached on top of a checkpoint, from which a lost executor's share is read
-    again. Use as a context manager to release the cache.
+    Blocks have one size for any input and depend on the rows alone, not on their layout or on the
+    cluster, so a fit is repeatable. They are cached on top of a checkpoint, from which a lost
+    executor's share is read again. Use as a context manager to release the cache.
     """
 
     def __init__(self, rows: DataFrame, row_count: int, pack: Callable[[pa.Table], tuple]):
-        small_blocks = min(_MOST_SMALL_BLOCKS, math.ceil(row_count / _SMALL_BLOCK_ROWS))
-        full_blocks = min(_MOST_PARTITIONS, math.ceil(row_count / _BLOCK_ROWS))
-        self.partitions = max(1, small_blocks, full_blocks)
-        key = F.expr("xxhash64(*)")
-        dealt = rows.withColumn("_key", key).repartition(self.partitions, "_key")
-        ordered = dealt.sortWithinPartitions("_key").drop("_key")
-        self.frame = checkpoint(ordered.mapInArrow(partial(_pack_partition, pack), _SCHEMA))
-        self.frame.persist()
+        count = max(1, math.ceil(row_count / _BLOCK_ROWS))
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _BLOCKS_PER_TASK)
+        self.partitions = min(count, tasks, _MOST_PARTITIONS)
+        dealt = (
+            rows.withColumn("_key", F.expr("xxhash64(*)"))
+            .withColumn("_block", F.pmod("_key", F.lit(count)))
+            .withColumn("_task", (F.col("_block") % self.partitions).cast("int"))
+            .repartitionById(self.partitions, "_task")
+            .groupBy("_task", "_block")
+        )
+        self.frame = checkpoint(dealt.applyInArrow(lambda own: _pack_block(pack, own), _SCHEMA))
+        self._cached = [self.frame.persist()]
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_: object) -> None:
+        for frame in self._cached:
+            frame.unpersist()
+
+    def placed_by_number(self, partitions: int) -> DataFrame:
+        """The frame, cached by a hash of ``block``, so that a join on it moves no payload."""
         self.frame.unpersist()
+        placed = self.frame.repartition(partitions, "block").sortWithinPartitions("block")
+        self._cached.append(placed.persist())
+        return placed
 
     def reduce(self, measure: Callable, combine: Callable = add, result_bytes: int = 1) -> Any:
         """Measure every block and combine the results in a tree, in a fixed order."""

@@ -28,9 +28,7 @@ SOLVER_SLOTS = {"lbfgs": 1, "sgd": 2, "adam": 3}
 SCHEDULES = ("constant", "invscaling", "adaptive")
 
 _BIASES = [CONSTANT, OUTPUT_BIAS]
-# Mini-batches have this many rows, or more where a block would otherwise need too many of them.
 _BATCH_ROWS = 200
-_MOST_BATCHES = 50
 _EPOCHS_PER_PASS = 5
 _MOMENTUM = 0.9
 _SQUARE_MOMENTUM = 0.999
@@ -69,15 +67,14 @@ class _Epochs(NamedTuple):
     rates: np.ndarray
 
     def __call__(self, rows: Rows, state: np.ndarray, fit: int) -> float:
-        batch_rows = max(_BATCH_ROWS, math.ceil(len(rows.label) / _MOST_BATCHES))
-        steps = self.first * math.ceil(len(rows.label) / batch_rows)
+        steps = self.first * math.ceil(len(rows.label) / _BATCH_ROWS)
         random = np.random.default_rng([self.seed, self.first])
         usual_copies = rows.copies.mean()
         slots = [slot.copy() for slot in np.split(state, SOLVER_SLOTS[self.solver], axis=1)]
         loss = 0.0
         for rate in filter(None, self.rates[fit]):
             loss = 0.0
-            for batch in rows.batches(batch_rows, random):
+            for batch in rows.batches(_BATCH_ROWS, random):
                 steps += 1
                 weights, *memory = used = [slot.take(batch.places, axis=0) for slot in slots]
                 error, gradient = squared_error(batch, weights, self.unit)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rallyframe.functions.arrays import from_lists, to_lists, vector
 from rallyframe.ml.blocks import Blocks, unpack
-from rallyframe.operators.joins import lookup_join
+from rallyframe.operators.joins import hot_keys, lookup_join
 from rallyframe.sources.workspace import ShortLivedTables, materialize
 
 MOST_BROADCAST_VALUES = 2**24
@@ -109,7 +109,7 @@ class TableArray:
 
 
 class TableWeights:
-    """The operations of `BroadcastWeights` on tables. No array is ever held in one place."""
+    """The operations of `BroadcastWeights` on tables. Only weights move, and never the rows."""
 
     def __init__(self, blocks: Blocks, places: int):
         def used_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,10 +118,13 @@ class TableWeights:
                     numbers = np.full(len(block[0]), number)
                     yield pa.record_batch({"block": numbers, "place": block[0]})
 
-        self._blocks = blocks
+        spark = blocks.frame.sparkSession
+        self._tasks = max(blocks.partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._blocks = blocks.placed_by_number(self._tasks)
         self._places = places
-        self._tables = ShortLivedTables(blocks.frame.sparkSession)
-        self._uses = materialize(blocks.frame.mapInArrow(used_places, "block bigint, place bigint"))
+        self._tables = ShortLivedTables(spark)
+        self._uses = materialize(self._blocks.mapInArrow(used_places, "block bigint, place bigint"))
+        self._hot_places = hot_keys(self._uses, ["place"])
 
     def create(self, fill: Callable[[np.ndarray], np.ndarray]) -> TableArray:
         def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +158,9 @@ class TableWeights:
             batches = [_batch(block[0], update), _batch(-1 - np.arange(len(extra)), extra)]
             return pa.Table.from_batches(batches)
 
-        used = lookup_join(self._uses, weights.frame, ["place"]).groupBy("block")
-        updates = self._blocks.frame.groupBy("block").cogroup(used)
+        used = lookup_join(self._uses, weights.frame, ["place"], hot=self._hot_places)
+        beside_blocks = used.repartition(self._tasks, "block").groupBy("block")
+        updates = self._blocks.groupBy("block").cogroup(beside_blocks)
         summed = self._sum_by_place(updates.applyInArrow(measure, _TABLE_SCHEMA), width)
         update = self.from_table(summed, shape)
         totals = update.stored.where("place < 0").toArrow().sort_by([("place", "descending")])

@@ -8,7 +8,7 @@ from rallyframe.ml import blocks, weights
 from rallyframe.ml.design import DENSE, HEAD, Design, Rows
 from rallyframe.ml.evaluation import measure
 from rallyframe.ml.layers import ACTIVATIONS
-from rallyframe.ml.network import NeuralNetwork, squared_error
+from rallyframe.ml.network import NeuralNetwork, _Epochs, squared_error
 from rallyframe.ml.persistence import save_and_reload
 from rallyframe.ml.sgd import SGDRegression
 from rallyframe.plans.models import SET_CATEGORIES
@@ -30,7 +30,7 @@ def design(rows):
 
 @pytest.fixture
 def several_blocks(monkeypatch):
-    monkeypatch.setattr(blocks, "_SMALL_BLOCK_ROWS", 1000)
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 1000)
 
 
 def linear_error():
@@ -78,6 +78,47 @@ def test_mini_batch_solvers_learn(rows, design, several_blocks, solver, activati
     assert measure(network.fit_design(design), rows, "y").r2 > 0.7
 
 
+@pytest.mark.parametrize("block_rows", [2_000, 40_000])
+def test_steps_and_penalty_per_row_do_not_depend_on_the_block(block_rows):
+    block = Rows(
+        places=np.arange(HEAD + 1),
+        codes=np.full((1, block_rows), HEAD),
+        dense=np.zeros((DENSE, block_rows)),
+        **dict(zip(("label", "copies", "fold"), np.outer([0, 1, 1], np.ones(block_rows)))),
+    )
+    # No error reaches this weight, so the penalty alone moves it, once per step.
+    state = np.zeros((HEAD + 1, 2))
+    state[HEAD, 0] = 1
+    rates = np.full((1, 40_000 // block_rows), 0.01)
+    _Epochs("sgd", ACTIVATIONS["tanh"], 1.0, 0, 0, rates)(block, state, 0)
+    weight, velocity = 1.0, 0.0
+    for _ in range(40_000 // 200):
+        velocity = 0.9 * velocity + weight / 200
+        weight -= 0.01 * (0.9 * velocity + weight / 200)
+    assert state[HEAD, 0] == pytest.approx(weight)
+
+
+def test_a_pass_over_weight_tables_moves_no_rows(design, several_blocks, monkeypatch):
+    monkeypatch.setattr(weights, "MOST_BROADCAST_VALUES", 0)
+    shuffled, store = [], weights.TableWeights.from_table
+
+    def note_shuffles(step):
+        if step.nodeName() == "Exchange":
+            shuffled.extend(step.schema().fieldNames())
+        for number in range(step.children().size()):
+            note_shuffles(step.children().apply(number))
+
+    def watched(space, table, shape):
+        planned = table._jdf.queryExecution().executedPlan()
+        note_shuffles(planned.executedPlan() if "Adaptive" in planned.nodeName() else planned)
+        return store(space, table, shape)
+
+    monkeypatch.setattr(weights.TableWeights, "from_table", watched)
+    with design.open(units=1) as space:
+        design.uses(space)
+    assert "weights" in shuffled and "payload" not in shuffled
+
+
 def test_unknown_settings_are_refused():
     with pytest.raises(ValueError, match="solver"):
         NeuralNetwork("y", SET_CATEGORIES, solver="newton")
@@ -93,7 +134,7 @@ def test_folds_fitted_together_equal_separate_fits(rows):
 def test_exact_gradients_do_not_depend_on_the_blocks(rows, design, monkeypatch):
     network = NeuralNetwork("y", SET_CATEGORIES, hidden_units=3, max_iterations=3)
     expected = network.fit_design(design).transform(rows)
-    monkeypatch.setattr(blocks, "_SMALL_BLOCK_ROWS", 600)
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 600)
     monkeypatch.setattr(blocks, "_FAN_IN", 2)
     assert_same_rows(network.fit_design(design).transform(rows), expected)
 
