@@ -5,16 +5,15 @@ how the rows are partitioned. Here equal points are merged first and starts are
 the same rows always give the same clusters.
 """
 
+import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
 from rallyframe.functions.arrays import matrix, vector
@@ -28,7 +27,8 @@ MAX_ROUNDS = 300
 TOLERANCE = 0.0001
 
 _CENTRE_SCHEMA = ", ".join(f"{name} double" for name in POINT)
-_CANDIDATES = 4096
+_SEEDING_PASSES = 5
+_DRAWN_PER_PASS = 128
 _TRIES_PER_CENTRE = 5
 _CANDIDATE_ROUNDS = 20
 _POINTS_PER_STEP = 1024
@@ -123,42 +123,78 @@ def _spread_out(candidates: _Points, k: int, random: np.random.Generator) -> np.
     return coordinates.T[chosen] + candidates.origin
 
 
-def _settle(candidates: _Points, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(candidates: _Points, centres: np.ndarray) -> np.ndarray:
     for _ in range(_CANDIDATE_ROUNDS):
-        sums = _cluster_sums(candidates, centres)
-        centres = centres + _moves(sums)
-    return sums[:, 1].sum(), centres
+        moves = _moves(_cluster_sums(candidates, centres))
+        centres = centres + moves
+        if np.abs(moves).max() < _TIE:
+            break
+    return centres
+
+
+def _inertias(centre_sets: list[np.ndarray], block: tuple) -> tuple[np.ndarray]:
+    points, inertias = _Points(*block), []
+    for centres in centre_sets:
+        offsets = centres - points.origin
+        scoring = np.column_stack([-2 * offsets, np.square(offsets).sum(axis=1)])
+        inertias.append((scoring @ points.extended).min(axis=0) @ points.amounts[0])
+    return (np.array(inertias) + points.amounts[1].sum(),)
+
+
+def _draw(centres: np.ndarray, seed: list[int], block: tuple) -> np.ndarray:
+    """Points drawn by their copies times their squared distance, each after its priority."""
+    points = _Points(*block)
+    coordinates, odds = points.extended[:-1].T + points.origin, points.amounts[0]
+    if len(centres):
+        odds = odds * np.square(coordinates - centres[points.nearest(centres)]).sum(axis=1)
+    random = np.random.default_rng([*seed, zlib.crc32(coordinates[0].astype(np.float32))])
+    priorities = odds / random.exponential(size=len(odds))
+    return _highest(np.column_stack([priorities, coordinates])[odds > 0])
+
+
+def _highest(*draws: np.ndarray) -> np.ndarray:
+    drawn = np.concatenate(draws)
+    return drawn[np.argsort(-drawn[:, 0])[:_DRAWN_PER_PASS]]
 
 
 class PointCloud:
-    """The distinct points of the prepared rows, each weighing its number of rows."""
+    """The distinct points of the prepared rows, each weighing its number of rows.
+
+    Use as a context manager to release them.
+    """
 
     def __init__(self, prepared: DataFrame):
         coordinates = named(**{name: f"double({name})" for name in POINT})
-        self._points = materialize(prepared.groupBy(*coordinates).agg(*named(copies="count(*)")))
-        self.size = self._points.count()
+        points = materialize(prepared.groupBy(*coordinates).agg(*named(copies="count(*)")))
+        self.size = points.count()
+        self._blocks = Blocks(points, self.size, _pack)
+
+    def __enter__(self) -> "PointCloud":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._blocks.__exit__(*error)
 
     def starts(self, ks: Sequence[int], seed: int, attempts: int) -> list[np.ndarray]:
-        """For each k, the best of several starts among a bounded, weighted draw of candidates."""
+        """For each k, the one of several starts that has the least inertia on all points.
+
+        Candidates come from k-means|| (Bahmani et al., 2012). Each pass draws from all points by
+        their distance from the candidates so far, so a distant group is found however small it is.
+        """
         if not ks:
             return []
-        # Priority sampling (Duffield, Lund and Thorup, 2007), with a hash as the random number.
-        # About twice the wanted number pass the filter, which spares one task from merging more.
-        digits = ", ".join(f"float({name})" for name in POINT)
-        uniform = f"(shiftrightunsigned(xxhash64({seed}L, {digits}), 11) + 1) / {2**53}D"
-        drawn = (
-            self._points.withColumn("priority", F.expr(f"copies / ({uniform})"))
-            .where(F.col("priority") >= self.size / (2 * _CANDIDATES))
-            .orderBy(F.desc("priority"), *POINT)
-            .limit(_CANDIDATES)
-            .toArrow()
-        )
-        floor = vector(drawn, "priority").min() if self.size > _CANDIDATES else 0
-        candidates = _Points.of(matrix(drawn, POINT), np.maximum(vector(drawn, "copies"), floor))
+        drawn = np.zeros((0, len(POINT)))
+        for number in range(_SEEDING_PASSES):
+            more = self._blocks.reduce(partial(_draw, drawn, [seed, number]), _highest)
+            drawn = np.concatenate([drawn, more[:, 1:]])
+        (nearest,) = self._blocks.reduce(partial(_all_cluster_sums, [drawn]))
+        candidates = _Points.of(drawn + _moves(nearest), nearest[:, 0])
         random = np.random.default_rng(seed)
         spreads = [_spread_out(candidates, max(ks), random) for _ in range(attempts)]
-        settled = [[_settle(candidates, centres[:k]) for centres in spreads] for k in ks]
-        return [min(tried, key=itemgetter(0))[1] for tried in settled]
+        tried = [_settle(candidates, centres[:k]) for k in ks for centres in spreads]
+        (inertias,) = self._blocks.reduce(partial(_inertias, tried))
+        best = inertias.reshape(len(ks), attempts).argmin(axis=1)
+        return [tried[place * attempts + attempt] for place, attempt in enumerate(best)]
 
     def refine(self, starts: Sequence[np.ndarray], plain: bool = False) -> list[Clustering]:
         """Lloyd's algorithm from each start, all unfinished fits sharing one pass per round.
@@ -171,12 +207,11 @@ class PointCloud:
         fits = [Clustering(start.copy(), *np.zeros((2, len(start)))) for start in starts]
         if not self.size:
             return fits
-        with Blocks(self._points, self.size, _pack) as blocks:
-            unfinished = fits
-            while unfinished:
-                measure = partial(_all_cluster_sums, [fit.centres for fit in unfinished])
-                measured = zip(unfinished, blocks.reduce(measure))
-                unfinished = [fit for fit, sums in measured if _advance(fit, sums, blocks, plain)]
+        unfinished, blocks = fits, self._blocks
+        while unfinished:
+            measure = partial(_all_cluster_sums, [fit.centres for fit in unfinished])
+            measured = zip(unfinished, blocks.reduce(measure))
+            unfinished = [fit for fit, sums in measured if _advance(fit, sums, blocks, plain)]
         return fits
 
 
@@ -211,11 +246,11 @@ def cluster_players(
 
     Every row weighs the same, so busy players weigh more. Pass stored rows; they are read twice.
     """
-    cloud = PointCloud(prepared)
     centres = np.zeros((1, len(POINT)))
-    if cloud.size:
-        (fit,) = cloud.refine(cloud.starts([min(k, cloud.size)], seed, attempts))
-        centres = fit.centres
+    with PointCloud(prepared) as cloud:
+        if cloud.size:
+            (fit,) = cloud.refine(cloud.starts([min(k, cloud.size)], seed, attempts))
+            centres = fit.centres
     labelled = Profiles(list(range(len(centres))), centres).assign(prepared.select("name", *POINT))
     return labelled.selectExpr(
         "name AS advers", "age", "ht", "classe", *POINT[3:], "int(profile_id) AS cluster"
@@ -223,14 +258,14 @@ def cluster_players(
 
 
 def elbow_curve(
-    prepared: DataFrame, ks: Iterable[int] = range(1, 50), seed: int = 0, attempts: int = 2
+    prepared: DataFrame, ks: Iterable[int] = range(1, 50), seed: int = 0, attempts: int = 10
 ) -> DataFrame:
     """The centres and the inertia for each k that the distinct points allow."""
-    cloud = PointCloud(prepared)
-    starts = cloud.starts([k for k in ks if k <= cloud.size], seed, attempts)
+    with PointCloud(prepared) as cloud:
+        fits = cloud.refine(cloud.starts([k for k in ks if k <= cloud.size], seed, attempts))
     records = [
         (len(fit.centres), number, *centre, round(fit.counts.sum()), fit.inertias.sum())
-        for fit in cloud.refine(starts)
+        for fit in fits
         for number, centre in enumerate(fit.centres)
     ]
     schema = f"k int, cluster int, {_CENTRE_SCHEMA}, point_count bigint, inertia double"
@@ -239,7 +274,8 @@ def elbow_curve(
 
 def refine_profiles(prepared: DataFrame, profiles: Profiles) -> DataFrame:
     """K-means from the hand-set profiles, so that a cluster's number keeps its meaning."""
-    (fit,) = PointCloud(prepared).refine([profiles.centres], plain=True)
+    with PointCloud(prepared) as cloud:
+        (fit,) = cloud.refine([profiles.centres], plain=True)
     clusters = zip(profiles.ids, fit.centres, fit.counts, fit.inertias)
     records = [
         (profile_id, *centre, round(count), inertia, fit.rounds)

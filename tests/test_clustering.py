@@ -105,15 +105,23 @@ def test_planted_groups_are_found_whatever_the_partitioning(spark):
     assert len({(round(ht / 40), label) for ht, label in tuples(runs[0], "ht", "cluster")}) == 3
 
 
+def test_three_distant_points_among_a_hundred_thousand_get_a_start_of_their_own(spark):
+    planted = np.random.default_rng(2).normal(size=(100_000, 6))
+    planted[:3] += 200
+    with kmeans.PointCloud(points_frame(spark, planted)) as cloud:
+        (start,) = cloud.starts([4], seed=0, attempts=10)
+    assert_allclose(start[start[:, 0].argmax()], planted[:3].mean(axis=0))
+
+
 def test_k_stops_at_the_number_of_distinct_points(spark):
     curve = kmeans.elbow_curve(points_frame(spark, np.outer([0, 0, 0, 7, 10, 10], np.eye(6)[0])))
     assert dict(tuples(curve, "k", "inertia")) == pytest.approx({1: 127.5, 2: 6, 3: 0})
 
 
 def test_an_empty_cluster_stays_or_is_refilled(spark):
-    cloud = kmeans.PointCloud(points_frame(spark, np.eye(6)))
     start = np.array([[0.0] * 6, [99.0] * 6])
-    (kept,), (refilled,) = [cloud.refine([start], plain) for plain in (True, False)]
+    with kmeans.PointCloud(points_frame(spark, np.eye(6))) as cloud:
+        (kept,), (refilled,) = [cloud.refine([start], plain) for plain in (True, False)]
     assert list(kept.counts) == [6, 0] and kept.centres[1, 0] == 99
     assert refilled.counts.all()
 
@@ -129,3 +137,10 @@ def test_a_tie_goes_to_the_smaller_profile(spark):
 def test_rows_are_repeated_in_runs(spark):
     rows = spark.createDataFrame([("a", 7), ("b", 3), ("c", None)], "name string, copies bigint")
     assert tuples(repeat_rows(rows, run=3)) == [("a",)] * 7 + [("b",)] * 3
+
+
+def test_the_copies_of_one_row_are_spread_over_tasks(spark):
+    repeated = repeat_rows(spark.createDataFrame([("a", 2_000_000)], "name string, copies bigint"))
+    by_task = repeated.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    shares = [count for _, count in tuples(by_task)]
+    assert sum(shares) == 2_000_000 and max(shares) < 400_000
