@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose
 
 from rallyframe.ml.design import Design
 from rallyframe.ml.linear import RIDGE_ALPHAS, LinearRegression, RidgePath, cross_validate_ridge
-from rallyframe.ml.solvers import circuits, normal_equations
+from rallyframe.ml.solvers import circuits, factorization, normal_equations
 from rallyframe.plans.models import ACE_CATEGORIES, SET_CATEGORIES
 from rallyframe.queries import experiments, streams
 from tests import brute_force
@@ -15,14 +15,15 @@ from tests.support import run_sql
 PLANTED = brute_force.planted_rows(200)
 
 
-@pytest.fixture(params=["whole", "by_circuit", "iterative"])
+@pytest.fixture(params=["whole", "by_circuit", "web"])
 def method(request, monkeypatch):
     """Lower the size limits until the planted rows need the method."""
     if request.param != "whole":
         monkeypatch.setattr(normal_equations, "MOST_DENSE_LEVELS", 0)
         monkeypatch.setattr(circuits, "HUB_LINKS", 12)
     monkeypatch.setattr(circuits, "MOST_CIRCUIT_LEVELS", 11 if request.param == "by_circuit" else 0)
-    unused = "solve_directly" if request.param == "iterative" else "solve_iteratively"
+    monkeypatch.setattr(factorization, "TILE_LEVELS", 12)
+    unused = "solve_directly" if request.param == "web" else "solve_by_tiles"
     monkeypatch.delattr(normal_equations, unused)
 
 
@@ -49,6 +50,19 @@ def test_least_squares_with_dependent_indicators(spark, design, method):
     assert_allclose(got.prediction, expected, atol=1e-7)
 
 
+def test_every_method_picks_the_same_solution_for_unseen_levels(spark, design, method):
+    unseen = PLANTED[:20].assign(name="Unknown")
+    x, new_x = (
+        np.insert(brute_force.inputs(PLANTED, rows, SET_CATEGORIES), 0, 1, axis=1)
+        for rows in (PLANTED, unseen)
+    )
+    lengths = np.linalg.norm(x, axis=0)
+    weights = np.linalg.lstsq(x / lengths, PLANTED.y - PLANTED.y.mean(), 1e-7)[0] / lengths
+    model = LinearRegression("y", SET_CATEGORIES).fit_design(design)
+    got = model.transform(spark.createDataFrame(unseen)).toPandas().sort_values("row_id")
+    assert_allclose(got.prediction, new_x @ weights + PLANTED.y.mean(), atol=1e-7)
+
+
 def test_leave_one_out_equals_refitting_without_each_row(design, method):
     x, y = brute_force.inputs(PLANTED, PLANTED, SET_CATEGORIES), PLANTED.y.to_numpy()
     others = ~np.eye(len(y), dtype=bool)
