@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
@@ -17,15 +17,24 @@ class KeyedTable:
     An upsert writes only the changed rows, so its cost follows the batch and not the table. Every
     ``compact_after`` batches they are folded into a new snapshot. A batch whose number is not above
     the last one is skipped, which makes a retried job or micro-batch harmless. Keys are never null.
+
+    A snapshot is partitioned by the given columns and by a bucket of the key, with as many buckets
+    as the session has shuffle partitions. A small batch therefore reads a small part of it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        partition_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._partition_by = list(partition_by)
         self._journal = Journal(spark, f"{folder}/_journal")
 
     def exists(self) -> bool:
@@ -35,14 +44,28 @@ class KeyedTable:
         current = self._journal.latest()
         return current is not None and batch <= current["batch"]
 
-    def read(self) -> DataFrame:
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """All rows, or just those with the keys of the given rows."""
         current = self._journal.latest()
         if current is None:
             raise FileNotFoundError(f"No table has been stored in {self._folder}")
         schema = ddl(current["layout"])
-        snapshot = self._spark.read.schema(schema).parquet(f"{self._folder}/{current['snapshot']}")
+        reader = self._spark.read.schema(f"{schema}, _bucket int")
+        snapshot = reader.parquet(f"{self._folder}/{current['snapshot']}")
+        if keys_of is None:
+            return self._with_changes(snapshot.select(*current["layout"]), current)
+        buckets = keys_of.agg(F.collect_set(self._bucket(current["buckets"]))).first()[0]
+        touched = snapshot.where(F.col("_bucket").isin(buckets)).select(*current["layout"])
+        return self._with_changes(touched, current).join(keys_of, self._keys, "left_semi")
+
+    def _bucket(self, buckets: int) -> Column:
+        as_text = [F.col(key).cast("string") for key in self._keys]
+        return F.pmod(F.xxhash64(*as_text), F.lit(buckets)).cast("int")
+
+    def _with_changes(self, snapshot: DataFrame, current: dict) -> DataFrame:
         if not current["changes"]:
             return snapshot
+        schema = ddl(current["layout"])
         changes = self._spark.read.schema(f"{schema}, _batch bigint, _deleted boolean").parquet(
             *[f"{self._folder}/{name}" for name in current["changes"]]
         )
@@ -75,7 +98,7 @@ class KeyedTable:
     ) -> None:
         """Add the rows to those stored under their keys: by sum, or as ``merges`` says."""
         if self.exists():
-            stored = self.read().join(rows, self._keys, "left_semi")
+            stored = self.read(keys_of=rows)
             sums = {name: f"sum({name})" for name in rows.columns if name not in self._keys}
             merged = named(**{**sums, **(merges or {})})
             rows = rows.unionByName(stored).groupBy(*self._keys).agg(*merged)
@@ -83,7 +106,9 @@ class KeyedTable:
 
     def _start_from(self, rows: DataFrame, batch: int) -> None:
         name = f"snapshot-{batch}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{name}")
-        self._journal.append(
-            {"batch": batch, "layout": dict(rows.dtypes), "snapshot": name, "changes": []}
-        )
+        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = [*self._partition_by, "_bucket"]
+        placed = rows.withColumn("_bucket", self._bucket(buckets)).repartition(buckets, *parts)
+        placed.write.parquet(f"{self._folder}/{name}", partitionBy=parts)
+        snapshot = {"layout": dict(rows.dtypes), "snapshot": name, "buckets": buckets}
+        self._journal.append({"batch": batch, **snapshot, "changes": []})

@@ -4,7 +4,10 @@ No message is ever too late to count, so there is no watermark, and the ids of a
 stay in Spark's state store.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rallyframe.functions.aggregates import named
@@ -14,6 +17,7 @@ from rallyframe.operators.sides import named_sides
 from rallyframe.plans.maintenance import refresh_season_means, season_means_table
 from rallyframe.schemas import MATCH_KEY, MEASURES
 from rallyframe.sources.keyed_table import KeyedTable
+from rallyframe.sources.workspace import materialize
 from rallyframe.streaming.sinks import AppendTable, start_stream
 
 LATE_HOURS = 168
@@ -39,9 +43,11 @@ def _current_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def matches_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def matches_table(
+    spark: SparkSession, output_dir: str, partition_by: Sequence[str] = ()
+) -> KeyedTable:
     """The deciding message of every match, withdrawn ones included."""
-    return KeyedTable(spark, f"{output_dir}/matches", MATCH_KEY)
+    return KeyedTable(spark, f"{output_dir}/matches", MATCH_KEY, partition_by=partition_by)
 
 
 def upsert_matches(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -64,17 +70,19 @@ def track_season_means(
     feed: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `means_table` current, taking back matches that are corrected or withdrawn."""
-    matches = matches_table(feed.sparkSession, output_dir)
+    matches = matches_table(feed.sparkSession, output_dir, partition_by=["annee"])
     means = means_table(feed.sparkSession, output_dir)
 
     def handle(versions: DataFrame, batch: int) -> None:
         # The means go first: they need the versions that this batch is about to replace.
         if not means.has_batch(batch):
-            stored = matches.read() if matches.exists() else versions.limit(0)
-            current, changed = [
-                versions.unionByName(stored.join(versions, list(MATCH_KEY), how))
-                for how in ("left_anti", "left_semi")
-            ]
+            current = changed = versions
+            if matches.exists():
+                changed = materialize(versions.unionByName(matches.read(keys_of=versions)))
+                seasons = [row.annee for row in changed.select("annee").distinct().collect()]
+                is_touched = F.coalesce(F.col("annee").isin(seasons), F.isnull("annee"))
+                others = matches.read().where(is_touched).join(versions, list(MATCH_KEY), "anti")
+                current = versions.unionByName(others)
             refresh_season_means(means, current.where("NOT voided"), changed, batch)
         matches.upsert(versions, batch)
 

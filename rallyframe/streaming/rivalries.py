@@ -37,7 +37,7 @@ def track_rivalries(
         added = materialize(counts.join(dates, _PAIR))
         merged_dates = f"slice(sort_array(flatten(collect_list(dates))), 1, {meetings})"
         tallies.accumulate(added, batch, {"dates": merged_dates})
-        reached = tallies.read().where(f"meetings >= {meetings}").join(added, _PAIR, "left_semi")
+        reached = tallies.read(keys_of=added).where(f"meetings >= {meetings}")
         alerts = reached.selectExpr("* EXCEPT (dates)", f"dates[{meetings - 1}] AS reached_date")
         rivalries.upsert(alerts, batch)
 

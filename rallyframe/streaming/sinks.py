@@ -10,6 +10,9 @@ from rallyframe.schemas import ddl
 from rallyframe.sources.files import Files, Journal
 from rallyframe.sources.workspace import materialize, scratch_scope
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     stream: DataFrame,
@@ -25,8 +28,12 @@ def start_stream(
     failure the last batch comes again under the same number, so ``handle`` must be idempotent.
     Each parsed batch is first landed in a scratch table: it is then computed once, and is read by
     the caller's session, which unlike the stream's can adapt joins to skew.
+
+    State grows with the messages seen, so it goes to RocksDB unless the session names a store.
     """
     spark = stream.sparkSession
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
@@ -58,6 +65,8 @@ class AppendTable:
         if self._layout.latest() is None:
             self._layout.append(dict(rows.dtypes))
         draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
         rows.write.parquet(draft, partitionBy=self._partition_by)
         files.rename(draft, target)
 

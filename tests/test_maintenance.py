@@ -110,6 +110,7 @@ def test_an_older_version_never_revives_a_withdrawn_match(spark, tmp_path, deliv
     stored = feed.matches_table(spark, str(tmp_path)).read()
     assert tuples(stored, "feed_id", "voided", "messages") == [(2, True, 2)]
     assert tuples(AppendTable(spark, f"{tmp_path}/quarantine").read(), "feed_id") == [(3,)]
+    assert "RocksDB" in (tmp_path / "_progress/offsets/0").read_text()
 
 
 def test_replaced_versions_leave_no_trace_despite_a_failure(spark, tmp_path, deliver, monkeypatch):
