@@ -15,9 +15,10 @@ from rallyframe.sources.text_files import mark_first_lines, read_lines
 from rallyframe.sources.workspace import materialize
 
 
-def _accept_season_files(
+def accept_season_files(
     lines: DataFrame, output_dir: str, seasons: Sequence[int], convention: Convention
 ) -> DataFrame:
+    """The matches among the lines of season files. What is rejected goes to ``quarantine``."""
     parsed = materialize(season_files.season_records(lines, seasons, convention))
     season_files.require_seasons(parsed, seasons)
     store(season_files.rejected_input(parsed), f"{output_dir}/quarantine")
@@ -36,8 +37,9 @@ def load_season_files(
     Writes ``matches``, with one partition per season, and ``quarantine``, both in place of earlier
     ones. A season without a file fails the job before anything is written.
     """
-    matches = _accept_season_files(read_lines(spark, input_dir), output_dir, seasons, convention)
-    return store(matches, f"{output_dir}/matches", partition_by=["annee"])
+    matches = accept_season_files(read_lines(spark, input_dir), output_dir, seasons, convention)
+    by_season = matches.hint("rebalance", "annee")
+    return store(by_season, f"{output_dir}/matches", partition_by=["annee"])
 
 
 def build_features(
@@ -48,7 +50,7 @@ def build_features(
     convention: Convention = STANDARD,
 ) -> DataFrame:
     """From season files to the semicolon-separated ``features`` table, returned as read back."""
-    matches = _accept_season_files(read_lines(spark, input_dir), output_dir, seasons, convention)
+    matches = accept_season_files(read_lines(spark, input_dir), output_dir, seasons, convention)
     return write_delimited(feature_table(matches), f"{output_dir}/features")
 
 

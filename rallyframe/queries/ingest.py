@@ -9,42 +9,37 @@ from rallyframe.plans import cleaning, maintenance
 from rallyframe.queries import inputs
 from rallyframe.sources import season_files
 from rallyframe.sources.season_table import SeasonTable
-from rallyframe.sources.text_files import archived_lines, unpack_lines
+from rallyframe.sources.text_files import archived_lines
 from rallyframe.sources.workspace import new_folder
 
 
-def _unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:
-    folder = new_folder(spark, archive)
-    unpack_lines(inputs.table(spark, data_dir, archive), folder)
-    return folder
-
-
 def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yearly files into one typed match table, setting bad lines and files aside."""
-    files = _unpacked(spark, data_dir, "season_lines")
+    files = inputs.unpacked(spark, data_dir, "season_lines")
     return cleaning.load_season_files(spark, files, new_folder(spark, "load"))
 
 
 def season_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cleaning job, from yearly files to the stored feature table."""
-    files = _unpacked(spark, data_dir, "season_lines")
+    files = inputs.unpacked(spark, data_dir, "season_lines")
     return cleaning.build_features(spark, files, new_folder(spark, "cleaning"))
 
 
 def season_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file whether it would load, and count its bad lines by reason."""
-    return season_files.audit_files(archived_lines(inputs.table(spark, data_dir, "season_lines")))
+    lines = archived_lines(inputs.table(spark, data_dir, "season_lines"))
+    return season_files.audit_files(lines, convention=season_files.EXACT_HEADER)
 
 
 def infer_season_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type per season from the raw text, to reveal drift before a load."""
     lines = archived_lines(inputs.table(spark, data_dir, "season_lines"))
-    return season_files.infer_column_types(lines)
+    return season_files.infer_column_types(lines, convention=season_files.EXACT_HEADER)
 
 
 def read_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload semicolon-separated exports of labelled rows, setting bad lines aside."""
-    files = _unpacked(spark, data_dir, "export_lines")
+    files = inputs.unpacked(spark, data_dir, "export_lines")
     return cleaning.read_exports(spark, files, new_folder(spark, "exports"))
 
 

@@ -4,6 +4,7 @@ from rallyframe.queries.inputs_sql import (
     CALENDAR_DATE,
     MESSAGES,
     WITH_MATCHES,
+    WITH_EXACTLY_HEADED_FILES,
     WITH_SEASON_FILES,
     WITH_SIDES,
     each,
@@ -24,7 +25,7 @@ SELECT * EXCLUDE (match_num),
        {each("{x} - {x}_car AS {x}_diff_c, {x} - {x}_sea AS {x}_diff_s")}
 FROM ({sides_of("accepted")}) WHERE name IS NOT NULL"""
 
-SEASON_FILE_AUDIT = f"""{WITH_SEASON_FILES},
+SEASON_FILE_AUDIT = f"""{WITH_EXACTLY_HEADED_FILES},
 counts AS (
     SELECT *,
            (SELECT count(*) FROM data_lines d WHERE d.file_name = f.file_name) AS n,
@@ -38,7 +39,7 @@ SELECT file_name, annee, status, n AS data_lines,
        CASE WHEN status = 'loaded' THEN good END AS accepted
 FROM counts"""
 
-INFER_SEASON_SCHEMAS = rf"""{WITH_SEASON_FILES},
+INFER_SEASON_SCHEMAS = rf"""{WITH_EXACTLY_HEADED_FILES},
 cells AS (
     SELECT annee, unnest({list(SEASON_FILE)}) AS column_name,
            unnest(range(49))::INT AS position, unnest(fields) AS field

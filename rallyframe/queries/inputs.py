@@ -6,12 +6,21 @@ from rallyframe.operators.baselines import feature_table
 from rallyframe.operators.profiles import Profiles
 from rallyframe.operators.sides import named_sides
 from rallyframe.sources.tables import read_parquet
+from rallyframe.sources.text_files import unpack_lines
+from rallyframe.sources.workspace import new_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
+def unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:
+    """A new folder with the text files of an archive of lines."""
+    folder = new_folder(spark, archive)
+    unpack_lines(table(spark, data_dir, archive), folder)
+    return folder
+
+
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "tour_matches")
 

@@ -106,7 +106,7 @@ WITH_SEASON_FILES = rf"""WITH files AS (
            try_cast(regexp_extract(file_name, '(^|/)matches_([0-9]{{4}})\.csv$', 2) AS INT)
                AS annee,
            CASE WHEN annee IS NULL OR annee NOT BETWEEN 2000 AND 2021 THEN 'ignored'
-                WHEN bool_or(line_no = 1 AND line = '{",".join(SEASON_FILE)}') THEN 'loaded'
+                WHEN bool_or(line_no = 1 AND lower(line) = '{",".join(SEASON_FILE)}') THEN 'loaded'
                 ELSE 'refused' END AS status
     FROM season_lines GROUP BY file_name),
 data_lines AS (
@@ -115,3 +115,4 @@ data_lines AS (
 accepted AS (
     SELECT file_name, {typed_fields(SEASON_FILE)}, annee
     FROM data_lines WHERE status = 'loaded' AND len(fields) = 49 AND {fields_fit(SEASON_FILE)})"""
+WITH_EXACTLY_HEADED_FILES = WITH_SEASON_FILES.replace("lower(line)", "line")

@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
@@ -27,13 +27,20 @@ class MissingSeasonError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Convention:
-    """How a supplier names its files, ``<prefix><year>.csv``, and if it capitalizes columns."""
+    """How a tour names its files, ``<prefix>matches_<year>.csv``, and if ASCII capitals pass."""
 
-    prefix: str = "matches_"
-    ignore_header_case: bool = False
+    prefix: str = ""
+    ignore_header_case: bool = True
 
 
 STANDARD = Convention()
+EXACT_HEADER = Convention(ignore_header_case=False)
+
+
+def _is_header(column: str, convention: Convention) -> Column:
+    if convention.ignore_header_case:
+        return F.col(column).rlike(rf"(?i)\A{HEADER}\z")
+    return F.col(column) == HEADER
 
 
 def with_status(lines: DataFrame, seasons: Iterable[int], convention: Convention) -> DataFrame:
@@ -41,10 +48,9 @@ def with_status(lines: DataFrame, seasons: Iterable[int], convention: Convention
 
     ``annee`` is the year in the file's name, and null unless it is named like a season file.
     """
-    name = rf"(?:^|/){re.escape(convention.prefix)}([0-9]{{4}})\.csv\z"
+    name = rf"(?:^|/){re.escape(convention.prefix)}matches_([0-9]{{4}})\.csv\z"
     year = F.nullif(F.regexp_extract("file_name", name, 1), F.lit("")).cast("int")
-    header = F.lower("header") if convention.ignore_header_case else F.col("header")
-    checked = F.when(header == HEADER, "loaded").otherwise("refused")
+    checked = F.when(_is_header("header", convention), "loaded").otherwise("refused")
     status = F.when(F.col("annee").isin(list(seasons)), checked).otherwise("ignored")
     return lines.withColumn("annee", year).withColumn("status", status).drop("header")
 
@@ -122,7 +128,7 @@ def infer_column_types(
     }
     return (
         with_status(lines, seasons, convention)
-        .where((F.col("status") == "loaded") & (F.col("line") != HEADER))
+        .where((F.col("status") == "loaded") & ~_is_header("line", convention))
         .where(records.has_width(SEASON_FILE, ","))
         .select("annee", records.split_fields(as_text, ",").alias("fields"))
         .selectExpr("annee", "posexplode_outer(array(fields.*)) AS (position, field)")

@@ -10,7 +10,11 @@ from rallyframe.operators.joins import lookup_join
 from rallyframe.sources.files import Files
 from rallyframe.sources.workspace import materialize
 
+# Only a line feed ends a line, so a carriage return inside a quoted field stays.
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 _LINES_PER_PART = 1_000_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def unpack_lines(
@@ -34,13 +38,19 @@ def unpack_lines(
         .join(lines.where("line_no = 1").select("file_name", "line"), "file_name", "left")
         .selectExpr(*path, "1L AS line_no", "coalesce(line, '') AS line")
     )
+    # A reader takes one byte order mark off a file and one carriage return off each line. Where
+    # these belong to the archived text, a second one protects them.
+    line = F.col("line")
+    is_marked = (F.col("line_no") == 1) & line.startswith(_BYTE_ORDER_MARK)
+    extra_mark = F.when(is_marked, _BYTE_ORDER_MARK).otherwise("")
+    extra_return = F.when(line.endswith("\r"), "\r").otherwise("")
     (
         placed.where("line_no > 1")
         .unionByName(headers)
         .withColumn("file_name", F.url_encode("file_name"))
         .repartition("file_name", "part")
         .sortWithinPartitions(*path, "line_no")
-        .select(*path, "line")
+        .select(*path, F.concat(extra_mark, "line", extra_return).alias("line"))
         .write.partitionBy(*path)
         .text(folder)
     )
@@ -56,13 +66,15 @@ def archived_lines(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files below a folder, as `with_headers` describes them."""
-    return with_headers(locate_lines(spark.read.text(folder, recursiveFileLookup=True)), folder)
+    return with_headers(locate_lines(spark.read.text(folder, **TEXT_OPTIONS)), folder)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Each line of a batch or streaming text source, with the file and the split it is in."""
     return text.selectExpr(
-        "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
+        "IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rallyframe.sources.files import Files
 from rallyframe.sources.tables import nan_to_null
-from rallyframe.sources.text_files import locate_lines, unpack_lines
+from rallyframe.sources.text_files import TEXT_OPTIONS, locate_lines, unpack_lines
 
 # A backlog is worked off in micro-batches of about this size.
 _WATCHING = {"recursiveFileLookup": True, "maxBytesPerTrigger": 64 * 2**30}
@@ -22,7 +22,7 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def watch_text(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of text files arriving below a folder."""
-    return locate_lines(spark.readStream.options(**_WATCHING).text(folder))
+    return locate_lines(spark.readStream.options(**_WATCHING | TEXT_OPTIONS).text(folder))
 
 
 def replay_rows(

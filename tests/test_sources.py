@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
@@ -13,10 +14,10 @@ from rallyframe.sources.delimited import read_delimited, write_delimited
 from rallyframe.sources.files import Journal
 from rallyframe.sources.keyed_table import KeyedTable
 from rallyframe.sources.records import parse_records
-from rallyframe.sources.season_files import HEADER, MissingSeasonError
+from rallyframe.sources.season_files import HEADER, MissingSeasonError, audit_files
 from rallyframe.sources.season_table import SeasonTable
 from rallyframe.sources.tables import collect_bounded, small_table
-from rallyframe.sources.text_files import read_lines, unpack_lines
+from rallyframe.sources.text_files import archived_lines, read_lines, unpack_lines
 from rallyframe.sources.workspace import ShortLivedTables, materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, match_line, tuples, write_lines
 
@@ -28,8 +29,8 @@ def delivery(tmp_path):
     good = match_line(winner_name='" Ana, ""Ace"" "', draw_size="32.0", minutes="NaN")
     damaged = [HEADER, match_line(minutes="1h35"), match_line() + ",", "2000-1"]
     write_lines(folder / "north/matches_2000.csv", [HEADER, good, "", good, *damaged])
-    write_lines(folder / "matches_2001.csv", [HEADER, match_line(tourney_date="20001231")])
-    write_lines(folder / "redo/matches_2001.csv", [HEADER.upper(), HEADER, match_line()])
+    write_lines(folder / "matches_2001.csv", [HEADER.title(), match_line(tourney_date="20001231")])
+    write_lines(folder / "redo/matches_2001.csv", [HEADER.replace("_", "-"), HEADER, match_line()])
     write_lines(folder / "late/matches_2001.csv", ["", HEADER, match_line()])
     for stray in ("matches_1999.csv", "matches_2001.csv.bak", "old_matches_2001.csv"):
         write_lines(folder / stray, [HEADER, match_line()])
@@ -69,6 +70,43 @@ def test_headers_are_found_when_files_are_read_in_splits(spark, delivery, config
     assert audit["old_matches_2001.csv"] == (None, "ignored", 1, None, None, None)
 
 
+def test_loader_and_audit_agree_on_returns_and_byte_order_marks(spark, tmp_path):
+    quoted = match_line(winner_name='"A\rB"')
+    files = {
+        "quoted/matches_2000.csv": [HEADER, quoted],
+        "windows/matches_2000.csv": [f"{HEADER}\r", f"{quoted}\r"],
+        "marked/matches_2000.csv": [f"\ufeff{HEADER}", quoted],
+    }
+    for name, lines in files.items():
+        write_lines(tmp_path / "files" / name, lines)
+    loaded = cleaning.load_season_files(spark, f"{tmp_path}/files", f"{tmp_path}/out", [2000])
+    assert tuples(loaded, "winner_name") == [("A\rB",)] * 3
+    assert tuples(cleaning.audit_season_files(spark, f"{tmp_path}/files"), "accepted") == [(1,)] * 3
+
+    # An archive's lines have lost their ends already, so what is left belongs to the header.
+    records = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    archive = small_table(spark, records, "file_name string, line_no bigint, line string")
+    unpack_lines(archive, f"{tmp_path}/unpacked")
+    loaded = cleaning.load_season_files(spark, f"{tmp_path}/unpacked", f"{tmp_path}/out", [2000])
+    assert tuples(loaded, "winner_name") == [("A\rB",)]
+    audited = tuples(audit_files(archived_lines(archive)), "status", "accepted")
+    assert audited == [("loaded", 1), ("refused", None), ("refused", None)]
+
+
+def test_a_one_row_batch_reads_only_its_own_part_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(400).selectExpr("id", "1L AS total"), 0)
+    parts = list(tmp_path.glob("snapshot-*/_bucket=*/*.parquet"))
+    others = [part for part in parts if 7 not in pq.ParquetFile(part).read()["id"].to_pylist()]
+    assert len(others) == len(parts) - 1 >= 7
+    # Corrupted on purpose, so that reading any of them would fail.
+    for part in others:
+        part.write_bytes(b"not a table")
+    batch = small_table(spark, [(7, 2)], "id bigint, total bigint")
+    table.accumulate(batch, 1)
+    assert tuples(table.read(keys_of=batch)) == [(7, 3)]
+
+
 def test_unpacked_files_keep_their_names_and_long_ones_their_header(spark, tmp_path):
     names = ["../up.csv", "_hidden/.a b+c%20*=é.csv"]
     records = [(name, number, f"line {number}") for name in names for number in range(8, 0, -1)]
