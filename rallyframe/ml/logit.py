@@ -20,6 +20,7 @@ from rallyframe.functions.arrays import matrix, vector
 from rallyframe.functions.distributions import NORMAL_CRITICAL, normal_two_sided
 from rallyframe.ml.blocks import Blocks
 from rallyframe.ml.solvers.algebra import finite, symmetric_inverse
+from rallyframe.ml.solvers.optimize import NotConverged
 from rallyframe.ml.terms import FACTORS, MOST_COMBINATIONS, NUMERIC_TERMS, Terms, reported_p_value
 from rallyframe.operators.ordering import with_total_before
 from rallyframe.sources.tables import collect_bounded, small_table
@@ -71,7 +72,10 @@ def fit_logit(
     numeric: Sequence[str] = NUMERIC_TERMS,
     factors: Sequence[str] = FACTORS,
 ) -> Logit | None:
-    """The maximum-likelihood fit of a 0/1 label, or None if there are no rows."""
+    """The maximum-likelihood fit of a 0/1 label, or None if there are no rows.
+
+    Raises `NotConverged` if the likelihood is still rising when the passes run out.
+    """
     merged = materialize(
         rows.groupBy(*numeric, *factors).agg(*named(copies="count(*)", successes=f"sum({label})"))
     )
@@ -95,9 +99,14 @@ def fit_logit(
             best, coefficients = reached, coefficients + step
             covariance, _ = symmetric_inverse(information)
             step = covariance @ score
-            if step @ score < _SETTLED**2:
+            expected_gain = step @ score
+            if expected_gain < _SETTLED**2:
                 coefficients = coefficients + step
                 break
+        else:
+            # Separable outcomes have no finite maximum; all that can settle is the likelihood.
+            if expected_gain > _SETTLED:
+                raise NotConverged(f"The fit of {label} has not settled in {_MAX_PASSES} passes")
     constant = sum(count * math.log(count / n) for count in (successes, n - successes) if count)
     return Logit(terms, n, coefficients, np.sqrt(covariance.diagonal()), float(best), constant)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rallyframe.ml import logit, ols
 from rallyframe.ml.ratings import player_strengths
+from rallyframe.ml.significance import significance_tests
 from rallyframe.ml.terms import regression_rows
 from rallyframe.operators.preparation import complete_sides
 from rallyframe.queries import inputs
@@ -62,3 +63,11 @@ def win_logit_season_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_strength_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player one strength that allows for the strength of their opponents."""
     return player_strengths(inputs.matches(spark, data_dir))
+
+
+def regression_significance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the ace regressions and the logistic win model beat a constant."""
+    rows = _rows(spark, data_dir)
+    fits = ols.fit_models(rows)
+    aces = {f"ace_{name}": fits.get(name) for name in ols.ACE_MODELS}
+    return significance_tests(spark, aces, {"win": logit.fit_logit(rows)})

@@ -121,3 +121,10 @@ def test_a_constant_stays_constant_when_partitions_are_merged(spark):
     assert regression_metrics(rows, "ace").first().r2 is None
     fit = ols.fit_models(rows, {"only": ()}, numeric=["age", "minutes"])["only"]
     assert not fit.is_unique and fit.r2 is None
+
+
+def test_column_counts_skip_each_columns_own_nulls(spark):
+    records = [(1, "a", None), (1, None, None), (1, "b", 2.0), (None, "c", None)]
+    rows = spark.createDataFrame(records, "cluster int, name string, ht double")
+    expected = [(1, "ht", 1), (1, "name", 2), (None, "ht", 0), (None, "name", 1)]
+    assert tuples(describe.column_counts(rows, "cluster")) == expected
