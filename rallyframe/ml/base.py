@@ -34,12 +34,15 @@ class FittedModel(Model):
     def __post_init__(self) -> None:
         Model.__init__(self)
 
-    def save(self, folder: str) -> None:
-        """Save a new version in the folder. An earlier one stays current until this is whole."""
-        version = uuid.uuid4().hex
+    def save(self, folder: str, version: str | None = None) -> None:
+        """Save a new version in the folder. An earlier one stays current until this is whole.
+
+        Naming a version writes over the one of that name instead, so nobody may be reading it.
+        """
+        version = version or uuid.uuid4().hex
         self.encoder.save(f"{folder}/{version}")
         for name, table in self.tables.items():
-            table.write.parquet(f"{folder}/{version}/{name}")
+            table.write.mode("overwrite").parquet(f"{folder}/{version}/{name}")
         record = {
             "kind": self.kind,
             "label": self.label,
