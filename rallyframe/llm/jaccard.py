@@ -88,7 +88,8 @@ def _join_neighbours(nodes: DataFrame, percent: int, tile_size: int) -> DataFram
                 yield pa.record_batch({"row": rows, "side": tile["side"], **found})
 
     order = ["side", "extreme", F.xxhash64("row", "side")]
-    twice = nodes.selectExpr("row", "size", "shared", "point", "posexplode(extremes) (side, extreme)")
+    both_sides = F.posexplode("extremes").alias("side", "extreme")
+    twice = nodes.select("row", "size", "shared", "point", both_sides)
     lined_up = twice.repartitionByRange(*order).sortWithinPartitions(*order)
     tiled = stored(
         lined_up.mapInArrow(join_tiles, "row bigint, side int, home bigint, component bigint")

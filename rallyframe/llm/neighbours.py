@@ -37,7 +37,7 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame, partitions: int = 64, max_sample: int = 8_192, seed: int = 0
 ) -> VectorIndex:
-    """Learn up to so many partitions from at most ``max_sample`` vectors, and index every vector."""
+    """Learn up to so many partitions from at most ``max_sample`` vectors, and index all rows."""
     usable = stored(_usable(vectors))
     count, longest = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     dimension = longest or 1
@@ -119,7 +119,7 @@ def search(
         F.explode("shards").alias("shard"),
         F.pmod(F.xxhash64("vec_id"), F.lit(batches)).alias("batch"),
     )
-    first, count = (F.lit(each.tolist())[F.col("partition")] for each in (first_shards, shard_counts))
+    first, count = (F.lit(own.tolist())[F.col("partition")] for own in (first_shards, shard_counts))
     sharded = index.rows.select(
         *queries.columns,
         (first + F.pmod(F.xxhash64("vec_id"), count)).alias("shard"),

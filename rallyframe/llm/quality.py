@@ -75,7 +75,7 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add the ``policy`` version, whether it has ``kept`` the document, and its ``failed_rules``."""
+    """Add the ``policy`` version, whether it has ``kept`` the row, and its ``failed_rules``."""
     failures = F.col("failures")
     return ledger.withColumns(
         {

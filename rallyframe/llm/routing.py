@@ -110,7 +110,7 @@ def balanced_parts(graph: np.ndarray, halvings: int, random: np.random.Generator
 def _train(
     router: Router, points: np.ndarray, nearby_parts: np.ndarray, random: np.random.Generator
 ) -> None:
-    """Fit the network in place by Adam, to the shares of the parts among each point's neighbours."""
+    """Fit the network in place by Adam, to the parts' shares of each point's neighbours."""
     weights = [router.inner, router.inner_bias, router.outer, router.outer_bias]
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     for step in range(1, _TRAINING_STEPS + 1):

@@ -73,7 +73,7 @@ def decode(coded: Coded, start: int, stop: int) -> np.ndarray:
 
 
 def _codes(ids: np.ndarray, width: int) -> np.ndarray:
-    """The codes, with those wider than ``width`` escaped. The very largest id wraps to an escape."""
+    """The codes, with those wider than ``width`` escaped. The largest id wraps to an escape."""
     return (ids + np.uint32(1)) * (ids < 2**width - 1)
 
 

@@ -25,8 +25,8 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def sentence(language: str, seed: int, words: int, extra: str = "") -> str:
-    chance = random.Random(seed)
-    made = ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 3))) for _ in range(words)]
+    chance, syllables = random.Random(seed), SYLLABLES[language]
+    made = ["".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words)]
     made.insert(chance.randrange(words), extra)
     return " ".join(made)
 
@@ -35,7 +35,8 @@ def sentence(language: str, seed: int, words: int, extra: str = "") -> str:
 def toxicity_model(spark):
     toxic = [number % 5 == 0 for number in range(400)]
     texts = [sentence("aa", n, 40, INSULTS[n % 3] * is_toxic) for n, is_toxic in enumerate(toxic)]
-    labels = [*enumerate(map(int, toxic)), (0, 1), (5, 0), (1, None), (None, 1), (-7, 1), (9_000, 0)]
+    odd_labels = [(0, 1), (5, 0), (1, None), (None, 1), (-7, 1), (9_000, 0)]
+    labels = [*enumerate(map(int, toxic)), *odd_labels]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *ODD_DOCS]), "toxic")
     return fit_toxicity(docs, small_table(spark, labels, LABELS), steps=4_000)
 

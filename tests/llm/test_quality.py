@@ -62,7 +62,8 @@ def test_ablations_equal_judging_again_without_the_rule(spark):
     report = ablate(small_table(spark, entries, "failures bigint, n_words bigint")).collect()
     assert len(report) == len(POLICIES) * len(RULES)
     for row in report:
-        (policy,), bit = [each for each in POLICIES if each.version == row.policy], mask_of(row.rule)
+        (policy,) = [each for each in POLICIES if each.version == row.policy]
+        bit = mask_of(row.rule)
 
         def keeps(bits, policy=policy):
             return not bits & policy.fatal and (bits & policy.minor).bit_count() <= policy.tolerated

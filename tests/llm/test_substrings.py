@@ -48,7 +48,7 @@ def test_the_rest_of_a_text_and_of_its_row_stays_as_it_is(spark):
     cut = remove_repeated_passages(given, width=3).orderBy("doc_id").collect()
     assert [row.text for row in cut] == [" a\tb  c \n", "x\ny  z ", None, ""]
     assert [list(map(tuple, row.removed)) for row in cut] == [[], [(2, 5)], [], [(0, 3)]]
-    assert {(row["block"], row["others"], row["a.b"]) for row in cut} == {("block", "others", "a.b")}
+    assert all(row[name] == name for row in cut for name in ("block", "others", "a.b"))
     assert [row.n_words for row in cut] == [3, 6, 0, 3]
 
 
