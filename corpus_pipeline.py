@@ -52,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    """Replace personal data by the name of its kind. All rows stay, and a null text stays null."""
     shielded = _shielded(docs)
     found = find_pii(shielded, fit_pii(shielded))
     return _as_given(_with_text(found, F.col("masked"), F.size("spans") > 0), docs)
