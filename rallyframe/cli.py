@@ -7,12 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rallyframe.ml.persistence import load_model
+from rallyframe.operators.baselines import player_history
 from rallyframe.plans import cleaning, maintenance
-from rallyframe.plans.experiments import run_experiments
+from rallyframe.plans.experiments import labelled_split, run_experiments
 from rallyframe.plans.exploration import explore
-from rallyframe.plans.models import SET_COUNT_MODELS
+from rallyframe.plans.models import SET_COUNT_CANDIDATES, SET_COUNT_MODELS
 from rallyframe.plans.refresh import ModelRefresh
 from rallyframe.plans.scoring import score_requests
+from rallyframe.plans.season_comparison import compare_from_season_files
+from rallyframe.plans.tuning import tune_and_save
 from rallyframe.queries.catalogue import named_queries
 from rallyframe.schemas import FEED, LABELLED_ROWS, MATCHES, REQUESTS, SEASONS, ddl
 from rallyframe.session import build_session
@@ -100,6 +103,11 @@ def report(spark: SparkSession, matches: str, output_dir: str) -> DataFrame:
     return explore(_matches(spark, matches), output_dir)
 
 
+def history(spark: SparkSession, matches: str, name: str, output_dir: str) -> DataFrame:
+    """Give one player's matches, each compared with their season and career."""
+    return store(player_history(_matches(spark, matches), name), f"{output_dir}/history")
+
+
 def refresh(
     spark: SparkSession, features: str, data_dir: str, model_dir: str, seed: int, resume: bool
 ) -> DataFrame:
@@ -120,6 +128,19 @@ def experiment(
     return run_experiments(_matches(spark, matches), rows, output_dir, seed)
 
 
+def compare(
+    spark: SparkSession, input_dir: str, output_dir: str, seasons: range, convention: Convention
+) -> DataFrame:
+    """Go from season files to a numbered rivalry table and a comparison of six models."""
+    return compare_from_season_files(spark, input_dir, output_dir, seasons, convention)
+
+
+def tune(spark: SparkSession, labelled: str, output_dir: str) -> DataFrame:
+    """Tune three kinds of model for sets, and save the best of each."""
+    split = labelled_split(read_parquet(spark, labelled))
+    return tune_and_save(split, "nb_set", SET_COUNT_CANDIDATES, output_dir)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
     """Run a named query on a folder of Parquet tables and store its result."""
     queries = named_queries()
@@ -186,9 +207,12 @@ COMMANDS: tuple[Callable, ...] = (
     validate,
     merge,
     report,
+    history,
     refresh,
     score,
     experiment,
+    compare,
+    tune,
     query,
     watch_files,
     watch_feed,
@@ -208,8 +232,8 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters)[1:]:
             if parameter == "convention":
-                own.add_argument("--prefix", default=Convention.prefix, help="of the file names")
-                own.add_argument("--ignore-header-case", action="store_true")
+                own.add_argument("--prefix", default=Convention.prefix, help="such as atp_")
+                own.add_argument("--exact-header", action="store_true", help="refuse capitals")
             elif parameter in _OPTIONS:
                 own.add_argument(f"--{parameter}", **_OPTIONS[parameter])
             else:
@@ -221,7 +245,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its summary if it has one."""
     options = vars(build_parser().parse_args(arguments))
     if "prefix" in options:
-        options["convention"] = Convention(options.pop("prefix"), options.pop("ignore_header_case"))
+        options["convention"] = Convention(options.pop("prefix"), not options.pop("exact_header"))
     summary = options.pop("command")(build_session(), **options)
     if summary is not None:
         summary.show(truncate=False)

@@ -1,5 +1,6 @@
 """The models that the jobs fit. Each also takes age, minutes and height, to degree two."""
 
+from rallyframe.ml.elastic_net import ElasticNet
 from rallyframe.ml.forest import RandomForest
 from rallyframe.ml.linear import LinearRegression, RidgeRegression
 from rallyframe.ml.neighbours import NearestNeighbours
@@ -28,5 +29,14 @@ SET_COUNT_MODELS = {
     "forest": RandomForest("nb_set", SET_CATEGORIES, trees=20),
 }
 
+# The settings that the tuning job tries for each model.
+SET_COUNT_CANDIDATES = {
+    "forest": {rows: RandomForest("nb_set", SET_CATEGORIES, min_leaf=rows) for rows in (1, 8)},
+    "knn": {count: NearestNeighbours("nb_set", SET_CATEGORIES, count) for count in (4, 16)},
+    "elastic_net": {
+        penalty: ElasticNet("nb_set", SET_CATEGORIES, penalty) for penalty in (0.0001, 0.001, 0.01)
+    },
+}
+
 # Scores streamed requests.
 SET_COUNT_RIDGE = LinearRegression("nb_set", SET_CATEGORIES, alpha=1.0)

@@ -11,6 +11,8 @@ from rallyframe.ml.linear import cross_validate_ridge
 from rallyframe.ml.splits import split_rows
 from rallyframe.plans import models
 from rallyframe.plans.experiments import evaluate_and_refit, labelled_split, run_experiments
+from rallyframe.plans.season_comparison import compare_from_season_files
+from rallyframe.plans.tuning import tune_and_save
 from rallyframe.queries import inputs
 from rallyframe.sources.workspace import materialize, new_folder
 
@@ -129,3 +131,15 @@ def model_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole experiment job and summarize its eight stages."""
     matches, labelled = inputs.matches(spark, data_dir), inputs.labelled(spark, data_dir)
     return run_experiments(matches, labelled, new_folder(spark, "experiments"))
+
+
+def tune_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune three kinds of model for sets, then test, refit and save the best of each."""
+    folder = new_folder(spark, "tuning")
+    return tune_and_save(_split(spark, data_dir), "nb_set", models.SET_COUNT_CANDIDATES, folder)
+
+
+def season_files_to_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the yearly files to a numbered rivalry table, and compare six models on it."""
+    files = inputs.unpacked(spark, data_dir, "season_lines")
+    return compare_from_season_files(spark, files, new_folder(spark, "comparison"))

@@ -32,13 +32,13 @@ def build_session(
 
 
 def concurrently(
-    spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
+    spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]], at_once: int | None = None
 ) -> dict[Key, Result]:
     """Run the jobs side by side, so that one job's short stages leave no executor idle.
 
     Every job runs to its end. The first failure, if any, is raised afterwards.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(1, len(jobs))) as pool:
         running = {
             key: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
             for key, job in jobs.items()

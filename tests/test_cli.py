@@ -21,16 +21,20 @@ from tests.support import (
 
 def test_load_merge_and_validate(spark, tmp_path, capsys):
     files, out, messages = [str(tmp_path / name) for name in ("files", "out", "messages")]
-    write_lines(tmp_path / "files/tour_2000.csv", [HEADER.title(), match_line()])
+    write_lines(tmp_path / "files/tour_matches_2000.csv", [HEADER.title(), match_line()])
     table_of(spark, FEED, [message(1, minutes=95), message(2, match_num=2)]).write.parquet(messages)
 
-    main(["load", files, out, "--seasons", "2000", "--prefix", "tour_", "--ignore-header-case"])
+    main(["load", files, out, "--seasons", "2000", "--prefix", "tour_"])
     main(["merge", f"{out}/matches", messages, str(tmp_path / "merge")])
     main(["validate", f"{tmp_path}/merge/merged", str(tmp_path / "checked")])
     clean = spark.read.parquet(f"{tmp_path}/checked/clean")
     assert tuples(clean, "match_num", "minutes") == [(1, 95), (2, 80)]
     assert "missing_key" in capsys.readouterr().out
 
+    main(["history", f"{tmp_path}/merge/merged", "B", str(tmp_path)])
+    history = spark.read.parquet(f"{tmp_path}/history")
+    assert tuples(history, "name", "minutes", "minutes_car") == [("B", 80, 87.5), ("B", 95, 87.5)]
+
     main(["watch-feed", messages, str(tmp_path / "live")])
     assert matches_table(spark, str(tmp_path / "live")).read().count() == 2
 

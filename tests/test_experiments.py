@@ -10,7 +10,7 @@ from rallyframe.ml.linear import LinearRegression
 from rallyframe.ml.persistence import load_model
 from rallyframe.ml.splits import split_rows
 from rallyframe.plans.experiments import run_experiments
-from rallyframe.queries import experiments_sql, inputs, streams
+from rallyframe.queries import experiments, experiments_sql, inputs, streams
 from tests import brute_force
 from tests.brute_force import error
 from tests.support import run_sql, tuples
@@ -69,6 +69,12 @@ def test_all_six_models_explain_something(larger_tables, summary, stored):
     assert set(compared.test_rows) == {len(neighbours)}
 
 
+def test_the_compared_ridge_is_the_best_by_leave_one_out(spark, larger_tables, stored):
+    best = experiments.ridge_leave_one_out(spark, larger_tables).where("is_best").first()
+    compared = stored("compare_models").set_index("model").loc["ridge"]
+    assert [compared.mse, compared.mae] == pytest.approx([best.test_mse, best.test_mae])
+
+
 def test_search_tests_only_its_best_candidate(larger_tables, stored):
     search = stored("randomized_network_search")
     means = search.groupby("candidate").fold_r2.mean()
