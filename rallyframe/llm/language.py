@@ -26,16 +26,21 @@ _FULL_EVIDENCE = 500
 
 @dataclass(frozen=True)
 class Calibration:
-    """Turns logits into probabilities that grow with the evidence, and says which to reject."""
+    """Turns logits into probabilities that grow with the evidence.
+
+    ``noise`` is the share of labels that say nothing about their text. Without it, a few wrong
+    labels would cast doubt on every answer.
+    """
 
     sharpness: float = 1.0
     growth: float = 0.0
-    min_score: float = 0.0
+    noise: float = 0.0
     min_familiarity: float = 0.0
 
     def probabilities(self, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         evidence = np.clip(subwords, 1, _FULL_EVIDENCE) / _FULL_EVIDENCE
-        return softmax(logits * (self.sharpness * evidence**self.growth)[:, None])
+        chances = softmax(logits * (self.sharpness * evidence**self.growth)[:, None])
+        return np.minimum((1 - self.noise) * chances + self.noise / logits.shape[1], 1)
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,6 @@ def fit_languages(
     docs: DataFrame,
     max_rows: int = 4_000,
     max_bytes: int = 4 * 2**20,
-    max_error: float = 0.01,
     dimension: int = 16,
     steps: int = 15_000,
     rate: float = 1.0,
@@ -62,8 +66,7 @@ def fit_languages(
 
     The model is fitted on a sample of at most ``max_rows`` distinct whole texts and ``max_bytes``
     bytes, balanced over the languages. Every fifth text of a language is kept back to calibrate the
-    scores, and to find the score from which on at most ``max_error`` of the answers are wrong.
-    With no labelled text, the only language is ``und``.
+    scores. With no labelled text, the only language is ``und``.
     """
     examples = docs.select(text_or_empty().alias("text"), F.expr("string(lang) AS label"))
     sample = sample_texts(examples, max_rows, max_bytes)
@@ -86,16 +89,17 @@ def fit_languages(
     if len(texts):
         means, counts = SUBWORDS.average(texts, table)
         logits, familiarity = means[:, :-1] + fitted.bias, means[:, -1]
-        calibration = _calibrate(logits, familiarity, counts, truth, max_error)
+        calibration = _calibrate(logits, familiarity, counts, truth)
     return LanguageModel(languages, table, fitted.bias, calibration)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 
     A null text, or one without a letter, is ``und``, scores 0 and is rejected. Any other gets its
-    likeliest language, the first by name in a tie. It is rejected if that score is too low, or if
-    too few of its subwords were met in training, as happens with an unknown script.
+    likeliest language, the first by name in a tie. It is rejected below ``min_score``, by default
+    if the answer is likelier wrong than right, or if too few of its subwords were met in training,
+    as happens with an unknown script.
     """
     names = pa.array([*model.languages, UNDETERMINED])
     bias, calibration = model.bias, model.calibration
@@ -106,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         chances = calibration.probabilities(means[:, :-1] + bias, counts)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         scores = np.where(lettered, chances.max(axis=1), 0.0)
-        doubtful = (scores < calibration.min_score) | (means[:, -1] < calibration.min_familiarity)
+        doubtful = (scores < min_score) | (means[:, -1] < calibration.min_familiarity)
         return {
             "lang_pred": names.take(np.where(lettered, chances.argmax(axis=1), len(names) - 1)),
             "score": scores,
@@ -133,30 +137,16 @@ def _passages(
 
 
 def _calibrate(
-    logits: np.ndarray,
-    familiarity: np.ndarray,
-    counts: np.ndarray,
-    truth: np.ndarray,
-    max_error: float,
+    logits: np.ndarray, familiarity: np.ndarray, counts: np.ndarray, truth: np.ndarray
 ) -> Calibration:
-    """Temperature scaling by a grid search, then both thresholds from the same unseen passages."""
-    # As in Platt scaling, the targets stop short of 1, so that flawless answers stay finite.
-    doubt = 1 / (len(truth) + 2)
-    targets = np.eye(logits.shape[1])[truth] * (1 - doubt) + doubt / logits.shape[1]
-
-    def loss(trial: Calibration) -> float:
-        return -np.sum(targets * np.log(trial.probabilities(logits, counts) + 1e-300))
-
-    grid = product(np.geomspace(0.25, 16, 19), np.linspace(0, 1, 5))
-    best = min((Calibration(sharpness, growth) for sharpness, growth in grid), key=loss)
-
-    chances = best.probabilities(logits, counts)
-    order = np.argsort(-chances.max(axis=1))
-    errors = np.cumsum(chances.argmax(axis=1)[order] != truth[order]) / np.arange(1, len(order) + 1)
-    acceptable = chances.max(axis=1)[order][errors <= max(max_error, errors.min())]
-    # An answer must also be likelier right than wrong. New words in a known language lower the
-    # familiarity a little and an unknown script lowers it to nothing, so the line is drawn halfway.
-    usual_familiarity = np.quantile(familiarity[counts >= np.median(counts)], max_error)
-    return replace(
-        best, min_score=max(0.5, acceptable.min()), min_familiarity=usual_familiarity / 2
-    )
+    """Temperature scaling by a grid search for the likeliest explanation of unseen passages."""
+
+    def log_likelihood(trial: Calibration) -> float:
+        return np.log(trial.probabilities(logits, counts)[np.arange(len(truth)), truth]).sum()
+
+    grid = product(np.geomspace(0.25, 16, 13), np.linspace(0, 1, 5), (0.001, 0.01, 0.03, 0.1))
+    best = max((Calibration(*settings) for settings in grid), key=log_likelihood)
+    # New words in a known language lower the familiarity a little, and an unknown script lowers it
+    # to almost nothing, so the line is drawn at half of what is usual.
+    usual_familiarity = np.median(familiarity[counts >= np.median(counts)])
+    return replace(best, min_familiarity=usual_familiarity / 2)

@@ -87,9 +87,19 @@ def test_languages_of_unseen_texts_are_found_and_kept(spark, language_model):
     assert found.where("lang_pred != lang OR rejected").collect() == []
 
 
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    truth = list(SYLLABLES) * 100
+    labels = [truth[n - 1] if n % 14 == 0 else lang for n, lang in enumerate(truth)]
+    rows = [(sentence(lang, n, 100), labels[n], lang) for n, lang in enumerate(truth)]
+    docs = small_table(spark, rows, "text string, lang string, truth string")
+    found = identify_languages(docs, fit_languages(docs, steps=4_000))
+    assert found.where("lang_pred != truth OR rejected").collect() == []
+
+
 def test_scores_of_very_short_texts_are_calibrated(spark, language_model):
     rows = [(sentence(lang, n + 100, 1 + n % 2), lang) for lang in SYLLABLES for n in range(700)]
-    found = identify_languages(small_table(spark, rows, "text string, lang string"), language_model)
+    docs = small_table(spark, rows, "text string, lang string")
+    found = identify_languages(docs, language_model, min_score=0.8)
     table = found.selectExpr("score", "rejected", "lang = lang_pred AS right").toPandas()
     assert table.score.mean() == pytest.approx(table.right.mean(), abs=0.06)
     assert table[table.rejected].right.mean() < 0.7 < 0.9 < table[~table.rejected].right.mean()
