@@ -35,8 +35,6 @@ from rallyframe.sources.workspace import scratch_scope
 
 # In a tile, a set takes one place for every so many shingles.
 _SHINGLES_PER_PLACE = 4096
-# Points are small, so a tile without the sets can hold more of them.
-_POINTS_PER_PLACE = 2
 
 
 def near_duplicates(
@@ -69,7 +67,7 @@ def near_duplicates(
         nodes = stored(first_rows(sets.where("digest IS NOT NULL"), ["digest"], order))
 
         placed = _join_neighbours(nodes, percent, tile_size)
-        visits = _search_open_groups(nodes, placed, percent, _POINTS_PER_PLACE * tile_size)
+        visits = _search_open_groups(nodes, placed, percent, tile_size)
         merged = connected_components(_verify_visits(nodes, placed, visits, percent, tile_size))
         verdicts = keep(_name_components(sets, nodes, _relabel(placed, merged)))
     return corpus.restore(corpus.rows.join(verdicts, "row"), *verdicts.columns[1:])
