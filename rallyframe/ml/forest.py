@@ -76,18 +76,20 @@ def bootstrap(design: Design, trees: int, seed: int) -> DataFrame:
     )
     tables = ", ".join(_poisson_limits(mean) for mean in range(1, _FEW_COPIES + 1))
     limits = f"from_json('[{tables}]', 'array<array<double>>')[copies - 1]"
-    normal = f"sqrt(-2 * ln({first})) * cos(2 * pi() * {second})"
-    weight = f"""IF(copies <= {_FEW_COPIES}, size(filter({limits}, limit -> limit < {first})),
+    normal = f"sqrt(-2 * ln(chance)) * cos(2 * pi() * {second})"
+    weight = f"""IF(copies <= {_FEW_COPIES}, size(filter({limits}, limit -> limit < chance)),
                     bigint(rint(copies + sqrt(copies) * {normal})))"""
     low, high = design.label_range
     unit = 2.0 ** (math.frexp(high - low)[1] - _LABEL_BITS)
     return (
         with_enough_tasks(_single_precision(design.rows))
         .selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree", "'' AS node")
-        .selectExpr("*", f"explode(array({weight})) AS weight")
+        .selectExpr("*", f"{first} AS chance")
+        # A generator keeps the filter from computing the weight a second time.
+        .selectExpr("*", f"explode_outer(array({weight})) AS weight")
         .where("weight > 0")
         .withColumn("units", F.expr(f"bigint(rint((label - {double(low)}) / {double(unit)}))"))
-        .drop("key", "copies", "fold")
+        .drop("key", "copies", "fold", "chance")
     )
 
 
