@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rallyframe.llm import ragged
+from rallyframe.llm.parcels import PARCELS, Route
 from rallyframe.llm.text import text_or_empty
 from rallyframe.sources.workspace import materialize
 
 BLOCK_BYTES = 2**23
-PARCELS = "receiver int, sender int, columns array<binary>"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,7 +62,8 @@ class Corpus:
         total = self.rows.agg(F.sum("bytes")).first()[0] or 0
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         small_blocks = min(partitions, math.ceil(32 * total / block_bytes))
-        self.buckets = Buckets(max(1, math.ceil(total / block_bytes), small_blocks))
+        count = max(1, math.ceil(total / block_bytes), small_blocks)
+        self.buckets = Buckets(count, Route.between(count))
 
     def _field(self, place: int) -> str:
         name = self.columns[place].lower()
@@ -85,7 +86,10 @@ class Corpus:
 
 @dataclass(frozen=True)
 class Buckets:
+    """Equal ranges of hashes, and the route that parcels take between them and the blocks."""
+
     count: int
+    route: Route
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """Each hash's bucket, which its upper half decides."""
@@ -97,7 +101,7 @@ class Buckets:
 
     def counts(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """How often the corpus holds each of a block's hashes, by `Blocks.count_hashes`."""
-        buckets, keys, counts = unpack(answers, np.uint32, np.uint32)
+        buckets, keys, counts = self.route.unpack(answers, np.uint32, np.uint32)
         return look_up(self.shorten(hashes), buckets.astype(np.uint64) << 32 | keys, counts, 1)
 
 
@@ -116,7 +120,7 @@ class Blocks:
     ) -> DataFrame:
         """Apply ``compute`` to each block and the parcels that are addressed to it."""
         blocks = self.rows.groupBy("block")
-        return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(compute, schema)
+        return blocks.cogroup(self.buckets.route.deliver(answers)).applyInArrow(compute, schema)
 
     def count_hashes(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Parcels that tell each block the counts of those of its hashes that are not unique.
@@ -124,57 +128,32 @@ class Blocks:
         Only 32 bits of a hash travel beside its bucket. The few hashes that agree in both are
         counted together, so a count can be too high, but it is never too low and always the same.
         """
-        buckets = self.buckets
+        buckets, route = self.buckets, self.buckets.route
 
         def ask(block: pa.Table) -> pa.Table:
             keys = np.sort(buckets.shorten(hashes_of(block)))
             runs = ragged.run_offsets(keys)
             keys, counts = keys[runs[:-1]], np.diff(runs).astype(np.uint32)
-            return pack(block["block"], keys >> 32, keys.astype(np.uint32), counts)
+            return route.pack(block["block"], keys >> 32, keys.astype(np.uint32), counts)
 
         def answer(parcels: pa.Table) -> pa.Table:
-            blocks, keys, counts = unpack(parcels, np.uint32, np.uint32)
+            blocks, keys, counts = route.unpack(parcels, np.uint32, np.uint32)
             numbered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
             order, runs = numbered.astype(np.uint32), ragged.run_offsets(numbered >> 32)
             totals = np.minimum(ragged.sums(counts[order], runs), np.iinfo(np.uint32).max)
             counts = np.empty_like(counts)
             counts[order] = np.repeat(totals, np.diff(runs))
             shared = counts > 1
-            return pack(parcels["receiver"], blocks[shared], keys[shared], counts[shared])
+            return route.pack(parcels["receiver"], blocks[shared], keys[shared], counts[shared])
 
         questions = self.rows.groupBy("block").applyInArrow(ask, PARCELS)
-        return questions.groupBy("receiver").applyInArrow(answer, PARCELS)
+        return route.deliver(questions).applyInArrow(answer, PARCELS)
 
 
 def texts_of(block: pa.Table) -> pa.Array:
     return block["text"].combine_chunks().fill_null("")
 
 
-def pack(group: pa.ChunkedArray, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """Parcels from the group with this key column, one for each run of equal receivers."""
-    runs = ragged.run_offsets(receivers)
-    count, width = len(runs) - 1, len(columns)
-    by_column = pa.concat_arrays([ragged.to_binaries(column, runs) for column in columns])
-    by_parcel = by_column.take(np.arange(count * width).reshape(width, count).T.reshape(-1))
-    return pa.table(
-        {
-            "receiver": receivers[runs[:-1]].astype(np.int32),
-            "sender": np.full(count, group[0].as_py(), np.int32),
-            "columns": ragged.to_lists(by_parcel, width * np.arange(count + 1)),
-        }
-    )
-
-
-def unpack(parcels: pa.Table, *types: type) -> list[np.ndarray]:
-    """Each entry's sender, followed by the columns that `pack` was given."""
-    lists, columns = parcels["columns"].combine_chunks(), []
-    for place, kind in enumerate(types):
-        data, offsets = ragged.to_bytes(pc.list_element(lists, place))
-        columns.append(data.view(kind))
-    entries = np.diff(offsets) // columns[-1].itemsize
-    return [np.repeat(parcels["sender"].to_numpy(), entries), *columns]
-
-
 def look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:
     places = pc.index_in(wanted, pa.array(keys)).fill_null(len(keys)).to_numpy()
     return np.append(values, values.dtype.type(default))[places]

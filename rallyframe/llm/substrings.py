@@ -19,17 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rallyframe.llm import ragged
-from rallyframe.llm.corpus import (
-    BLOCK_BYTES,
-    PARCELS,
-    Buckets,
-    Corpus,
-    look_up,
-    pack,
-    texts_of,
-    unpack,
-)
+from rallyframe.llm.corpus import BLOCK_BYTES, Buckets, Corpus, look_up, texts_of
 from rallyframe.llm.hashing import hash_windows, mix
+from rallyframe.llm.parcels import PARCELS, Route
 from rallyframe.llm.recompression import window_symbols
 from rallyframe.llm.text import Words, chunk_slices
 
@@ -55,12 +47,12 @@ def remove_repeated_passages(
     if width < 1:
         raise ValueError("A window has at least one word")
     corpus = Corpus(docs, block_bytes)
-    blocks = corpus.blocks("doc_id", "others")
+    blocks, route = corpus.blocks("doc_id", "others"), corpus.buckets.route
     shared = blocks.count_hashes(partial(_symbol_occurrences, width))
     suspects = blocks.map_with(shared, partial(_suspects, width, corpus.buckets), PARCELS)
-    repeats = suspects.groupBy("receiver").applyInArrow(_earliest_holders, PARCELS)
+    repeats = route.deliver(suspects).applyInArrow(lambda own: _first_holders(route, own), PARCELS)
     fields = StructType.fromDDL(_RESULTS).add(corpus.rows.schema["others"])
-    cut = blocks.map_with(repeats, partial(_cut, width), fields)
+    cut = blocks.map_with(repeats, partial(_cut, width, route), fields)
     return corpus.restore(cut, "n_words", "n_removed", "removed")
 
 
@@ -89,8 +81,8 @@ def _suspects(width: int, buckets: Buckets, block: pa.Table, shared: pa.Table) -
     parts = []
     for words, starts, holders, symbols in _recompressed(block, width):
         totals = np.insert(np.cumsum(words), 0, 0)
-        routes = buckets.of(mix(totals[starts + width] - totals[starts])).astype(np.int32)
-        parts.append((symbols, routes, hash_windows(words, width)[starts], holders))
+        owners = buckets.of(mix(totals[starts + width] - totals[starts])).astype(np.int32)
+        parts.append((symbols, owners, hash_windows(words, width)[starts], holders))
     symbols, *columns = map(np.concatenate, zip(*parts, strict=True))
     stretches = ragged.run_offsets(symbols)
     suspect = np.repeat(buckets.counts(symbols[stretches[:-1]], shared) > 1, np.diff(stretches))
@@ -100,24 +92,24 @@ def _suspects(width: int, buckets: Buckets, block: pa.Table, shared: pa.Table) -
         .aggregate([("doc_id", "min"), ("doc_id", "max")])
         .sort_by("bucket")
     )
-    routes, prints, first, last = (column.to_numpy() for column in distinct.columns)
+    owners, prints, first, last = (column.to_numpy() for column in distinct.columns)
     # The last id travels as its difference from the first, which is mostly zero.
-    return pack(block["block"], routes, prints, first, last - first)
+    return buckets.route.pack(block["block"], owners, prints, first, last - first)
 
 
-def _earliest_holders(parcels: pa.Table) -> pa.Table:
+def _first_holders(route: Route, parcels: pa.Table) -> pa.Table:
     """Tell the blocks that hold a window in a later document which document had it first."""
-    blocks, prints, first, later = unpack(parcels, np.uint64, np.int64, np.int64)
+    blocks, prints, first, later = route.unpack(parcels, np.uint64, np.int64, np.int64)
     distinct = pa.array(prints).dictionary_encode()
     numbers = distinct.indices.to_numpy()
     earliest = np.full(len(distinct.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(earliest, numbers, first)
     late = first + later > earliest[numbers]
-    return pack(parcels["receiver"], blocks[late], prints[late], earliest[numbers[late]])
+    return route.pack(parcels["receiver"], blocks[late], prints[late], earliest[numbers[late]])
 
 
-def _cut(width: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
-    _, prints, earliest = unpack(repeats, np.uint64, np.int64)
+def _cut(width: int, route: Route, block: pa.Table, repeats: pa.Table) -> pa.Table:
+    _, prints, earliest = route.unpack(repeats, np.uint64, np.int64)
     words, limits = Words(texts_of(block)), np.iinfo(np.int64)
     starts, docs = words.window_starts(width), ragged.owners(words.offsets)
     earliest = look_up(hash_windows(words.hashes(), width)[starts], prints, earliest, limits.max)
