@@ -1,5 +1,6 @@
 """Training rows packed into bounded NumPy blocks that stay on the executors between passes."""
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -42,9 +43,19 @@ def _pack_block(pack: Callable, table: pa.Table) -> pa.Table:
     return pa.table(_row(table.column("_block")[0].as_py(), pack(rows)))
 
 
+def _settle_worker() -> None:
+    """Exempt what a worker has imported from garbage collection, once in its life.
+
+    A worker collects after every task, and walking its modules takes longer than a block's pass.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _reduce_partition(
     measure: Callable, combine: Callable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    _settle_worker()
     results = (measure(value) for batch in batches for value in unpack(batch))
     first = next(results, None)
     if first is not None:
