@@ -37,6 +37,25 @@ def _moved(start: np.ndarray, direction: np.ndarray, length: np.ndarray) -> np.n
     return start + length * direction
 
 
+def _trial_point(
+    shares: np.ndarray, point: np.ndarray, scale: np.ndarray, *basis: np.ndarray
+) -> np.ndarray:
+    return _moved(point, _mixed(shares, *basis), scale)
+
+
+def _next_state(
+    shares: np.ndarray, better: np.ndarray, unscaled_gradient: np.ndarray, *state: np.ndarray
+) -> list[np.ndarray]:
+    """The point, the scale and the basis after a trial, which the fits in ``better`` accept."""
+    point, scale, *history, gradient = state
+    move, trial_gradient = _mixed(shares, *history, gradient), unscaled_gradient * scale
+    # Even a step that is turned down tells the curvature along it.
+    history = [*history, move, trial_gradient - gradient][-2 * _REMEMBERED_STEPS :]
+    choose = partial(np.where, better[:, None])
+    point = choose(_moved(point, move, scale), point)
+    return [point, scale, *history, choose(trial_gradient, gradient)]
+
+
 def _direction(products: np.ndarray) -> np.ndarray:
     """The quasi-Newton step as shares of a basis of (move, gradient change) pairs and the gradient.
 
@@ -76,37 +95,25 @@ def lbfgs(
     ``objective`` gives each fit's loss and the gradient. ``scale`` is each weight's natural step
     length, which lets rare and frequent players converge alike. ``is_done`` judges each fit by its
     losses so far and the length of its scaled gradient.
-    """
-
-    def evaluate(point: Array) -> tuple[np.ndarray, Array]:
-        loss, gradient = objective(point)
-        return loss, space.map(np.multiply, gradient, scale)
 
-    point, (loss, gradient) = start, evaluate(start)
-    losses, history = [loss], []
-    length, done = np.ones(len(loss)), np.zeros(len(loss), bool)
+    The point, the scale and the basis are kept together, so a step joins them to just one array.
+    """
+    loss, gradient = objective(start)
+    point, scale, *basis = space.map_together(lambda p, s, g: [p, s, g * s], start, scale, gradient)
+    losses, length, done = [loss], np.ones(len(loss)), np.zeros(len(loss), bool)
     for _ in range(max_passes):
-        basis = [*history, gradient]
         products = space.sum(_inner_products, *basis)
         done |= is_done(losses, np.sqrt(products[:, -1, -1]))
         if done.all():
             break
         shares = np.stack([_direction(fit) for fit in products]) * (length * ~done)[:, None]
-        move = space.map(partial(_mixed, shares), *basis)
-        trial = space.map(_moved, point, move, scale)
-        trial_loss, trial_gradient = evaluate(trial)
+        trial = space.map(partial(_trial_point, shares), point, scale, *basis)
+        trial_loss, gradient = objective(trial)
 
-        # Even a step that is turned down tells the curvature along it.
-        change = space.map(np.subtract, trial_gradient, gradient)
-        history = [*history, move, change][-2 * _REMEMBERED_STEPS :]
         slope = (shares * products[:, -1]).sum(axis=1)
         better = trial_loss <= loss + _SUFFICIENT_DECREASE * slope + _LOSS_NOISE * np.abs(loss)
-        if better.all():
-            point, gradient = trial, trial_gradient
-        elif better.any():
-            choose = partial(np.where, better[:, None])
-            point = space.map(choose, trial, point)
-            gradient = space.map(choose, trial_gradient, gradient)
+        advance = partial(_next_state, shares, better)
+        point, scale, *basis = space.map_together(advance, gradient, point, scale, *basis)
         loss = np.where(better, trial_loss, loss)
         losses.append(loss)
         length = np.where(better, 1.0, length / 2)

@@ -9,6 +9,7 @@ Blocks are tuples whose first entry is the sorted places they use; every place i
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -60,6 +61,10 @@ class BroadcastWeights:
         """Apply a function that treats each place on its own."""
         return function(*arrays)
 
+    def map_together(self, function: Callable, *arrays: np.ndarray) -> list[np.ndarray]:
+        """Like `map`, for a function that returns several arrays that will be read together."""
+        return list(function(*arrays))
+
     def sum(self, function: Callable, *arrays: np.ndarray) -> np.ndarray:
         """Add up a small result that the function computes from any share of the places."""
         step = math.ceil(_VALUES_PER_STEP / arrays[0][0].size)
@@ -98,14 +103,15 @@ class BroadcastWeights:
 
 @dataclass(frozen=True)
 class TableArray:
-    """An array as a ``(place, weights)`` table, with the shape of one place's weights."""
+    """An array as one column of a table by ``place``, with the shape of one place's weights."""
 
     stored: DataFrame
     shape: tuple[int, ...]
+    column: str = "weights"
 
     @property
     def frame(self) -> DataFrame:
-        return self.stored.where("place >= 0")
+        return self.stored.where("place >= 0").selectExpr("place", f"{self.column} AS weights")
 
 
 class TableWeights:
@@ -136,15 +142,27 @@ class TableWeights:
         return self.from_table(frame, fill(np.arange(1)).shape[1:])
 
     def map(self, function: Callable, *arrays: TableArray) -> TableArray:
-        frame = self._apply(lambda places, *parts: _batch(places, function(*parts)), arrays)
-        return self.from_table(frame, self._trial(function, arrays).shape[1:])
+        return self.map_together(lambda *parts: [function(*parts)], *arrays)[0]
+
+    def map_together(self, function: Callable, *arrays: TableArray) -> list[TableArray]:
+        """The results are columns of one table, so that reading them together takes no join."""
+        trials = enumerate(self._trial(function, arrays))
+        shapes = {f"result{number}": trial.shape[1:] for number, trial in trials}
+
+        def results(places: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([places, *map(to_lists, function(*parts))], ["place", *shapes])
+
+        schema = ", ".join(["place bigint", *[f"{name} array<double>" for name in shapes]])
+        stored = self._tables.store(self._apply(results, arrays, schema))
+        return [TableArray(stored, shape, name) for name, shape in shapes.items()]
 
     def sum(self, function: Callable, *arrays: TableArray) -> np.ndarray:
         def entries(_: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
             result = np.reshape(function(*parts), (-1, 1))
             return _batch(np.arange(len(result)), result)
 
-        summed = self._sum_by_place(self._apply(entries, arrays), 1).toArrow().sort_by("place")
+        shares = self._apply(entries, arrays, _TABLE_SCHEMA)
+        summed = self._sum_by_place(shares, 1).toArrow().sort_by("place")
         return from_lists(summed, "weights", ()).reshape(np.shape(self._trial(function, arrays)))
 
     def scan(self, kernel: Kernel, weights: TableArray) -> tuple[np.ndarray, TableArray]:
@@ -177,11 +195,11 @@ class TableWeights:
         return TableArray(self._tables.store(table), shape)
 
     @staticmethod
-    def _trial(function: Callable, arrays: tuple[TableArray, ...]) -> np.ndarray:
+    def _trial(function: Callable, arrays: tuple[TableArray, ...]) -> np.ndarray | list:
         return function(*[np.ones((1, *array.shape)) for array in arrays])
 
     @staticmethod
-    def _apply(function: Callable, arrays: tuple[TableArray, ...]) -> DataFrame:
+    def _apply(function: Callable, arrays: tuple[TableArray, ...], schema: str) -> DataFrame:
         shapes = {f"array{number}": array.shape for number, array in enumerate(arrays)}
 
         def applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +207,11 @@ class TableWeights:
                 parts = [from_lists(batch, name, shape) for name, shape in shapes.items()]
                 yield function(vector(batch, "place", np.int64), *parts)
 
-        frames = [array.frame.toDF("place", name) for name, array in zip(shapes, arrays)]
-        return reduce(lambda a, b: a.join(b, "place"), frames).mapInArrow(applied, _TABLE_SCHEMA)
+        columns = defaultdict(lambda: ["place"])
+        for name, array in zip(shapes, arrays):
+            columns[array.stored].append(f"{array.column} AS {name}")
+        frames = [table.where("place >= 0").selectExpr(*own) for table, own in columns.items()]
+        return reduce(lambda a, b: a.join(b, "place"), frames).mapInArrow(applied, schema)
 
     @staticmethod
     def _sum_by_place(frame: DataFrame, width: int) -> DataFrame:

@@ -11,6 +11,7 @@ from rallyframe.ml.layers import ACTIVATIONS
 from rallyframe.ml.network import NeuralNetwork, _Epochs, squared_error
 from rallyframe.ml.persistence import save_and_reload
 from rallyframe.ml.sgd import SGDRegression
+from rallyframe.ml.solvers import optimize
 from rallyframe.plans.models import SET_CATEGORIES
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
@@ -119,6 +120,25 @@ def test_a_pass_over_weight_tables_moves_no_rows(design, several_blocks, monkeyp
     assert "weights" in shuffled and "payload" not in shuffled
 
 
+def test_joins_of_weight_tables_do_not_grow_with_the_history(rows, design, monkeypatch):
+    network = NeuralNetwork("y", SET_CATEGORIES, hidden_units=2, max_iterations=4)
+    monkeypatch.setattr(optimize, "_REMEMBERED_STEPS", 2)
+    expected = network.fit_design(design).transform(rows)
+    joins, apply = {}, weights.TableWeights._apply
+
+    def watched(function, arrays, schema):
+        applied = apply(function, arrays, schema)
+        planned = applied._jdf.queryExecution().optimizedPlan().toString()
+        joins[len(arrays)] = max(planned.count("Join Inner"), joins.get(len(arrays), 0))
+        return applied
+
+    monkeypatch.setattr(weights, "MOST_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(weights.TableWeights, "_apply", staticmethod(watched))
+    assert_same_rows(network.fit_design(design).transform(rows), expected)
+    # With a full history, the products read five arrays, the trial seven and the update eight.
+    assert max(joins) == 8 and [joins[5], joins[7], joins[8]] == [0, 0, 1]
+
+
 def test_unknown_settings_are_refused():
     with pytest.raises(ValueError, match="solver"):
         NeuralNetwork("y", SET_CATEGORIES, solver="newton")
