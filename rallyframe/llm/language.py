@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyframe.llm.sampling import sample_texts
+from rallyframe.llm.sampling import keep_back, sample_texts
 from rallyframe.llm.subwords import CHUNK_BYTES, Subwords, softmax, train
 from rallyframe.llm.text import text_or_empty, with_computed
 
@@ -19,7 +19,6 @@ SUBWORDS = Subwords(shortest=2, longest=4, bucket_bits=19)
 # Texts are cut into passages of these many words, so that short texts are learned and calibrated.
 _TRAINING_WORDS = (4, 16, 64)
 _CALIBRATION_WORDS = (1, 2, 4, 8, 16, 32, 128)
-_CALIBRATE_ON_ONE_IN = 5
 # Beyond this many subwords a text counts as no more evidence, or mixed texts would seem certain.
 _FULL_EVIDENCE = 500
 
@@ -72,10 +71,7 @@ def fit_languages(
     sample = sample_texts(examples, max_rows, max_bytes)
     names, classes = np.unique(sample["label"].to_pylist(), return_inverse=True)
     languages = tuple(map(str, names)) or (UNDETERMINED,)
-    kept_back = np.zeros(len(sample), bool)
-    for language in range(len(names)):
-        own = np.flatnonzero(classes == language)
-        kept_back[own[_CALIBRATE_ON_ONE_IN - 1 :: _CALIBRATE_ON_ONE_IN]] = True
+    kept_back = keep_back(classes)
 
     def passages(chosen: np.ndarray, lengths: tuple[int, ...]) -> tuple[pa.Array, np.ndarray]:
         return _passages(sample["text"].filter(chosen).to_pylist(), classes[chosen], lengths)

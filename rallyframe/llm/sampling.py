@@ -9,6 +9,7 @@ from rallyframe.sources.tables import collect_bounded, small_table
 
 _MOST_LABELS = 4096
 _DRAWS = 2**53
+_KEEP_BACK_ONE_IN = 5
 
 
 def _with_turn(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
@@ -46,3 +47,12 @@ def sample_texts(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table
     last_turn = float(turns[np.cumsum(sizes) <= max_bytes].max(initial=-1))
     chosen = drawn.where(F.col("turn") <= last_turn).distinct()
     return chosen.toArrow().sort_by("turn").select(["text", "label"])
+
+
+def keep_back(classes: np.ndarray) -> np.ndarray:
+    """True for every fifth example of each class, on which a model of the others is calibrated."""
+    kept_back = np.zeros(len(classes), bool)
+    for label in np.unique(classes):
+        own = np.flatnonzero(classes == label)
+        kept_back[own[_KEEP_BACK_ONE_IN - 1 :: _KEEP_BACK_ONE_IN]] = True
+    return kept_back

@@ -99,6 +99,11 @@ class BagClassifier:
         """The embeddings after the output layer, which commutes with averaging and is narrower."""
         return np.asfortranarray(self.embeddings @ self.output)
 
+    def logits(self, texts: pa.Array) -> np.ndarray:
+        table, chunks = self.bucket_logits(), chunk_slices(texts, CHUNK_BYTES)
+        means = [self.subwords.average(texts[chunk], table)[0] for chunk in chunks]
+        return np.concatenate(means) + self.bias
+
 
 def train(
     subwords: Subwords,

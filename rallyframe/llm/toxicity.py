@@ -1,15 +1,23 @@
 """Scoring documents for toxicity with a bag of subword embeddings."""
 
+from dataclasses import replace
+from itertools import product
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyframe.llm.sampling import sample_ids, sample_texts
+from rallyframe.llm.sampling import keep_back, sample_ids, sample_texts
 from rallyframe.llm.subwords import CHUNK_BYTES, BagClassifier, Subwords, softmax, train
 from rallyframe.llm.text import text_or_empty, with_computed
 
 SUBWORDS = Subwords(shortest=3, longest=6, bucket_bits=20)
 
+# The factors that calibration tries on the logits, and the shares of labels that may be random.
+_SHARPNESSES = np.geomspace(0.25, 4, 9)
+_LABEL_NOISES = (0.001, 0.01, 0.03, 0.1)
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -27,6 +35,10 @@ def fit_toxicity(
     half of them toxic if there are enough. Null labels and labels without a document are ignored,
     repeated examples count once, and a document labelled both ways counts as toxic. Without any
     example, every text scores 0.5.
+
+    How sure the fitted model is depends on its steps and on the texts' lengths. A trial fit without
+    a fifth of the sample therefore sets the scale of the logits, so that a score is a probability
+    at the sample's share of toxic texts.
     """
     known = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -39,7 +51,24 @@ def fit_toxicity(
     examples = texts.join(F.broadcast(sample_ids(known, max_rows)), "doc_id").drop("doc_id")
     sample = sample_texts(examples, max_rows, max_bytes)
     chosen, classes = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    return train(SUBWORDS, chosen, classes, 2, dimension, steps, rate, seed)
+    settings, sharpness = (2, dimension, steps, rate, seed), 1.0
+    if (kept_back := keep_back(classes)).any():
+        trial = train(SUBWORDS, chosen.filter(~kept_back), classes[~kept_back], *settings)
+        sharpness = calibrate(trial.logits(chosen.filter(kept_back)), classes[kept_back])
+    model = train(SUBWORDS, chosen, classes, *settings)
+    return replace(model, output=sharpness * model.output, bias=sharpness * model.bias)
+
+
+def calibrate(logits: np.ndarray, truth: np.ndarray) -> float:
+    """The factor under which unseen texts' logits best explain their labels, a few being wrong."""
+
+    def log_likelihood(trial: tuple[float, float]) -> float:
+        sharpness, noise = trial
+        chances = softmax(sharpness * logits)[np.arange(len(truth)), truth]
+        # The last term is a prior, which keeps the factor near 1 when the texts are few.
+        return np.log((1 - noise) * chances + noise / 2).sum() - np.log(sharpness) ** 2 / 2
+
+    return float(max(product(_SHARPNESSES, _LABEL_NOISES), key=log_likelihood)[0])
 
 
 def score_toxicity(docs: DataFrame, model: BagClassifier, threshold: float = 0.7) -> DataFrame:

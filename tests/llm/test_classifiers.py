@@ -10,7 +10,7 @@ import pytest
 from rallyframe.llm.language import fit_languages, identify_languages
 from rallyframe.llm.sampling import sample_texts
 from rallyframe.llm.subwords import Subwords
-from rallyframe.llm.toxicity import fit_toxicity, score_toxicity
+from rallyframe.llm.toxicity import calibrate, fit_toxicity, score_toxicity
 from rallyframe.sources.tables import small_table
 from tests.llm.support import ODD_DOCS, documents, with_clashing_columns
 
@@ -56,6 +56,16 @@ def test_unseen_texts_and_misspellings_are_told_apart(spark, toxicity_model):
     assert [row.predicted for row in scored] == [int(bool(word)) for word in extras]
 
 
+@pytest.mark.parametrize("sharpness", [0.5, 1, 2])
+def test_calibration_finds_the_scale_of_the_logits_despite_wrong_labels(sharpness):
+    chance = np.random.default_rng(0)
+    logits = chance.normal(0, 3, 20_000)
+    toxic = chance.random(len(logits)) < 1 / (1 + np.exp(-sharpness * logits))
+    toxic[::70] ^= True
+    found = calibrate(np.column_stack([np.zeros(len(logits)), logits]), toxic.astype(int))
+    assert found == pytest.approx(sharpness)
+
+
 def test_the_end_of_a_long_text_counts(spark, toxicity_model):
     clean = sentence("aa", 1_000, 400_000)
     docs = documents(spark, [(0, clean), (1, clean + " snivwit" * 12_000)])
