@@ -5,23 +5,23 @@ its vector is null, empty, zero or has a null or non-finite component. An id cou
 smallest of its vectors. Shorter vectors are filled up with zeros. Other columns are ignored.
 """
 
-import math
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallyframe.llm import ragged
 from rallyframe.llm.corpus import stored
-from rallyframe.llm.routing import Router, fit_router
+from rallyframe.llm.routing import Router, RoutingTree, fit_router
 from rallyframe.llm.text import with_computed
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_CELL = ("partition", "shard", "batch")
 _SCORES_AT_ONCE = 2**20
-_LEAST_SAMPLE_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -29,32 +29,61 @@ class VectorIndex:
     """All vectors, stored with their ``partition``, and how many lie in each."""
 
     rows: DataFrame
-    router: Router
+    router: RoutingTree
     sizes: np.ndarray
     dimension: int
 
 
 def build_index(
-    vectors: DataFrame, partitions: int = 64, max_sample: int = 8_192, seed: int = 0
+    vectors: DataFrame,
+    parts: int = 64,
+    partition_rows: int = 8_192,
+    max_sample: int = 8_192,
+    seed: int = 0,
 ) -> VectorIndex:
-    """Learn up to so many partitions from at most ``max_sample`` vectors, and index all rows."""
+    """Index all rows, in partitions whose number grows with them.
+
+    One router cuts the space into up to so many ``parts``. Each part with over ``partition_rows``
+    is then cut into partitions of at most about that size, by a router that a task fits for it.
+    Every router learns from at most ``max_sample`` vectors and has a partition for every 32 of
+    them at most. That bounds the routers' size, and the partitions at 16,384 by default.
+    """
     usable = stored(_usable(vectors))
     count, longest = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     dimension = longest or 1
-    drawn = _matrix(_sample(usable, count, max_sample, seed)["embedding"], dimension)
-    # Copies would be each other's only neighbours, and no partition could part them.
-    sample = np.unique(drawn, axis=0)
-    most = max(1, min(partitions, len(sample) // _LEAST_SAMPLE_PER_PARTITION))
-    router = fit_router(sample, most.bit_length() - 1, seed)
+    sample = _matrix(_sample(usable, count, max_sample, seed)["embedding"], dimension)
+    top = fit_router(sample, parts, seed)
+    index = _assign(usable, RoutingTree(top, {}), dimension)
+    if index.sizes.max() <= partition_rows:
+        return index
+    below = _divide_crowded_parts(index, partition_rows, max_sample, seed)
+    return _assign(usable, RoutingTree(top, below), dimension)
+
 
+def _assign(usable: DataFrame, router: RoutingTree, dimension: int) -> VectorIndex:
     def assign(lists: pa.ListArray) -> dict:
-        return {"partition": router.logits(_matrix(lists, dimension)).argmax(axis=1)}
+        return {"partition": router.assign(_matrix(lists, dimension))}
 
     rows = stored(with_computed(usable, assign, "partition int", F.col("embedding")))
-    sizes = np.zeros(router.partitions, int)
-    for partition, size in rows.groupBy("partition").count().collect():
-        sizes[partition] = size
-    return VectorIndex(rows, router, sizes, dimension)
+    return VectorIndex(rows, router, _counts(rows, router.partitions), dimension)
+
+
+def _divide_crowded_parts(
+    index: VectorIndex, partition_rows: int, max_sample: int, seed: int
+) -> dict[int, Router]:
+    sizes, dimension = index.sizes, index.dimension
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        part = drawn["partition"][0].as_py()
+        sample = drawn.sort_by([("draw", "ascending"), ("vec_id", "ascending")])[:max_sample]
+        needed = 1 << int((sizes[part] - 1) // partition_rows).bit_length()
+        router = fit_router(_matrix(sample["embedding"], dimension), needed, seed)
+        return pa.table({"part": [part], "weights": [pickle.dumps(vars(router))]})
+
+    crowded = _with_figures(index.rows, size=sizes).where(F.col("size") > partition_rows)
+    drawn = crowded.withColumn("draw", _draw(F.col("size"), seed)).where(F.col("draw") < max_sample)
+    fitted = drawn.groupBy("partition").applyInArrow(fit, "part bigint, weights binary")
+    return {part: Router(**pickle.loads(weights)) for part, weights in fitted.collect()}
 
 
 def recall_by_probes(
@@ -94,42 +123,70 @@ def search(
     double precision. Ties go to the smaller id. A query probes further partitions if the first
     ``probes`` hold too few rows, so it gets fewer than ``k`` only if the index has no more.
 
-    A crowded partition is split into shards and the queries into batches, both of about
-    ``block_rows``. A task compares one shard with one batch, and only its best rows go on.
+    A crowded partition is split into shards, and the queries that probe it into batches, both of
+    about ``block_rows``. A task compares one shard with one batch, and only its best rows go on. A
+    row therefore travels once per batch of its own partition, and not at all if no query probes it.
     """
     router, sizes, dimension = index.router, index.sizes, index.dimension
-    shard_counts = -(-sizes // block_rows)
-    first_shards = ragged.offsets_of(shard_counts)[:-1]
 
     def route(lists: pa.ListArray) -> dict:
         ranking = router.ranking(_matrix(lists, dimension))
         rows_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
         probed = (np.arange(router.partitions) < probes) | (rows_before <= k)
-        counts = shard_counts[ranking] * probed
-        shards = ragged.ranges(first_shards[ranking[probed]], counts[probed])
-        return {"shards": ragged.to_lists(shards, ragged.offsets_of(counts.sum(axis=1)))}
+        return {"probed": ragged.to_lists(ranking[probed], ragged.offsets_of(probed.sum(axis=1)))}
 
     def rerank(asking: pa.Table, held: pa.Table) -> pa.Table:
         return pa.table(_nearest(asking, held, dimension, k)[0])
 
-    queries = stored(_usable(queries))
-    batches = max(1, math.ceil(queries.count() / block_rows))
-    routed = with_computed(queries, route, "shards array<bigint>", F.col("embedding")).select(
-        *queries.columns,
-        F.explode("shards").alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(batches)).alias("batch"),
-    )
-    first, count = (F.lit(own.tolist())[F.col("partition")] for own in (first_shards, shard_counts))
-    sharded = index.rows.select(
-        *queries.columns,
-        (first + F.pmod(F.xxhash64("vec_id"), count)).alias("shard"),
-        F.expr(f"explode(sequence(0L, {batches - 1}L)) AS batch"),
+    at_once = dimension * max(1, _SCORES_AT_ONCE // router.partitions)
+    routed = stored(
+        with_computed(_usable(queries), route, "probed array<int>", F.col("embedding"), at_once)
     )
-    cells = routed.groupBy("shard", "batch").cogroup(sharded.groupBy("shard", "batch"))
-    ranked = _ranked(cells.applyInArrow(rerank, _FOUND), k)
+    visits = routed.selectExpr("vec_id", "embedding", "explode(probed) AS partition")
+    asking, held = (side.groupBy(*_CELL) for side in deal_to_cells(index, visits, block_rows))
+    ranked = _ranked(asking.cogroup(held).applyInArrow(rerank, _FOUND), k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def deal_to_cells(
+    index: VectorIndex, visits: DataFrame, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The queries' visits to partitions, and the indexed rows, once for each cell that needs them.
+
+    A visit meets each row of its partition in exactly one cell.
+    """
+    visitors = _counts(visits, index.router.partitions)
+    counts = {"shard": -(-index.sizes // block_rows), "batch": -(-visitors // block_rows)}
+
+    def deal(rows: DataFrame, to_one: str, to_each: str) -> DataFrame:
+        met = _with_figures(rows, **counts).where("shard > 0 AND batch > 0")
+        return met.selectExpr(
+            *("vec_id", "embedding", "partition"),
+            f"pmod(xxhash64(vec_id), {to_one}) AS {to_one}",
+            f"explode(sequence(0L, {to_each} - 1)) AS {to_each}",
+        )
+
+    return deal(visits, "batch", "shard"), deal(index.rows, "shard", "batch")
+
+
+def _counts(rows: DataFrame, partitions: int) -> np.ndarray:
+    counts = np.zeros(partitions, int)
+    for partition, count in rows.groupBy("partition").count().collect():
+        counts[partition] = count
+    return counts
+
+
+def _with_figures(rows: DataFrame, **figures: np.ndarray) -> DataFrame:
+    """Join columns of one value per partition, whose number `build_index` bounds."""
+    table = pa.table(figures)
+    table = table.append_column("partition", [np.arange(len(table), dtype=np.int32)])
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "partition")
+
+
+def _draw(count: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", F.lit(seed)), count)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     return (
@@ -142,7 +199,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _sample(rows: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
     """At most ``limit`` of the ``count`` rows, drawn by a hash and sorted by id."""
-    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(count, 1)))
+    draw = _draw(F.lit(max(count, 1)), seed)
     chosen = rows.where(draw < 1.25 * limit).orderBy(draw, "vec_id").limit(limit)
     return chosen.toArrow().sort_by("vec_id")
 

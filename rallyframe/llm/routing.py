@@ -2,7 +2,8 @@
 Neighbor Search", 2020).
 
 A sample's neighbour graph is cut into parts of equal size with few edges between them. A small
-network then learns to tell from any vector's direction which parts its neighbours lie in.
+network then learns to tell from any vector's direction which parts its neighbours lie in. Each part
+may be cut again in the same way, on a sample of its own.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from rallyframe.llm import ragged
 from rallyframe.llm.subwords import softmax
 
 _GRAPH_NEIGHBOURS = 15
+_LEAST_SAMPLE_PER_PARTITION = 32
 _ROWS_AT_ONCE = 512
 _SMOOTHING_STEPS, _REFINING_STEPS = 30, 10
 _HIDDEN_UNITS, _BATCH_ROWS, _TRAINING_STEPS, _RATE = 128, 256, 600, 0.01
@@ -34,17 +36,57 @@ class Router:
     def hidden(self, inputs: np.ndarray) -> np.ndarray:
         return np.maximum(inputs @ self.inner + self.inner_bias, 0)
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        return self.hidden(directions(vectors)) @ self.outer + self.outer_bias
+    def log_chances(self, points: np.ndarray) -> np.ndarray:
+        logits = self.hidden(points) @ self.outer + self.outer_bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most probable down."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable").astype(np.int32)
 
+@dataclass(frozen=True)
+class RoutingTree:
+    """A ``top`` router, and for some of its parts a router that divides them further.
+
+    The partitions are numbered part by part. A part without a router ``below`` is one partition.
+    """
+
+    top: Router
+    below: dict[int, Router]
+
+    @property
+    def offsets(self) -> np.ndarray:
+        widths = np.ones(self.top.partitions, int)
+        for part, router in self.below.items():
+            widths[part] = router.partitions
+        return ragged.offsets_of(widths)
+
+    @property
+    def partitions(self) -> int:
+        return int(self.offsets[-1])
 
-def fit_router(sample: np.ndarray, halvings: int, seed: int) -> Router:
-    """Learn ``2 ** halvings`` partitions from a sample of non-zero vectors."""
-    random, points = np.random.default_rng(seed), directions(sample)
+    def assign(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's own partition: the likeliest one within its likeliest part."""
+        points = directions(vectors)
+        parts = self.top.log_chances(points).argmax(axis=1)
+        partitions = self.offsets[parts]
+        for part, router in self.below.items():
+            partitions[parts == part] += router.log_chances(points[parts == part]).argmax(axis=1)
+        return partitions
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, all partitions from the most probable down."""
+        points, offsets = directions(vectors), self.offsets
+        chances = np.repeat(self.top.log_chances(points), np.diff(offsets), axis=1)
+        for part, router in self.below.items():
+            chances[:, offsets[part] : offsets[part + 1]] += router.log_chances(points)
+        return np.argsort(-chances, axis=1, kind="stable").astype(np.int32)
+
+
+def fit_router(sample: np.ndarray, most_partitions: int, seed: int) -> Router:
+    """Learn from non-zero vectors as many partitions, a power of two, as they and the cap allow."""
+    # Copies would be each other's only neighbours, and no partition could part them.
+    random, points = np.random.default_rng(seed), directions(np.unique(sample, axis=0))
+    supported = len(points) // _LEAST_SAMPLE_PER_PARTITION
+    halvings = max(1, min(most_partitions, supported)).bit_length() - 1
     router = Router(
         random.normal(size=(points.shape[1], _HIDDEN_UNITS)).astype(np.float32),
         np.zeros(_HIDDEN_UNITS, np.float32),

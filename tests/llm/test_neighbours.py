@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from rallyframe.llm.neighbours import build_index, probes_for_recall, search
+from rallyframe.llm.neighbours import build_index, deal_to_cells, probes_for_recall, search
 from rallyframe.llm.routing import balanced_parts, directions, neighbour_graph
 from rallyframe.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
@@ -49,6 +49,35 @@ def test_probing_everything_is_exact_even_for_a_third_of_copies_in_small_blocks(
     assert sorted(map(tuple, found.collect())) == exact_neighbours(points, range(0, 600, 4), 7)
 
 
+def test_crowded_parts_are_divided_and_a_query_then_meets_few_rows(spark):
+    points = clustered(8_000, 200)
+    vectors = vectors_of(spark, enumerate(points))
+    index = build_index(vectors, parts=4, partition_rows=150, max_sample=1_500)
+    assert index.router.partitions >= 8_000 / 150 and index.sizes.sum() == len(points)
+    probes = probes_for_recall(index, k=10)
+    found = search(index, vectors.where("vec_id % 21 = 0"), 10, probes).collect()
+    truth = {(row[0], *row[2:]) for row in exact_neighbours(points, range(0, 8_000, 21), 10)}
+    assert len(truth & {(row[0], *row[2:]) for row in found}) >= 0.9 * len(truth)
+    assert probes * index.sizes.max() < len(points) / 8
+
+
+def test_a_part_of_mere_copies_stays_whole_and_is_searched_exactly(spark):
+    points = np.ones((90, 3))
+    vectors = vectors_of(spark, enumerate(points))
+    index = build_index(vectors, partition_rows=10)
+    found = search(index, vectors.where("vec_id < 3"), 5, probes=1, block_rows=20)
+    assert index.sizes.tolist() == [90]
+    assert sorted(map(tuple, found.collect())) == exact_neighbours(points, range(3), 5)
+
+
+def test_a_row_travels_only_for_the_queries_that_probe_its_partition(spark):
+    index = build_index(vectors_of(spark, enumerate(clustered(600, 16))), parts=4)
+    visits = index.rows.selectExpr("vec_id", "embedding", "int(vec_id < 30) AS partition")
+    _, held = deal_to_cells(index, visits, block_rows=100)
+    sent = dict(held.groupBy("partition").count().collect())
+    assert sent == {0: 6 * index.sizes[0], 1: index.sizes[1]}
+
+
 def test_a_query_probes_on_until_it_has_enough_candidates(spark):
     vectors = vectors_of(spark, enumerate(clustered(300, 8)))
     assert search(build_index(vectors), vectors.where("vec_id < 5"), 200, probes=1).count() == 1_000
