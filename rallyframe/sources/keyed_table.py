@@ -19,7 +19,8 @@ class KeyedTable:
     the last one is skipped, which makes a retried job or micro-batch harmless. Keys are never null.
 
     A snapshot is partitioned by the given columns and by a bucket of the key, with as many buckets
-    as the session has shuffle partitions. A small batch therefore reads a small part of it.
+    as the session has shuffle partitions. A small batch therefore reads a small part of it. Changes
+    are too few for a file per bucket, so they are sorted by bucket for Parquet to skip.
     """
 
     def __init__(
@@ -49,26 +50,28 @@ class KeyedTable:
         current = self._journal.latest()
         if current is None:
             raise FileNotFoundError(f"No table has been stored in {self._folder}")
-        schema = ddl(current["layout"])
-        reader = self._spark.read.schema(f"{schema}, _bucket int")
-        snapshot = reader.parquet(f"{self._folder}/{current['snapshot']}")
         if keys_of is None:
-            return self._with_changes(snapshot.select(*current["layout"]), current)
+            return self._rows(current, F.lit(True))
         buckets = keys_of.agg(F.collect_set(self._bucket(current["buckets"]))).first()[0]
-        touched = snapshot.where(F.col("_bucket").isin(buckets)).select(*current["layout"])
-        return self._with_changes(touched, current).join(keys_of, self._keys, "left_semi")
+        touched = self._rows(current, F.col("_bucket").isin(buckets))
+        return touched.join(keys_of, self._keys, "left_semi")
 
     def _bucket(self, buckets: int) -> Column:
         as_text = [F.col(key).cast("string") for key in self._keys]
         return F.pmod(F.xxhash64(*as_text), F.lit(buckets)).cast("int")
 
-    def _with_changes(self, snapshot: DataFrame, current: dict) -> DataFrame:
+    def _rows(self, current: dict, in_buckets: Column) -> DataFrame:
+        """The snapshot's rows of these buckets, with their changes applied."""
+
+        def scan(names: list[str], **marks: str) -> DataFrame:
+            reader = self._spark.read.schema(ddl({**current["layout"], **marks, "_bucket": "int"}))
+            stored = reader.parquet(*[f"{self._folder}/{name}" for name in names])
+            return stored.where(in_buckets).select(*current["layout"], *marks)
+
+        snapshot = scan([current["snapshot"]])
         if not current["changes"]:
             return snapshot
-        schema = ddl(current["layout"])
-        changes = self._spark.read.schema(f"{schema}, _batch bigint, _deleted boolean").parquet(
-            *[f"{self._folder}/{name}" for name in current["changes"]]
-        )
+        changes = scan(current["changes"], _batch="bigint", _deleted="boolean")
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch"))
         newest = (
             changes.withColumn("_age", F.row_number().over(newest_first))
@@ -87,7 +90,8 @@ class KeyedTable:
             return
         name = f"changes-{batch}-{uuid.uuid4().hex}"
         marked = rows.selectExpr("*", f"{batch}L AS _batch", f"{delete_where} AS _deleted")
-        marked.write.parquet(f"{self._folder}/{name}")
+        placed = marked.withColumn("_bucket", self._bucket(current["buckets"]))
+        placed.sortWithinPartitions("_bucket").write.parquet(f"{self._folder}/{name}")
         changes = [*current["changes"], name]
         self._journal.append({**current, "batch": batch, "changes": changes})
         if len(changes) >= self._compact_after:

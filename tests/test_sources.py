@@ -107,6 +107,23 @@ def test_a_one_row_batch_reads_only_its_own_part_of_a_keyed_table(spark, tmp_pat
     assert tuples(table.read(keys_of=batch)) == [(7, 3)]
 
 
+def test_a_one_row_batch_skips_the_changes_of_other_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    rows = spark.range(400).selectExpr("id", "1L AS total")
+    table.upsert(rows, 0)
+    own, other = (pq.read_table(next(tmp_path.glob(f"*/_bucket={n}")))["id"][0] for n in (0, 1))
+    table.accumulate(rows.where(f"id = {other}").coalesce(1), 1)
+    (changes,) = tmp_path.glob("changes-1-*/*.parquet")
+    # Corrupted on purpose between the opening mark and the footer, so that no row can be read.
+    data = changes.read_bytes()
+    footer = 8 + pq.read_metadata(changes).serialized_size
+    changes.write_bytes(data[:4] + b"\xff" * (len(data) - 4 - footer) + data[-footer:])
+    changes.with_name(f".{changes.name}.crc").unlink()
+    batch = rows.where(f"id = {own}")
+    table.accumulate(batch, 2)
+    assert tuples(table.read(keys_of=batch)) == [(own.as_py(), 2)]
+
+
 def test_unpacked_files_keep_their_names_and_long_ones_their_header(spark, tmp_path):
     names = ["../up.csv", "_hidden/.a b+c%20*=é.csv"]
     records = [(name, number, f"line {number}") for name in names for number in range(8, 0, -1)]
