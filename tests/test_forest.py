@@ -8,12 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
+from rallyframe.ml import large_nodes
 from rallyframe.ml.design import Design
 from rallyframe.ml.evaluation import measure
 from rallyframe.ml.forest import RandomForest, bootstrap
 from rallyframe.ml.persistence import save_and_reload
-from rallyframe.ml.trees import Cell
+from rallyframe.ml.trees import Cell, gain
 from rallyframe.plans.models import SET_CATEGORIES
+from rallyframe.sources import workspace
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -96,3 +98,35 @@ def test_a_large_node_that_cannot_be_split_is_a_leaf_as_in_a_task(spark):
     assert_same_rows(small, large)
     predicted = dict(tuples(small, "name", "prediction"))
     assert predicted == {"Unknown": pytest.approx(24.5, abs=5), None: None}
+
+
+def test_large_nodes_store_no_copy_of_the_rows_per_tree(spark, monkeypatch):
+    rows = spark.createDataFrame(brute_force.planted_rows(1200))
+    design, stored, write = Design.build(rows, "y", SET_CATEGORIES), [], workspace._write_and_read
+
+    def watched(*arguments, **options):
+        table = write(*arguments, **options)
+        stored.append(table.count())
+        return table
+
+    forest = RandomForest("y", SET_CATEGORIES, trees=4, max_depth=3)
+    expected = forest.fit_design(design).transform(rows)
+    monkeypatch.setattr(workspace, "_write_and_read", watched)
+    monkeypatch.setattr(large_nodes, "_SPAN_ROWS", 200, raising=False)
+    model = replace(forest, node_rows=600).fit_design(design)
+    assert_same_rows(model.transform(rows), expected, tolerance=1e-12)
+    assert model.settings["cut_depth"] and max(stored) <= 1200
+
+
+def test_pure_nodes_and_inputs_of_the_same_order_are_not_searched(monkeypatch):
+    tried = []
+
+    def watched(*sums):
+        tried.append(len(sums[0]))
+        return gain(*sums)
+
+    monkeypatch.setattr("rallyframe.ml.trees.gain", watched)
+    numbers, labels = np.arange(100.0), np.arange(100) // 50
+    cell = Cell(np.column_stack([numbers, numbers**2]), 2)
+    grown = cell.grow(labels.astype(float), labels, np.ones((1, 100), int), max_depth=5)
+    assert list(cell.total_prediction(grown)) == list(labels) and sum(tried) == 100
