@@ -5,6 +5,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -19,9 +20,13 @@ _SCHEMA = StructType().add("block", LongType()).add("payload", BinaryType())
 _BLOCK_ROWS = 8_000
 # How many blocks share a task changes no result.
 _BLOCKS_PER_TASK = 32
+# A task of a wide model returns a value for every weight, so such tasks are few and long.
+_BLOCKS_PER_WIDE_TASK = 512
 _MOST_PARTITIONS = 100_000
 _FAN_IN = 64
 _FAN_IN_BYTES = 256 * 2**20
+# Results that are larger than this together are combined to one before they are collected.
+_MOST_COLLECTED_BYTES = 2**20
 
 
 def add(left: tuple, right: tuple) -> tuple:
@@ -52,14 +57,14 @@ def _settle_worker() -> None:
         gc.freeze()
 
 
-def _reduce_partition(
-    measure: Callable, combine: Callable, batches: Iterable[pa.RecordBatch]
+def _summarize_partition(
+    summarize: Callable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     _settle_worker()
-    results = (measure(value) for batch in batches for value in unpack(batch))
-    first = next(results, None)
+    values = (value for batch in batches for value in unpack(batch))
+    first = next(values, None)
     if first is not None:
-        yield _row(TaskContext.get().partitionId(), reduce(combine, results, first))
+        yield _row(TaskContext.get().partitionId(), summarize(chain([first], values)))
 
 
 class Blocks:
@@ -70,9 +75,12 @@ class Blocks:
     executor's share is read again. Use as a context manager to release the cache.
     """
 
-    def __init__(self, rows: DataFrame, row_count: int, pack: Callable[[pa.Table], tuple]):
+    def __init__(
+        self, rows: DataFrame, row_count: int, pack: Callable[[pa.Table], tuple], wide: bool = False
+    ):
         count = max(1, math.ceil(row_count / _BLOCK_ROWS))
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _BLOCKS_PER_TASK)
+        per_task = _BLOCKS_PER_WIDE_TASK if wide else _BLOCKS_PER_TASK
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // per_task)
         self.partitions = min(count, tasks, _MOST_PARTITIONS)
         dealt = (
             rows.withColumn("_key", F.expr("xxhash64(*)"))
@@ -98,16 +106,21 @@ class Blocks:
         self._cached.append(placed.persist())
         return placed
 
-    def reduce(self, measure: Callable, combine: Callable = add, result_bytes: int = 1) -> Any:
-        """Measure every block and combine the results in a tree, in a fixed order."""
+    def reduce(self, measure: Callable, combine: Callable = add) -> Any:
+        """Measure every block and combine the small results in a tree, in a fixed order."""
+        return self.aggregate(lambda blocks: reduce(combine, map(measure, blocks)), combine)
+
+    def aggregate(self, summarize: Callable, combine: Callable = add, result_bytes: int = 1) -> Any:
+        """Summarize each task's blocks and combine the results in a tree, in a fixed order."""
         fan_in = max(2, min(_FAN_IN, _FAN_IN_BYTES // result_bytes))
-        results = self.frame.mapInArrow(partial(_reduce_partition, measure, combine), _SCHEMA)
+        collected = max(1, min(fan_in, _MOST_COLLECTED_BYTES // result_bytes))
+        results = self.frame.mapInArrow(partial(_summarize_partition, summarize), _SCHEMA)
         count = self.partitions
-        while count > fan_in:
+        while count > collected:
             count = math.ceil(count / fan_in)
             results = (
                 results.repartitionById(count, F.expr(f"int(block div {fan_in})"))
                 .sortWithinPartitions("block")
-                .mapInArrow(partial(_reduce_partition, lambda result: result, combine), _SCHEMA)
+                .mapInArrow(partial(_summarize_partition, partial(reduce, combine)), _SCHEMA)
             )
         return reduce(combine, unpack(results.toArrow().sort_by("block")))

@@ -183,7 +183,8 @@ class Design:
     @contextmanager
     def open(self, units: int) -> Iterator[WeightSpace]:
         """Hold the rows on the executors for repeated passes with ``units`` weights per place."""
-        with Blocks(self.rows, self.distinct_rows, partial(_pack, self.place_columns)) as blocks:
+        pack = partial(_pack, self.place_columns)
+        with Blocks(self.rows, self.distinct_rows, pack, wide=True) as blocks:
             yield weight_space(blocks, self.places, len(self.fits) * units)
 
     def scan(

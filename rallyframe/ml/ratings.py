@@ -58,7 +58,8 @@ def player_strengths(
     for side in ("winner", "loser"):
         places = players.selectExpr(f"name AS {side}_name", f"place AS {side}")
         pairs = lookup_join(pairs, places, [f"{side}_name"], same_keys=results)
-    with Blocks(pairs.select("winner", "loser", "count"), results.count(), _pack) as blocks:
+    pairs = pairs.select("winner", "loser", "count")
+    with Blocks(pairs, results.count(), _pack, wide=True) as blocks:
         space = weight_space(blocks, player_count, 1)
 
         def objective(ratings: Array) -> tuple[np.ndarray, Array]:

@@ -37,14 +37,6 @@ def _batch(places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"place": places, "weights": to_lists(values)})
 
 
-def _add_sparse(left: tuple, right: tuple) -> tuple:
-    places = np.union1d(left[1], right[1])
-    update = np.zeros((len(places), *left[2].shape[1:]))
-    for _, used, values in (left, right):
-        update[np.searchsorted(places, used)] += values
-    return left[0] + right[0], places, update
-
-
 class BroadcastWeights:
     """Weights as NumPy arrays of a checked size."""
 
@@ -77,15 +69,18 @@ class BroadcastWeights:
         """One pass over the rows: the kernel's flattened totals and its updates, both summed."""
         shared = self._spark.sparkContext.broadcast(weights)
 
-        def measure(block: tuple) -> tuple:
-            totals, update = kernel(block, shared.value[block[0]])
-            return np.ravel(totals), block[0], update
+        def summarize(blocks: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
+            totals, updates = 0.0, np.zeros(shared.value.shape)
+            for block in blocks:
+                own, update = kernel(block, shared.value[block[0]])
+                totals = totals + np.ravel(own)
+                updates[block[0]] += update
+            return totals, updates
 
         try:
-            totals, _, update = self._blocks.reduce(measure, _add_sparse, weights.nbytes)
+            return self._blocks.aggregate(summarize, result_bytes=weights.nbytes)
         finally:
             shared.destroy()
-        return totals, update
 
     def head(self, array: np.ndarray, places: int) -> np.ndarray:
         """The first few places."""

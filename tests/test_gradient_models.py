@@ -216,3 +216,18 @@ def test_an_update_adds_new_levels_and_leaves_absent_ones_alone(rows):
     assert updated.encoder.scaling == model.encoder.scaling
     assert updated.row_count == first.count() + later.count()
     assert measure(updated, later, "y").mse < measure(model, later, "y").mse
+
+
+def test_a_pass_collects_a_wide_update_only_once(design, several_blocks, monkeypatch):
+    collected, collect = [], type(design.rows).toArrow
+
+    def watched(frame):
+        collected.append(collect(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(design.rows), "toArrow", watched)
+    ones = np.ones((design.places, 1, 2**18 // design.places))
+    with design.open(units=ones.shape[-1]) as space:
+        (block_count,), update = space.scan(lambda _, own: (1.0, own), ones)
+    assert block_count == 3 and (update[:HEAD] == 3).all()
+    assert sum(table.nbytes for table in collected) < 1.1 * ones.nbytes
