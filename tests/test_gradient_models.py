@@ -231,3 +231,19 @@ def test_a_pass_collects_a_wide_update_only_once(design, several_blocks, monkeyp
         (block_count,), update = space.scan(lambda _, own: (1.0, own), ones)
     assert block_count == 3 and (update[:HEAD] == 3).all()
     assert sum(table.nbytes for table in collected) < 1.1 * ones.nbytes
+
+
+@pytest.mark.parametrize("solver", ["lbfgs", "adam"])
+def test_wide_folds_take_turns_and_keep_their_errors(rows, monkeypatch, solver):
+    network = NeuralNetwork("y", SET_CATEGORIES, hidden_units=2, solver=solver, max_iterations=2)
+    folded = Design.build(rows.where("fold < 3"), "y", SET_CATEGORIES, fold="fold")
+    together, widths, scan = network.held_out_errors(folded), set(), weights.BroadcastWeights.scan
+
+    def watched(space, kernel, array):
+        widths.add(array.shape[1])
+        return scan(space, kernel, array)
+
+    monkeypatch.setattr(weights.BroadcastWeights, "scan", watched)
+    monkeypatch.setattr("rallyframe.ml.network.MOST_SHARED_VALUES", 1, raising=False)
+    assert network.held_out_errors(folded) == pytest.approx(together, rel=1e-10)
+    assert widths == {1}
