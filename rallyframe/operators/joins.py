@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rallyframe.operators.sizing import is_in_scan_order, is_small
+from rallyframe.operators.sizing import is_in_scan_order, is_multiplied, is_small
 from rallyframe.sources.tables import small_table
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
@@ -35,7 +35,9 @@ def lookup_join(
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_small(rows):
-        return rows.join(table, keys, how)
+        # Multiplied rows may only seem small, and an inner join would broadcast them.
+        is_doubtful = how == "inner" and is_multiplied(rows)
+        return rows.join(table.hint("merge") if is_doubtful else table, keys, how)
     if hot is None:
         hot = hot_keys(rows if same_keys is None else same_keys, keys)
 

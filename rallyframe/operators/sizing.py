@@ -17,6 +17,11 @@ def is_small(rows: DataFrame) -> bool:
     return _plan(rows).stats().sizeInBytes() <= limit
 
 
+def is_multiplied(rows: DataFrame) -> bool:
+    """Whether the rows pass through an ``explode`` or the like, which the planner's sizes omit."""
+    return "Generate " in _plan(rows).treeString()
+
+
 def is_in_scan_order(rows: DataFrame) -> bool:
     """Whether the rows come straight from a scan, so that a retried task meets them in order."""
     step = _plan(rows)

@@ -105,3 +105,9 @@ def test_a_players_name_is_pushed_into_the_scan(spark, tables):
 def test_top_lists_are_trimmed_before_the_shuffle(spark, tables):
     planned = plan(features.standout_performances(spark, tables))
     assert re.search("WindowGroupLimit.*Partial", planned)
+
+
+def test_rows_that_only_seem_small_are_not_broadcast(spark):
+    multiplied = spark.range(100).selectExpr("explode(sequence(id, id + 1000000)) AS id")
+    assert "Broadcast" not in plan(lookup_join(multiplied, spark.range(10**9), ["id"]))
+    assert "Broadcast" in plan(lookup_join(spark.range(100), spark.range(10**9), ["id"]))
