@@ -129,3 +129,13 @@ def test_streamed_requests_are_each_answered_once(spark, rough_tables):
     assert list(got.request_id) == list(requests.request_id)
     assert_allclose(got.prediction, expected, atol=1e-8)
     assert list(got.unseen_values) == list(unseen)
+
+
+@pytest.mark.parametrize("method", ["by_circuit"], indirect=True)
+def test_circuits_need_no_passes_over_the_rows_without_a_penalty(spark, method, monkeypatch):
+    monkeypatch.delattr(normal_equations, "solve_iteratively")
+    rows = PLANTED.assign(ht=180.0)
+    frame = spark.createDataFrame(rows)
+    got = LinearRegression("y", SET_CATEGORIES).fit(frame).transform(frame).toPandas()
+    expected = brute_force.ridge_predictions(rows, rows, "y", SET_CATEGORIES, 0)
+    assert_allclose(got.sort_values("row_id").prediction, expected, atol=1e-7)
