@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rallyframe.functions.scalars import UNSEEDED, is_seeded, outcome
+from rallyframe.functions.scalars import UNSEEDED, all_present, is_seeded, outcome
 from rallyframe.operators.sides import OWN_COLUMNS, player_sides
 from rallyframe.schemas import SIDES
 
@@ -18,7 +18,10 @@ def prepare(rows: DataFrame) -> DataFrame:
     Seeds are filled first, or every unseeded player would count as incomplete. A gap in any other
     column drops the row, whether or not a model uses that column.
     """
-    complete = fill_missing_seeds(rows).dropna()
+    # Unlike `dropna`, tests of single columns run ahead of joins, which then carry fewer columns.
+    numbers = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+    tests = [all_present(rows.columns), *[f"NOT isnan(`{name}`)" for name in numbers]]
+    complete = fill_missing_seeds(rows).where(" AND ".join(tests))
     return complete.selectExpr("*", f"{is_seeded('seed')} AS classe", f"{outcome('result')} AS win")
 
 

@@ -99,3 +99,16 @@ def assert_same_rows(
     for row, other in zip(got, wanted):
         if row != other:
             assert all(_is_close(a, b, tolerance) for a, b in zip(row, other)), f"{row} != {other}"
+
+
+def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a plan that is not adaptive, and give each shuffle's columns and number of rows."""
+    rows.collect()
+    steps, found = [rows._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            written = step.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(step.schema().fieldNames()), written))
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+    return found

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rallyframe.ml import splits
+from rallyframe.operators.baselines import feature_table
 from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import with_total_before
+from rallyframe.operators.preparation import prepare
 from rallyframe.operators.sizing import is_in_scan_order, with_enough_tasks
 from rallyframe.queries import clusters, clusters_sql, experiments, experiments_sql, features
 from rallyframe.queries.features_sql import PLAYER_MATCH_FEATURES
 from rallyframe.sources.workspace import materialize
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, matches_of, run_sql, shuffles, tuples
 
 
 def plan(rows):
@@ -111,3 +113,12 @@ def test_rows_that_only_seem_small_are_not_broadcast(spark):
     multiplied = spark.range(100).selectExpr("explode(sequence(id, id + 1000000)) AS id")
     assert "Broadcast" not in plan(lookup_join(multiplied, spark.range(10**9), ["id"]))
     assert "Broadcast" in plan(lookup_join(spark.range(100), spark.range(10**9), ["id"]))
+
+
+def test_preparing_shuffles_no_column_that_is_only_checked(spark, nothing_is_small, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    unmeasured = {"winner_ht": float("nan")}
+    matches = materialize(matches_of(spark, {}, {"tourney_name": None}, unmeasured))
+    prepared = prepare(feature_table(matches)).select("name", "ace")
+    assert not any("tourney_name" in columns for columns, _ in shuffles(prepared))
+    assert tuples(prepared) == [("A", 5.0), ("B", 3.0), ("B", 3.0)]
