@@ -26,6 +26,7 @@ ROW_COLUMNS = tuple(name for name in ACE_TRAINING if name != "cluster")
 # A row without partners still counts once toward its player's and its pair's minimum.
 _WEIGHT = "coalesce(copies, 1)"
 _COPIES_PER_RUN = 4_096
+_FEW_COPIES = 32
 _NUMBERING_ORDER = (
     "tourney_id name advers win ace nb_set age ht surface tourney_level classe minutes cluster"
 ).split()
@@ -43,10 +44,11 @@ def with_partners(prepared: DataFrame, clusters: DataFrame) -> DataFrame:
 
 def outer_join_clusters(prepared: DataFrame, clusters: DataFrame) -> DataFrame:
     """Rows and partners before any minimum applies, with the unmatched rows of either table."""
-    rows = with_partners(prepared, clusters).fillna({"copies": 1})
-    sought = prepared.select(*PARTNER_KEY).distinct()
-    unused = _partner_counts(clusters).join(sought, list(PARTNER_KEY), "left_anti")
-    return repeat_rows(rows.unionByName(unused, allowMissingColumns=True)).select(*ACE_TRAINING)
+    rows = with_partners(prepared, clusters)
+    found = rows.where("copies > 0").select(*PARTNER_KEY).distinct()
+    unused = materialize(_partner_counts(clusters).join(found, list(PARTNER_KEY), "left_anti"))
+    both = rows.fillna({"copies": 1}).unionByName(unused, allowMissingColumns=True)
+    return repeat_rows(both).select(*ACE_TRAINING)
 
 
 def repeat_rows(
@@ -54,14 +56,17 @@ def repeat_rows(
 ) -> DataFrame:
     """Each row ``copies`` times. The column ``counting_up`` grows by one from copy to copy.
 
-    Runs of copies are dealt out before they are expanded, so one row's copies spread over tasks.
-    The number of tasks is fixed, since adaptive execution would judge by the unexpanded size.
+    A row with few copies is expanded where it is. The others are cut into runs, which are dealt out
+    first, so one row's copies spread over tasks. The number of those tasks is fixed, since adaptive
+    execution would judge by the unexpanded size. The rows are read twice.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = min(run, _FEW_COPIES)
     repeated = (
-        rows.where("copies > 0")
+        rows.where(f"copies > {few}")
         .selectExpr("*", f"explode(sequence(0, copies - 1, {run})) AS _start")
         .repartition(tasks, *rows.columns, "_start")
+        .union(rows.where(f"copies BETWEEN 1 AND {few}").selectExpr("*", "0 AS _start"))
         .selectExpr("*", f"explode(sequence(_start, least(_start + {run}, copies) - 1)) AS _copy")
     )
     if counting_up:
@@ -73,7 +78,7 @@ def _keep_frequent(
     partnered: DataFrame, keys: tuple[str, ...], weight: str, min_rows: int
 ) -> DataFrame:
     counts = partnered.groupBy(*keys).agg(*named(count=f"sum({weight})"))
-    frequent = counts.where(F.col("count") >= min_rows)
+    frequent = materialize(counts.where(F.col("count") >= min_rows))
     return lookup_join(partnered.where("copies > 0"), frequent, keys)
 
 

@@ -11,6 +11,7 @@ from rallyframe.operators.joins import lookup_join
 from rallyframe.operators.ordering import with_total_before
 from rallyframe.operators.preparation import prepare
 from rallyframe.operators.sizing import is_in_scan_order, with_enough_tasks
+from rallyframe.operators.training_sets import repeat_rows
 from rallyframe.queries import clusters, clusters_sql, experiments, experiments_sql, features
 from rallyframe.queries.features_sql import PLAYER_MATCH_FEATURES
 from rallyframe.sources.workspace import materialize
@@ -122,3 +123,10 @@ def test_preparing_shuffles_no_column_that_is_only_checked(spark, nothing_is_sma
     prepared = prepare(feature_table(matches)).select("name", "ace")
     assert not any("tourney_name" in columns for columns, _ in shuffles(prepared))
     assert tuples(prepared) == [("A", 5.0), ("B", 3.0), ("B", 3.0)]
+
+
+def test_rows_with_few_copies_are_repeated_where_they_are(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    repeated = repeat_rows(spark.range(100).selectExpr("id", "IF(id = 0, 5000L, 2L) AS copies"))
+    assert [count for _, count in shuffles(repeated)] == [2]
+    assert repeated.count() == 5000 + 99 * 2
