@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from rallyframe.operators.sizing import is_in_scan_order, is_multiplied, is_small
 from rallyframe.sources.tables import small_table
+from rallyframe.sources.workspace import materialize
 
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+# A filter of keys has at most this many words of 64 bits, and a key sets a few bits of one.
+_FILTER_WORDS = 2**19
+_BITS_PER_KEY = 3
 
 
 def lookup_join(
@@ -53,6 +57,31 @@ def lookup_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def selective_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or semi `lookup_join` to a stored table that most rows have no match in.
+
+    A Bloom filter of the table's keys drops such rows before the shuffle. It has a bounded size
+    and lets every matching row pass, and the join itself removes the others that pass.
+    """
+    if is_small(table):
+        return lookup_join(rows, table, keys, how)
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    bits = [f"shiftleft(1L, int(shiftright(_hash, {32 + 6 * n})))" for n in range(_BITS_PER_KEY)]
+    word, mask = f"pmod(_hash, {_FILTER_WORDS}) AS _word", f"({' | '.join(bits)})"
+    hashed = table.select(digest.alias("_hash"))
+    words = materialize(hashed.groupBy(F.expr(word)).agg(F.expr(f"bit_or({mask}) AS _bits")))
+    likely = (
+        rows.withColumn("_hash", digest)
+        .selectExpr("*", word)
+        .join(F.broadcast(words), "_word")
+        .where(f"(_bits & {mask}) = {mask}")
+        .drop("_hash", "_word", "_bits")
+    )
+    return lookup_join(likely, table, keys, how)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that fill more than one piece, and how many salts each needs.
 

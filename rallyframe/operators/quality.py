@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rallyframe.functions.aggregates import named
 from rallyframe.functions.scalars import calendar_date, count_sets
-from rallyframe.operators.joins import lookup_join
+from rallyframe.operators.joins import lookup_join, selective_join
 from rallyframe.operators.sides import named_sides
 from rallyframe.schemas import MATCH_KEY
 from rallyframe.sources.workspace import materialize
@@ -47,7 +47,7 @@ def repeated_keys(matches: DataFrame) -> DataFrame:
     keyed = matches.dropna(subset=list(MATCH_KEY))
     repeated = keyed.groupBy(*MATCH_KEY).count().where("count > 1").drop("count")
     return (
-        lookup_join(keyed, repeated, MATCH_KEY, "left_semi")
+        selective_join(keyed, materialize(repeated), MATCH_KEY, "left_semi")
         .groupBy(*matches.columns)
         .count()
         .groupBy(*MATCH_KEY)

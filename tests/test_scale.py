@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rallyframe.ml import splits
 from rallyframe.operators.baselines import feature_table
-from rallyframe.operators.joins import lookup_join
+from rallyframe.operators.joins import lookup_join, selective_join
 from rallyframe.operators.ordering import with_total_before
 from rallyframe.operators.preparation import prepare
+from rallyframe.operators.quality import repeated_keys
 from rallyframe.operators.sizing import is_in_scan_order, with_enough_tasks
 from rallyframe.operators.training_sets import repeat_rows
 from rallyframe.queries import clusters, clusters_sql, experiments, experiments_sql, features
@@ -130,3 +131,17 @@ def test_rows_with_few_copies_are_repeated_where_they_are(spark, configure):
     repeated = repeat_rows(spark.range(100).selectExpr("id", "IF(id = 0, 5000L, 2L) AS copies"))
     assert [count for _, count in shuffles(repeated)] == [2]
     assert repeated.count() == 5000 + 99 * 2
+
+
+def test_only_repeated_matches_shuffle_all_their_columns(spark, nothing_is_small, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    numbered = [{"match_num": number} for number in range(200)]
+    repeated = repeated_keys(materialize(matches_of(spark, *numbered, {}, {"minutes": 1.0})))
+    assert max(count for columns, count in shuffles(repeated) if "score" in columns) <= 3
+    assert tuples(repeated, "match_num", "row_count", "versions") == [(1, 3, 2)]
+
+
+def test_a_crowded_filter_changes_no_join(skewed, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("rallyframe.operators.joins._FILTER_WORDS", 64)
+    rows, table = skewed
+    assert_same_rows(selective_join(rows, table, ["key"]), rows.join(table, "key"))
