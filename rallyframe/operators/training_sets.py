@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallyframe.functions.aggregates import named
-from rallyframe.operators.joins import lookup_join
+from rallyframe.operators.joins import lookup_join, selective_join
 from rallyframe.operators.ordering import with_total_before
 from rallyframe.operators.players import MIN_ROWS
 from rallyframe.operators.preparation import complete_sides
@@ -79,7 +79,7 @@ def _keep_frequent(
 ) -> DataFrame:
     counts = partnered.groupBy(*keys).agg(*named(count=f"sum({weight})"))
     frequent = materialize(counts.where(F.col("count") >= min_rows))
-    return lookup_join(partnered.where("copies > 0"), frequent, keys)
+    return selective_join(partnered.where("copies > 0"), frequent, keys)
 
 
 def ace_training_set(partnered: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:

@@ -12,11 +12,12 @@ from rallyframe.operators.ordering import with_total_before
 from rallyframe.operators.preparation import prepare
 from rallyframe.operators.quality import repeated_keys
 from rallyframe.operators.sizing import is_in_scan_order, with_enough_tasks
-from rallyframe.operators.training_sets import repeat_rows
+from rallyframe.operators.training_sets import repeat_rows, win_training_set
 from rallyframe.queries import clusters, clusters_sql, experiments, experiments_sql, features
 from rallyframe.queries.features_sql import PLAYER_MATCH_FEATURES
+from rallyframe.schemas import ACE_TRAINING
 from rallyframe.sources.workspace import materialize
-from tests.support import assert_same_rows, matches_of, run_sql, shuffles, tuples
+from tests.support import assert_same_rows, matches_of, run_sql, shuffles, table_of, tuples
 
 
 def plan(rows):
@@ -145,3 +146,12 @@ def test_a_crowded_filter_changes_no_join(skewed, nothing_is_small, monkeypatch)
     monkeypatch.setattr("rallyframe.operators.joins._FILTER_WORDS", 64)
     rows, table = skewed
     assert_same_rows(selective_join(rows, table, ["key"]), rows.join(table, "key"))
+
+
+def test_rows_of_rare_pairs_are_dropped_before_the_shuffle(spark, nothing_is_small, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = [{"name": "A", "advers": f"B{n}", "copies": 1 if n else 8} for n in range(200)]
+    partnered = materialize(table_of(spark, {**ACE_TRAINING, "copies": "bigint"}, rows))
+    training = win_training_set(partnered)
+    assert max(count for columns, count in shuffles(training) if "surface" in columns) == 1
+    assert tuples(training, "advers", "count") == [("B0", 8)] * 8
