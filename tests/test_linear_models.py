@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from rallyframe.ml import linear
 from rallyframe.ml.design import Design
 from rallyframe.ml.linear import RIDGE_ALPHAS, LinearRegression, RidgePath, cross_validate_ridge
 from rallyframe.ml.solvers import circuits, factorization, normal_equations
@@ -139,3 +140,16 @@ def test_circuits_need_no_passes_over_the_rows_without_a_penalty(spark, method,
     got = LinearRegression("y", SET_CATEGORIES).fit(frame).transform(frame).toPandas()
     expected = brute_force.ridge_predictions(rows, rows, "y", SET_CATEGORIES, 0)
     assert_allclose(got.sort_values("row_id").prediction, expected, atol=1e-7)
+
+
+def test_leverages_fetch_few_entries_per_combination_of_levels(design, monkeypatch):
+    fetched, join = [], linear.lookup_join
+
+    def watched(rows, table, keys):
+        if keys == ["i", "j"]:
+            fetched.append(rows.count())
+        return join(rows, table, keys)
+
+    monkeypatch.setattr(linear, "lookup_join", watched)
+    RidgePath(design)
+    assert fetched == [9 * len(PLANTED.drop_duplicates(list(SET_CATEGORIES)))]
