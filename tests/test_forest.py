@@ -130,3 +130,29 @@ def test_pure_nodes_and_inputs_of_the_same_order_are_not_searched(monkeypatch):
     cell = Cell(np.column_stack([numbers, numbers**2]), 2)
     grown = cell.grow(labels.astype(float), labels, np.ones((1, 100), int), max_depth=5)
     assert list(cell.total_prediction(grown)) == list(labels) and sum(tried) == 100
+
+
+def test_splitting_a_player_off_tests_no_other_players_rows(monkeypatch):
+    tested, goes_right = [], Cell._goes_right
+
+    def watched(cell, rows, nodes, tests):
+        tested.append(len(rows))
+        return goes_right(cell, rows, nodes, tests)
+
+    players = np.arange(2000) % 100
+    cell = Cell(np.column_stack([np.zeros(2000), players]), 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(Cell, "_goes_right", watched)
+        grown = cell.grow(players.astype(float), players, np.ones((1, 2000), int), max_depth=100)
+    assert list(cell.total_prediction(grown)) == list(players) and sum(tested) == 0
+
+
+@pytest.mark.parametrize("depth", [3, 12])
+def test_trees_over_many_levels_equal_an_exhaustive_search(depth):
+    random = np.random.default_rng(depth)
+    inputs = np.column_stack([random.integers(9, size=(160, 2)), np.arange(160) % 70]).astype(float)
+    labels, draws = random.normal(size=160), random.integers(1, 4, size=(2, 160))
+    cell = Cell(inputs, 2)
+    expected = sum(exhaustive_tree(inputs, labels, weights, depth) for weights in draws)
+    trees = cell.grow(labels, (labels * 2**30).astype(int), draws, depth)
+    assert_allclose(cell.total_prediction(trees), expected, atol=1e-9)
