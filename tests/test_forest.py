@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
+from rallyframe.ml import forest as forest_module
 from rallyframe.ml import large_nodes
 from rallyframe.ml.design import Design
 from rallyframe.ml.evaluation import measure
@@ -156,3 +157,23 @@ def test_trees_over_many_levels_equal_an_exhaustive_search(depth):
     expected = sum(exhaustive_tree(inputs, labels, weights, depth) for weights in draws)
     trees = cell.grow(labels, (labels * 2**30).astype(int), draws, depth)
     assert_allclose(cell.total_prediction(trees), expected, atol=1e-9)
+
+
+def test_a_large_node_sheds_many_players_in_few_rounds(spark, monkeypatch):
+    # Few players differ from the crowd, each by its own label, and no number tells them apart.
+    planted = brute_force.planted_rows(3000).assign(y=0.0)
+    odd = planted.index[10:130]
+    planted.loc[odd, "name"] = [f"Odd {number % 20}" for number in odd]
+    planted.loc[odd, "y"] = 5.0 + odd % 20
+    rows, rounds, best_cuts = spark.createDataFrame(planted), [], forest_module.best_cuts
+    design, forest = Design.build(rows, "y", SET_CATEGORIES), RandomForest("y", SET_CATEGORIES, 2)
+
+    def watched(*arguments):
+        rounds.append(arguments)
+        return best_cuts(*arguments)
+
+    monkeypatch.setattr(forest_module, "best_cuts", watched)
+    monkeypatch.setattr(large_nodes, "_SPAN_ROWS", 1000)
+    model = replace(forest, node_rows=1500).fit_design(design)
+    assert model.settings["cut_depth"] >= 18 and len(rounds) <= 5
+    assert_same_rows(model.transform(rows), forest.fit_design(design).transform(rows), 1e-12)
