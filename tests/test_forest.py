@@ -177,3 +177,19 @@ def test_a_large_node_sheds_many_players_in_few_rounds(spark, monkeypatch):
     model = replace(forest, node_rows=1500).fit_design(design)
     assert model.settings["cut_depth"] >= 18 and len(rounds) <= 5
     assert_same_rows(model.transform(rows), forest.fit_design(design).transform(rows), 1e-12)
+
+
+def test_whole_trees_share_their_copy_of_the_rows(spark, monkeypatch):
+    rows, trees = spark.createDataFrame(brute_force.planted_rows(60)), 4
+    design, sent, by_slot = Design.build(rows, "y", SET_CATEGORIES), [], forest_module._by_slot
+
+    def watched(parcels, slots, loads):
+        sent.append(parcels.selectExpr("sum(length(inputs))").first()[0])
+        return by_slot(parcels, slots, loads)
+
+    monkeypatch.setattr(forest_module, "_by_slot", watched)
+    forest = RandomForest("y", SET_CATEGORIES, trees * spark.sparkContext.defaultParallelism)
+    shared = forest.fit_design(design).tables["branches"]
+    monkeypatch.setattr(forest_module, "_TREES_PER_SLOT", 1, raising=False)
+    assert_same_rows(shared, forest.fit_design(design).tables["branches"], tolerance=0)
+    assert sent[0] < sent[1] / 2
