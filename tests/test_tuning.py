@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from rallyframe.cli import main
 from rallyframe.ml.elastic_net import ElasticNet
@@ -17,7 +17,7 @@ from rallyframe.plans.tuning import tune_and_save
 from rallyframe.queries import ingest_sql, inputs
 from rallyframe.sources.season_files import HEADER
 from tests import brute_force
-from tests.support import match_line, run_sql, tuples, write_lines
+from tests.support import assert_same_rows, match_line, run_sql, tuples, write_lines
 
 PLANTED = brute_force.planted_rows(300).drop(columns="fold")
 
@@ -78,3 +78,21 @@ def test_too_few_matches_for_a_comparison_are_no_error(spark, tmp_path):
     write_lines(tmp_path / "files/matches_2000.csv", [HEADER, match_line()])
     compared = compare_from_season_files(spark, f"{tmp_path}/files", f"{tmp_path}/out", [2000])
     assert tuples(compared.drop("model")) == [(1, 2, 0, 0, None, None, None)] * 6
+
+
+@pytest.mark.parametrize("penalty", [0.05, 2.0])
+def test_a_wide_elastic_net_fits_only_the_levels_that_matter(spark, monkeypatch, penalty):
+    planted = PLANTED.assign(advers=[f"Rival {number % 150}" for number in PLANTED.row_id])
+    rows, widths, fit = spark.createDataFrame(planted), [], LinearRegression._fit
+
+    def watched(regression, dataset):
+        fitted = fit(regression, dataset)
+        widths.append(fitted.numFeatures)
+        return fitted
+
+    monkeypatch.setattr(LinearRegression, "_fit", watched)
+    net = ElasticNet("y", SET_CATEGORIES, penalty)
+    expected = net.fit(rows).score(rows)
+    monkeypatch.setattr("rallyframe.ml.elastic_net._ONE_PASS_FEATURES", 100, raising=False)
+    assert_same_rows(net.fit(rows).score(rows), expected, tolerance=2e-3)
+    assert max(widths[1:]) < 50 < 150 < widths[0]
