@@ -193,3 +193,11 @@ def test_whole_trees_share_their_copy_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr(forest_module, "_TREES_PER_SLOT", 1, raising=False)
     assert_same_rows(shared, forest.fit_design(design).tables["branches"], tolerance=0)
     assert sent[0] < sent[1] / 2
+
+
+def test_weights_of_usual_rows_equal_those_that_a_search_gives(spark, monkeypatch):
+    planted = brute_force.planted_rows(60).iloc[np.arange(60).repeat(np.arange(60) % 6 + 1)]
+    design = Design.build(spark.createDataFrame(planted), "y", SET_CATEGORIES)
+    compared = bootstrap(design, 200, seed=0)
+    monkeypatch.setattr(forest_module, "_USUAL_COPIES", 0)
+    assert_same_rows(compared, bootstrap(design, 200, seed=0), tolerance=0)
