@@ -247,3 +247,33 @@ def test_wide_folds_take_turns_and_keep_their_errors(rows, monkeypatch, solver):
     monkeypatch.setattr("rallyframe.ml.network.MOST_SHARED_VALUES", 1, raising=False)
     assert network.held_out_errors(folded) == pytest.approx(together, rel=1e-10)
     assert widths == {1}
+
+
+@pytest.fixture
+def shard_weights(monkeypatch):
+    def shard():
+        monkeypatch.setattr(weights, "MOST_COLLECTED_VALUES", 0)
+        monkeypatch.setattr(weights, "_VALUES_PER_SHARD", 25)
+        monkeypatch.setattr(weights, "_MOST_REDONE_STEPS", 7)
+        monkeypatch.delattr(weights.BroadcastWeights, "scan")
+
+    return shard
+
+
+@pytest.mark.parametrize("solver", ["lbfgs", "adam"])
+def test_sharded_weights_give_the_same_network(rows, design, several_blocks, shard_weights, solver):
+    network = NeuralNetwork("y", SET_CATEGORIES, hidden_units=2, solver=solver, max_iterations=3)
+    expected = network.fit_design(design).transform(rows)
+    shard_weights()
+    assert_same_rows(network.fit_design(design).transform(rows), expected)
+
+
+def test_wide_updates_are_not_collected_and_outlast_their_cache(design, several_blocks):
+    units = 2**19 // design.places
+    with design.open(units) as space:
+        ones = space.create(lambda places: np.ones((len(places), 1, units)))
+        (block_count,), update = space.scan(lambda _, own: (1.0, own), ones)
+        assert block_count == 3 and not isinstance(update, np.ndarray)
+        for array in (ones, update):
+            array.stored.records.unpersist(blocking=True)
+        assert (space.head(update, HEAD) == 3).all()
