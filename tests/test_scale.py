@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rallyframe.ml import splits
+from rallyframe.ml.kmeans import PointCloud
 from rallyframe.operators.baselines import feature_table
 from rallyframe.operators.joins import lookup_join, selective_join
 from rallyframe.operators.ordering import with_total_before
 from rallyframe.operators.preparation import prepare
+from rallyframe.operators.profiles import POINT
 from rallyframe.operators.quality import repeated_keys
 from rallyframe.operators.sizing import is_in_scan_order, with_enough_tasks
 from rallyframe.operators.training_sets import repeat_rows, win_training_set
@@ -155,3 +157,9 @@ def test_rows_of_rare_pairs_are_dropped_before_the_shuffle(spark, nothing_is_sma
     training = win_training_set(partnered)
     assert max(count for columns, count in shuffles(training) if "surface" in columns) == 1
     assert tuples(training, "advers", "count") == [("B0", 8)] * 8
+
+
+def test_a_clustering_pass_reads_only_the_points_and_their_copies(spark):
+    with PointCloud(spark.range(1000).selectExpr(*[f"id AS {name}" for name in POINT])) as cloud:
+        (size,) = cloud._blocks.frame.selectExpr("sum(length(payload))").first()
+    assert size < 1.05 * 1000 * 8 * (len(POINT) + 1)
