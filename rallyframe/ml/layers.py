@@ -44,7 +44,7 @@ class LayerModel(FittedModel):
     ) -> "LayerModel":
         """From the first `HEAD` places' weights, by unit, and a ``(place, weights)`` table."""
         by_level = design.encoder.vocabulary.levels.join(
-            weights.selectExpr(f"place - {HEAD} AS place", "weights"), "place"
+            weights.selectExpr(f"place - {HEAD} AS place", "weights").hint("merge"), "place"
         )
         settings = {
             "activation": activation,

@@ -13,6 +13,7 @@ from rallyframe.ml.persistence import save_and_reload
 from rallyframe.ml.sgd import SGDRegression
 from rallyframe.ml.solvers import optimize
 from rallyframe.plans.models import SET_CATEGORIES
+from rallyframe.sources import workspace
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -277,3 +278,27 @@ def test_wide_updates_are_not_collected_and_outlast_their_cache(design, several_
         for array in (ones, update):
             array.stored.records.unpersist(blocking=True)
         assert (space.head(update, HEAD) == 3).all()
+
+
+@pytest.fixture
+def weight_plans(monkeypatch):
+    """The plans of all tables of weights by level that are stored during a test."""
+    plans, write = [], workspace._write_and_read
+
+    def watched(table, *arguments):
+        if {"level", "weights"} <= set(table.columns):
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return write(table, *arguments)
+
+    monkeypatch.setattr(workspace, "_write_and_read", watched)
+    return plans
+
+
+def test_a_wide_descent_gathers_neither_weights_nor_levels(
+    rows, design, several_blocks, shard_weights, weight_plans
+):
+    sgd = SGDRegression("y", SET_CATEGORIES, max_epochs=2)
+    expected = sgd.fit_design(design).transform(rows)
+    shard_weights()
+    assert_same_rows(sgd.fit_design(design).transform(rows), expected)
+    assert weight_plans and not any("Broadcast" in plan for plan in weight_plans)
