@@ -89,7 +89,8 @@ class SGDRegression(DesignRegressor):
         """
         encoder = Encoder(model.encoder.scaling, Vocabulary.fit(rows, self.categories))
         design = Design.build(rows, self.label, self.categories, encoder=encoder)
-        known = model.tables["weights"]
+        # A broadcast would gather the whole model in one process for every batch.
+        known = model.tables["weights"].hint("merge")
         head = [[weight] for weight in [*model.settings["dense"][0], *[0.0] * (HEAD - DENSE)]]
         start = (
             encoder.vocabulary.levels.join(known, _LEVEL, "left")

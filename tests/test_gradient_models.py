@@ -302,3 +302,12 @@ def test_a_wide_descent_gathers_neither_weights_nor_levels(
     shard_weights()
     assert_same_rows(sgd.fit_design(design).transform(rows), expected)
     assert weight_plans and not any("Broadcast" in plan for plan in weight_plans)
+
+
+def test_a_wide_update_does_not_gather_the_model(rows, shard_weights, weight_plans):
+    sgd, later = SGDRegression("y", SET_CATEGORIES, max_epochs=1), rows.where("name > 'P0-2'")
+    model = sgd.fit(rows.where("name LIKE 'P0%'"))
+    expected = sgd.update(model, later).transform(rows)
+    shard_weights()
+    assert_same_rows(sgd.update(model, later).transform(rows), expected)
+    assert weight_plans and not any("Broadcast" in plan for plan in weight_plans)
