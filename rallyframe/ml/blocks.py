@@ -90,11 +90,13 @@ class Blocks:
         per_task = _BLOCKS_PER_WIDE_TASK if wide else _BLOCKS_PER_TASK
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // per_task)
         self.partitions = min(count, tasks, _MOST_PARTITIONS)
+        # A hash does not compress, so it is computed anew after the shuffle.
+        key = F.xxhash64(*[F.col(f"`{column}`") for column in rows.columns])
         dealt = (
-            rows.withColumn("_key", F.expr("xxhash64(*)"))
-            .withColumn("_block", F.pmod(together or "_key", F.lit(count)))
+            rows.withColumn("_block", F.pmod(F.col(together) if together else key, F.lit(count)))
             .withColumn("_task", (F.col("_block") % self.partitions).cast("int"))
             .repartitionById(self.partitions, "_task")
+            .withColumn("_key", key)
             .groupBy("_task", "_block")
         )
         self.frame = checkpoint(dealt.applyInArrow(lambda own: _pack_block(pack, own), _SCHEMA))

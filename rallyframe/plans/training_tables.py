@@ -1,5 +1,7 @@
 """The steps from the feature table to the rows that the training tables are cut from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from rallyframe.ml.kmeans import cluster_players
@@ -10,12 +12,13 @@ from rallyframe.schemas import CLUSTER_TABLE
 from rallyframe.sources.delimited import write_delimited
 from rallyframe.sources.workspace import materialize
 
-_MODELLED = list(dict.fromkeys([*ROW_COLUMNS, *POINT, "hand", "df", "result"]))
+_PARTNERED = tuple(dict.fromkeys([*ROW_COLUMNS, *POINT]))
+_MODELLED = (*_PARTNERED, "hand", "df", "result")
 
 
-def modelling_rows(features: DataFrame) -> DataFrame:
+def modelling_rows(features: DataFrame, columns: Sequence[str] = _MODELLED) -> DataFrame:
     """The prepared rows, narrowed to the columns that models use and computed once."""
-    return materialize(prepare(features).selectExpr(*_MODELLED))
+    return materialize(prepare(features).selectExpr(*columns))
 
 
 def write_cluster_table(clustered: DataFrame, path: str) -> DataFrame:
@@ -25,5 +28,5 @@ def write_cluster_table(clustered: DataFrame, path: str) -> DataFrame:
 
 def partnered_rows(features: DataFrame, seed: int = 0) -> DataFrame:
     """Cluster the prepared rows and give each its opponent's clusters."""
-    prepared = modelling_rows(features)
+    prepared = modelling_rows(features, _PARTNERED)
     return with_partners(prepared, cluster_players(prepared, seed=seed))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rallyframe.ml import splits
+from rallyframe.ml import blocks, splits
 from rallyframe.ml.kmeans import PointCloud
 from rallyframe.operators.baselines import feature_table
 from rallyframe.operators.joins import lookup_join, selective_join
@@ -163,3 +163,17 @@ def test_a_clustering_pass_reads_only_the_points_and_their_copies(spark):
     with PointCloud(spark.range(1000).selectExpr(*[f"id AS {name}" for name in POINT])) as cloud:
         (size,) = cloud._blocks.frame.selectExpr("sum(length(payload))").first()
     assert size < 1.05 * 1000 * 8 * (len(POINT) + 1)
+
+
+def test_packing_blocks_shuffles_no_hash_of_the_rows(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    found, checkpoint = [], blocks.checkpoint
+
+    def watched(packed):
+        found.extend(shuffles(packed))
+        return checkpoint(packed)
+
+    monkeypatch.setattr(blocks, "checkpoint", watched)
+    with blocks.Blocks(spark.range(20_000), 20_000, lambda rows: (rows.num_rows,)) as packed:
+        assert packed.reduce(lambda block: block) == (20_000,)
+    assert found == [(["id", "_block", "_task"], 20_000)]
